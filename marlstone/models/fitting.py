@@ -1,0 +1,116 @@
+"""Running many fits on one training set: folds, model families and the parts of a forest.
+
+The plan follows the set's measured size, much as a join is broadcast or shuffled. A set up to
+``REPLICA_ENTRIES`` is copied to the tasks by a shuffle, and Spark distributes the fits. A larger set stays
+partitioned, and each step of each fit is a Spark job over all of it. Learners are the same in both plans.
+"""
+
+import functools
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Protocol
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from marlstone.models.blocks import Block, Blocks, Replica, RowFilter, TrainingRows
+from marlstone.models.forests import Forest
+from marlstone.models.scoring import MODEL_SCHEMA, NO_FOLD, Model, model_row
+from marlstone.workspace import concurrently, literal_table, materialize, new_folder
+
+# About 250 MB in a task's memory.
+REPLICA_ENTRIES = 16_000_000
+
+MOST_TREES_PER_PART = 128
+
+Task = Callable[[TrainingRows], Iterable[tuple]]
+
+
+class Learner(Protocol):
+    """Settings from which models can be fitted."""
+
+    def fit(self, data: TrainingRows) -> list[Model]:
+        """One model for each candidate that the settings describe, fitted to the column ``label``."""
+
+
+def is_replicated(data: Blocks) -> bool:
+    """Whether the set is small enough for each task to hold a copy."""
+    return data.entries <= REPLICA_ENTRIES
+
+
+def run_tasks(data: Blocks, tasks: Sequence[Task], schema: str) -> DataFrame:
+    """A stored table of the rows that the tasks return when run on the training set."""
+    spark = data.frame.sparkSession
+    if not tasks or not data.entries:
+        return literal_table(spark, [], schema)
+    if is_replicated(data):
+        return materialize(_run_on_replicas(data, tasks, StructType.fromDDL(schema)))
+
+    folder = new_folder(spark, "fits")
+
+    def run(number: int) -> None:
+        literal_table(spark, tasks[number](data), schema).write.parquet(f"{folder}/{number}")
+
+    concurrently(spark, (functools.partial(run, number) for number in range(len(tasks))))
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _run_on_replicas(data: Blocks, tasks: Sequence[Task], schema: StructType) -> DataFrame:
+    workers = min(len(tasks), 2 * data.frame.sparkSession.sparkContext.defaultParallelism)
+    width, arrow_schema = data.width, to_arrow_schema(schema)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copy = pa.Table.from_batches(batches)
+        replica = Replica(Block.from_payloads(copy["payload"].to_pylist(), width))
+        for task in tasks[copy["worker"][0].as_py() :: workers]:
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in task(replica)], arrow_schema)
+
+    copies = data.frame.withColumn("worker", F.explode(F.sequence(F.lit(0), F.lit(workers - 1))))
+    return copies.repartitionById(workers, "worker").mapInArrow(work, schema)
+
+
+def in_fold(fold: int, column: str = "fold") -> RowFilter:
+    """Keeps the rows of one fold."""
+    return lambda block: block[column] == fold
+
+
+def outside_fold(fold: int, column: str = "fold") -> RowFilter:
+    """Keeps the rows of all other folds; with ``NO_FOLD`` that is every row."""
+    return lambda block: block[column] != fold
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A model to fit on the rows that ``rows`` keeps, or on all. ``name`` and ``fold`` identify it."""
+
+    name: str
+    learner: Learner
+    rows: RowFilter | None = None
+    fold: int = NO_FOLD
+
+    @classmethod
+    def leaving_out(cls, name: str, learner: Learner, fold: int) -> "Fit":
+        """The model of a fold, fitted on the other folds."""
+        return cls(name, learner, outside_fold(fold), fold)
+
+    def __call__(self, data: TrainingRows) -> list[tuple]:
+        model = self.learner.fit(data.where(self.rows) if self.rows else data)[0]
+        part = (self.learner.first_tree, self.learner.trees) if isinstance(self.learner, Forest) else (0, 1)
+        return [model_row(self.name, model, data.width, self.fold, *part)]
+
+
+def fit_models(data: Blocks, fits: Sequence[Fit]) -> DataFrame:
+    """Fit the models and return them as a model table. A forest is fitted in parts, side by side."""
+    cores = data.frame.sparkSession.sparkContext.defaultParallelism if is_replicated(data) else 1
+
+    def parts(fit: Fit) -> list[Fit]:
+        if not isinstance(fit.learner, Forest):
+            return [fit]
+        count = max(cores, math.ceil(fit.learner.trees / MOST_TREES_PER_PART))
+        return [replace(fit, learner=part) for part in fit.learner.parts(count)]
+
+    return run_tasks(data, [part for fit in fits for part in parts(fit)], MODEL_SCHEMA)

@@ -1,0 +1,148 @@
+"""Model tables, and scoring rows with them.
+
+A model table has a row per model, or per part of a forest, and is stored like any other table. Rows that
+share a name are averaged, each counting as many times as it has ``members``.
+"""
+
+import dataclasses
+from collections import Counter
+from collections.abc import Iterator
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from marlstone.models.blocks import Block, Blocks
+from marlstone.models.boosting import MarginTrees
+from marlstone.models.forests import bootstrap_counts
+from marlstone.models.linear import LinearModel
+from marlstone.models.networks import NetworkModel
+from marlstone.models.trees import Trees
+from marlstone.operators.batches import SparseRows, from_bytes, list_column, to_bytes
+from marlstone.workspace import materialize
+
+MODEL_SCHEMA = "name string, fold int, first_member int, members int, inputs int, outputs int, payload binary"
+
+# The fold of a model that left no fold out.
+NO_FOLD = -1
+
+# Models are broadcast in waves of at most this size, or of one model if that is larger.
+WAVE_BYTES = 128 << 20
+
+# Predictions are rounded, so that the way rows are batched cannot tell equal rows apart.
+DECIMALS = 12
+
+_KINDS = {kind.__name__: kind for kind in (LinearModel, MarginTrees, NetworkModel, Trees)}
+
+
+class Model(Protocol):
+    """A dataclass of arrays that can score rows."""
+
+    def predict(self, features: SparseRows) -> np.ndarray:
+        """Class probabilities, or a single number, for each row."""
+
+
+def model_row(name: str, model: Model, inputs: int, fold: int = NO_FOLD, first_member: int = 0, members: int = 1):
+    """A model as a row of a model table."""
+    fields = {field.name: getattr(model, field.name) for field in dataclasses.fields(model)}
+    outputs = model.predict(SparseRows.from_dense(np.zeros((1, inputs)))).shape[1]
+    return name, fold, first_member, members, inputs, outputs, to_bytes(kind=type(model).__name__, **fields)
+
+
+def load_model(payload: bytes) -> Model:
+    """The model that a row of a model table holds."""
+    fields = {name: value if value.ndim else value.item() for name, value in from_bytes(payload).items()}
+    return _KINDS[fields.pop("kind")](**fields)
+
+
+def _catalog(models: DataFrame) -> list[Row]:
+    """The table without its payloads. Its length is set by the fits that were asked for, not by the data."""
+    return sorted(models.withColumn("bytes", F.length("payload")).drop("payload").collect())
+
+
+def _waves(models: DataFrame, catalog: list[Row]) -> Iterator[Broadcast]:
+    """Broadcast the table's rows as dictionaries, one bounded wave at a time."""
+    waves, size = [], WAVE_BYTES
+    for entry in catalog:
+        if size + entry.bytes > WAVE_BYTES:
+            waves.append([])
+            size = 0
+        waves[-1].append(f"{entry.name}/{entry.fold}/{entry.first_member}")
+        size += entry.bytes
+    identity = ("name", "fold", "first_member")
+    for wave in waves:
+        rows = models.where(F.concat_ws("/", *identity).isin(wave)).toArrow()
+        in_order = rows.sort_by([(column, "ascending") for column in identity])
+        yield models.sparkSession.sparkContext.broadcast(in_order.to_pylist())
+
+
+def predict(rows: DataFrame, models: DataFrame, fold: str | None = None) -> DataFrame:
+    """Add an array column per model name: that name's mean prediction for the row's ``features``.
+
+    If ``fold`` names a column, each row is scored only by the models of that fold. Rows are never shuffled.
+    Between waves they are checkpointed, so that executors hold one wave at a time.
+    """
+    catalog = _catalog(models)
+    if not catalog:
+        raise ValueError("There is no model to score with; were there any training rows?")
+    names, outputs = sorted({entry.name for entry in catalog}), max(entry.outputs for entry in catalog)
+    members = Counter()
+    for entry in catalog:
+        members[entry.name, fold and entry.fold] += entry.members
+
+    def scorer(wave: Broadcast):
+        def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            loaded = [(entry, load_model(entry["payload"])) for entry in wave.value]
+            for vectors, folds in batches:
+                features = SparseRows.from_arrow(vectors, catalog[0].inputs)
+                sums = np.zeros((len(features), len(names), outputs))
+                for entry, model in loaded:
+                    own = np.flatnonzero(np.asarray(folds) == entry["fold"]) if fold else slice(None)
+                    share = entry["members"] / members[entry["name"], fold and entry["fold"]]
+                    sums[own, names.index(entry["name"])] += share * model.predict(features[own] if fold else features)
+                yield list_column(sums.reshape(len(features), -1))
+
+        return F.arrow_udf(score, "array<double>")("features", F.col(fold) if fold else F.lit(NO_FOLD))
+
+    scored, previous = rows, None
+    for wave in _waves(models, catalog):
+        sums = scorer(wave)
+        if previous:
+            scored = materialize(scored)
+            previous.destroy()
+            sums = F.zip_with("_sums", sums, lambda so_far, more: so_far + more)
+        scored, previous = scored.withColumn("_sums", sums), wave
+    rounded = F.transform("_sums", lambda value: F.rint(value * 10.0**DECIMALS) / 10.0**DECIMALS)
+    columns = {name: F.slice("_sums", i * outputs + 1, outputs) for i, name in enumerate(names)}
+    return scored.withColumn("_sums", rounded).withColumns(columns).drop("_sums")
+
+
+def predict_out_of_bag(data: Blocks, forest: DataFrame, key: str, output: int) -> DataFrame:
+    """For each training row of a forest: its ``unseen_trees``, and their ``mean`` for one output.
+
+    ``data`` is the set that the forest was fitted on, with the integer ``key`` among its columns.
+    """
+
+    def votes(wave: Broadcast) -> DataFrame:
+        def rows_of(block: Block) -> list[pa.RecordBatch]:
+            unseen, total = np.zeros(len(block), np.int64), np.zeros(len(block))
+            for entry in wave.value:
+                numbers = entry["first_member"] + np.arange(entry["members"])
+                for chunk, outputs in load_model(entry["payload"]).each_output(block.features):
+                    is_unseen = bootstrap_counts(block["draw"][chunk], numbers).T == 0
+                    unseen[chunk] += is_unseen.sum(axis=1)
+                    total[chunk] += (outputs[:, :, output] * is_unseen).sum(axis=1)
+            return [pa.record_batch({key: block[key], "label": block["label"], "unseen": unseen, "total": total})]
+
+        return data.emit(rows_of, f"{key} bigint, label int, unseen bigint, total double")
+
+    first, *others = map(votes, _waves(forest, _catalog(forest)))
+    for other in others:
+        first = first.unionByName(other)
+    if others:
+        first = first.groupBy(key, "label").agg(F.sum("unseen").alias("unseen"), F.sum("total").alias("total"))
+    mean = F.round(F.try_divide("total", "unseen"), DECIMALS)
+    return first.select(key, "label", F.col("unseen").cast("int").alias("unseen_trees"), mean.alias("mean"))
