@@ -79,3 +79,6 @@ def delivery_network_training(spark: SparkSession, data_dir: str, epochs: int =
     history = [epoch for epoch, _ in itertools.islice(NETWORK.epochs(data, lambda block: block["validates"]), epochs)]
     curve = literal_table(spark, history, EPOCH_SCHEMA)
     return curve.select("epoch", "train_rows", "validation_rows", "train_loss", "validation_loss")
+
+
+JOBS = (delivery_lateness_holdout, delivery_open_order_prediction, delivery_network_training)

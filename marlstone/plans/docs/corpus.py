@@ -74,3 +74,6 @@ def load_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("terms.term_id").alias("term_ids"),
         F.col("terms.weight").alias("weights"),
     )
+
+
+JOBS = (load_wide_files,)

@@ -63,3 +63,13 @@ def fault_description_words(spark: SparkSession, data_dir: str, count: int = 900
     )
     ranked = top_per_group(occurrences, ["column_name"], [F.desc("occurrences"), "word"], count)
     return ranked.select("column_name", "place", "word", "occurrences")
+
+
+JOBS = (
+    fault_column_profile,
+    fault_value_shares,
+    fault_numeric_summary,
+    fault_category_summary,
+    fault_correlations,
+    fault_description_words,
+)

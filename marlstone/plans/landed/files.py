@@ -43,3 +43,6 @@ def word_vector_file_load(
     loaded = parsed.where(is_loaded()).select("word", "is_alphabetic", "embedding")
     JobOutput(spark, output).table("word_vectors", loaded)
     return parsed
+
+
+JOBS = (map_marker_extraction, rating_file_load, word_vector_file_load)

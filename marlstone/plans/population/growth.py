@@ -131,3 +131,6 @@ def population_leaders_report(
             "mean_growth_pct",
         )
     )
+
+
+JOBS = (population_area_trends, population_growth_extremes, population_leaders_report)

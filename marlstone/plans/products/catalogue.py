@@ -114,3 +114,16 @@ def product_csv_round_trip(spark: SparkSession, data_dir: str, output: str | Non
     products, folder = read_table(spark, data_dir, "products"), JobOutput(spark, output).path("products_csv")
     write_csv(products, folder, replace=True)
     return read_exported_csv(spark, folder, products.schema)
+
+
+JOBS = (
+    product_cleaning,
+    product_complete_rows,
+    product_value_bins,
+    product_quartiles_approximate,
+    product_one_hot,
+    product_text_preparation,
+    product_three_way_split,
+    product_upsampling,
+    product_csv_round_trip,
+)

@@ -154,3 +154,6 @@ def plug_network_detection(spark: SparkSession, data_dir: str, output: str | Non
         class_counts=stages.groupBy("stage", "target_label").agg(F.count("*").alias("products")),
         passes=literal_table(spark, history, EPOCH_SCHEMA),
     )
+
+
+JOBS = (plug_neighbour_detection, plug_tree_detection, plug_network_detection)

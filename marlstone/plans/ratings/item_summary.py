@@ -68,3 +68,6 @@ def item_summary_upsert(
     summary.start_from(read_table(spark, data_dir, "ratings"))
     summary.merge(landed_lines(spark, data_dir, "ratings", files))
     return summary.read()
+
+
+JOBS = (item_summary_upsert,)

@@ -73,3 +73,6 @@ def all_title_recommendations(spark: SparkSession, data_dir: str, count: int = 5
     """The best-correlated well-known titles for every title of the catalogue."""
     recommender = Recommender(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "titles"))
     return recommender.recommend(None, count)
+
+
+JOBS = (similar_title_recommendations, all_title_recommendations)

@@ -73,3 +73,6 @@ def user_title_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("title", "rating"))).alias("cells"))
         .select("user_id", F.col("cells.title").alias("rated_titles"), F.col("cells.rating").alias("mean_ratings"))
     )
+
+
+JOBS = (title_rating_summary, title_rating_histograms, title_raters_approximate, user_title_matrix)

@@ -74,3 +74,6 @@ def review_feature_table(spark: SparkSession, data_dir: str, output: str | None
     features = ReviewFeatures.fit(stemmed.where(F.col("log_votes").isNotNull()), stop_words, NUMERIC_FEATURES)
     features.save(spark, JobOutput(spark, output).path("features"))
     return features.apply(stemmed).select("review_id", "stems", "features")
+
+
+JOBS = (review_feature_table,)

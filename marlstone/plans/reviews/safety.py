@@ -60,3 +60,6 @@ def review_safety_submission(
     predictions = out.table("predictions", tag_reviews(training.where(is_tagged), test))
     out.submission(predictions, "review_id", "human_tag", header="human_tag")
     return predictions
+
+
+JOBS = (review_safety_submission,)

@@ -108,3 +108,6 @@ def review_sentiment_from_vectors(spark: SparkSession, data_dir: str, output: st
         **metrics.class_reports(cases.where(in_split("validation")), ["split"]),
     )
     return predictions
+
+
+JOBS = (train_sentiment_model, review_sentiment_logistic, review_sentiment_from_vectors)

@@ -144,3 +144,16 @@ def review_pooled_vectors(spark: SparkSession, data_dir: str, length: int = SEQU
     """One dense vector per review: the mean pretrained vector of the tokens that a sequence model would see."""
     sequences = read_reviews(spark, data_dir).select("review_id", F.slice(review_tokens(), 1, length).alias("tokens"))
     return vocabulary.pool_embeddings(sequences, read_embeddings(spark, data_dir), EMBEDDING_SIZE)
+
+
+JOBS = (
+    review_preview,
+    review_text_cleaning,
+    review_lemmas,
+    review_text_preparation,
+    review_bag_of_words,
+    review_tfidf,
+    review_token_vocabulary,
+    review_token_sequences,
+    review_pooled_vectors,
+)

@@ -196,3 +196,14 @@ def review_votes_train_and_score(spark: SparkSession, data_dir: str, output: str
     predictions = out.table("predictions", scored.select("review_id", split.alias("split"), "log_votes", "predicted"))
     out.reports(errors=_errors(predictions, "test", "split"))
     return predictions
+
+
+JOBS = (
+    review_votes_linear_models,
+    review_votes_coefficients,
+    review_votes_tree_models,
+    review_votes_neighbours,
+    review_votes_tree_search,
+    review_votes_scoring,
+    review_votes_train_and_score,
+)

@@ -68,3 +68,15 @@ def multiclass_ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare regression models on mean squared error, mean absolute error and R squared."""
     return metrics.regression_errors(_cases(spark, data_dir, "regression", "actual", "score"), BY_MODEL)
+
+
+JOBS = (
+    binary_model_scorecard,
+    binary_score_curves,
+    binary_threshold_tuning,
+    multiclass_confusion,
+    multiclass_report,
+    multiclass_model_scorecard,
+    multiclass_ensemble_vote,
+    regression_scorecard,
+)

@@ -109,3 +109,6 @@ def word_vector_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_neighbours_approximate(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """A thesaurus: about the nearest alphabetic words of every alphabetic word, without comparing all pairs."""
     return approximate_neighbours(_alphabetic_words(read_table(spark, data_dir, "word_vectors")), "word", count)
+
+
+JOBS = (word_nearest_and_analogies, word_distance_comparison, word_vector_projection, word_neighbours_approximate)

@@ -9,16 +9,19 @@ from pyspark.sql.types import StructType
 from marlstone.functions.arrays import to_sparse
 from marlstone.operators.reshaping import stack_tables
 
-# Quotes are doubled, as in RFC 4180. A fixed line separator keeps carriage returns inside values.
+# Quotes are doubled, as in RFC 4180, and no other character is special.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Naming the line ending of our own files keeps the parser from changing carriage returns inside values.
+_LINE_ENDING = "\n"
+
 # A file whose values may span lines cannot be split, so its size limits the parallelism of readers.
 ROWS_PER_FILE = 1_000_000
 
@@ -30,7 +33,7 @@ LABEL_COLUMN = "label"
 def write_csv(table: DataFrame, folder: str, replace: bool = False) -> None:
     """Write files with headers. A null is an empty field and empty text is a pair of quotes."""
     writer = table.write.mode("overwrite" if replace else "error").option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(folder)
+    writer.options(**_DIALECT).csv(folder, lineSep=_LINE_ENDING)
 
 
 def read_csv(
@@ -43,13 +46,13 @@ def read_csv(
     """
     # By default empty text is read as null. A marker that no value equals leaves that to empty fields.
     strict = {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.options(**{**_DIALECT, "lineSep": None, **strict, **options})
+    reader = spark.read.options(**(_DIALECT | strict | options))
     return reader.csv(path, schema=schema, inferSchema=infer_types)
 
 
 def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote, with every value as it was."""
-    return read_csv(spark, folder, schema, lineSep=_DIALECT["lineSep"])
+    return read_csv(spark, folder, schema, lineSep=_LINE_ENDING)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -43,3 +43,6 @@ def track_model_accuracy(
     figures = running_accuracy(read_arrivals(spark, arrivals, "model_scores", files_per_batch))
     catch_up(figures.writeStream.outputMode("complete").foreachBatch(publish), out)
     return store.latest().read("accuracy")
+
+
+JOBS = (track_model_accuracy,)

@@ -23,3 +23,6 @@ def score_arriving_reviews(
     out = JobOutput(spark, output)
     catch_up(scored.writeStream.format("parquet").option("path", out.path("predictions")), out)
     return spark.read.schema(scored.schema).parquet(out.path("predictions"))
+
+
+JOBS = (score_arriving_reviews,)

@@ -51,3 +51,6 @@ def track_title_ratings(
     summary, count = store.latest().read("titles"), F.col("rating_count")
     mean = (F.col("rating_sum") / count).alias("mean_rating")
     return summary.select("title", count, mean, "last_rated_at", (count > WELL_KNOWN_RATINGS).alias("recommendable"))
+
+
+JOBS = (track_title_ratings,)
