@@ -5,7 +5,7 @@ lists the non-zero entries.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,15 @@ def constant(values: Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), data_type)
 
 
+def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row.
+
+    The optimizer inlines a column into the lambda that refers to it, and it would then be computed again for
+    every array element.
+    """
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def total(values: Column) -> Column:
     """The sum of an array, 0 if it is empty."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
@@ -42,12 +51,14 @@ def cosine(left: Column, right: Column) -> Column:
 
 def unit_length(vector: Column) -> Column:
     """A dense vector scaled to Euclidean length 1; all zeros stay zeros."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda squares, x: squares + x * x,
-        lambda squares: F.transform(vector, lambda x: x / F.sqrt(F.when(squares > 0, squares).otherwise(1))),
-    )
+    length = F.sqrt(dot(vector, vector))
+    return once(length, lambda own: F.when(own > 0, F.transform(vector, lambda x: x / own)).otherwise(vector))
+
+
+def softmax(scores: Column) -> Column:
+    """Probabilities proportional to e to the scores, 0 for a null score."""
+    odds = once(F.array_max(scores), lambda top: F.transform(scores, lambda score: F.zeroifnull(F.exp(score - top))))
+    return once(odds, lambda own: once(total(own), lambda whole: F.transform(own, lambda part: part / whole)))
 
 
 def argmax(values: Column | str, decimals: int | None = None) -> Column:
@@ -69,8 +80,12 @@ def sparse_entry(term_id: Column, weight: Column) -> Column:
 
 def to_sparse(vector: Column, first_term_id: int = 0) -> Column:
     """The non-zero entries of a dense vector, numbered from ``first_term_id``."""
-    entries = F.transform(vector, lambda x, i: F.when(x != 0, sparse_entry(i + first_term_id, x)))
-    return F.array_compact(entries)
+
+    def entries(values: Column) -> Column:
+        filled = F.filter(F.sequence(F.lit(0), F.size(values)), lambda i: F.get(values, i) != 0)
+        return F.transform(filled, lambda i: sparse_entry(i + first_term_id, values[i]))
+
+    return once(vector, entries)
 
 
 def presence(terms: Column | str) -> Column:

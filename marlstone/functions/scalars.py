@@ -68,11 +68,10 @@ def predicted_class(probability: Column | str = "probability") -> Column:
 
 
 def correlation(x: Column, y: Column) -> Column:
-    """Aggregate: Pearson correlation over rows that have both values, null if either is constant there.
+    """Aggregate: the Pearson correlation of two columns without nulls, or null if either is constant.
 
     Constancy is judged by the extremes, because a merged variance can be a hair above zero.
     """
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(both_vary, F.round(coefficient, COMPARED_DECIMALS))

@@ -1,13 +1,14 @@
 """The search for the best split of many tree nodes at once, from histograms of sparse rows.
 
 A split moves out the rows whose value lies at or beyond its threshold, seen from zero. Zeros always stay,
-so only non-zero entries are ever counted. Sums have the columns rows, weight, and then the weighted targets:
+so only non-zero entries are ever counted. Sums hold the rows, their weight, and then the weighted targets:
 one per class, or a single number. One gain formula then serves Gini impurity, variance and Newton steps.
 """
 
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from marlstone.operators.batches import SparseRows, ranges
 
@@ -19,29 +20,35 @@ NEGLIGIBLE = 1e-10
 _FLOAT32_MANTISSA_BITS = 23
 
 
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """Several times faster than ``%``, which NumPy does not vectorize."""
+    return values - values // divisor * divisor
+
+
 class Targets(NamedTuple):
-    """What some trees learn from a block. ``weight`` and ``number`` have a row per tree; weight 0 skips."""
+    """What some trees learn from a block, by tree and row: a class or a number, unless the weight is 0."""
 
     weight: np.ndarray
     label: np.ndarray | None = None
     number: np.ndarray | None = None
 
     def sums(self, group: np.ndarray, groups: int, pair: np.ndarray, outputs: int) -> np.ndarray:
-        """Sums per group over pairs of a tree and a row, given as positions in ``weight``."""
-        weight = self.weight.take(pair)
+        """Sums per group over (tree, row) pairs, which are given as flat positions."""
+        weight = self.weight.ravel()[pair]
         sums = np.empty((2 + outputs, groups))
         sums[ROWS] = np.bincount(group, minlength=groups)
         if self.label is None:
             sums[WEIGHT] = np.bincount(group, weight, groups)
-            sums[TARGETS] = np.bincount(group, weight * self.number.take(pair), groups)
+            sums[TARGETS] = np.bincount(group, weight * self.number.ravel()[pair], groups)
         else:
-            sums[TARGETS] = np.bincount(self.label.take(pair) * groups + group, weight, outputs * groups).reshape(outputs, -1)
+            by_class = np.bincount(self.label.ravel()[pair] * groups + group, weight, outputs * groups)
+            sums[TARGETS] = by_class.reshape(outputs, groups)
             sums[WEIGHT] = sums[TARGETS].sum(axis=0)
         return sums
 
 
 class Bins:
-    """A block's entries by bin, readable by row and by feature.
+    """A block's entries, with each value replaced by the position of its bin among the ``codes``.
 
     A value's bin is its float with only ``precision`` mantissa bits, so bins need no pass over the data and
     all blocks agree on them. A bin's code holds the feature in its upper half and that float in the lower.
@@ -50,7 +57,7 @@ class Bins:
     def __init__(self, features: SparseRows, precision: int):
         dropped = _FLOAT32_MANTISSA_BITS - precision
         floors = features.values.astype(np.float32).view(np.uint32) >> dropped << dropped
-        self.codes, numbers = np.unique(features.columns << 32 | floors, return_inverse=True)
+        numbers, self.codes = pd.factorize(features.columns << 32 | floors, sort=True)
         self.by_row = SparseRows(features.lengths, features.columns, numbers, features.width)
 
 
@@ -62,8 +69,10 @@ class Candidates(NamedTuple):
     step: np.ndarray
 
     def of(self, nodes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each of these nodes with each of its features."""
         node = np.repeat(nodes, self.count[nodes])
-        return node, (self.start[node] + self.step[node] * ranges(np.zeros_like(nodes), self.count[nodes])) % width
+        turn = ranges(np.zeros_like(nodes), self.count[nodes])
+        return node, _remainder(self.start[node] + self.step[node] * turn, width)
 
 
 class Entries(NamedTuple):
@@ -82,33 +91,41 @@ def candidate_entries(
     ``place`` tells where each (tree, row) pair is. The open nodes are at ``places``, belong to ``tree`` and
     hold ``share`` of its rows. A large node reads its few features, and a small one reads its few rows.
     """
-    by_row, width = bins.by_row, bins.by_row.width
-    is_large = share * width > tried.count
-    small = np.flatnonzero(~is_large)
+    is_large = share * bins.by_row.width > tried.count
+    found = []
+    if not is_large.all():
+        found.append(_entries_of_rows(bins.by_row, place, places, np.flatnonzero(~is_large), tried))
+    if is_large.any():
+        found.append(_entries_of_features(bins.by_row.transposed, place, places, tree, np.flatnonzero(is_large), tried))
+    return found[0] if len(found) == 1 else Entries(*map(np.concatenate, zip(*found)))
+
+
+def _entries_of_rows(
+    by_row: SparseRows, place: np.ndarray, places: np.ndarray, nodes: np.ndarray, tried: Candidates
+) -> Entries:
     node_at = np.full(places.max() + 2, -1)
-    node_at[places[small]] = small
-
-    pair = np.flatnonzero((node_at >= 0).take(place, mode="clip")) if len(small) else small
-    node, row = node_at.take(place.take(pair)), pair % len(by_row)
-    lengths = by_row.lengths.take(row)
-    entry, owner = ranges(by_row.starts.take(row), lengths), np.repeat(np.arange(len(pair)), lengths)
-    if tried.count.min() < width:
-        is_tried = np.zeros((len(places), width), bool)
-        is_tried[tried.of(small, width)] = True
-        kept = np.flatnonzero(is_tried.take((node * width).take(owner) + by_row.columns.take(entry)))
-        entry, owner = entry.take(kept), owner.take(kept)
-    from_rows = Entries(node.take(owner), pair.take(owner), by_row.values.take(entry))
-    if not is_large.any():
-        return from_rows
-
-    by_feature = by_row.transposed
-    node, feature = tried.of(np.flatnonzero(is_large), width)
-    lengths = by_feature.lengths.take(feature)
-    entry, node = ranges(by_feature.starts.take(feature), lengths), np.repeat(node, lengths)
-    pair = (tree * len(by_row)).take(node) + by_feature.columns.take(entry)
-    kept = np.flatnonzero(place.take(pair) == places.take(node))
-    from_features = Entries(node.take(kept), pair.take(kept), by_feature.values.take(entry.take(kept)))
-    return Entries(*map(np.concatenate, zip(from_rows, from_features)))
+    node_at[places[nodes]] = nodes
+    pair = np.flatnonzero((node_at >= 0).take(place, mode="clip"))
+    node, row = node_at[place[pair]], _remainder(pair, len(by_row))
+    lengths = by_row.lengths[row]
+    entry, owner = ranges(by_row.starts[row], lengths), np.repeat(np.arange(len(pair)), lengths)
+    if tried.count.min() < by_row.width:
+        is_tried = np.zeros((len(places), by_row.width), bool)
+        is_tried[tried.of(nodes, by_row.width)] = True
+        kept = np.flatnonzero(is_tried.ravel()[(node * by_row.width)[owner] + by_row.columns[entry]])
+        entry, owner = entry[kept], owner[kept]
+    return Entries(node[owner], pair[owner], by_row.values[entry])
+
+
+def _entries_of_features(
+    by_feature: SparseRows, place: np.ndarray, places: np.ndarray, tree: np.ndarray, nodes: np.ndarray, tried: Candidates
+) -> Entries:
+    node, feature = tried.of(nodes, len(by_feature))
+    lengths = by_feature.lengths[feature]
+    entry, node = ranges(by_feature.starts[feature], lengths), np.repeat(node, lengths)
+    pair = (tree * by_feature.width)[node] + by_feature.columns[entry]
+    kept = np.flatnonzero(place[pair] == places[node])
+    return Entries(node[kept], pair[kept], by_feature.values[entry[kept]])
 
 
 class Histogram(NamedTuple):
@@ -120,17 +137,19 @@ class Histogram(NamedTuple):
 
     @classmethod
     def of(cls, entries: Entries, bins: Bins, targets: Targets, nodes: int, outputs: int) -> "Histogram":
-        cell = entries.node * len(bins.codes) + entries.bin
-        if nodes * len(bins.codes) > 32 * len(cell):
+        bin_count = max(1, len(bins.codes))
+        cell = entries.node * bin_count + entries.bin
+        # Sorting is the cheaper way to find the occupied cells only if most cells are empty.
+        if nodes * bin_count > 64 * len(cell):
             cells, group = np.unique(cell, return_inverse=True)
         else:
-            is_occupied, number = np.zeros(nodes * len(bins.codes), bool), np.empty(nodes * len(bins.codes), np.intp)
+            is_occupied, number = np.zeros(nodes * bin_count, bool), np.empty(nodes * bin_count, np.intp)
             is_occupied[cell] = True
             cells = np.flatnonzero(is_occupied)
             number[cells] = np.arange(len(cells))
-            group = number.take(cell)
-        node, bin_no = np.divmod(cells, max(1, len(bins.codes)))
-        return cls(node, bins.codes.take(bin_no), targets.sums(group, len(cells), entries.pair, outputs))
+            group = number[cell]
+        sums = targets.sums(group, len(cells), entries.pair, outputs)
+        return cls(cells // bin_count, bins.codes[_remainder(cells, bin_count)], sums)
 
 
 class Splits(NamedTuple):
@@ -152,29 +171,31 @@ def _strength(sums: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->j", sums[TARGETS], sums[TARGETS]) / np.maximum(sums[WEIGHT], 1e-100)
 
 
+def _as_float(codes: np.ndarray) -> np.ndarray:
+    return codes.astype(np.uint32).view(np.float32)
+
+
 def best_splits(histogram: Histogram, node_sums: np.ndarray, min_leaf: int, precision: int) -> Splits:
     """The split with the highest gain for each node that has a useful one; ties go to the first bin."""
     node, code, sums = histogram
     # A run holds one node's bins for one feature and sign, from zero outwards.
     starts_run = _run_starts(node) | _run_starts(code >> 31)
-    run_end = np.append(np.flatnonzero(starts_run), len(node))[np.cumsum(starts_run)]
+    bounds = np.append(np.flatnonzero(starts_run), len(node))
     before = np.zeros((len(sums), len(node) + 1))
     np.cumsum(sums, axis=1, out=before[:, 1:])
-    moved = before.take(run_end, axis=1) - before[:, :-1]
-    stayed = node_sums.take(node, axis=1) - moved
+    moved = np.repeat(before.take(bounds[1:], axis=1), bounds[1:] - bounds[:-1], axis=1)
+    moved -= before[:, :-1]
+    stayed = np.repeat(node_sums, np.bincount(node, minlength=node_sums.shape[1]), axis=1)
+    stayed -= moved
 
     strength = _strength(moved) + _strength(stayed)
-    is_allowed = np.minimum(moved[ROWS], stayed[ROWS]) >= min_leaf
-    is_allowed &= np.minimum(moved[WEIGHT], stayed[WEIGHT]) > NEGLIGIBLE * node_sums[WEIGHT].take(node)
-    useful = np.flatnonzero(is_allowed & (strength * (1 - NEGLIGIBLE) > _strength(node_sums).take(node)))
-    highest = np.zeros(node_sums.shape[1])
-    np.maximum.at(highest, node[useful], strength[useful])
-    best = useful[strength[useful] >= highest[node[useful]] * (1 - NEGLIGIBLE)]
+    strength *= np.minimum(moved[ROWS], stayed[ROWS]) >= min_leaf
+    strength *= np.minimum(moved[WEIGHT], stayed[WEIGHT]) > (NEGLIGIBLE * node_sums[WEIGHT])[node]
+    to_beat = _strength(node_sums) * (1 + 2 * NEGLIGIBLE)
+    np.maximum.at(to_beat, node, strength)
+    best = np.flatnonzero(strength > (to_beat * (1 - NEGLIGIBLE))[node])
     best = best[_run_starts(node[best])]
 
-    def as_float(codes: np.ndarray) -> np.ndarray:
-        return codes.astype(np.uint32).view(np.float32)
-
     bin_size = 1 << (_FLOAT32_MANTISSA_BITS - precision)
-    staying_edge = np.where(starts_run[best], 0, as_float(code[best - 1] + bin_size))
-    return Splits(node[best], code[best], staying_edge / 2 + as_float(code[best]) / 2, moved[:, best])
+    staying_edge = np.where(starts_run[best], 0, _as_float(code[best - 1] + bin_size))
+    return Splits(node[best], code[best], staying_edge / 2 + _as_float(code[best]) / 2, moved[:, best])

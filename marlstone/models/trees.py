@@ -5,6 +5,7 @@ and only each node's best split is fetched (Panda et al. 2009). Unlike MLlib's t
 limit of 30, know ``min_split``, can be pruned after growing, and keep sparse rows sparse.
 """
 
+import itertools
 import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -37,6 +38,7 @@ UNLIMITED = 1 << 30
 MOST_NODES = 1 << 19
 
 _NODES_PER_SEARCH_TASK = 16
+_TREES_PER_ROUTING = 64
 
 # What the trees with the given numbers learn from a block.
 TargetSource = Callable[[Block, np.ndarray], Targets]
@@ -101,20 +103,23 @@ class Trees:
             node = np.tile(empty_leaf, (len(rows), 1)).astype(np.intp)
             if len(filled := np.flatnonzero(rows.lengths)):
                 # Sparse rows skip the long run of tests on features that they do not have.
-                node[filled] = np.minimum(empty_leaf, np.minimum.reduceat(first_test[rows.columns], rows.starts[filled]))
-            values, pair = rows.dense(np.float32), np.flatnonzero(self.feature.take(node) >= 0)
-            at, row_start = node.take(pair), pair // len(self.roots) * rows.width
-            while len(pair):
-                moves = values.take(row_start + self.feature.take(at)) / self.threshold.take(at) >= 1
-                at = np.add(self.child.take(at), moves, dtype=np.intp)
-                node.put(pair, at)
-                inner = np.flatnonzero(self.feature.take(at) >= 0)
-                pair, at, row_start = pair.take(inner), at.take(inner), row_start.take(inner)
+                first_own = np.minimum.reduceat(first_test[rows.columns], rows.starts[filled])
+                node[filled] = np.minimum(empty_leaf, first_own)
+            self._descend(node.ravel(), rows.dense(np.float32))
             yield chunk, node
 
+    def _descend(self, node: np.ndarray, values: np.ndarray) -> None:
+        """Move each (row, tree) pair from its node down to its leaf."""
+        pair = np.flatnonzero(self.feature[node] >= 0)
+        while len(pair):
+            at, row = node[pair], pair // len(self.roots)
+            moves = values.ravel()[row * values.shape[1] + self.feature[at]] / self.threshold[at] >= 1
+            node[pair] = at = np.add(self.child[at], moves, dtype=np.intp)
+            pair = pair[np.flatnonzero(self.feature[at] >= 0)]
+
     def each_output(self, features: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
         """For chunk after chunk of the rows, the outputs by row and tree."""
-        return ((chunk, self.outputs.take(self.child.take(node), axis=0)) for chunk, node in self.leaves(features))
+        return ((chunk, self.outputs.take(self.child[node], axis=0)) for chunk, node in self.leaves(features))
 
     def predict(self, features: SparseRows) -> np.ndarray:
         mean = np.empty((len(features), self.outputs.shape[1]))
@@ -194,9 +199,9 @@ class _Level(NamedTuple):
     tried: Candidates
 
 
-def _root_places(targets: Targets, place: np.ndarray) -> np.ndarray:
-    """Rows that a tree does not learn from are put at a place that no node has."""
-    return np.where(targets.weight > 0, place, UNLIMITED)
+def _places(targets: Targets, node: np.ndarray) -> np.ndarray:
+    """Each (tree, row) pair's place. A row that the tree does not learn from is where no node is."""
+    return np.where(targets.weight > 0, node, UNLIMITED).ravel()
 
 
 def _root_sums(targets: Targets, outputs: int) -> np.ndarray:
@@ -219,15 +224,15 @@ class _ShuffledSearch:
         trees, nodes = growth.to_trees(), level.nodes
 
         def histograms(block: Block) -> Iterator[pa.RecordBatch]:
-            bins = Bins(block.features, rules.precision)
-            for tree in np.unique(nodes.tree) if len(block) else ():
-                own, targets = np.flatnonzero(nodes.tree == tree), source(block, numbers[[tree]])
-                leaves = replace(trees, roots=trees.roots[[tree]]).leaves(block.features)
-                place = _root_places(targets, np.vstack([leaf for _, leaf in leaves]).T)
-                tried = Candidates(*(values[own] for values in level.tried))
-                entries = candidate_entries(bins, place, nodes.node[own], np.zeros_like(own), level.share[own], tried)
-                node, code, sums = Histogram.of(entries, bins, targets, len(own), outputs)
-                yield pa.record_batch({"node": own[node], "code": code, "sums": list_column(sums.T)})
+            bins, growing = Bins(block.features, rules.precision), np.unique(nodes.tree)
+            for group in map(list, itertools.batched(growing, _TREES_PER_ROUTING)) if len(block) else ():
+                routed = replace(trees, roots=trees.roots[group]).leaves(block.features)
+                for tree, leaves in zip(group, np.hstack([leaves.T.astype(np.int32) for _, leaves in routed])):
+                    own, targets = np.flatnonzero(nodes.tree == tree), source(block, numbers[[tree]])
+                    place, tried = _places(targets, leaves), Candidates(*(values[own] for values in level.tried))
+                    entries = candidate_entries(bins, place, nodes.node[own], 0 * own, level.share[own], tried)
+                    node, code, sums = Histogram.of(entries, bins, targets, len(own), outputs)
+                    yield pa.record_batch({"node": own[node], "code": code, "sums": list_column(sums.T)})
 
         def choose(cells: pa.Table) -> pa.Table:
             cells = cells.sort_by([("node", "ascending"), ("code", "ascending")])
@@ -253,7 +258,7 @@ class _ReplicaSearch:
 
     def __init__(self, bins: Bins, targets: Targets, outputs: int, rules: TreeRules):
         self.bins, self.targets, self.outputs, self.rules = bins, targets, outputs, rules
-        self.place = _root_places(targets, np.arange(len(targets.weight))[:, None])
+        self.place = _places(targets, np.arange(len(targets.weight))[:, None])
         self.root_sums = _root_sums(targets, outputs)
 
     def split(self, growth: Growth, level: _Level) -> Splits:
@@ -266,8 +271,8 @@ class _ReplicaSearch:
         first_bin[splits.node] = np.searchsorted(codes, splits.code)
         end_bin[splits.node] = np.searchsorted(codes, ((splits.code >> 31) + 1) << 31)
         moved_child[splits.node] = growth.nodes + 2 * np.arange(len(splits.node)) + 1
-        moves = np.flatnonzero((entries.bin >= first_bin.take(entries.node)) & (entries.bin < end_bin.take(entries.node)))
-        self.place.put(entries.pair.take(moves), moved_child.take(entries.node.take(moves)))
+        moves = np.flatnonzero((entries.bin >= first_bin[entries.node]) & (entries.bin < end_bin[entries.node]))
+        self.place[entries.pair[moves]] = moved_child[entries.node[moves]]
         return splits
 
 
@@ -325,7 +330,8 @@ class TreeGrower:
         if self.rules.draw_per_tree or self._tries == self.width:
             return children
         children.key[:] = mix(children.key, UNLIMITED + np.arange(len(children.key)) % 2)
-        children.tries[:] = self._tries
+        # Where a node had to draw many features to find a useful one, so will its children.
+        children.tries[:] = np.maximum(children.tries // 2, self._tries)
         tries_more = nodes.tries < self.width
         tries_more[splits.node] = False
         retried = nodes.select(tries_more)

@@ -116,7 +116,7 @@ class SparseRows:
         product = np.zeros((len(self), matrix.shape[1]))
         for rows, columns, values in self._padded_groups:
             for chunk in chunks(len(rows), columns.shape[1] * matrix.shape[1]):
-                product[rows[chunk]] = (values[chunk, None, :] @ matrix.take(columns[chunk], axis=0))[:, 0]
+                product[rows[chunk]] = np.einsum("re,rec->rc", values[chunk], matrix.take(columns[chunk], axis=0))
         return product
 
     def gram(self) -> np.ndarray:

@@ -155,18 +155,17 @@ def approximate_quartiles(
 def correlation_matrix(table: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
     """Pearson correlation of every ordered pair of variables, each over the rows that have both.
 
-    All pairs are measured in one pass. A pair and its mirror image share one aggregate.
+    All pairs are measured in one pass, and a pair shares its aggregate with its mirror image.
     """
+    pairs = list(itertools.combinations_with_replacement(variables, 2))
     values = table.select(*(value.cast("double").alias(name) for name, value in variables.items()))
-
-    def cell(column_a: str, column_b: str) -> Column:
-        x, y = map(F.col, sorted((column_a, column_b)))
-        return F.struct(
-            F.lit(column_a).alias("column_a"),
-            F.lit(column_b).alias("column_b"),
-            F.regr_count(x, y).alias("pair_count"),
-            correlation(x, y).alias("correlation"),
-        )
-
-    cells = F.array(*itertools.starmap(cell, itertools.product(variables, repeat=2)))
-    return values.agg(cells.alias("cells")).select(F.inline("cells"))
+    cells = (column for i, (a, b) in enumerate(pairs) for column in (F.lit(i), F.col(a), F.col(b)))
+    measured = (
+        values.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
+        .dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_count"), correlation(F.col("x"), F.col("y")).alias("correlation"))
+    )
+    ordered_pairs = sorted({(i, *names) for i, pair in enumerate(pairs) for names in (pair, pair[::-1])})
+    names = literal_table(table.sparkSession, ordered_pairs, "pair int, column_a string, column_b string")
+    return names.join(measured, "pair", "left").drop("pair").fillna({"pair_count": 0})

@@ -4,26 +4,26 @@ Documents are rows with a key and an array of ``tokens``. A capped vocabulary is
 plan. An uncapped one grows with the corpus, so it stays a table and is joined.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marlstone.functions.arrays import constant, sparse_entry, vector_sum
+from marlstone.functions.arrays import constant, once, sparse_entry, vector_sum
 from marlstone.operators.joins import lookup
 from marlstone.operators.ordering import with_position
-from marlstone.workspace import materialize
+from marlstone.workspace import materialize, shuffle_width
 
 # The token that stands for all rare ones. Its id also pads short sequences.
 UNKNOWN_TOKEN = "<unk>"
 UNKNOWN_ID = 0
 
 
-def token_counts(documents: DataFrame, tokens: Column | str = "tokens", by: Sequence[str] = ()) -> DataFrame:
+def token_counts(documents: DataFrame, tokens: Column | str = "tokens") -> DataFrame:
     """The ``occurrences`` of each ``token``."""
-    exploded = documents.select(*by, F.explode(tokens).alias("token"))
-    return exploded.groupBy(*by, "token").agg(F.count("*").alias("occurrences"))
+    # For a plain explode, the optimizer adds a test for empty arrays that tokenizes every text a second time.
+    exploded = documents.select(F.explode_outer(tokens).alias("token"))
+    return exploded.groupBy("token").agg(F.count("*").alias("occurrences")).where(F.col("token").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class TopTerms:
 
     def flags(self, tokens: str) -> Column:
         """A dense vector with 1 for each vocabulary term that a document holds."""
-        return F.transform(self._terms(), lambda term: F.array_contains(tokens, term).cast("double"))
+        return once(tokens, lambda own: F.transform(self._terms(), lambda t: F.array_contains(own, t).cast("double")))
 
     def _index(self, term: Column) -> Column:
         return (F.array_position(self._terms(), term) - 1).cast("int")
@@ -64,11 +64,11 @@ class TopTerms:
     def counts(self, tokens: str, binary: bool = False) -> Column:
         """An array of ``(term, term_index, amount)`` for the vocabulary terms that a document holds."""
 
-        def entry(term: Column) -> Column:
-            amount = (F.lit(1) if binary else F.size(tokens) - F.size(F.array_remove(tokens, term))).cast("long")
+        def entry(own: Column, term: Column) -> Column:
+            amount = (F.lit(1) if binary else F.size(own) - F.size(F.array_remove(own, term))).cast("long")
             return F.struct(term.alias("term"), self._index(term).alias("term_index"), amount.alias("amount"))
 
-        return F.transform(self.present(tokens), entry)
+        return once(tokens, lambda own: F.transform(self.present(own), lambda term: entry(own, term)))
 
 
 def fit_idf(documents: DataFrame) -> DataFrame:
@@ -82,25 +82,10 @@ def fit_idf(documents: DataFrame) -> DataFrame:
 def weigh_terms(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     """Per document and vocabulary term: ``occurrences``, and ``tf`` and ``tfidf`` at unit length.
 
-    Terms are counted in their sorted array, so the only shuffle is the one that sums per document.
+    Whole documents are shuffled once. Counting and normalizing both reuse that partitioning.
     """
-    tokens = F.col("tokens")
-    run_ends = F.filter(F.sequence(F.lit(0), F.size(tokens)), lambda i: ~F.get(tokens, i).eqNullSafe(F.get(tokens, i - 1)))
-    counts = (
-        documents.select(key, F.sort_array("tokens").alias("tokens"))
-        .withColumn("ends", run_ends)
-        .select(
-            key,
-            F.inline(
-                F.transform(
-                    F.slice("ends", 2, F.size("ends")),
-                    lambda end, i: F.struct(
-                        tokens[end - 1].alias("term"), (end - F.col("ends")[i]).cast("long").alias("occurrences")
-                    ),
-                )
-            ),
-        )
-    )
+    terms = documents.repartition(shuffle_width(documents.sparkSession), key).select(key, F.explode_outer("tokens"))
+    counts = terms.groupBy(key, F.col("col").alias("term")).agg(F.count("*").alias("occurrences"))
 
     def at_unit_length(weight: Column) -> Column:
         return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))

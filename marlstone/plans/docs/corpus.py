@@ -14,12 +14,13 @@ from marlstone.sources.tables import CLASS_COUNT, TERM_COUNT, read_table, spread
 FOLDS = 40
 NOISY_COPIES = 100
 
-# Whether a term is present matters most, so four thresholds per doubling of its weight are enough.
+# Whether a term is present matters most. Forests try four thresholds per doubling of its weight; boosted
+# trees, which try most terms at every node, try one.
 WEIGHT_PRECISION = 2
 
-ADAPTIVE_BOOSTING = AdaptiveBoosting(200, TreeRules(30, min_split=5, precision=WEIGHT_PRECISION), CLASS_COUNT, rate=1.0)
+ADAPTIVE_BOOSTING = AdaptiveBoosting(200, TreeRules(max_depth=30, min_split=5, precision=0), CLASS_COUNT, rate=1.0)
 GRADIENT_BOOSTING = GradientBoosting(
-    100, TreeRules(6, precision=WEIGHT_PRECISION), CLASS_COUNT, rate=0.1, row_share=0.7, feature_share=0.6
+    100, TreeRules(max_depth=6, precision=0), CLASS_COUNT, rate=0.1, row_share=0.7, feature_share=0.6
 )
 
 
@@ -32,7 +33,7 @@ def term_forest(trees: int, max_depth: int = UNLIMITED, min_split: int = 2, **se
 
 def term_network(penalty: float = 0.0005) -> Network:
     """Two hidden layers of 512 units with dropout."""
-    return Network(hidden=(512, 512), classes=CLASS_COUNT, batch_rows=128, rate=0.001, dropout=0.5, penalty=penalty)
+    return Network(hidden=(512, 512), classes=CLASS_COUNT, batch_rows=128, rate=0.003, dropout=0.5, penalty=penalty)
 
 
 def is_labelled() -> Column:

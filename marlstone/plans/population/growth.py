@@ -58,14 +58,12 @@ def population_growth_extremes(spark: SparkSession, data_dir: str, count: int =
 
     Growth is measured from the area's earliest year to its latest.
     """
-    group = ["area_id", "dimension", "group_name"]
-    # Rows outside every dimension stay, under a null one, because they too mark an area's years.
+    # Only the counts of everyone are needed by age band, so the other groups shrink before the shuffle.
     ends = materialize(
         _counted(read_table(spark, data_dir, "population"))
-        .select("area_id", "census_year", "people", F.inline_outer(_memberships()))
-        .groupBy(*group, "census_year")
+        .groupBy("area_id", "level_1", F.when(_is_everyone(), F.col("level_2")).alias("level_2"), "census_year")
         .agg(F.sum("people").alias("people"))
-        .groupBy(*group)
+        .groupBy("area_id", "level_1", "level_2")
         .agg(
             F.min("census_year").alias("first_year"),
             F.max("census_year").alias("last_year"),
@@ -77,8 +75,8 @@ def population_growth_extremes(spark: SparkSession, data_dir: str, count: int =
     first, last = F.col("first_people"), F.col("last_people")
     changes = (
         ends.join(spans, ["area_id", "first_year", "last_year"], "left_semi")
-        .where(F.col("dimension").isNotNull() & (F.col("first_year") < F.col("last_year")) & (first > 0))
-        .select(*group, first, last, percent_change(last, first).alias("growth_pct"))
+        .where((F.col("first_year") < F.col("last_year")) & (first > 0))
+        .select("area_id", F.inline(_memberships()), first, last, percent_change(last, first).alias("growth_pct"))
     )
     return growth_extremes(changes, ["area_id", "dimension"], "group_name", count).select(
         "area_id", "dimension", "finding", "place", "group_name", first, last, "growth_pct"
