@@ -27,6 +27,11 @@ def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
+def fingerprint(*values: Column | str) -> Column:
+    """A 128-bit hash that stands for the values in a shuffle; sorting by whole vectors is very slow."""
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), *values)) for half in (1, 2)))
+
+
 def total(values: Column) -> Column:
     """The sum of an array, 0 if it is empty."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -87,7 +87,7 @@ def predict(rows: DataFrame, models: DataFrame, fold: str | None = None) -> Data
     """
     catalog = _catalog(models)
     if not catalog:
-        raise ValueError("There is no model to score with; were there any training rows?")
+        raise ValueError("There is no model to score with.")
     names, outputs = sorted({entry.name for entry in catalog}), max(entry.outputs for entry in catalog)
     members = Counter()
     for entry in catalog:
@@ -107,7 +107,8 @@ def predict(rows: DataFrame, models: DataFrame, fold: str | None = None) -> Data
 
         return F.arrow_udf(score, "array<double>")("features", F.col(fold) if fold else F.lit(NO_FOLD))
 
-    scored, previous = rows, None
+    # Spark fails to plan a Python function whose argument has nested lambdas; an explode keeps them apart.
+    scored, previous = rows.withColumn("features", F.explode(F.array("features"))), None
     for wave in _waves(models, catalog):
         sums = scorer(wave)
         if previous:

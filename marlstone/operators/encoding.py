@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marlstone.functions.arrays import constant
+from marlstone.functions.arrays import constant, once, sparse_entry
 from marlstone.operators.reshaping import stack_columns
 from marlstone.workspace import collect_bounded, literal_table
 
@@ -39,10 +39,20 @@ class OneHot:
         """An array with one 0 or 1 per name."""
 
         def flags(column: str) -> Column:
-            return F.transform(self._levels_of(column), lambda level: level.eqNullSafe(F.col(column)).cast("int"))
+            levels = self._levels_of(column)
+            return once(column, lambda own: F.transform(levels, lambda level: level.eqNullSafe(own).cast("int")))
 
         return F.concat(*map(flags, self.levels))
 
+    def sparse_indicators(self, first_term_id: int = 0) -> Column:
+        """The same as a sparse vector, with the names numbered from ``first_term_id``."""
+        entries = []
+        for column, levels in self.levels.items():
+            place = F.array_position(self._levels_of(column), F.col(column))
+            entries.append(F.when(place > 0, sparse_entry(first_term_id + place - 1, F.lit(1))))
+            first_term_id += len(levels)
+        return F.array_compact(F.array(*entries))
+
     def columns(self) -> list[Column]:
         """One 0/1 column per name."""
         tests = (F.col(column).eqNullSafe(level) for column, levels in self.levels.items() for level in levels)

@@ -4,15 +4,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marlstone.functions.arrays import squared_distance
 from marlstone.functions.randomness import random_key
 from marlstone.operators.batches import chunks, dense_matrix, list_column
-from marlstone.operators.joins import lookup
-from marlstone.operators.ordering import top_per_group
-from marlstone.operators.search.closest import dense_shortlist, merge_matches, search_cells
+from marlstone.operators.search.closest import (
+    as_points,
+    as_targets,
+    dense_shortlist,
+    merge_matches,
+    search_cells,
+    with_matches,
+)
 from marlstone.operators.search.dense import nearest_to_vectors
 from marlstone.workspace import materialize
 
@@ -57,28 +61,24 @@ def approximate_neighbours(rows: DataFrame, key: str, k: int, recall: float = 0.
     pivots = np.unique(sample[:cells], axis=0)
     visits = _visits_needed(rows, key, sample[-TRIAL_ROWS:], pivots, k, recall)
 
-    def cells_to_visit(features: pa.Array) -> pa.Array:
-        return list_column(_cells_by_distance(dense_matrix(features), pivots, visits))
-
-    # Of equal vectors, one searches for all, and no more can be found than fill a list.
-    contenders = top_per_group(rows, ["features"], [key], k + 1)
-    placed = materialize(contenders.withColumn("cells", F.arrow_udf(cells_to_visit, "array<int>")("features")))
-    points = placed.select("features", F.struct(key).alias("point"), F.col("cells")[0].alias("cell"))
-    searchers = placed.where(F.col("place") == 1).withColumnRenamed(key, "target")
-    probes = searchers.select("target", "features", F.lit(math.inf).alias("radius"), F.explode("cells").alias("cell"))
-    found = searchers.join(merge_matches(search_cells(probes, points, dense_shortlist, k + 1), k + 1), "target")
-
-    candidates = found.select("features", F.explode(f"matches.point.{key}").alias("neighbour"))
-    vectors = placed.select(F.col(key).alias("neighbour"), F.col("features").alias("neighbour_features"))
-    distance = F.sqrt(squared_distance(F.col("features"), F.col("neighbour_features"))).alias("distance")
-    lists = (
-        lookup(candidates, vectors, ["neighbour"], "inner")
-        .groupBy("features")
-        .agg(F.sort_array(F.collect_list(F.struct(distance, "neighbour"))).alias("near"))
-    )
-    others = F.slice(F.filter("near", lambda near: near["neighbour"] != F.col(key)), 1, k)
+    def nearest_cells(count: int) -> Column:
+        def locate(features: pa.Array) -> pa.Array:
+            return list_column(_cells_by_distance(dense_matrix(features), pivots, count))
+
+        return F.arrow_udf(locate, "array<int>")("features")
+
+    # A row finds itself too, so the search is for one more.
+    points = materialize(as_points(rows, "features", [key], k + 1).withColumn("cell", nearest_cells(1)[0]))
+    targets = materialize(as_targets(rows, "features").withColumn("cells", nearest_cells(visits)))
+    probes = targets.select("target", "features", F.lit(math.inf).alias("radius"), F.explode("cells").alias("cell"))
+    found = merge_matches(search_cells(probes, points, dense_shortlist, k + 1, decimals=None), k + 1)
+
+    def as_neighbour(match: Column) -> Column:
+        return F.struct(F.sqrt(match["squared_distance"]).alias("distance"), match["point"][key].alias("neighbour"))
+
+    others = F.transform(F.filter("matches", lambda match: match["point"][key] != F.col(key)), as_neighbour)
     return (
-        lookup(rows, materialize(lists), ["features"], "inner")
-        .select(key, F.posexplode(others))
+        with_matches(rows, "features", targets, found)
+        .select(key, F.posexplode(F.slice(F.sort_array(others), 1, k)))
         .select(key, (F.col("pos") + 1).alias("place"), "col.neighbour", "col.distance")
     )

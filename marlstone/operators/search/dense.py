@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from marlstone.functions.randomness import uniform
 from marlstone.operators.batches import dense_matrix, list_column
-from marlstone.operators.joins import lookup
-from marlstone.operators.ordering import top_per_group
 from marlstone.operators.search.closest import (
     SLACK,
+    as_points,
+    as_targets,
     closest,
     dense_shortlist,
     improve_matches,
     match_schema,
     merge_matches,
     search_cells,
+    with_matches,
 )
 from marlstone.workspace import materialize
 
@@ -108,25 +109,20 @@ def nearest_neighbours(queries: DataFrame, known: DataFrame, columns: Sequence[s
     """Add ``neighbours`` to the queries: the ``columns`` of their ``k`` nearest known rows, nearest first.
 
     The first of the columns is the known rows' key and breaks ties. Without known rows the result is null.
-
-    Copies cost nothing: equal queries are searched once, and of equal known rows only the ``k`` with the
-    smallest keys can ever win. A search in its own cell gives a query a radius, and it then visits only
-    the other cells within that radius.
+    A search in its own cell gives a query a radius, and it then visits only the other cells within that.
     """
-    contenders = top_per_group(known, ["features"], [columns[0]], k)
-    points = materialize(contenders.select("features", F.struct(*columns).alias("point")))
+    points = materialize(as_points(known, "features", columns, k))
     index = CellIndex.fit(points)
     points = materialize(points.withColumn("cell", index.home()))
-    distinct = queries.select("features").distinct()
-    targets = materialize(distinct.withColumns({"target": F.monotonically_increasing_id(), "cell": index.home()}))
+    targets = materialize(as_targets(queries, "features").withColumn("cell", index.home()))
     found = merge_matches(search_cells(targets.withColumn("radius", F.lit(math.inf)), points, dense_shortlist, k), k)
     if index.levels:
         at_home = targets.join(found, "target", "left").fillna({"radius": math.inf})
         at_home = materialize(at_home.withColumn("further", F.array_remove(index.within_radius(), F.col("cell"))))
         probes = at_home.select("target", "features", "radius", F.explode("further").alias("cell"))
         found = improve_matches(at_home, search_cells(probes, points, dense_shortlist, k), k)
-    answers = targets.join(found, "target").select("features", F.col("matches.point").alias("neighbours"))
-    return lookup(queries, materialize(answers), ["features"]).select(*queries.columns, "neighbours")
+    matched = with_matches(queries, "features", targets, found)
+    return matched.select(*queries.columns, F.col("matches.point").alias("neighbours"))
 
 
 def nearest_to_vectors(known: DataFrame, columns: Sequence[str], vectors: np.ndarray, k: int) -> DataFrame:

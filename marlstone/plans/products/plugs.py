@@ -103,7 +103,8 @@ def plug_tree_detection(spark: SparkSession, data_dir: str, output: str | None =
     """Tune a class-balanced decision tree by cross-validated grid search, and flag products with it."""
     products = _split_products(spark, data_dir, test=0.1)
     encoder = OneHot.fit(products, catalogue.CATEGORIES)
-    products = products.select(*_KEYS, to_sparse(F.concat(F.array(*MEASURES), encoder.indicators())).alias("features"))
+    features = F.concat(to_sparse(F.array(*MEASURES)), encoder.sparse_indicators(first_term_id=len(MEASURES)))
+    products = materialize(spread(products, "product_id").select(*_KEYS, features.alias("features")))
     train = stratified_folds(products.where(in_split("train")), "product_id", "target_label", FOLDS)
     width = len(MEASURES) + len(encoder.names)
     data = Blocks.pack(train.withColumnRenamed("target_label", "label"), ["product_id"], width, ["label", "fold"])
