@@ -10,8 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPARSE_VECTOR = "array<struct<term_id: int, weight: double>>"
-
 
 def constant(values: Sequence, data_type: str) -> Column:
     """An array literal of any length or nesting, which the optimizer folds into a single value."""

@@ -78,10 +78,11 @@ def cluster_within_classes(rows: DataFrame, key: str, width: int, classes: int,
     clusters = assigned.groupBy("label", "slot").agg(
         F.count("*").alias("cluster_size"), F.min(key).alias("first_key"), vector_sum("features", width).alias("sums")
     )
+    by_size = Window.partitionBy("label").orderBy(F.desc("cluster_size"), "first_key")
     clusters = clusters.select(
         "label",
         "slot",
-        F.row_number().over(Window.partitionBy("label").orderBy(F.desc("cluster_size"), "first_key")).alias("cluster_no"),
+        F.row_number().over(by_size).alias("cluster_no"),
         "cluster_size",
         F.transform("sums", lambda total: total / F.col("cluster_size")).alias("centroid"),
     )

@@ -118,7 +118,12 @@ def _entries_of_rows(
 
 
 def _entries_of_features(
-    by_feature: SparseRows, place: np.ndarray, places: np.ndarray, tree: np.ndarray, nodes: np.ndarray, tried: Candidates
+    by_feature: SparseRows,
+    place: np.ndarray,
+    places: np.ndarray,
+    tree: np.ndarray,
+    nodes: np.ndarray,
+    tried: Candidates,
 ) -> Entries:
     node, feature = tried.of(nodes, len(by_feature))
     lengths = by_feature.lengths[feature]

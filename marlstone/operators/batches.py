@@ -17,7 +17,7 @@ Arrays = Sequence[np.ndarray]
 FAN_IN = 32
 
 # Temporary arrays are kept to about this many numbers, so that they stay in the processor's cache.
-CHUNK_CELLS = 1 << 18
+CHUNK_CELLS = 1 << 17
 
 
 def dense_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

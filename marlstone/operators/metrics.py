@@ -198,8 +198,9 @@ class ScoreDistribution:
         is_flagged = F.col("reached") >= F.col("step")
         cases = F.col("positives") + F.col("negatives")
         correct, _ = self._correct_and_f1(is_flagged)
+        flagged = F.sum(F.when(is_flagged, cases).otherwise(0))
         return (
             per_step.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(THRESHOLD_STEPS - 1))))
             .groupBy(*self.by, (F.col("step") * THRESHOLD_STEP).alias("threshold"))
-            .agg((correct / F.sum(cases)).alias("value"), F.sum(F.when(is_flagged, cases).otherwise(0)).alias("flagged"))
+            .agg((correct / F.sum(cases)).alias("value"), flagged.alias("flagged"))
         )

@@ -114,8 +114,22 @@ def _quantile(share: float) -> Column:
 
 def describe_numbers(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: count, mean, sample deviation, extremes, exact quartiles and commonest value."""
-    group = [*by, "column_name"]
     counts = value_counts(table, columns, "double", by).withColumn("rows", _present_rows())
+    return _describe_counts(counts, [*by, "column_name"])
+
+
+def describe_terms(documents: DataFrame, width: int) -> DataFrame:
+    """The same statistics per ``term_id`` of sparse ``terms``. Absent terms are zeros, counted but never listed."""
+    weights = documents.select(F.inline("terms")).groupBy("term_id", F.col("weight").alias("value"))
+    weights = materialize(weights.agg(F.count("*").alias("rows")))
+    everything = literal_table(documents.sparkSession, zip(range(width)), "term_id int")
+    zeros = everything.join(weights.groupBy("term_id").agg(F.sum("rows").alias("listed")), "term_id", "left").select(
+        "term_id", F.lit(0.0).alias("value"), (documents.count() - F.zeroifnull("listed")).alias("rows")
+    )
+    return _describe_counts(weights.unionByName(zeros.where(F.col("rows") > 0)), ["term_id"])
+
+
+def _describe_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     value, rows = F.col("value"), F.col("rows")
     counts = with_group_totals(materialize(counts), group, mean=F.try_divide(F.sum(value * rows), F.sum(rows)))
     squares = F.sum(rows * F.pow(value - F.col("mean"), 2))
@@ -157,15 +171,15 @@ def correlation_matrix(table: DataFrame, variables: Mapping[str, Column]) -> Dat
 
     All pairs are measured in one pass, and a pair shares its aggregate with its mirror image.
     """
-    pairs = list(itertools.combinations_with_replacement(variables, 2))
-    values = table.select(*(value.cast("double").alias(name) for name, value in variables.items()))
-    cells = (column for i, (a, b) in enumerate(pairs) for column in (F.lit(i), F.col(a), F.col(b)))
+    names, pairs = list(variables), list(itertools.combinations_with_replacement(range(len(variables)), 2))
+    values = table.select(*(value.cast("double").alias(f"v{i}") for i, value in enumerate(variables.values())))
+    cells = (column for i, (a, b) in enumerate(pairs) for column in (F.lit(i), f"v{a}", f"v{b}"))
     measured = (
         values.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
         .dropna()
         .groupBy("pair")
         .agg(F.count("*").alias("pair_count"), correlation(F.col("x"), F.col("y")).alias("correlation"))
     )
-    ordered_pairs = sorted({(i, *names) for i, pair in enumerate(pairs) for names in (pair, pair[::-1])})
-    names = literal_table(table.sparkSession, ordered_pairs, "pair int, column_a string, column_b string")
-    return names.join(measured, "pair", "left").drop("pair").fillna({"pair_count": 0})
+    both_ways = sorted({(i, names[a], names[b]) for i, pair in enumerate(pairs) for a, b in (pair, pair[::-1])})
+    matrix = literal_table(table.sparkSession, both_ways, "pair int, column_a string, column_b string")
+    return matrix.join(measured, "pair", "left").drop("pair").fillna({"pair_count": 0})

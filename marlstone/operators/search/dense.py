@@ -140,4 +140,4 @@ def nearest_to_vectors(known: DataFrame, columns: Sequence[str], vectors: np.nda
         for batch in batches:
             yield from compare(probes, pa.Table.from_batches([batch])).to_batches()
 
-    return merge_matches(points.mapInArrow(scan, match_schema("bigint", points)), k)
+    return merge_matches(points.mapInArrow(scan, match_schema(points)), k)

@@ -49,7 +49,8 @@ def delivery_lateness_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = _as_points(ordered_split(_finished(_orders(spark, data_dir)), "delivery_id", Fraction(85, 100), "test"))
     found = nearest_neighbours(orders, orders.where(in_split("train")), ["delivery_id", "late"], k=1)
-    predictions = found.select("delivery_id", "split", "late", F.inline("neighbours").alias("neighbour_id", "predicted"))
+    nearest = F.inline("neighbours").alias("neighbour_id", "predicted")
+    predictions = found.select("delivery_id", "split", "late", nearest)
     return with_group_totals(materialize(predictions), ["split"], split_accuracy=share_correct("late"))
 
 

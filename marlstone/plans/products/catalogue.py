@@ -7,7 +7,7 @@ from marlstone.functions import text
 from marlstone.functions.scalars import flag_text
 from marlstone.functions.stemming import stems
 from marlstone.operators import cleaning, profiling, sampling
-from marlstone.operators.binning import Measure, value_bins
+from marlstone.operators.binning import Measure, histogram, value_bins
 from marlstone.operators.encoding import OneHot
 from marlstone.operators.joins import with_group_totals
 from marlstone.sources.delimited import read_exported_csv, write_csv
@@ -70,6 +70,23 @@ def product_value_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_bins(read_table(spark, data_dir, "products"), measures, "product_count")
 
 
+def product_histograms(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
+    """Fine histograms of weight and price once absurd prices are gone, to see the shape of what is left."""
+    measures = [Measure(name, F.col(name), bins) for name in MEASURES]
+    return histogram(plausible_products(spark, data_dir), measures, "product_count")
+
+
+def product_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact statistics of weight and price with and without a plug, to see whether they tell the two apart."""
+    return profiling.describe_numbers(plausible_products(spark, data_dir), MEASURES, ["target_label"])
+
+
+def product_value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each label and each category level occurs, which shows how uneven classes and groups are."""
+    shares = profiling.value_shares(read_table(spark, data_dir, "products"), ["target_label", *CATEGORIES])
+    return shares.withColumnsRenamed({"value": "column_value", "rows": "products"})
+
+
 def product_quartiles_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of price and weight per product group, for profiling a very large catalogue."""
     products = read_table(spark, data_dir, "products").fillna(text.MISSING, ["product_group_type"])
@@ -120,6 +137,9 @@ JOBS = (
     product_cleaning,
     product_complete_rows,
     product_value_bins,
+    product_histograms,
+    product_numeric_summary,
+    product_value_shares,
     product_quartiles_approximate,
     product_one_hot,
     product_text_preparation,

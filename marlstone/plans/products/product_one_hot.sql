@@ -1,7 +1,9 @@
 WITH named AS (
     SELECT product_id, list_filter([
-        'batteries_included_' || CASE batteries_included WHEN true THEN 'True' WHEN false THEN 'False' ELSE 'Missing' END,
-        'batteries_required_' || CASE batteries_required WHEN true THEN 'True' WHEN false THEN 'False' ELSE 'Missing' END,
+        'batteries_included_'
+            || CASE batteries_included WHEN true THEN 'True' WHEN false THEN 'False' ELSE 'Missing' END,
+        'batteries_required_'
+            || CASE batteries_required WHEN true THEN 'True' WHEN false THEN 'False' ELSE 'Missing' END,
         'item_classification_' || coalesce(item_classification, 'Missing'),
         'product_group_type_' || product_group_type
     ], lambda name: name IS NOT NULL) AS active_names

@@ -32,7 +32,8 @@ class ItemSummary:
     def start_from(self, ratings: DataFrame) -> None:
         """Summarize the existing ratings, unless the folder already holds a summary."""
         if self.current.version == NO_VERSION:
-            self._publish(_totals(ratings).withColumn("added", F.lit(0).cast("long")), self.current.read("merged_files"))
+            items = _totals(ratings).withColumn("added", F.lit(0).cast("long"))
+            self._publish(items, self.current.read("merged_files"))
 
     def _publish(self, items: DataFrame, merged_files: DataFrame) -> None:
         self.current = self.store.publish(self.current.version + 1, items=items, merged_files=merged_files)

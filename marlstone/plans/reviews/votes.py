@@ -18,6 +18,7 @@ from marlstone.models.forests import Forest, Pruning
 from marlstone.models.scoring import predict
 from marlstone.models.selection import cross_validate, squared_error
 from marlstone.models.trees import TreeRules
+from marlstone.operators.binning import Measure, histogram
 from marlstone.operators.metrics import regression_errors
 from marlstone.operators.reshaping import stack_tables
 from marlstone.operators.sampling import in_split, random_folds, random_split
@@ -25,6 +26,7 @@ from marlstone.operators.search.dense import nearest_neighbours
 from marlstone.plans.reviews.features import NUMERIC_FEATURES, ReviewFeatures, rated_reviews, with_stems
 from marlstone.plans.reviews.texts import read_stop_words
 from marlstone.sources.outputs import JobOutput
+from marlstone.sources.tables import read_table
 from marlstone.workspace import concurrently, literal_table, materialize
 
 PENALTIES = {
@@ -90,6 +92,12 @@ def _weights(spark: SparkSession, models: Mapping[str, LinearRegressionModel], f
     )
 
 
+def review_votes_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """The distribution of the known votes, which shows how many reviews get none."""
+    measure = Measure("log_votes", F.col("log_votes"), bins)
+    return histogram(read_table(spark, data_dir, "reviews"), [measure], "review_count").drop("measure")
+
+
 def review_votes_linear_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit least-squares, ridge, lasso and elastic-net models, and compare them on a held-out tenth."""
     reviews, features = _voted_reviews(spark, data_dir, validation=0.1)
@@ -199,6 +207,7 @@ def review_votes_train_and_score(spark: SparkSession, data_dir: str, output: str
 
 
 JOBS = (
+    review_votes_histogram,
     review_votes_linear_models,
     review_votes_coefficients,
     review_votes_tree_models,

@@ -77,7 +77,7 @@ def read_wide_documents(spark: SparkSession, training: str, scoring: str) -> Dat
         schema = ", ".join(f"{_quoted(name)} {types.get(name, 'double')}" for name in headers[origin])
         wide = spark.read.csv(paths[origin], schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
         label = F.col(LABEL_COLUMN) if origin == "training" else F.lit(None).cast("int")
-        return wide.select(F.col(ID_COLUMN).alias("doc_id"), label.alias("class_label"), to_sparse(weights).alias("terms"))
+        return wide.select(F.col(ID_COLUMN), label, to_sparse(weights)).toDF("doc_id", "class_label", "terms")
 
     return stack_tables({origin: read(origin) for origin in paths}, "origin")
 

@@ -8,11 +8,11 @@ from marlstone.sources.tables import EMBEDDING_SIZE
 TEXTS = [
     None,
     "",
-    " \t ",
+    " \t\u00a0",
     " The <b>CARS</b> jumped!",
     "a < b, but\nc > d <i\n>not</i> cars",
     "The 2 cables <b>didn't</b> work_out ²³ 12x",
-    "Crème BRÛLÉE   日本語 😀😀 𝒜𝒜 better",
+    "Crème BRÛLÉE \u2003 日本語 😀😀 𝒜𝒜 better",
     "<<<< unclosed <",
     'NA "quoted", back\\',
     "null",
@@ -65,7 +65,8 @@ def _population(draw: random.Random) -> list[tuple]:
     groups = ["Total Residents", "Total Male Residents", "Total Female Apes", "Apes", "Bees", "bees", "Other Residents"]
     counts = ["na", "-", "", None, "0", "5", "5", "5", "10", "007", "-3", " 4", "4\n", "1" * 13]
     keys = itertools.product([1, 2, 3], [2001, 2002, 2005], groups, ["young", "old"])
-    return [*((*key, draw.choice(counts)) for key in keys), (4, 2001, "Apes", "old", "3"), (3, 2009, groups[-1], "old", "1")]
+    single_year, year_without_groups = (4, 2001, "Apes", "old", "3"), (3, 2009, groups[-1], "old", "1")
+    return [*((*key, draw.choice(counts)) for key in keys), single_year, year_without_groups]
 
 
 def _faults(draw: random.Random) -> list[dict]:
@@ -100,7 +101,8 @@ def _documents(draw: random.Random) -> list[tuple]:
         [(term, 0.8) for term in range(0, 300, 3)],
         *([(term, draw.choice([0.2, 0.5])) for term in sorted(draw.sample(range(12), 3))] for _ in range(25)),
     ]
-    return [(i, draw.choice(shapes), draw.choice([None, None, 0, 1, 4])) for i in range(150)] + [(150, [(77, 1.0)], None)]
+    shares_no_term = (150, [(77, 1.0)], None)
+    return [*((i, draw.choice(shapes), draw.choice([None, None, 0, 1, 4])) for i in range(150)), shares_no_term]
 
 
 def _scores(draw: random.Random) -> list[tuple]:
@@ -123,7 +125,7 @@ def odd_tables() -> dict[str, list]:
     flag, bit, price = [None, True, False], [0.0, 1.0] * 4 + [None], [None, 0.0, 1.0, 3e6, 3e6 + 1, 3e5]
     words = ["red", "blue", "Blue", "man", "woman", "boy", "orb", "ball", "hockey", "short", "a_b", "x1", "null", "été"]
     vectors = [[draw.randint(-2, 2) / 10 for _ in range(EMBEDDING_SIZE)] for _ in range(6)]
-    titles = ["One", "one", "One ", "Shared", "Shared", "😀", "￿", None, "Constant", "Unrated"]
+    titles = ["One", "one", "One ", "Shared", "Shared", "😀", "\uffff", None, "Constant", "Unrated"]
     return {
         "ratings": _ratings(draw),
         "titles": list(enumerate(titles, start=1)),

@@ -14,7 +14,12 @@ from tests.odd_rows import odd_tables
 STATED = {name: job for name, job in all_jobs().items() if Path(inspect.getfile(job)).with_name(f"{name}.sql").exists()}
 
 # The jobs that describe even empty tables, with their number of rows.
-ROWS_WITHOUT_INPUT = {"fault_column_profile": 19, "fault_correlations": 25, "review_token_vocabulary": 1}
+ROWS_WITHOUT_INPUT = {
+    "fault_column_profile": 19,
+    "fault_correlations": 25,
+    "fault_feature_correlations": 25,
+    "review_token_vocabulary": 1,
+}
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 

@@ -81,13 +81,14 @@ def test_statistics_and_bins_agree_with_pandas(spark, many_partitions):
     np.testing.assert_allclose(described[1:], [*values.describe(), values.mode().min()])
 
     measure = [Measure("x", F.col("x"), 7)]
-    left_closed, right_closed = (count(table, measure, "n").orderBy("bin").toPandas() for count in (histogram, value_bins))
+    left_closed = histogram(table, measure, "n").orderBy("bin").toPandas()
+    right_closed = value_bins(table, measure, "n").orderBy("bin").toPandas()
     assert list(left_closed.n) == list(np.histogram(values, 7)[0])
     assert list(right_closed.n) == list(values.value_counts(bins=7, sort=False))
 
 
 def test_fill_values(spark):
-    table = literal_table(spark, [(1, "b", None), (2, "a", None), (3, None, None), (10, None, None)], "x int, s string, e int")
+    table = literal_table(spark, zip([1, 2, 3, 10], ["b", "a", None, None], [None] * 4), "x int, s string, e int")
     assert cleaning.medians(table, ["x", "e"]) == {"x": 2.5, "e": None}
     assert cleaning.means(table, ["x", "e"]) == {"x": 4.0, "e": None}
     assert cleaning.modes(table, ["s", "e"]) == {"s": "a", "e": None}
@@ -97,7 +98,8 @@ def test_an_unseen_level_sets_no_indicator(spark):
     encoder = OneHot.fit(literal_table(spark, zip(["b", "B", "a", None]), "c string"), ["c"], drop_first=True)
     scored = literal_table(spark, zip(["b", "B", "new", None]), "c string")
     assert encoder.names == ["c_a", "c_b"]
-    assert scored.select(encoder.indicators(), encoder.active_names()).collect() == [([0, 1], ["c_b"])] + [([0, 0], [])] * 3
+    found = scored.select(encoder.indicators(), encoder.active_names(), encoder.sparse_indicators(first_term_id=5))
+    assert found.collect() == [([0, 1], ["c_b"], [(6, 1.0)])] + [([0, 0], [], [])] * 3
 
 
 def test_a_tied_vote_goes_to_the_smallest_label(spark):
@@ -120,7 +122,8 @@ def test_sparse_arithmetic_equals_dense(density):
 def test_partial_sums_are_merged_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 3)
     numbers = spark.range(0, 100, 1, 11).where("id >= 20")
-    assert sum_batches(numbers, lambda batch: [[batch["id"].to_numpy().sum(), len(batch)]], 11) == [sum(range(20, 100)), 80]
+    sums = sum_batches(numbers, lambda batch: [[batch["id"].to_numpy().sum(), len(batch)]], 11)
+    assert sums == [sum(range(20, 100)), 80]
 
 
 def test_fetching_too_many_rows_fails(spark):

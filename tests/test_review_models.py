@@ -34,13 +34,15 @@ def test_coefficients(spark, tiny_dir):
     found = votes.review_votes_coefficients(spark, tiny_dir).toPandas().set_index(["model_name", "feature"])
     for name, penalty in penalties(len(x)).items():
         model = found.loc[name].loc[[*(f"stem:{stem}" for stem in stems), "rating", "review_time"]]
-        np.testing.assert_allclose(model.weight, brute_force.elastic_net(x, reviews.log_votes.values, *penalty)[0], atol=1e-4)
+        expected, _ = brute_force.elastic_net(x, reviews.log_votes.values, *penalty)
+        np.testing.assert_allclose(model.weight, expected, atol=1e-4)
         assert (model.highest_magnitude == model.weight.abs().max()).all()
         assert (model.lowest_magnitude == model.weight.abs().min()).all()
 
 
 def test_a_stored_model_scores_every_review(spark, data_dir, tiny_dir, tmp_path):
-    rows, is_train, x = with_features(data_dir, votes.review_votes_train_and_score(spark, data_dir, str(tmp_path)).toPandas())
+    found = votes.review_votes_train_and_score(spark, data_dir, str(tmp_path)).toPandas()
+    rows, is_train, x = with_features(data_dir, found)
     weights, intercept = brute_force.elastic_net(x[is_train], rows.log_votes.values[is_train], 0, 0)
     np.testing.assert_allclose(rows.predicted, x @ weights + intercept, atol=1e-6)
     assert ((rows.split == "unlabelled") == rows.log_votes.isna()).all()
@@ -78,7 +80,8 @@ def test_tree_search(spark, data_dir):
 
 
 def test_sentiment_from_stems(spark, data_dir):
-    rows, is_train, x = with_features(data_dir, sentiment.review_sentiment_logistic(spark, data_dir).toPandas(), numbers=())
+    found = sentiment.review_sentiment_logistic(spark, data_dir).toPandas()
+    rows, is_train, x = with_features(data_dir, found, numbers=())
     expected = brute_force.balanced_logistic(x[is_train], rows.is_positive.values[is_train], 0.1, x)
     np.testing.assert_allclose(rows.probability, expected, atol=0.001)
 
@@ -91,7 +94,8 @@ def test_sentiment_from_stems(spark, data_dir):
 def test_sentiment_from_vectors(spark, data_dir, tmp_path):
     rows = sentiment.review_sentiment_from_vectors(spark, data_dir, str(tmp_path)).toPandas()
     validation = rows[rows.split == "validation"]
-    assert len(rows) == brute_force.read(data_dir, "reviews").is_positive.count() and rows.probability.between(0, 1).all()
+    assert len(rows) == brute_force.read(data_dir, "reviews").is_positive.count()
+    assert rows.probability.between(0, 1).all()
     assert brute_force.roc_area(validation.is_positive, validation.probability) > 0.72
     assert set(brute_force.read_report(tmp_path, "log_loss").split) == {"train", "validation"}
 
@@ -101,7 +105,8 @@ def test_safety_tags_from_csv_find_hidden_problems(spark, data_dir, tmp_path):
     hidden = tagged.sample(frac=0.2, random_state=0)
     tagged.drop(hidden.index).to_csv(tmp_path / "training.csv", index=False)
     hidden.drop(columns="human_tag").rename(columns={"review_id": "ID"}).to_csv(tmp_path / "test.csv", index=False)
-    found = safety.review_safety_submission(spark, "", f"{tmp_path}/out", f"{tmp_path}/training.csv", f"{tmp_path}/test.csv")
+    files = {"training_csv": f"{tmp_path}/training.csv", "test_csv": f"{tmp_path}/test.csv"}
+    found = safety.review_safety_submission(spark, "", f"{tmp_path}/out", **files)
     found = found.toPandas().set_index("review_id")
     assert brute_force.roc_area(hidden.human_tag, found.probability[hidden.review_id]) > 0.7
     written = brute_force.read_submission(tmp_path / "out")
@@ -109,7 +114,8 @@ def test_safety_tags_from_csv_find_hidden_problems(spark, data_dir, tmp_path):
 
 
 def test_safety_tags_for_reviews_without_text(spark, make_tables):
-    texts = [("It caught FIRE", 1), ("fine", 0), ("it caught fire", None), ("IT CAUGHT FIRE", None), (None, None), ("", None)]
-    folder = make_tables(reviews=[{"review_id": i, "review_text": t, "human_tag": tag} for i, (t, tag) in enumerate(texts)])
-    lower, upper, null, empty = (row.probability for row in sorted(safety.review_safety_submission(spark, folder).collect()))
+    texts, tags = ["It caught FIRE", "fine", "it caught fire", "IT CAUGHT FIRE", None, ""], {0: 1, 1: 0}
+    reviews = [{"review_id": i, "review_text": text, "human_tag": tags.get(i)} for i, text in enumerate(texts)]
+    found = safety.review_safety_submission(spark, make_tables(reviews=reviews))
+    lower, upper, null, empty = (row.probability for row in sorted(found.collect()))
     assert lower == upper > max(null, empty)

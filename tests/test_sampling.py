@@ -24,7 +24,8 @@ def test_product_split(spark, data_dir):
     rows = catalogue.product_three_way_split(spark, data_dir).toPandas().sort_values("product_id")
     by_split = rows.groupby("split").target_label
     assert by_split.size().to_dict() == {"train": 1760, "validation": 220, "test": 220}
-    assert (rows.split_size == by_split.transform("size")).all() and (rows.split_plugs == by_split.transform("sum")).all()
+    assert (rows.split_size == by_split.transform("size")).all()
+    assert (rows.split_plugs == by_split.transform("sum")).all()
     assert abs(np.corrcoef(rows.split == "train", np.arange(len(rows)))[0, 1]) < 0.08
 
 

@@ -76,11 +76,12 @@ def test_thesaurus_recall(spark, data_dir):
 def test_approximate_recall_without_clusters_and_with_copies(spark, count):
     vectors = np.random.default_rng(0).normal(size=(count, 30))
     vectors[::3] = vectors[0]
-    found = approximate_neighbours(literal_table(spark, enumerate(vectors), "id bigint, features array<double>"), "id", 10)
+    rows = literal_table(spark, enumerate(vectors), "id bigint, features array<double>")
+    found = approximate_neighbours(rows, "id", 10)
     assert _recall(found.toPandas(), list(range(count)), vectors, 10) > 0.85
 
 
 def test_other_questions_can_be_asked(spark, data_dir):
     answers = word_nearest_and_analogies(spark, data_dir, {"red": 1, "red:blue::red": 2, "no such word": 3}).collect()
     assert len(answers) == 3
-    assert {(row.question, row.word) for row in answers if row.place == 1} == {("red", "red"), ("red:blue::red", "blue")}
+    assert {row.question: row.word for row in answers if row.place == 1} == {"red": "red", "red:blue::red": "blue"}

@@ -114,7 +114,8 @@ def test_recommendations_from_files_for_a_named_seed(spark, data_dir, tmp_path):
 def test_fault_features_are_stored_with_a_column_per_indicator(spark, tiny_dir, tmp_path):
     indicators = dict(fault_feature_table(spark, tiny_dir, str(tmp_path)).select("fault_no", "indicators").collect())
     typed = spark.read.parquet(f"{tmp_path}/features")
-    assert_same_rows(delimited.read_exported_csv(spark, f"{tmp_path}/features_csv", typed.schema).toArrow(), typed.toArrow())
+    as_text = delimited.read_exported_csv(spark, f"{tmp_path}/features_csv", typed.schema)
+    assert_same_rows(as_text.toArrow(), typed.toArrow())
     assert {row.fault_no: [name for name in typed.columns[6:] if row[name]] for row in typed.collect()} == indicators
     gaps = brute_force.read_report(tmp_path, "missing_values")
     assert gaps.missing_before.sum() > 0 and gaps.missing_after.sum() == 0

@@ -54,7 +54,8 @@ def test_plug_neighbours(spark, data_dir, make_tables, is_odd):
     np.testing.assert_allclose(rows.price, rows.list_price.fillna(train.list_price.mean()))
     assert len(train) + len(test) == len(kept) and train.neighbours.isna().all() and train.predicted.isna().all()
     for row in test.itertuples():
-        near = train.iloc[brute_force.nearest([row.weight, row.price], train[["weight", "price"]].values, train.product_id, 5)]
+        nearest = brute_force.nearest([row.weight, row.price], train[["weight", "price"]].values, train.product_id, 5)
+        near = train.iloc[nearest]
         assert (list(row.neighbours), row.predicted) == (list(near.product_id), near.target_label.mean() > 0.5)
 
 

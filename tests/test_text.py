@@ -35,8 +35,9 @@ STEMS = dict(
 
 @pytest.fixture(scope="module", params=["odd", "sample"])
 def folder(request, make_tables, data_dir) -> str:
-    odd = odd_tables()
-    return data_dir if request.param == "sample" else make_tables(**{n: odd[n] for n in ("reviews", "products", "lexicon")})
+    if request.param == "sample":
+        return data_dir
+    return make_tables(**{name: odd_tables()[name] for name in ("reviews", "products", "lexicon")})
 
 
 def test_stems_of_known_words():

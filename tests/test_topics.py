@@ -16,8 +16,10 @@ def principal_coordinates(x: np.ndarray, count: int) -> np.ndarray:
 
 
 def test_word_map(spark, data_dir):
-    rows = brute_force.read(data_dir, "word_vectors").merge(word_vector_projection(spark, data_dir).toPandas(), how="left")
-    np.testing.assert_allclose(rows[["pc1", "pc2"]], principal_coordinates(np.stack(rows.embedding).astype(float), 2), atol=1e-9)
+    found = word_vector_projection(spark, data_dir).toPandas()
+    rows = brute_force.read(data_dir, "word_vectors").merge(found, how="left")
+    expected = principal_coordinates(np.stack(rows.embedding).astype(float), 2)
+    np.testing.assert_allclose(rows[["pc1", "pc2"]], expected, atol=1e-9)
 
 
 def test_document_components(spark, tiny_dir):
@@ -93,7 +95,8 @@ def test_clusters_are_converged_and_their_centres_compared(spark, stored, docume
     pairs = topics.class_centroid_collisions(spark, "", stored).toPandas()
     a, b = np.stack(pairs.centroid_a), np.stack(pairs.centroid_b)
     assert len(pairs) == 36 * 9 and (pairs.label_a > 0).all() and (pairs.collides == (pairs.cosine > 0.7)).all()
-    np.testing.assert_allclose(pairs.cosine, (a * b).sum(axis=1) / np.linalg.norm(a, axis=1) / np.linalg.norm(b, axis=1))
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    np.testing.assert_allclose(pairs.cosine, (a * b).sum(axis=1) / lengths)
     sizes = rows.groupby(["class_label", "cluster_no"]).size()
     assert list(pairs.size_b) == list(sizes[list(zip(pairs.label_b, pairs.cluster_b))])
 
