@@ -19,7 +19,7 @@ from marlstone.functions.scalars import predicted_class
 from marlstone.workspace import materialize
 
 # Every iteration of a fit is a job, so partitions are few and full, yet small enough to cache.
-FEWEST_PARTITION_ROWS = 5_000
+FEWEST_PARTITION_ROWS = 2_000
 MOST_PARTITION_ROWS = 500_000
 SPREAD_PARTITIONS = 8
 

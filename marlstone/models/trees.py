@@ -98,7 +98,8 @@ class Trees:
     def leaves(self, features: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
         """For chunk after chunk of the rows, the leaf of each row in each tree."""
         first_test, empty_leaf = self._first_tests(features.width)
-        for chunk in chunks(len(features), max(4 * len(self.roots), features.width // 4)):
+        # Chunks are large here, because each takes as many steps as its deepest row needs.
+        for chunk in chunks(len(features), max(len(self.roots) // 2, features.width // 32)):
             rows = features[chunk]
             node = np.tile(empty_leaf, (len(rows), 1)).astype(np.intp)
             if len(filled := np.flatnonzero(rows.lengths)):

@@ -14,6 +14,7 @@ from marlstone.functions.arrays import sparse_entry
 from marlstone.functions.randomness import random_key, standard_normal, uniform
 from marlstone.operators.joins import lookup, with_group_totals
 from marlstone.operators.ordering import with_position
+from marlstone.workspace import spread
 
 # The range from which each noisy copy draws its relative standard deviation.
 NOISE_RANGE = (0.05, 0.15)
@@ -56,7 +57,7 @@ def ordered_split(rows: DataFrame, key: str, train_share: Fraction, rest: str) -
 
 
 def _shuffled_within_classes(rows: DataFrame, key: str, label: str, purpose: str) -> DataFrame:
-    return with_position(rows, [label, random_key(purpose, key), key], "_place", first=0)
+    return spread(with_position(rows, [label, random_key(purpose, key), key], "_place", first=0), key)
 
 
 def stratified_split(rows: DataFrame, key: str, label: str, train_share: Fraction = Fraction(4, 5)) -> DataFrame:

@@ -9,7 +9,8 @@ from marlstone.models.boosting import AdaptiveBoosting, GradientBoosting
 from marlstone.models.networks import Network
 from marlstone.models.trees import UNLIMITED, TreeRules
 from marlstone.sources.delimited import read_wide_documents
-from marlstone.sources.tables import CLASS_COUNT, TERM_COUNT, read_table, spread
+from marlstone.sources.tables import CLASS_COUNT, TERM_COUNT, read_table
+from marlstone.workspace import spread
 
 FOLDS = 40
 NOISY_COPIES = 100

@@ -12,7 +12,8 @@ from marlstone.operators.encoding import OneHot
 from marlstone.operators.joins import with_group_totals
 from marlstone.sources.delimited import read_exported_csv, write_csv
 from marlstone.sources.outputs import JobOutput
-from marlstone.sources.tables import read_table, spread
+from marlstone.sources.tables import read_table
+from marlstone.workspace import spread
 
 # A higher list price is a data entry error.
 HIGHEST_PRICE = 3_000_000

@@ -25,8 +25,7 @@ from marlstone.operators.voting import majority
 from marlstone.plans.products import catalogue
 from marlstone.plans.products.catalogue import MEASURES
 from marlstone.sources.outputs import JobOutput
-from marlstone.sources.tables import spread
-from marlstone.workspace import concurrently, literal_table, materialize
+from marlstone.workspace import concurrently, literal_table, materialize, spread
 
 # The tree's search grid.
 MAX_DEPTHS = (50, 75, 100, 125, 150, 200, 250)

@@ -11,8 +11,8 @@ from marlstone.operators import vocabulary
 from marlstone.operators.ordering import head_and_tail
 from marlstone.operators.vocabulary import TopTerms
 from marlstone.sources.outputs import JobOutput
-from marlstone.sources.tables import EMBEDDING_SIZE, read_table, spread
-from marlstone.workspace import collect_bounded, concurrently
+from marlstone.sources.tables import EMBEDDING_SIZE, read_table
+from marlstone.workspace import collect_bounded, concurrently, spread
 
 # Sequence models see this many tokens of a review, and only tokens that training saw often enough.
 SEQUENCE_LENGTH = 250

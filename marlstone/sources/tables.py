@@ -43,12 +43,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema, which saves a job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a scan with few splits before costly per-row work.
-
-    A scan that already has enough splits is returned as it is, so large inputs are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *key)

@@ -64,6 +64,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share of a stored table with few partitions, before costly per-row work.
+
+    A table that already has enough partitions is returned as it is, so large inputs are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *key)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
