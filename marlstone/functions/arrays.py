@@ -5,13 +5,13 @@ lists the non-zero entries.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(values: Sequence, data_type: str) -> Column:
+def constant(values: Iterable, data_type: str) -> Column:
     """An array literal of any length or nesting, which the optimizer folds into a single value."""
     return F.from_json(F.lit(json.dumps(list(values))), data_type)
 

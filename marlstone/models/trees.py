@@ -101,11 +101,8 @@ class Trees:
         # Chunks are large here, because each takes as many steps as its deepest row needs.
         for chunk in chunks(len(features), max(len(self.roots) // 2, features.width // 32)):
             rows = features[chunk]
-            node = np.tile(empty_leaf, (len(rows), 1)).astype(np.intp)
-            if len(filled := np.flatnonzero(rows.lengths)):
-                # Sparse rows skip the long run of tests on features that they do not have.
-                first_own = np.minimum.reduceat(first_test[rows.columns], rows.starts[filled])
-                node[filled] = np.minimum(empty_leaf, first_own)
+            # Sparse rows skip the long run of tests on features that they do not have.
+            node = rows.lowest(first_test, empty_leaf).astype(np.intp)
             self._descend(node.ravel(), rows.dense(np.float32))
             yield chunk, node
 

@@ -95,13 +95,13 @@ class SparseRows:
 
     @cached_property
     def _padded_groups(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Rows of similar length as rectangles of columns and values, padded with zeros."""
+        """Rows of similar length as rectangles of columns and values, padded with zeros in their first column."""
         padded_lengths = 1 << np.ceil(np.log2(np.maximum(self.lengths, 4))).astype(int)
         groups = []
         for length in np.unique(padded_lengths[self.lengths > 0]):
             rows = np.flatnonzero((padded_lengths == length) & (self.lengths > 0))
             is_entry = np.arange(length) < self.lengths[rows, None]
-            entries = np.where(is_entry, self.starts[rows, None] + np.arange(length), 0)
+            entries = self.starts[rows, None] + np.arange(length) * is_entry
             groups.append((rows, self.columns[entries], self.values[entries] * is_entry))
         return groups
 
@@ -119,6 +119,14 @@ class SparseRows:
                 product[rows[chunk]] = np.einsum("re,rec->rc", values[chunk], matrix.take(columns[chunk], axis=0))
         return product
 
+    def lowest(self, matrix: np.ndarray, initial: np.ndarray) -> np.ndarray:
+        """For each row, the element-wise minimum of ``initial`` and of the matrix rows of its columns."""
+        lowest = np.tile(initial, (len(self), 1))
+        for rows, columns, _ in self._padded_groups:
+            for chunk in chunks(len(rows), columns.shape[1] * matrix.shape[1]):
+                lowest[rows[chunk]] = np.minimum(initial, matrix.take(columns[chunk].T, axis=0).min(axis=0))
+        return lowest
+
     def gram(self) -> np.ndarray:
         """The sum of each row's outer product with itself."""
         gram = np.zeros((self.width, self.width))

@@ -1,19 +1,22 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from marlstone.workspace import materialize, shuffle_width
+from marlstone.functions.arrays import constant
+from marlstone.workspace import collect_bounded, materialize, shuffle_width
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 1_000_000
 TILE_ROWS = 8192
+MOST_CELLS = 1 << 18
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -106,27 +109,28 @@ def compare_in_tiles(
 
     A crowded cell is cut into a grid of tiles that run as separate tasks, and each two of its rows meet in
     exactly one of them. ``compare`` returns only the matches worth keeping, so pairs are never shuffled.
-    ``cell`` must come from a fixed range, such as term ids or the leaves of an index, because a row per
-    cell is broadcast. Both inputs are read twice.
+    ``cell`` must be an integer from a short range, such as a term id or the leaf of an index, because the
+    number of tiles of every cell travels in the plan. Both inputs are read twice.
     """
+    sides = left.select("cell", F.lit(True).alias("is_left")).union(right.select("cell", F.lit(False)))
+    sizes = sides.groupBy("cell").agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+    shared = {size.cell: size for size in collect_bounded(sizes, MOST_CELLS, "cells") if size.left and size.right}
+    cells = range(min(shared, default=0), max(shared, default=0) + 1)
 
-    def tile_counts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{name}s"))
+    def tile_count(side: str) -> Column:
+        counts = (math.ceil(shared[cell][side] / TILE_ROWS) if cell in shared else None for cell in cells)
+        return F.get(constant(counts, "array<int>"), F.col("cell") - cells.start)
 
-    grid = materialize(tile_counts(left, "_left_tile").join(tile_counts(right, "_right_tile"), "cell"))
-    tile = ["cell", "_left_tile", "_right_tile"]
-
-    def tiled(side: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            side.join(F.broadcast(grid), "cell")
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            rows.withColumn(f"_{other}_tile", F.explode(F.sequence(F.lit(0), tile_count(other) - 1)))
+            .withColumn(f"_{own}_tile", F.pmod(F.hash(*rows.columns), tile_count(own)))
             # Fresh column identities let both sides derive from the same table.
-            .select(*(F.col(name).alias(name) for name in (*side.columns, own, other)))
-            .repartition(shuffle_width(side.sparkSession), *tile)
-            .groupBy(*tile)
+            .select(*(F.col(name).alias(name) for name in (*rows.columns, "_left_tile", "_right_tile")))
+            .repartition(shuffle_width(rows.sparkSession), "cell", "_left_tile", "_right_tile")
+            .groupBy("cell", "_left_tile", "_right_tile")
         )
 
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    tiles = tiled(left, "_left_tile", "_right_tile").cogroup(tiled(right, "_right_tile", "_left_tile"))
+    tiles = tiled(left, "left", "right").cogroup(tiled(right, "right", "left"))
     return tiles.applyInArrow(lambda ours, theirs: compare(ours, theirs).cast(arrow_schema), schema)
