@@ -105,12 +105,16 @@ class Fit:
 
 def fit_models(data: Blocks, fits: Sequence[Fit]) -> DataFrame:
     """Fit the models and return them as a model table. A forest is fitted in parts, side by side."""
-    cores = data.frame.sparkSession.sparkContext.defaultParallelism if is_replicated(data) else 1
+    cores = data.frame.sparkSession.sparkContext.defaultParallelism
 
     def parts(fit: Fit) -> list[Fit]:
-        if not isinstance(fit.learner, Forest):
+        forest = fit.learner
+        if not isinstance(forest, Forest):
             return [fit]
-        count = max(cores, math.ceil(fit.learner.trees / MOST_TREES_PER_PART))
-        return [replace(fit, learner=part) for part in fit.learner.parts(count)]
+        if is_replicated(data):
+            count = max(cores, math.ceil(forest.trees / MOST_TREES_PER_PART))
+        else:
+            count = math.ceil(forest.trees / forest.rules.trees_per_pass())
+        return [replace(fit, learner=part) for part in forest.parts(count)]
 
     return run_tasks(data, [part for fit in fits for part in parts(fit)], MODEL_SCHEMA)

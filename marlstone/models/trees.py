@@ -36,6 +36,7 @@ UNLIMITED = 1 << 30
 
 # A tree stops growing, with a warning, once it has this many nodes. That bounds the size of every model.
 MOST_NODES = 1 << 19
+MOST_NODES_PER_PASS = 1 << 23
 
 _NODES_PER_SEARCH_TASK = 16
 _TREES_PER_ROUTING = 64
@@ -59,6 +60,10 @@ class TreeRules:
     draw_per_tree: bool = False
     precision: int = 7
 
+    def trees_per_pass(self) -> int:
+        """How many trees of the largest possible size one pass over partitioned rows may carry."""
+        return min(128, MOST_NODES_PER_PASS // min(2 << min(self.max_depth, 30), MOST_NODES))
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -290,7 +295,7 @@ class TreeGrower:
         """How many trees to grow together, within the memory of a task or of the application."""
         if self._bins:
             return max(1, min(256, (1 << 20) // (len(self._bins.by_row.values) + 1)))
-        return min(256, 16 * MOST_NODES // min(2 << min(self.rules.max_depth, 30), MOST_NODES))
+        return self.rules.trees_per_pass()
 
     def grow(self, data: TrainingRows, source: TargetSource, numbers: np.ndarray) -> Growth:
         """Grow the trees with these numbers. ``data`` may have other columns than at the start."""

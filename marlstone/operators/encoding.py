@@ -1,5 +1,6 @@
 """Fitted column encoders. Fitting freezes levels and ranges, so training and scoring rows always agree."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -54,9 +55,15 @@ class OneHot:
         return F.array_compact(F.array(*entries))
 
     def columns(self) -> list[Column]:
-        """One 0/1 column per name."""
+        """One 0/1 column per name. Column names ignore case, so a name that repeats but for case is numbered."""
         tests = (F.col(column).eqNullSafe(level) for column, levels in self.levels.items() for level in levels)
-        return [test.cast("int").alias(name) for test, name in zip(tests, self.names, strict=True)]
+        columns, taken = [], set()
+        for test, name in zip(tests, self.names, strict=True):
+            options = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+            free = next(option for option in options if option.lower() not in taken)
+            taken.add(free.lower())
+            columns.append(test.cast("int").alias(free))
+        return columns
 
     def active_names(self) -> Column:
         """The names of the indicators that are 1, in order."""

@@ -74,7 +74,7 @@ def _faults(draw: random.Random) -> list[dict]:
         "status": ["ACC", "DIF", "INP"],
         "msn": [1, 2, 3, 4],
         "creation_date": [None, "2019-02-30", "2019-2-3", "14/06/2019", "2019-03-01", "2019-12-31", "2019-06-01 "],
-        "product_type": [None, "a", "B", ""],
+        "product_type": [None, "b", "B", "", "v1.`2`, \"x\""],
         "disposition": ["Acceptable as is", "Acceptable as is with work"],
         "factory_code": ["X"],
         "side": [None, "LEFT", "LEFT SIDE", "RIGHT SIDE", "left"],
