@@ -22,7 +22,7 @@ from marlstone.models.forests import Forest
 from marlstone.models.scoring import MODEL_SCHEMA, NO_FOLD, Model, model_row
 from marlstone.workspace import concurrently, literal_table, materialize, new_folder
 
-# About 250 MB in a task's memory.
+# A copy of this size takes about 250 MB, and growing trees on it a few times that.
 REPLICA_ENTRIES = 16_000_000
 
 MOST_TREES_PER_PART = 128

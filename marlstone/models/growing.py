@@ -1,0 +1,268 @@
+"""Growing trees level by level, many at a time.
+
+Over partitioned rows a level is one Spark job: blocks emit histograms, a shuffle sums them by node and bin,
+and only each node's best split is fetched (Panda et al. 2009).
+"""
+
+import itertools
+import warnings
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from marlstone.functions.arrays import vector_sum
+from marlstone.models.blocks import Block, Blocks, Replica, TrainingRows, mix
+from marlstone.models.splits import (
+    NEGLIGIBLE,
+    ROWS,
+    TARGETS,
+    WEIGHT,
+    Bins,
+    Candidates,
+    Histogram,
+    Splits,
+    Targets,
+    best_splits,
+    candidate_entries,
+)
+from marlstone.models.trees import MOST_NODES, UNLIMITED, TreeRules, Trees
+from marlstone.operators.batches import dense_matrix, list_column
+
+_NODES_PER_SEARCH_TASK = 64
+_TREES_PER_ROUTING = 64
+
+# A task grows as many trees together as have about this many entries between them.
+_BATCH_ENTRIES = 1 << 20
+_MOST_BATCH_TREES = 256
+
+# What the trees with the given numbers learn from a block.
+TargetSource = Callable[[Block, np.ndarray], Targets]
+
+
+class _OpenNodes(NamedTuple):
+    """Nodes that may still split.
+
+    A node's ``place`` is the node that its rows last moved to, so rows that stay need no update. Its random
+    ``key`` follows from its path and decides which features it ``tries``.
+    """
+
+    node: np.ndarray
+    place: np.ndarray
+    tree: np.ndarray
+    depth: np.ndarray
+    key: np.ndarray
+    tries: np.ndarray
+    sums: np.ndarray
+
+    def select(self, chosen: np.ndarray) -> "_OpenNodes":
+        return _OpenNodes(*(values[..., chosen] for values in self))
+
+
+class Growth:
+    """The nodes of a batch of trees while and after they grow."""
+
+    def __init__(self, root_sums: np.ndarray, are_classes: bool):
+        self.trees, self.are_classes = root_sums.shape[1], are_classes
+        self.nodes = self.trees
+        self._sums, self._depths = [root_sums], [np.zeros(self.trees, int)]
+        self._parents, self._splits = [np.zeros(0, int)], []
+
+    def add_children(self, parents: _OpenNodes, splits: Splits) -> _OpenNodes:
+        """Record splits and return the new nodes: for each parent the staying child, then the moved one."""
+        children = _OpenNodes(*(np.repeat(values, 2, axis=-1) for values in parents))
+        children.node[:] = self.nodes + np.arange(len(children.node))
+        children.place[1::2] = children.node[1::2]
+        children.depth[:] += 1
+        children.sums[:, 0::2] -= splits.moved
+        children.sums[:, 1::2] = splits.moved
+        self.nodes += len(children.node)
+        self._sums.append(children.sums)
+        self._depths.append(children.depth)
+        self._parents.append(parents.node)
+        self._splits.append(splits)
+        return children
+
+    def to_trees(self, max_depth: int = UNLIMITED, min_split: int = 2) -> Trees:
+        """The trees as they would have grown under stricter limits, which only ever cut branches off."""
+        sums, parents = np.concatenate(self._sums, axis=1), np.concatenate(self._parents)
+        feature, threshold = np.full(self.nodes, -1, np.int32), np.ones(self.nodes, np.float32)
+        child = np.zeros(self.nodes, np.int32)
+        if self._splits:
+            feature[parents] = np.concatenate([splits.code for splits in self._splits]) >> 32
+            threshold[parents] = np.concatenate([splits.threshold for splits in self._splits])
+            child[parents] = self.trees + 2 * np.arange(len(parents))
+        feature[(np.concatenate(self._depths) >= max_depth) | (sums[ROWS] < min_split)] = -1
+
+        leaves = np.flatnonzero(feature < 0)
+        outputs = (sums[TARGETS, leaves] / np.maximum(sums[WEIGHT, leaves], 1e-100)).T
+        child[leaves] = np.arange(len(leaves))
+        if self.are_classes:
+            # Most leaves are pure. They share one output per class, which keeps large forests small.
+            outputs = np.maximum(outputs, 1e-100)
+            outputs /= outputs.sum(axis=1, keepdims=True)
+            is_mixed, classes = outputs.max(axis=1) < 1 - NEGLIGIBLE, outputs.shape[1]
+            child[leaves] = np.where(is_mixed, classes + np.cumsum(is_mixed) - 1, outputs.argmax(axis=1))
+            outputs = np.vstack([np.eye(classes), outputs[is_mixed]])
+        return Trees(np.arange(self.trees, dtype=np.int32), feature, threshold, child, np.ascontiguousarray(outputs))
+
+
+class _Level(NamedTuple):
+    """What a search for splits needs to know about the open nodes."""
+
+    nodes: _OpenNodes
+    share: np.ndarray
+    tried: Candidates
+
+
+def _places(targets: Targets, node: np.ndarray) -> np.ndarray:
+    """Each (tree, row) pair's place. A row that the tree does not learn from is where no node is."""
+    return np.where(targets.weight > 0, node, UNLIMITED).ravel()
+
+
+def _root_sums(targets: Targets, outputs: int) -> np.ndarray:
+    trees, rows = targets.weight.shape
+    pair = np.flatnonzero(targets.weight > 0)
+    return targets.sums(pair // max(rows, 1), trees, pair, outputs)
+
+
+def _leaves_by_tree(trees: Trees, wanted: np.ndarray, block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """Each wanted tree with the leaf of each row, routing only as many trees at once as memory allows."""
+    for group in map(list, itertools.batched(wanted, _TREES_PER_ROUTING)):
+        chunks = replace(trees, roots=trees.roots[group]).leaves(block.features)
+        yield from zip(group, np.hstack([leaves.T.astype(np.int32) for _, leaves in chunks]))
+
+
+class _ShuffledSearch:
+    """Searches partitioned rows. Tasks keep no state: they route their rows through the trees so far."""
+
+    def __init__(self, data: Blocks, source: TargetSource, numbers: np.ndarray, outputs: int, rules: TreeRules):
+        self.data, self.source, self.numbers, self.outputs, self.rules = data, source, numbers, outputs, rules
+        self.root_sums = data.total(
+            lambda block: [np.hstack([_root_sums(source(block, one), outputs) for one in numbers[:, None]])]
+        )[0]
+
+    def split(self, growth: Growth, level: _Level) -> Splits:
+        source, numbers, outputs, rules = self.source, self.numbers, self.outputs, self.rules
+        trees, nodes = growth.to_trees(), level.nodes
+
+        def histograms(block: Block) -> Iterator[pa.RecordBatch]:
+            if not len(block):
+                return
+            bins = Bins(block.features, rules.precision)
+            for tree, leaves in _leaves_by_tree(trees, np.unique(nodes.tree), block):
+                own, targets = np.flatnonzero(nodes.tree == tree), source(block, numbers[[tree]])
+                place, tried = _places(targets, leaves), Candidates(*(values[own] for values in level.tried))
+                entries = candidate_entries(bins, place, nodes.node[own], np.zeros_like(own), level.share[own], tried)
+                node, code, sums = Histogram.of(entries, bins, targets, len(own), outputs)
+                yield pa.record_batch({"node": own[node], "code": code, "sums": list_column(sums.T)})
+
+        def choose(cells: pa.Table) -> pa.Table:
+            cells = cells.sort_by([("node", "ascending"), ("code", "ascending")])
+            own, node = np.unique(cells["node"].to_numpy(), return_inverse=True)
+            histogram = Histogram(node, cells["code"].to_numpy(), dense_matrix(cells["sums"]).T)
+            splits = best_splits(histogram, nodes.sums[:, own], rules.min_leaf, rules.precision)
+            return pa.table(splits._asdict() | {"node": own[splits.node], "moved": list_column(splits.moved.T)})
+
+        best = (
+            self.data.emit(histograms, "node bigint, code bigint, sums array<double>")
+            .groupBy("node", "code")
+            .agg(vector_sum("sums", 2 + outputs).alias("sums"))
+            .groupBy(F.expr(f"node div {_NODES_PER_SEARCH_TASK}"))
+            .applyInArrow(choose, "node bigint, code bigint, threshold float, moved array<double>")
+            .toArrow()
+            .sort_by("node")
+        )
+        moved = dense_matrix(best["moved"]).T if len(best) else np.zeros((2 + outputs, 0))
+        return Splits(best["node"].to_numpy(), best["code"].to_numpy(), best["threshold"].to_numpy(), moved)
+
+
+class _ReplicaSearch:
+    """Searches a task's own rows, and remembers where they are from level to level."""
+
+    def __init__(self, bins: Bins, targets: Targets, outputs: int, rules: TreeRules):
+        self.bins, self.targets, self.outputs, self.rules = bins, targets, outputs, rules
+        self.place = _places(targets, np.arange(len(targets.weight))[:, None])
+        self.root_sums = _root_sums(targets, outputs)
+
+    def split(self, growth: Growth, level: _Level) -> Splits:
+        nodes, codes = level.nodes, self.bins.codes
+        entries = candidate_entries(self.bins, self.place, nodes.place, nodes.tree, level.share, level.tried)
+        histogram = Histogram.of(entries, self.bins, self.targets, len(nodes.node), self.outputs)
+        splits = best_splits(histogram, nodes.sums, self.rules.min_leaf, self.rules.precision)
+
+        first_bin, end_bin, moved_child = np.zeros((3, len(nodes.node)), int)
+        first_bin[splits.node] = np.searchsorted(codes, splits.code)
+        end_bin[splits.node] = np.searchsorted(codes, ((splits.code >> 31) + 1) << 31)
+        moved_child[splits.node] = growth.nodes + 2 * np.arange(len(splits.node)) + 1
+        moves = np.flatnonzero((entries.bin >= first_bin[entries.node]) & (entries.bin < end_bin[entries.node]))
+        self.place[entries.pair[moves]] = moved_child[entries.node[moves]]
+        return splits
+
+
+class TreeGrower:
+    """Grows batch after batch of trees on the same feature vectors. ``classes`` is None for regression.
+
+    A tree depends only on its number, not on its batch or on how the rows are laid out.
+    """
+
+    def __init__(self, data: TrainingRows, rules: TreeRules, classes: int | None):
+        self.rules, self.classes, self.width = rules, classes, data.width
+        self._tries = min(rules.tried_features or data.width, data.width)
+        self._steps = np.flatnonzero(np.gcd(np.arange(data.width + 1), data.width) == 1)
+        self._bins = Bins(data.block.features, rules.precision) if isinstance(data, Replica) else None
+
+    def batch_size(self) -> int:
+        """How many trees to grow together, within the memory of a task or of the application."""
+        if self._bins:
+            return max(1, min(_MOST_BATCH_TREES, _BATCH_ENTRIES // (len(self._bins.by_row.values) + 1)))
+        return self.rules.trees_per_pass()
+
+    def grow(self, data: TrainingRows, source: TargetSource, numbers: np.ndarray) -> Growth:
+        """Grow the trees with these numbers. ``data`` may have other columns than at the start."""
+        outputs, count = self.classes or 1, len(numbers)
+        if self._bins:
+            search = _ReplicaSearch(self._bins, source(data.block, numbers), outputs, self.rules)
+        else:
+            search = _ShuffledSearch(data, source, numbers, outputs, self.rules)
+        growth, tree_sizes = Growth(search.root_sums, self.classes is not None), np.ones(count, int)
+        roots, tries = np.arange(count), np.full(count, self._tries)
+        nodes = _OpenNodes(roots, roots, roots, np.zeros(count, int), mix(numbers, 0), tries, search.root_sums)
+
+        while (is_open := self._may_split(nodes) & (tree_sizes[nodes.tree] < MOST_NODES)).any():
+            nodes = nodes.select(is_open)
+            share = nodes.sums[ROWS] / search.root_sums[ROWS, nodes.tree]
+            splits = search.split(growth, _Level(nodes, share, self._candidates(nodes)))
+            children = growth.add_children(nodes.select(splits.node), splits)
+            tree_sizes += np.bincount(children.tree, minlength=count)
+            nodes = self._next_level(nodes, splits, children)
+        if tree_sizes.max() >= MOST_NODES:
+            warnings.warn(f"A tree stopped at {MOST_NODES:,} nodes; raise min_leaf or lower max_depth.", stacklevel=2)
+        return growth
+
+    def _may_split(self, nodes: _OpenNodes) -> np.ndarray:
+        fewest_rows = max(self.rules.min_split, 2 * self.rules.min_leaf)
+        may_split = (nodes.depth < self.rules.max_depth) & (nodes.sums[ROWS] >= fewest_rows)
+        if self.classes:
+            may_split &= nodes.sums[TARGETS].max(axis=0) < nodes.sums[WEIGHT] * (1 - NEGLIGIBLE)
+        return may_split
+
+    def _candidates(self, nodes: _OpenNodes) -> Candidates:
+        draw = (mix(nodes.key, nodes.tries) >> 1).astype(np.int64)
+        return Candidates(nodes.tries, draw % self.width, self._steps[draw // self.width % len(self._steps)])
+
+    def _next_level(self, nodes: _OpenNodes, splits: Splits, children: _OpenNodes) -> _OpenNodes:
+        """The children with fresh draws, and the nodes that found no split but have not tried all features."""
+        if self.rules.draw_per_tree or self._tries == self.width:
+            return children
+        children.key[:] = mix(children.key, UNLIMITED + np.arange(len(children.key)) % 2)
+        # Where a node had to draw many features to find a useful one, so will its children.
+        children.tries[:] = np.maximum(children.tries // 2, self._tries)
+        tries_more = nodes.tries < self.width
+        tries_more[splits.node] = False
+        retried = nodes.select(tries_more)
+        retried.tries[:] = np.minimum(4 * retried.tries, self.width)
+        return _OpenNodes(*(np.concatenate(pair, axis=-1) for pair in zip(children, retried)))

@@ -77,6 +77,14 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def join_by_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, on a key that is unique in each.
+
+    Spark's size estimates are unreliable after explodes and Python functions, so they get no say here.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Repeat aggregates of each group on its rows. ``rows`` is read twice and ``by`` must not be null.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marlstone.functions.randomness import uniform
 from marlstone.operators.batches import dense_matrix, list_column
+from marlstone.operators.joins import join_by_key
 from marlstone.operators.search.closest import (
     SLACK,
     as_points,
@@ -117,7 +118,7 @@ def nearest_neighbours(queries: DataFrame, known: DataFrame, columns: Sequence[s
     targets = materialize(as_targets(queries, "features").withColumn("cell", index.home()))
     found = merge_matches(search_cells(targets.withColumn("radius", F.lit(math.inf)), points, dense_shortlist, k), k)
     if index.levels:
-        at_home = targets.join(found, "target", "left").fillna({"radius": math.inf})
+        at_home = join_by_key(targets, found, "target", "left").fillna({"radius": math.inf})
         at_home = materialize(at_home.withColumn("further", F.array_remove(index.within_radius(), F.col("cell"))))
         probes = at_home.select("target", "features", "radius", F.explode("further").alias("cell"))
         found = improve_matches(at_home, search_cells(probes, points, dense_shortlist, k), k)

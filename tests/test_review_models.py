@@ -114,6 +114,7 @@ def test_safety_tags_from_csv_find_hidden_problems(spark, data_dir, tmp_path):
 
 
 def test_safety_tags_for_reviews_without_text(spark, make_tables):
+    # These reviews are made up for the test.
     texts, tags = ["It caught FIRE", "fine", "it caught fire", "IT CAUGHT FIRE", None, ""], {0: 1, 1: 0}
     reviews = [{"review_id": i, "review_text": text, "human_tag": tags.get(i)} for i, text in enumerate(texts)]
     found = safety.review_safety_submission(spark, make_tables(reviews=reviews))

@@ -1,3 +1,5 @@
+"""Readers, writers and stored summaries. The file contents, the broken ones too, are made up for the tests."""
+
 import gzip
 
 import pandas as pd
