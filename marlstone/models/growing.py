@@ -44,17 +44,15 @@ TargetSource = Callable[[Block, np.ndarray], Targets]
 
 
 class _OpenNodes(NamedTuple):
-    """Nodes that may still split.
+    """Nodes that may still split, and how many features each ``tries``.
 
-    A node's ``place`` is the node that its rows last moved to, so rows that stay need no update. Its random
-    ``key`` follows from its path and decides which features it ``tries``.
+    A node's ``place`` is the node that its rows last moved to, so rows that stay need no update.
     """
 
     node: np.ndarray
     place: np.ndarray
     tree: np.ndarray
     depth: np.ndarray
-    key: np.ndarray
     tries: np.ndarray
     sums: np.ndarray
 
@@ -230,12 +228,13 @@ class TreeGrower:
             search = _ShuffledSearch(data, source, numbers, outputs, self.rules)
         growth, tree_sizes = Growth(search.root_sums, self.classes is not None), np.ones(count, int)
         roots, tries = np.arange(count), np.full(count, self._tries)
-        nodes = _OpenNodes(roots, roots, roots, np.zeros(count, int), mix(numbers, 0), tries, search.root_sums)
+        nodes = _OpenNodes(roots, roots, roots, np.zeros(count, int), tries, search.root_sums)
+        draws = numbers
 
         while (is_open := self._may_split(nodes) & (tree_sizes[nodes.tree] < MOST_NODES)).any():
-            nodes = nodes.select(is_open)
+            nodes, draws = nodes.select(is_open), mix(numbers if self.rules.draw_per_tree else draws, 0)
             share = nodes.sums[ROWS] / search.root_sums[ROWS, nodes.tree]
-            splits = search.split(growth, _Level(nodes, share, self._candidates(nodes)))
+            splits = search.split(growth, _Level(nodes, share, self._candidates(nodes, draws)))
             children = growth.add_children(nodes.select(splits.node), splits)
             tree_sizes += np.bincount(children.tree, minlength=count)
             nodes = self._next_level(nodes, splits, children)
@@ -250,15 +249,15 @@ class TreeGrower:
             may_split &= nodes.sums[TARGETS].max(axis=0) < nodes.sums[WEIGHT] * (1 - NEGLIGIBLE)
         return may_split
 
-    def _candidates(self, nodes: _OpenNodes) -> Candidates:
-        draw = (mix(nodes.key, nodes.tries) >> 1).astype(np.int64)
+    def _candidates(self, nodes: _OpenNodes, draws: np.ndarray) -> Candidates:
+        """A tree draws once per level. Along any path the draws are still independent, as in a usual forest."""
+        draw = (draws >> 1).astype(np.int64)[nodes.tree]
         return Candidates(nodes.tries, draw % self.width, self._steps[draw // self.width % len(self._steps)])
 
     def _next_level(self, nodes: _OpenNodes, splits: Splits, children: _OpenNodes) -> _OpenNodes:
-        """The children with fresh draws, and the nodes that found no split but have not tried all features."""
+        """The children, and the nodes that found no split but have not tried all features."""
         if self.rules.draw_per_tree or self._tries == self.width:
             return children
-        children.key[:] = mix(children.key, UNLIMITED + np.arange(len(children.key)) % 2)
         # Where a node had to draw many features to find a useful one, so will its children.
         children.tries[:] = np.maximum(children.tries // 2, self._tries)
         tries_more = nodes.tries < self.width

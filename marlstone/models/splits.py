@@ -62,7 +62,10 @@ class Bins:
 
 
 class Candidates(NamedTuple):
-    """The features that each open node tries: ``count`` of them, from ``start`` in steps of ``step``."""
+    """The features that each open node tries: ``count`` of them, from ``start`` in steps of ``step``.
+
+    The nodes of one tree have the same start and step.
+    """
 
     count: np.ndarray
     start: np.ndarray
@@ -89,28 +92,38 @@ def candidate_entries(
     """Find the entries of the open nodes' rows in the features that they try.
 
     ``place`` tells where each (tree, row) pair is. The open nodes are at ``places``, belong to ``tree`` and
-    hold ``share`` of its rows. A large node reads its few features, and a small one reads its few rows.
+    hold ``share`` of its rows. The nodes of a tree that try the same features share one read of those,
+    unless they hold so few rows that reading the rows is cheaper.
     """
-    is_large = share * bins.by_row.width > tried.count
+    tries_fewest = tried.count == tried.count.min()
+    joint_share = np.bincount(tree, share * tries_fewest)[tree]
+    reads_features = tries_fewest & (joint_share * bins.by_row.width > tried.count)
     found = []
-    if not is_large.all():
-        found.append(_entries_of_rows(bins.by_row, place, places, np.flatnonzero(~is_large), tried))
-    if is_large.any():
-        found.append(_entries_of_features(bins.by_row.transposed, place, places, tree, np.flatnonzero(is_large), tried))
+    if len(nodes := np.flatnonzero(~reads_features)):
+        found.append(_entries_of_rows(bins.by_row, place, _node_at(places, nodes), nodes, tried))
+    if len(nodes := np.flatnonzero(reads_features)):
+        one_per_tree, feature = tried.of(nodes[np.unique(tree[nodes], return_index=True)[1]], bins.by_row.width)
+        by_feature = bins.by_row.transposed
+        found.append(_entries_of_features(by_feature, place, _node_at(places, nodes), tree[one_per_tree], feature))
     return found[0] if len(found) == 1 else Entries(*map(np.concatenate, zip(*found)))
 
 
-def _entries_of_rows(
-    by_row: SparseRows, place: np.ndarray, places: np.ndarray, nodes: np.ndarray, tried: Candidates
-) -> Entries:
+def _node_at(places: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Which of these nodes is at each place, or -1. The last element stands for all places beyond."""
     node_at = np.full(places.max() + 2, -1)
     node_at[places[nodes]] = nodes
+    return node_at
+
+
+def _entries_of_rows(
+    by_row: SparseRows, place: np.ndarray, node_at: np.ndarray, nodes: np.ndarray, tried: Candidates
+) -> Entries:
     pair = np.flatnonzero((node_at >= 0).take(place, mode="clip"))
     node, row = node_at[place[pair]], _remainder(pair, len(by_row))
     lengths = by_row.lengths[row]
     entry, owner = ranges(by_row.starts[row], lengths), np.repeat(np.arange(len(pair)), lengths)
     if tried.count.min() < by_row.width:
-        is_tried = np.zeros((len(places), by_row.width), bool)
+        is_tried = np.zeros((len(tried.count), by_row.width), bool)
         is_tried[tried.of(nodes, by_row.width)] = True
         kept = np.flatnonzero(is_tried.ravel()[(node * by_row.width)[owner] + by_row.columns[entry]])
         entry, owner = entry[kept], owner[kept]
@@ -118,18 +131,13 @@ def _entries_of_rows(
 
 
 def _entries_of_features(
-    by_feature: SparseRows,
-    place: np.ndarray,
-    places: np.ndarray,
-    tree: np.ndarray,
-    nodes: np.ndarray,
-    tried: Candidates,
+    by_feature: SparseRows, place: np.ndarray, node_at: np.ndarray, tree: np.ndarray, feature: np.ndarray
 ) -> Entries:
-    node, feature = tried.of(nodes, len(by_feature))
     lengths = by_feature.lengths[feature]
-    entry, node = ranges(by_feature.starts[feature], lengths), np.repeat(node, lengths)
-    pair = (tree * by_feature.width)[node] + by_feature.columns[entry]
-    kept = np.flatnonzero(place[pair] == places[node])
+    entry = ranges(by_feature.starts[feature], lengths)
+    pair = np.repeat(tree * by_feature.width, lengths) + by_feature.columns[entry]
+    node = node_at.take(place[pair], mode="clip")
+    kept = np.flatnonzero(node >= 0)
     return Entries(node[kept], pair[kept], by_feature.values[entry[kept]])
 
 

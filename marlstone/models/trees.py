@@ -22,7 +22,7 @@ MOST_NODES_PER_PASS = 1 << 23
 class TreeRules:
     """Limits on growth. Sizes count distinct rows, whatever their weight.
 
-    ``tried_features`` are drawn anew for each node, which draws more if none of them is useful; with
+    ``tried_features`` are drawn anew at each level, and a node tries more if none of them is useful; with
     ``draw_per_tree`` they are drawn once. Each doubling of a value is cut into ``2 ** precision`` bins.
     """
 
