@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -17,3 +19,8 @@ def test_every_job_explains_itself(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert "--result" in capsys.readouterr().out
+
+
+def test_every_job_is_in_the_list_of_jobs():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in listing] == []
