@@ -13,7 +13,9 @@ from marlstone.operators.binning import Measure, histogram, value_bins
 from marlstone.operators.encoding import OneHot
 from marlstone.operators.ordering import with_position, with_running_totals
 from marlstone.operators.voting import majority
+from marlstone.plans.ratings.summaries import title_raters_approximate
 from marlstone.workspace import literal_table
+from tests import brute_force
 
 
 @pytest.fixture
@@ -135,3 +137,20 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_approximate_quartiles_are_within_their_rank_error(spark):
+    table = spark.range(0, 60_000, 1, 6).select(F.when(F.col("id") % 9 > 0, F.hash("id") % 5000).alias("x"))
+    values, found = table.dropna().toPandas().x, profiling.approximate_quartiles(table, ["x"]).first()
+    assert (found.present, found.lowest, found.highest) == (len(values), values.min(), values.max())
+    for name, share in profiling.QUARTILES.items():
+        assert found[name] in set(values)
+        assert (values < found[name]).mean() <= share + 0.001 and (values <= found[name]).mean() >= share - 0.001
+
+
+def test_approximate_raters_are_close_to_the_true_number(spark, data_dir):
+    rated = brute_force.read(data_dir, "ratings").dropna(subset="rating").merge(brute_force.read(data_dir, "titles"))
+    found = title_raters_approximate(spark, data_dir).toPandas().set_index("title").sort_index()
+    users = rated.groupby("title").user_id
+    assert found.rating_count.equals(users.size()) and found.raters.between(1, found.rating_count).all()
+    assert ((found.raters - users.nunique()).abs() <= np.maximum(0.03 * users.nunique(), 1)).all()
