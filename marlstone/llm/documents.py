@@ -56,9 +56,9 @@ def pack(docs: DataFrame, **working: Column) -> DataFrame:
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The columns that ``pack`` put aside, followed by ``results``, which replace those of the same name."""
     names = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
-    return packed.select(
-        *(F.col("row")[name].alias(name) for name in names), *(value.alias(name) for name, value in results.items())
-    )
+    # In a single select, a result could take an input column for the working column of the same name.
+    finished = packed.select("row", *(value.alias(name) for name, value in results.items()))
+    return finished.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
