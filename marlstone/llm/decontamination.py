@@ -72,8 +72,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, enough_
         lookup(windows, index, ["hash"], "inner")
         .withColumn("found", F.split(F.lower(F.array_join("found", " ")), " "))
         .withColumn("is_verbatim", F.col("found") == F.col("stated"))
-        # A window that is mostly slots would match any table of numbers or list of names.
-        .where(F.col("is_verbatim") | F.col("is_distinctive"))
+        .where(F.col("is_verbatim") | (F.col("slot_share") < 1))
     )
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     slots = F.filter(F.arrays_zip("template", "stated", "found"), lambda token: _is_slot(token["template"]))
@@ -81,8 +80,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, enough_
         F.flatten(F.collect_set(slots)).alias("slots"),
         F.collect_set(covered).alias("covered"),
         F.collect_set(F.when(F.col("is_verbatim"), covered)).alias("copied"),
+        # Windows that are mostly slots would, on their own, match any table of numbers or list of names.
+        (F.min("slot_share") <= 0.5).alias("is_distinctive"),
     )
-    counted = alignments.withColumn("is_consistent", _is_consistent(F.col("slots"))).select(
+    counted = alignments.withColumn("is_consistent", F.col("is_distinctive") & _is_consistent(F.col("slots"))).select(
         "doc",
         "item",
         "item_tokens",
@@ -150,7 +151,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return (
         _windows(items)
         .withColumn("stated", F.transform("tokens", F.lower))
-        .withColumn("is_distinctive", 2 * F.size(F.filter("template", _is_slot)) <= F.col("width"))
+        .withColumn("slot_share", F.size(F.filter("template", _is_slot)) / F.col("width"))
         .drop("tokens")
         .distinct()
     )
