@@ -40,5 +40,5 @@ def _luckiest_nearby(links: DataFrame, draw: str) -> DataFrame:
         return materialize(options.groupBy("node").agg(F.min_by("leader", random_key(draw, "leader")).alias("leader")))
 
     ends = F.array("a", "b")
-    options = links.select(F.explode(ends).alias("node"), ends.alias("ends")).select("node", F.explode("ends").alias("leader"))
+    options = links.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("leader"))
     return luckiest(follow(options, "leader", luckiest(options)))

@@ -92,7 +92,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, enough_
     )
     return (
         counted.groupBy("doc", "item", "item_tokens")
-        .agg(F.size(F.collect_set("at")).cast("long").alias("matched_tokens"), F.max("is_changed").alias("reparameterised"))
+        .agg(
+            F.size(F.collect_set("at")).cast("long").alias("matched_tokens"),
+            F.max("is_changed").alias("reparameterised"),
+        )
         .where(F.col("matched_tokens") >= F.least(F.col("item_tokens") / 2, F.lit(enough_tokens)))
         .drop("item_tokens")
     )
@@ -102,11 +105,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` found, and the best match of ``find_matches``.
 
     That is its ``item_id`` (the smallest in a tie), ``matched_tokens`` and ``reparameterised``; a clean document has
-    null, 0 and false. A null or empty text is clean, as is every text if the benchmark is empty. Rows with null or equal
+    null, 0 and false. A null or empty text is clean, as are all if the benchmark is empty. Rows with null or equal
     ids are judged each by its own text. Other columns are ignored.
     """
     best = F.min(F.struct((-F.col("matched_tokens")).alias("fewest"), F.col("item.id"), "reparameterised"))
-    found = find_matches(docs, benchmark, **options).groupBy("doc").agg(F.count("*").alias("n_items"), best.alias("best"))
+    matches = find_matches(docs, benchmark, **options)
+    found = matches.groupBy("doc").agg(F.count("*").alias("n_items"), best.alias("best"))
     return lookup(docs.select(row_key().alias("doc")), materialize(found), ["doc"]).select(
         F.col("doc.id").alias("doc_id"),
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -142,7 +146,8 @@ def _windows(texts: DataFrame) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     # Without capitals an item has no names, and so has another template.
-    spellings = benchmark.select(row_key("item_id").alias("item"), F.explode(F.array("text", F.lower("text"))).alias("text"))
+    spelling = F.explode(F.array("text", F.lower("text")))
+    spellings = benchmark.select(row_key("item_id").alias("item"), spelling.alias("text"))
     items = (
         _with_template(spellings)
         .withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(window))})

@@ -31,7 +31,7 @@ def _is_card(match: re.Match) -> bool:
 def find_identifiers(text: str) -> list[Span]:
     """``(kind, start, end)`` in code points, ordered by kind and start.
 
-    Matches of one kind are leftmost and do not overlap. One that fails its check is dropped, and no part of it is tried.
+    Matches of one kind are leftmost and do not overlap. One that fails its check is dropped without trying its parts.
     """
     found = []
     if "@" in text:

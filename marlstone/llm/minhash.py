@@ -56,7 +56,8 @@ class MinHasher:
 
     def _sorted_hashes(self, found: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(found) - self.shingle_words + 1, F.lit(1)))
-        return F.sort_array(F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(found, at, self.shingle_words)))))
+        shingles = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(found, at, self.shingle_words))))
+        return F.sort_array(shingles)
 
     def _bin_minima(self, hashes: Column) -> Column:
         return F.filter(hashes, lambda value, i: (i == 0) | (self._bin(value) != self._bin(F.get(hashes, i - 1))))
@@ -73,7 +74,7 @@ class MinHasher:
     def _packed(self, bins: Column, minima: Column) -> Column:
         def densified(place: Column) -> Column:
             probes = (F.pmod(F.xxhash64(place, F.lit(-probe)), F.lit(self.bins)) for probe in range(1, _PROBES + 1))
-            ranked = F.transform(minima, lambda value: F.struct(F.xxhash64(place, self._bin(value)), value.alias("value")))
+            ranked = F.transform(minima, lambda own: F.struct(F.xxhash64(place, self._bin(own)), own.alias("value")))
             borrowed = F.coalesce(*(F.get(bins, probe.cast("int")) for probe in probes), F.array_min(ranked)["value"])
             # Hashing with the place gives each borrower its own low bits, so chance agreements stay independent.
             return F.coalesce(F.get(bins, place), F.xxhash64(place, borrowed))

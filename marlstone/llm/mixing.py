@@ -110,7 +110,8 @@ def _with_inclusion_scale(units: DataFrame, targets: DataFrame) -> DataFrame:
         "capacity",
         (F.col("capacity") * F.col("priority")).alias("weight"),
     )
-    return materialize(join_by_key(targets, _water_levels(vessels, "priority").toDF("source", "scale"), "source", "left"))
+    scales = _water_levels(vessels, "priority").toDF("source", "scale")
+    return materialize(join_by_key(targets, scales, "source", "left"))
 
 
 def _pareto_rank() -> Column:

@@ -140,13 +140,14 @@ class PersonalDataModel:
             given, given_pairs = crf.beliefs(np.where(is_possible, scores, -np.inf), graph.edges, self.potentials)
             free, free_pairs = crf.beliefs(scores, graph.edges, self.potentials)
             per_node = [*(given - free), 1.0]
-            sums = [np.bincount(graph.slots.ravel(), (graph.values * x).ravel(), self.weights.shape[1]) for x in per_node]
+            slots, width = graph.slots.ravel(), self.weights.shape[1]
+            sums = [np.bincount(slots, (graph.values * factor).ravel(), width) for factor in per_node]
             edge_counts = np.array([ends.shape[1] for ends in graph.edges])
             yield [np.array(sums[:-1]), sums[-1], given_pairs - free_pairs, edge_counts[:, None, None]]
 
 
 def _labels(graph: _Graph, annotations: Sequence[list[dict] | None]) -> np.ndarray:
-    """Labels from a document's annotation, or else from the rules. Where a rule applies, other mentions stay unknown."""
+    """Labels from a document's annotation, or else from the rules. Where a rule applies, other mentions are unknown."""
     labels = _RULE_LABELS[graph.slots[0]]
     labels[(labels == 0) & np.isin(graph.rows, graph.rows[labels > 0])] = _UNKNOWN
     for row, spans in enumerate(annotations):
@@ -194,10 +195,12 @@ def redact(text: Column | str, spans: Column | str) -> Column:
         def step(done: Column, span: Column) -> Column:
             kept = F.substr(whole, done["end"] + 1, span["start"] - done["end"])
             more = F.when(span["start"] >= done["end"], F.format_string("%s[%s]", kept, span["kind"])).otherwise("")
-            return F.struct(F.concat(done["text"], more).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+            end = F.greatest(done["end"], span["end"])
+            return F.struct(F.concat(done["text"], more).alias("text"), end.alias("end"))
 
         in_order = F.sort_array(F.transform(spans, lambda span: F.struct(span["start"], span["end"], span["kind"])))
         nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        return F.aggregate(in_order, nothing, step, lambda done: F.concat(done["text"], F.substr(whole, done["end"] + 1)))
+        replaced = F.aggregate(in_order, nothing, step)
+        return once(replaced, lambda done: F.concat(done["text"], F.substr(whole, done["end"] + 1)))
 
     return once(text, replace)

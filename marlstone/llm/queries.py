@@ -85,7 +85,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     scored = trained_quality_model(spark, docs, data_dir).score(docs)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return scored.select("doc_id", is_in_fold(**QUALITY_HOLDOUT).alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = is_in_fold(**QUALITY_HOLDOUT)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

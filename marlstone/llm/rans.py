@@ -32,7 +32,7 @@ class Coded(NamedTuple):
 
     @classmethod
     def from_bytes(cls, table: bytes, checkpoints: bytes, words: bytes) -> Self:
-        return cls(np.frombuffer(table, TABLE_ENTRY), np.frombuffer(checkpoints, CHECKPOINT), np.frombuffer(words, WORD))
+        return cls(*map(np.frombuffer, (table, checkpoints, words), (TABLE_ENTRY, CHECKPOINT, WORD)))
 
 
 def frequency_table(tokens: np.ndarray) -> np.ndarray:

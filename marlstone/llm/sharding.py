@@ -86,5 +86,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, order: Sequence[Column | str
     numbered = with_position(rows, ["shard", "order", "origin"], "position")
     one_per_shard = numbered.groupBy("shard").agg(F.min("position").alias("first"))
     return unpack(
-        numbered.join(F.broadcast(one_per_shard), "shard"), shard=F.col("shard"), slot=F.col("position") - F.col("first")
+        numbered.join(F.broadcast(one_per_shard), "shard"),
+        shard=F.col("shard"),
+        slot=F.col("position") - F.col("first"),
     )

@@ -75,7 +75,8 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: i
 
     Null ids come last, a tie goes by a hash of the text, and of rows equal in id and text any one stays.
     """
-    grouped = _with_groups(docs.select(row_key().alias("doc"), simhash("text", shingle_words).alias("fingerprint")), most_bits)
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    grouped = _with_groups(docs.select(row_key().alias("doc"), fingerprint), most_bits)
     candidates = grouped.groupBy("group", "doc").agg(F.count("*").alias("rows"))
     first = F.min(F.struct(F.col("doc.id").isNull(), "doc", "rows")).alias("first")
     kept = materialize(candidates.groupBy("group").agg(first).select("first.doc", "first.rows"))
@@ -98,7 +99,10 @@ def anchor_links(fingerprints: DataFrame, most_bits: int) -> DataFrame:
     replicas, is_home = homes.union(guests), F.col("is_home")
     crowded = materialize(
         replicas.groupBy("anchor")
-        .agg(F.ceil(F.count_if(is_home) / TILE_ROWS).alias("across"), F.ceil(F.count_if(~is_home) / TILE_ROWS).alias("down"))
+        .agg(
+            F.ceil(F.count_if(is_home) / TILE_ROWS).alias("across"),
+            F.ceil(F.count_if(~is_home) / TILE_ROWS).alias("down"),
+        )
         .where("down > 1")
     )
 
@@ -111,7 +115,8 @@ def anchor_links(fingerprints: DataFrame, most_bits: int) -> DataFrame:
     per_fingerprint = 2 * (1 + max(map(len, _flips(COVERING_RADIUS + most_bits // 2))))
     extra_tiles = crowded.agg(F.zeroifnull(F.sum(F.col("across") * F.col("down")))).first()[0]
     width = shuffle_width(fingerprints.sparkSession)
-    buckets = max(width, math.ceil((fingerprints.count() * per_fingerprint + extra_tiles * 2 * TILE_ROWS) / BUCKET_ROWS))
+    all_rows = fingerprints.count() * per_fingerprint + extra_tiles * 2 * TILE_ROWS
+    buckets = max(width, math.ceil(all_rows / BUCKET_ROWS))
     return (
         lookup(replicas, crowded, ["anchor"])
         .withColumn("column", tiles("across", is_home))
@@ -133,7 +138,7 @@ def _with_groups(rows: DataFrame, most_bits: int) -> DataFrame:
 
 
 def _flips(radius: int) -> list[list[int]]:
-    """For each syndrome, all masks of at most ``radius`` bits that turn a string with that syndrome into a code word."""
+    """For each syndrome, all masks of at most ``radius`` bits that turn a string with it into a code word."""
     masks = [[] for _ in range(len(_PLACES) + 1)]
     for count in range(radius + 1):
         for places in itertools.combinations(_PLACES, count):
@@ -155,7 +160,7 @@ def _replicas(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def _spanning_forest(rows: pa.Table, most_bits: int) -> pa.Table:
-    """Compare the guests of each tile with its homes, and link each fingerprint to the smallest that it reaches here."""
+    """Compare the guests of each tile with its homes, and link each fingerprint to the smallest it reaches here."""
     tiles, is_home = rows["tile"].to_numpy(), rows["is_home"].to_numpy()
     values, nodes = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
     by_tile = np.argsort(tiles[is_home])

@@ -71,7 +71,8 @@ class SuffixTree:
         n_unknown = F.col("n_others") - F.zeroifnull("n_found")
         log_counts = F.col("log_counts") + F.zeroifnull("found") + n_unknown * math.log10(PSEUDO_COUNT)
         base_score = log_counts - F.col("n_tokens") * math.log10(_root_total(self.n_tokens, self.n_distinct))
-        return join_by_key(partial.withColumn("n_others", F.size("others")).drop("others"), others, "row", "left").select(
+        counted = partial.withColumn("n_others", F.size("others")).drop("others")
+        return join_by_key(counted, others, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_tokens") - n_unknown).alias("n_known"),
@@ -190,7 +191,8 @@ def _grow(word_counts: np.ndarray, total: float, sequences: Sequence[pa.Table],
         backoff = (1 - own_mass) / (1 - inherited_mass)
         divergence = stated_divergence + (1 - own_mass) * np.log(backoff)
         passes = context_counts * divergence > penalty * stated * np.log(context_counts)
-        levels.append({"key": keys, "lift": np.log10(own / root[word]), "backoff": np.log10(backoff), "is_retained": passes})
+        lift = np.log10(own / root[word])
+        levels.append({"key": keys, "lift": lift, "backoff": np.log10(backoff), "is_retained": passes})
         context_counts, shorter = counts, own
     for depth in reversed(range(1, len(levels))):
         levels[depth - 1]["is_retained"][suffixes[depth - 1][levels[depth]["is_retained"]]] = True

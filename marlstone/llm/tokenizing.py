@@ -82,7 +82,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset up to ``len(data)``: does a space or line feed follow a character that is surely no white space?"""
+    """For each offset up to ``len(data)``: is it a space or line feed after what is surely no white space?"""
     gaps = np.flatnonzero(((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))) + 1
     # White space beyond ASCII is two bytes that begin with C2, or three that begin with E1 to E3.
     two_back, three_back = data.take(gaps - 2, mode="clip"), data.take(gaps - 3, mode="clip")

@@ -11,8 +11,8 @@ Doc = tuple[int | None, str | None, str | None]
 
 # Names that the operators use for working columns or results.
 CLASHING = """
-    row doc variant size priority draw count hash start end group fingerprint score spans shard slot position first order
-    origin copies target whole kept removed runs tokens template item width _range _row _leader _salt""".split()
+    row doc variant size priority draw count hash start end group fingerprint score spans shard slot position first
+    order origin copies target whole kept removed runs tokens template item width _range _row _leader _salt""".split()
 
 _SYLLABLES = "ka lo mi ren tu sa vé or ni ß pa el".split()
 

@@ -58,7 +58,7 @@ def test_odd_rows_meet_their_targets(odd, many_partitions):
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_a_fixed_number_is_drawn_in_pareto_order(spark, partitions):
     priorities = np.array(random.Random(1).choices([1.0, 3.0, 500.0], [60, 35, 5], k=2000))
-    docs = literal_table(spark, ((i, "s", p) for i, p in enumerate(priorities)), "doc_id bigint, source string, p double")
+    docs = literal_table(spark, enumerate(priorities), "doc_id bigint, p double").withColumn("source", F.lit("s"))
     docs = docs.repartition(partitions)
     mix = mix_sources(docs, cyclic_weights(docs, [1]), F.lit(1), volume=1.3, priority=F.col("p"))
     found = mix.withColumn("draw", uniform("mix", "doc_id")).orderBy("doc_id").toPandas()

@@ -108,7 +108,7 @@ def test_the_sample_corpus_keeps_its_identifiers_and_adds_only_secrets_and_mailb
     for row in found.itertuples():
         listed = ",".join(":".join(map(str, span)) for span in plain_identifiers(row.text))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
-        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == list(map(listed.count, ("email", "ip", "card", "phone")))
+        assert all(getattr(row, f"n_{kind}") == listed.count(kind) for kind in ("email", "ip", "card", "phone"))
         assert ("secret" in row.spans) == bool(re.search("password=|token = |AKIA", row.text))
         assert "number" not in row.spans
         for start, end in re.findall(r"name:(\d+):(\d+)", row.spans):

@@ -10,7 +10,8 @@ from tests.llm.corpora import assert_extras_survive, odd_docs
 def test_each_stage_takes_effect(spark, data_dir, tmp_path):
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path)).toPandas()
     good, distinct, clean, mixed, _ = (pd.read_parquet(tmp_path / name) for name, _ in corpus_pipeline.STAGES)
-    docs, labels, benchmark = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels", "benchmark"))
+    tables = ("documents", "labels", "benchmark")
+    docs, labels, benchmark = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in tables)
     assert all(list(stage.columns) == list(docs.columns) for stage in (good, distinct, clean, mixed))
 
     assert (labels.doc_id.isin(good.doc_id) == labels.quality).mean() > 0.99
@@ -19,7 +20,8 @@ def test_each_stage_takes_effect(spark, data_dir, tmp_path):
     is_leak = distinct.text.map(lambda text: any(passage in text for passage in benchmark.text))
     assert is_leak.any() and sorted(clean.doc_id) == sorted(distinct.doc_id[~is_leak])
     assert set(mixed.doc_id) < set(clean.doc_id) and mixed.doc_id.value_counts().max() == 2
-    assert mixed.text.str.split().str.len().sum() == pytest.approx(1.5 * clean.text.str.split().str.len().sum(), rel=0.01)
+    taken, available = (stage.text.str.split().str.len().sum() for stage in (mixed, clean))
+    assert taken == pytest.approx(1.5 * available, rel=0.01)
     assert sorted(result.doc_id) == sorted(mixed.doc_id) and not result.duplicated(["shard", "slot"]).any()
 
 

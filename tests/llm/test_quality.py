@@ -30,7 +30,8 @@ def test_updates_follow_the_published_rule():
         for (slots, values), label in (examples[i] for i in np.random.default_rng(epoch).permutation(20)):
             error = 1 / (1 + math.exp(-np.dot(list(map(weight, slots)), values))) - label
             for slot, gradient in zip(slots, error * values, strict=True):
-                z[slot] += gradient - (math.sqrt(n[slot] + gradient**2) - math.sqrt(n[slot])) / learner.alpha * weight(slot)
+                sigma = (math.sqrt(n[slot] + gradient**2) - math.sqrt(n[slot])) / learner.alpha
+                z[slot] += gradient - sigma * weight(slot)
                 n[slot] += gradient**2
     fitted = learner.fit(examples)[list(z)]
     np.testing.assert_allclose(fitted, list(map(weight, z)), atol=1e-12)

@@ -34,7 +34,8 @@ def expected_rows(docs: list[tuple]) -> list[tuple]:
     prints = [(i, plain_simhash(text)) for i, text, *_ in docs]
     smallest = {}
     for group in all_pairs_groups(value for _, value in prints):
-        smallest |= dict.fromkeys(group, min((i for i, value in prints if value in group and i is not None), default=None))
+        ids = [i for i, value in prints if value in group and i is not None]
+        smallest |= dict.fromkeys(group, min(ids, default=None))
     return in_order((i, value, smallest[value]) for i, value in prints)
 
 

@@ -35,7 +35,9 @@ def results_of(cleaned) -> list[tuple]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 9]), min_size=25, max_size=80).map(b"".join), st.integers(8, 25))
+@given(
+    st.lists(st.sampled_from([b"\0", b"\xff", b"a" * 9]), min_size=25, max_size=80).map(b"".join), st.integers(8, 25)
+)
 def test_multikey_quicksort_ranks_like_sorting(data, length):
     strings = [data[start : start + length] for start in range(len(data) - length + 1)]
     ranks = sorted_ranks(np.frombuffer(data, np.uint8), np.arange(len(strings)), length)
@@ -66,7 +68,7 @@ def test_the_length_is_exact_and_no_match_crosses_documents(spark):
 def test_the_sample_corpus(spark, data_dir):
     docs = list(pd.read_parquet(f"{data_dir}/documents.parquet").itertuples(index=False))
     expected = [
-        (i, len(kept) + (gone := sum(end - start for start, end in runs)), gone, len(runs), hashlib.sha256(kept).hexdigest())
+        (i, len(docs[i].text.encode()), sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept).hexdigest())
         for i, runs, kept in every_window(docs)
     ]
     assert rows_of(repeated_passages(spark, data_dir)) == expected

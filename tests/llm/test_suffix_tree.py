@@ -33,7 +33,8 @@ class PlainTree:
             inherited = {word: self.probability(context[1:], word) for word in own}
             rest = 1 - sum(own.values())
             self.backoff[context] = rest / (1 - sum(inherited.values()))
-            divergence = sum(p * math.log(p / inherited[w]) for w, p in own.items()) + rest * math.log(self.backoff[context])
+            divergence = sum(p * math.log(p / inherited[word]) for word, p in own.items())
+            divergence += rest * math.log(self.backoff[context])
             if self.counts[context] * divergence > 0.5 * len(own) * math.log(self.counts[context]):
                 self.retained |= {context[i:] for i in range(len(context))}
 
