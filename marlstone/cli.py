@@ -4,16 +4,16 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from marlstone.catalog import all_jobs, summary
 from marlstone.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marlstone", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         command = commands.add_parser(name, help=summary(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("--result", help="write the job's rows to this new Parquet folder instead of showing some")
@@ -30,8 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("marlstone").setLevel(logging.INFO)
