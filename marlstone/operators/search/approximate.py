@@ -1,6 +1,7 @@
 """Approximate nearest neighbours of every row, for dense vectors with too many dimensions to prune exactly."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marlstone.functions.randomness import random_key
-from marlstone.operators.batches import chunks, dense_matrix, list_column
+from marlstone.operators.batches import Arrays, chunks, dense_matrix, list_column, sum_batches
 from marlstone.operators.search.closest import (
     as_points,
     as_targets,
@@ -20,7 +21,10 @@ from marlstone.operators.search.closest import (
 from marlstone.operators.search.dense import nearest_to_vectors
 from marlstone.workspace import materialize
 
-MOST_CELLS = 1 << 15
+# The cells number this many times the square root of the rows. The bound keeps their centroids small enough to ship.
+CELLS_PER_ROOT = 4
+MOST_CELLS = 1 << 17
+TRAINING_PASSES = 4
 
 # The number of rows whose true neighbours are looked up to decide how many cells a row must visit.
 TRIAL_ROWS = 256
@@ -36,6 +40,20 @@ def _cells_by_distance(vectors: np.ndarray, pivots: np.ndarray, visits: int) ->
     return nearest
 
 
+def _centroids(rows: DataFrame, pivots: np.ndarray) -> np.ndarray:
+    """One Lloyd pass over all rows: the mean of each pivot's cell, unless that is empty."""
+
+    def sums(batch: pa.RecordBatch) -> Iterator[Arrays]:
+        vectors, totals = dense_matrix(batch["features"]), np.zeros(pivots.shape)
+        homes = _cells_by_distance(vectors, pivots, 1)[:, 0]
+        np.add.at(totals, homes, vectors)
+        yield np.bincount(homes, minlength=len(pivots)), totals
+
+    sizes, totals = sum_batches(rows.select("features"), sums, rows.rdd.getNumPartitions())
+    # Rounding hides the order in which the rows were added up.
+    return (totals[sizes > 0] / sizes[sizes > 0, None]).astype(np.float32).astype(np.float64)
+
+
 def _visits_needed(rows: DataFrame, key: str, trials: np.ndarray, pivots: np.ndarray, k: int, recall: float) -> int:
     """How many cells the trial rows have to visit to meet that share of their true neighbours."""
     exact = nearest_to_vectors(rows, [key, "features"], trials, k + 1)
@@ -50,20 +68,23 @@ def _visits_needed(rows: DataFrame, key: str, trials: np.ndarray, pivots: np.nda
 def approximate_neighbours(rows: DataFrame, key: str, k: int, recall: float = 0.93) -> DataFrame:
     """Up to ``k`` near rows for every row, as ``neighbour`` with its ``place`` and true ``distance``.
 
-    About the square root of the rows serve as pivots. Each row lives in the cell of its nearest pivot and
+    Pivots start as random rows and are trained by k-means. Each row lives in the cell of its nearest pivot and
     searches the cells of its few nearest. How few is measured on the data, so that about ``recall`` of the
     true neighbours are found however the vectors are distributed.
     """
     rows = materialize(rows.select(key, "features"))
-    cells = min(max(1, math.isqrt(rows.count())), MOST_CELLS)
+    count = rows.count()
+    cells = min(max(1, min(CELLS_PER_ROOT * math.isqrt(count), count // k)), MOST_CELLS)
     sample = rows.orderBy(random_key("pivots", key), key).limit(cells + TRIAL_ROWS).toArrow()["features"]
     sample = dense_matrix(sample) if len(sample) else np.zeros((1, 1))
     pivots = np.unique(sample[:cells], axis=0)
+    for _ in range(TRAINING_PASSES if count else 0):
+        pivots = _centroids(rows, pivots)
     visits = _visits_needed(rows, key, sample[-TRIAL_ROWS:], pivots, k, recall)
 
-    def nearest_cells(count: int) -> Column:
+    def nearest_cells(how_many: int) -> Column:
         def locate(features: pa.Array) -> pa.Array:
-            return list_column(_cells_by_distance(dense_matrix(features), pivots, count))
+            return list_column(_cells_by_distance(dense_matrix(features), pivots, how_many))
 
         return F.arrow_udf(locate, "array<int>")("features")
 

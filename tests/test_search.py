@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marlstone.operators import joins
-from marlstone.operators.search import dense
+from marlstone.operators.search import closest, dense, sparse
 from marlstone.operators.search.approximate import approximate_neighbours
 from marlstone.plans import equivalent_sql
 from marlstone.plans.docs.classifiers import doc_nearest_labelled
@@ -21,6 +22,7 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(dense, "POINTS_PER_CELL", 16)
     monkeypatch.setattr(joins, "TILE_ROWS", 12)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sparse, "MEMBERS_PER_PIECE", 2)
 
 
 @pytest.mark.parametrize(("dimensions", "k"), [(1, 1), (2, 5), (9, 40)])
@@ -53,6 +55,12 @@ def test_collisions_of_many_copies_are_counted_without_listing_them(spark, make_
     assert spark.read.parquet(f"{tmp_path}/training_set").collect() == [(-1, [(4, 1.0)], 0)]
 
 
+def test_the_pairs_of_two_large_groups_are_listed_by_many_tasks(spark, make_tables):
+    pairs = doc_label_collision_pairs(spark, make_tables(term_docs=[(i, [(3, 1.0)], i % 2) for i in range(6000)]))
+    by_task = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3000**2 and max(by_task) < 3000**2 / 3
+
+
 def _recall(found, keys: list, vectors: np.ndarray, k: int) -> float:
     position = {key: i for i, key in enumerate(keys)}
     distances = np.stack([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
@@ -72,6 +80,20 @@ def test_thesaurus_recall(spark, data_dir):
     assert _recall(found, list(words.word), np.stack(words.embedding).astype(float), 10) > 0.85
 
 
+def test_the_thesaurus_compares_far_fewer_than_all_pairs(spark, data_dir, large_dir, monkeypatch):
+    compared = []
+
+    def counting(left, right, compare, schema):
+        sizes = left.groupBy("cell").count().join(right.groupBy("cell").count(), "cell").collect()
+        compared.append(sum(ours * theirs for _, ours, theirs in sizes))
+        return joins.compare_in_tiles(left, right, compare, schema)
+
+    monkeypatch.setattr(closest, "compare_in_tiles", counting)
+    for folder in (data_dir, large_dir):
+        word_neighbours_approximate(spark, folder)
+    assert compared[1] < min(25 * compared[0], 0.05 * 10_000**2)
+
+
 @pytest.mark.parametrize("count", [2, 12, 1200])
 def test_approximate_recall_without_clusters_and_with_copies(spark, count):
     vectors = np.random.default_rng(0).normal(size=(count, 30))
