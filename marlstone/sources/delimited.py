@@ -1,10 +1,11 @@
 """CSV and tab-separated files."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from marlstone.functions.arrays import to_sparse
 from marlstone.operators.reshaping import stack_tables
@@ -25,6 +26,9 @@ _LINE_ENDING = "\n"
 # A file whose values may span lines cannot be split, so its size limits the parallelism of readers.
 ROWS_PER_FILE = 1_000_000
 
+# How spreadsheets and statistics packages commonly write a missing value.
+NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
+
 # The columns of a wide document file that are not term weights.
 ID_COLUMN = "ID"
 LABEL_COLUMN = "label"
@@ -50,6 +54,21 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=infer_types)
 
 
+def read_marked_csv(
+    spark: SparkSession, path: str, schema: StructType | str, null_markers: Sequence[str] = NULL_MARKERS, **options
+) -> DataFrame:
+    """Read typed files that spell a missing value in several ways. Any other malformed value fails the read."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    texts = read_csv(spark, path, ", ".join(f"{_quoted(name)} string" for name in fields.names), **options)
+
+    def parsed(field: StructField) -> Column:
+        text = F.col(_quoted(field.name))
+        failure = F.raise_error(F.concat(F.lit(f"Malformed {field.name}: "), text))
+        return F.when(~text.isin(*null_markers), F.coalesce(text.try_cast(field.dataType), failure)).alias(field.name)
+
+    return texts.select(*map(parsed, fields))
+
+
 def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote, with every value as it was."""
     return read_csv(spark, folder, schema, lineSep=_LINE_ENDING)

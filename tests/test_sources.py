@@ -14,7 +14,7 @@ from marlstone.plans.docs.corpus import load_wide_files
 from marlstone.plans.faults.features import fault_feature_table
 from marlstone.plans.landed import files
 from marlstone.plans.population.growth import population_leaders_report
-from marlstone.plans.products.catalogue import product_csv_round_trip
+from marlstone.plans.products.catalogue import product_cleaning, product_csv_round_trip
 from marlstone.plans.ratings.item_summary import ItemSummary, item_summary_upsert
 from marlstone.plans.ratings.recommendations import similar_title_recommendations
 from marlstone.sources import delimited
@@ -137,3 +137,19 @@ def test_each_rating_file_is_merged_once_and_a_failed_merge_changes_nothing(spar
     for _ in range(2):
         merged = item_summary_upsert(spark, tiny_dir, str(tmp_path))
     assert_same_rows(merged.toArrow(), item_summary_upsert(spark, tiny_dir).toArrow())
+
+
+def test_several_markers_mean_missing_but_junk_still_fails(spark, tmp_path):
+    (tmp_path / "marked.csv").write_text("price,name\nNA,null\n,N/A\n2.5,NAN\n")
+    rows = delimited.read_marked_csv(spark, str(tmp_path), "price double, name string")
+    assert rows.collect() == [(None, None), (None, None), (2.5, "NAN")]
+    with pytest.raises((PySparkException, Py4JJavaError), match="Malformed price: NA"):
+        delimited.read_marked_csv(spark, str(tmp_path), "price double, name string", ["-"]).collect()
+
+
+def test_cleaning_reports_the_gaps_that_it_filled(spark, data_dir, tmp_path):
+    cleaned = product_cleaning(spark, data_dir, str(tmp_path)).toPandas()
+    report = brute_force.read_report(tmp_path, "missing_values").set_index("column_name")
+    raw = brute_force.read(data_dir, "products").query("not list_price > 3e6")
+    assert report.missing_before.to_dict() == raw.isna().sum().to_dict()
+    assert report.missing_after.to_dict() == cleaned.isna().sum().to_dict()
