@@ -1,14 +1,15 @@
-"""A first look at the raw fault table. Nothing is cleaned, and text compares exactly."""
+"""Looking at the fault table. Unless a job says otherwise nothing is cleaned, and text compares exactly."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marlstone.functions import text
+from marlstone.functions.scalars import month_of
 from marlstone.operators import profiling
 from marlstone.operators.ordering import top_per_group
 from marlstone.operators.reshaping import columns_of_type
-from marlstone.plans.faults.features import CODE_COLUMNS, is_accepted
+from marlstone.plans.faults.features import CODE_COLUMNS, NUMERIC_FEATURES, FaultFeatures, is_accepted
 from marlstone.sources.tables import read_table
 
 NUMERIC_COLUMNS = ("msn", "frame_from", "cross_from", "cross_to")
@@ -39,6 +40,18 @@ def fault_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_numbers(_by_scope(spark, data_dir), NUMERIC_COLUMNS, ["scope"])
 
 
+def fault_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of the engineered numeric features by outcome, to see which of them tell it apart."""
+    features = FaultFeatures(read_table(spark, data_dir, "faults"))
+    return profiling.describe_numbers(features.table(), NUMERIC_FEATURES, ["accepted"])
+
+
+def fault_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of each calendar month and the share of them that was accepted. An unreadable date has no month."""
+    by_month = read_table(spark, data_dir, "faults").groupBy(month_of(F.col("creation_date")).alias("created_month"))
+    return by_month.agg(F.count("*").alias("faults"), F.avg(is_accepted().cast("int")).alias("accepted_share"))
+
+
 def fault_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, number of levels and commonest level of each categorical column, overall and by disposition."""
     return profiling.describe_categories(_by_scope(spark, data_dir), CATEGORICAL_COLUMNS, ["scope"])
@@ -69,6 +82,8 @@ JOBS = (
     fault_column_profile,
     fault_value_shares,
     fault_numeric_summary,
+    fault_feature_summary,
+    fault_monthly_counts,
     fault_category_summary,
     fault_correlations,
     fault_description_words,

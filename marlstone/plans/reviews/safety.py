@@ -1,19 +1,19 @@
 """Finding the reviews that report a safety problem."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marlstone.functions import text
 from marlstone.functions.stemming import stems
 from marlstone.models import mllib
-from marlstone.operators.vocabulary import TopTerms
 from marlstone.plans.reviews.texts import read_reviews
 from marlstone.sources.delimited import ID_COLUMN, read_csv
 from marlstone.sources.outputs import JobOutput
 from marlstone.workspace import materialize
 
-STEM_FEATURES = 1000
+# Every stem counts, hashed into one of this many features.
+STEM_FEATURES = 1 << 16
 
 # C, the weight of the log loss against the penalty.
 STRENGTH = 0.1
@@ -34,8 +34,7 @@ def _with_stems(reviews: DataFrame) -> DataFrame:
 def tag_reviews(tagged: DataFrame, untagged: DataFrame) -> DataFrame:
     """Learn ``human_tag`` from the stems of text and summary, and give the untagged reviews theirs."""
     tagged = materialize(_with_stems(tagged))
-    vocabulary = TopTerms.most_widespread(tagged, "stems", STEM_FEATURES)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary.terms or [""], "stems", "features", binary=True)
+    vectorizer = HashingTF(numFeatures=STEM_FEATURES, binary=True, inputCol="stems", outputCol="features")
     training = mllib.TrainingFrame.of(vectorizer.transform(tagged), "review_id", "human_tag")
     model = mllib.fit_logistic(training, STRENGTH, balanced=True)
     scored = mllib.with_class(vectorizer.transform(_with_stems(untagged)), model)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from marlstone.functions import text
 from marlstone.functions.stemming import stems
-from marlstone.operators import vocabulary
+from marlstone.operators import profiling, vocabulary
 from marlstone.operators.ordering import head_and_tail
 from marlstone.operators.vocabulary import TopTerms
 from marlstone.sources.outputs import JobOutput
 from marlstone.sources.tables import EMBEDDING_SIZE, read_table
-from marlstone.workspace import collect_bounded, concurrently, spread
+from marlstone.workspace import collect_bounded, concurrently, materialize, spread
 
 # Sequence models see this many tokens of a review, and only tokens that training saw often enough.
 SEQUENCE_LENGTH = 250
@@ -23,6 +23,8 @@ WORD_CLASSES = {"J": "adjective", "V": "verb", "R": "adverb"}
 
 MOST_STOP_WORDS = 100_000
 
+LABELS = ("is_positive", "human_tag")
+
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews, ready for costly work on their texts."""
@@ -56,6 +58,18 @@ def review_preview(spark: SparkSession, data_dir: str, head: int = 10, tail: int
     return head_and_tail(read_table(spark, data_dir, "reviews").select(*shown), "review_id", head, tail)
 
 
+def review_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type, missing values and distinct values of every column of the reviews."""
+    return profiling.column_profile(read_table(spark, data_dir, "reviews"))
+
+
+def review_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews have each sentiment and safety label, as a share of the labelled ones and of all."""
+    shares = profiling.value_shares(read_table(spark, data_dir, "reviews"), LABELS)
+    shares = shares.withColumn("value", F.col("value").cast("int"))
+    return shares.withColumnsRenamed({"value": "label", "rows": "reviews"})
+
+
 def review_text_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean review texts of case, markup and punctuation, then remove stop words and stem the rest."""
     cleaned = read_reviews(spark, data_dir).select("review_id", text.clean("review_text").alias("cleaned"))
@@ -117,9 +131,13 @@ def review_tfidf(spark: SparkSession, data_dir: str, output: str | None = None)
     return vocabulary.weigh_terms(reviews, "review_id", fitted)
 
 
-def _token_ids(reviews: DataFrame) -> DataFrame:
-    labelled = reviews.where(F.col("is_positive").isNotNull())
-    return vocabulary.fit_token_ids(labelled.select(review_tokens()), LEAST_TOKEN_OCCURRENCES)
+def review_tfidf_scoring(spark: SparkSession, data_dir: str, vocabulary_folder: str) -> DataFrame:
+    """Give new reviews counts, TF and TF-IDF by a stored vocabulary. Nothing is fitted; unseen terms are skipped."""
+    return vocabulary.weigh_terms(_terms(spark, data_dir)[0], "review_id", spark.read.parquet(vocabulary_folder))
+
+
+def _token_ids(tokenized: DataFrame) -> DataFrame:
+    return vocabulary.fit_token_ids(tokenized.where(F.col("is_positive").isNotNull()), LEAST_TOKEN_OCCURRENCES)
 
 
 def review_token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +145,7 @@ def review_token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     zeros = F.array_repeat(F.lit(0).cast("float"), EMBEDDING_SIZE)
     embedding = F.coalesce(F.when(F.col("token_id") != vocabulary.UNKNOWN_ID, F.col("embedding")), zeros)
     return (
-        _token_ids(read_reviews(spark, data_dir))
+        _token_ids(read_reviews(spark, data_dir).select("is_positive", review_tokens()))
         .join(read_embeddings(spark, data_dir), "token", "left")
         .select("token_id", "token", "occurrences", embedding.alias("embedding"))
     )
@@ -135,9 +153,8 @@ def review_token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_token_sequences(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Encode every review as a fixed-length sequence of token ids for sequence models."""
-    reviews = read_reviews(spark, data_dir)
-    tokenized = reviews.select("review_id", review_tokens())
-    return vocabulary.encode_sequences(tokenized, "review_id", _token_ids(reviews), length)
+    tokenized = materialize(read_reviews(spark, data_dir).select("review_id", "is_positive", review_tokens()))
+    return vocabulary.encode_sequences(tokenized, "review_id", _token_ids(tokenized), length)
 
 
 def review_pooled_vectors(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -148,11 +165,14 @@ def review_pooled_vectors(spark: SparkSession, data_dir: str, length: int = SEQU
 
 JOBS = (
     review_preview,
+    review_column_profile,
+    review_label_balance,
     review_text_cleaning,
     review_lemmas,
     review_text_preparation,
     review_bag_of_words,
     review_tfidf,
+    review_tfidf_scoring,
     review_token_vocabulary,
     review_token_sequences,
     review_pooled_vectors,

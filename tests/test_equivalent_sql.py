@@ -18,6 +18,7 @@ ROWS_WITHOUT_INPUT = {
     "fault_column_profile": 19,
     "fault_correlations": 25,
     "fault_feature_correlations": 25,
+    "review_column_profile": 9,
     "review_token_vocabulary": 1,
 }
 

@@ -22,10 +22,12 @@ def test_linear_models_reach_their_optima(spark, data_dir, tmp_path):
     wide = predictions.pivot(index=["review_id", "split"], columns="model_name", values="predicted").reset_index()
     rows, is_train, x = with_features(data_dir, wide)
     errors = brute_force.read_report(tmp_path, "errors").set_index("model_name").mse
+    ranges = brute_force.read_report(tmp_path, "weight_ranges").set_index("model_name")
     for name, penalty in penalties(is_train.sum()).items():
         weights, intercept = brute_force.elastic_net(x[is_train], rows.log_votes.values[is_train], *penalty)
         np.testing.assert_allclose(rows[name], x @ weights + intercept, atol=1e-4)
         assert errors[name] == pytest.approx(np.square(rows[name] - rows.log_votes)[~is_train].mean())
+        np.testing.assert_allclose(ranges.loc[name], [np.abs(weights).min(), np.abs(weights).max()], atol=1e-4)
 
 
 def test_coefficients(spark, tiny_dir):
@@ -79,8 +81,8 @@ def test_tree_search(spark, data_dir):
     assert rows.mean_error.min() < brute_force.read(data_dir, "reviews").log_votes.var()
 
 
-def test_sentiment_from_stems(spark, data_dir):
-    found = sentiment.review_sentiment_logistic(spark, data_dir).toPandas()
+def test_sentiment_from_stems(spark, data_dir, tmp_path):
+    found = sentiment.review_sentiment_logistic(spark, data_dir, str(tmp_path)).toPandas()
     rows, is_train, x = with_features(data_dir, found, numbers=())
     expected = brute_force.balanced_logistic(x[is_train], rows.is_positive.values[is_train], 0.1, x)
     np.testing.assert_allclose(rows.probability, expected, atol=0.001)
@@ -89,6 +91,12 @@ def test_sentiment_from_stems(spark, data_dir):
     by_accuracy = max(np.arange(100) * 0.01, key=lambda t: ((scores >= t) == actual).sum())
     by_f1 = max(np.unique(scores), key=lambda t: 2 * actual[scores >= t].sum() / ((scores >= t).sum() + actual.sum()))
     assert set(zip(rows.accuracy_threshold, rows.f1_threshold)) == {(by_accuracy, by_f1)}
+    rules = {"default": 0.5, "accuracy_threshold": by_accuracy, "f1_threshold": by_f1}
+    reported = brute_force.read_report(tmp_path, "thresholds").set_index("rule").accuracy.to_dict()
+    assert reported == pytest.approx({rule: ((scores >= t) == actual).mean() for rule, t in rules.items()})
+    curves = brute_force.read_report(tmp_path, "curves")
+    assert set(curves.threshold) == set(scores)
+    np.testing.assert_allclose(curves.recall, [(scores[actual == 1] >= t).mean() for t in curves.threshold])
 
 
 def test_sentiment_from_vectors(spark, data_dir, tmp_path):

@@ -9,9 +9,15 @@ from marlstone.functions.stemming import stem_word, stems
 from marlstone.operators import vocabulary
 from marlstone.plans.products.catalogue import product_text_preparation
 from marlstone.plans.reviews.features import ReviewFeatures, rated_reviews, review_feature_table
-from marlstone.plans.reviews.texts import review_text_cleaning, review_text_preparation
+from marlstone.plans.reviews.texts import (
+    review_text_cleaning,
+    review_text_preparation,
+    review_tfidf,
+    review_tfidf_scoring,
+)
 from marlstone.workspace import literal_table
 from tests import brute_force
+from tests.comparison import assert_same_rows
 from tests.odd_rows import odd_tables
 
 # Words and their stems under the published Porter2 rules, with at least one case for each rule.
@@ -114,3 +120,11 @@ def test_tfidf_worked_by_hand(spark):
     np.testing.assert_allclose(first.tf, np.array([1, 1, 2]) / np.sqrt(6))
     np.testing.assert_allclose(first.tfidf, np.array([fox, hen, 2]) / np.linalg.norm([fox, hen, 2]))
     np.testing.assert_allclose(unseen.tfidf, np.array([fox, 1]) / np.hypot(fox, 1))
+
+
+def test_a_stored_vocabulary_weighs_new_reviews(spark, tiny_dir, make_tables, tmp_path):
+    fitted = review_tfidf(spark, tiny_dir, str(tmp_path))
+    old = brute_force.read(tiny_dir, "reviews").set_index("review_id").loc[fitted.first().review_id]
+    new = make_tables(reviews=[{"review_id": old.name, "review_text": f"{old.review_text} neverseenbefore"}])
+    weighed = review_tfidf_scoring(spark, new, f"{tmp_path}/vocabulary")
+    assert_same_rows(weighed.toArrow(), fitted.where(F.col("review_id") == int(old.name)).toArrow())
