@@ -1,6 +1,6 @@
-"""Fitting, selecting, storing and applying models.
+"""Fitting, selecting, storing and applying models. Each has one plan, over partitioned rows, at every size.
 
-``mllib`` holds everything that MLlib provides. The other modules cover what it does not: trees deeper than
-30 levels, multiclass boosting, networks with epochs and dropout, non-negative factorization, isolation
-forests, and searches over hundreds of fits.
+Linear models, networks, boosting and single forests are MLlib's. ``trees`` grows in DataFrame operations what MLlib
+lacks: trees beyond 30 levels, visible bootstrap samples, and the trees of many folds in one pass. Topics, clusters and
+projections sum their statistics across tasks.
 """

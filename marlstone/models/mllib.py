@@ -4,16 +4,20 @@ Rows have a ``features`` array or vector and a ``label``.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from marlstone.functions.arrays import once
 from marlstone.functions.randomness import random_key
 from marlstone.functions.scalars import predicted_class
 from marlstone.workspace import materialize
@@ -25,8 +29,22 @@ SPREAD_PARTITIONS = 8
 
 SEED = 0
 
+# A step limit that no solver reaches, so that each stops at its tolerance.
+UNTIL_CONVERGED = 2**31 - 1
 
-def _with_vectors(rows: DataFrame) -> DataFrame:
+
+def sparse_vector(terms: Column | str, width: int) -> Column:
+    """Sparse terms, in ascending order, as an MLlib vector. JSON is the one way to make it without leaving the JVM."""
+
+    def fields(own: Column) -> Column:
+        vector = {"type": F.lit(0), "size": F.lit(width), "indices": own["term_id"], "values": own["weight"]}
+        return F.struct(F.struct(*(value.alias(name) for name, value in vector.items())).alias("vector"))
+
+    return F.from_json(F.to_json(once(terms, fields)), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def with_vectors(rows: DataFrame) -> DataFrame:
+    """The rows with dense ``features`` arrays turned into MLlib vectors."""
     is_array = isinstance(rows.schema["features"].dataType, ArrayType)
     return rows.withColumn("features", array_to_vector("features")) if is_array else rows
 
@@ -44,16 +62,33 @@ class TrainingFrame:
     label_deviation: float
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, label: str) -> "TrainingFrame":
-        """``rows`` is read twice."""
+    def of(
+        cls,
+        rows: DataFrame,
+        key: str | Sequence[str],
+        label: str,
+        kept: Sequence[str] = (),
+        partition_rows: int = FEWEST_PARTITION_ROWS,
+    ) -> "TrainingFrame":
+        """``rows`` is read twice. Fewer ``partition_rows`` suit a model that has much to compute for each row."""
         count, mean, deviation = rows.agg(F.count("*"), F.avg(label), F.stddev_pop(label)).first()
         if not count:
             raise ValueError("There are no training rows.")
-        partitions = max(min(count // FEWEST_PARTITION_ROWS, SPREAD_PARTITIONS), math.ceil(count / MOST_PARTITION_ROWS))
-        laid_out = rows.repartition(partitions, random_key("layout", key)).sortWithinPartitions(key)
-        examples = _with_vectors(laid_out).select("features", F.col(label).cast("double").alias("label"))
+        keys = [key] if isinstance(key, str) else key
+        partitions = max(min(count // partition_rows, SPREAD_PARTITIONS), math.ceil(count / MOST_PARTITION_ROWS))
+        laid_out = rows.repartition(partitions, random_key("layout", *keys)).sortWithinPartitions(*keys)
+        examples = with_vectors(laid_out).select("features", F.col(label).cast("double").alias("label"), *kept)
         return cls(materialize(examples), count, mean, deviation)
 
+    @cached_property
+    def width(self) -> int:
+        """The number of features."""
+        return self.rows.first().features.size
+
+    def class_sizes(self) -> dict[int, int]:
+        """The number of rows of each class that occurs."""
+        return dict(self.rows.groupBy(F.col("label").cast("int")).count().collect())
+
 
 @dataclass(frozen=True)
 class Penalty:
@@ -81,7 +116,7 @@ def fit_linear(training: TrainingFrame, penalty: Penalty) -> LinearRegressionMod
         elasticNetParam=penalty.l1 / strength if strength else 0.0,
         standardization=False,
         solver="normal",
-        maxIter=2000,
+        maxIter=UNTIL_CONVERGED,
         tol=1e-12,
     ).fit(training.rows)
 
@@ -94,19 +129,19 @@ def fit_logistic(training: TrainingFrame, strength: float, balanced: bool = Fals
         regParam=1 / (strength * training.count),
         weightCol="weight",
         standardization=False,
-        maxIter=300,
+        maxIter=UNTIL_CONVERGED,
         tol=1e-8,
     ).fit(training.rows.withColumn("weight", 0.5 / class_share if balanced else F.lit(1.0)))
 
 
 def with_estimate(rows: DataFrame, model: Model, name: str = "predicted") -> DataFrame:
     """Add a regression model's estimate."""
-    return model.transform(_with_vectors(rows)).withColumnRenamed("prediction", name)
+    return model.transform(with_vectors(rows)).withColumnRenamed("prediction", name)
 
 
 def with_probability(rows: DataFrame, model: Model, name: str = "probability") -> DataFrame:
     """Add a binary classifier's probability of class 1."""
-    scored = model.transform(_with_vectors(rows), {model.probabilityCol: "_probabilities"})
+    scored = model.transform(with_vectors(rows), {model.probabilityCol: "_probabilities"})
     of_class_one = F.coalesce(F.get(vector_to_array("_probabilities"), 1), F.lit(0.0))
     return scored.select(*rows.columns, of_class_one.alias(name))
 

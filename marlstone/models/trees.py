@@ -1,104 +1,180 @@
-"""Decision trees: the limits that they grow under, and how they score rows.
+"""Decision trees in DataFrame operations, any number of them at once and to any depth.
 
-Unlike MLlib's trees these have no depth limit of 30, know ``min_split``, and can be pruned after growing.
-A row moves at a node if its value lies at or beyond the threshold, seen from zero; otherwise it stays.
+Each row carries the node that it has reached. One level of all trees is an aggregation into histograms by node, side
+and bin, a running sum over the bins, and a join that sends the rows on. Trees are tables of nodes throughout: nothing
+but a count per level is fetched. A row moves at a node if its value lies in or beyond the node's bin; else it stays.
 """
 
-from collections.abc import Iterator, Sequence
+import functools
+import itertools
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from marlstone.operators.batches import SparseRows, chunks
+from marlstone.functions.arrays import constant
+from marlstone.functions.randomness import random_key
+from marlstone.operators.joins import join_counted
+from marlstone.workspace import materialize, store
 
-UNLIMITED = 1 << 30
+# The rows are stored again after so many levels of growth, or of descent.
+LEVELS_PER_STORE = 4
+DESCENT_LEVELS_PER_STORE = 48
 
-# A tree stops growing, with a warning, once it has this many nodes. That bounds the size of every model.
-MOST_NODES = 1 << 19
-MOST_NODES_PER_PASS = 1 << 23
+# The joins of more levels would compile into one method that is too long for the JVM to optimize.
+_LEVELS_PER_STAGE = 8
 
+# A side that every row has, so that its histogram is the node's total.
+_WHOLE = -1
+_LEAST_GAIN = 1e-12
 
-@dataclass(frozen=True)
-class TreeRules:
-    """Limits on growth. Sizes count distinct rows, whatever their weight.
 
-    ``tried_features`` are drawn anew at each level, and a node tries more if none of them is useful; with
-    ``draw_per_tree`` they are drawn once. Each doubling of a value is cut into ``2 ** precision`` bins.
-    """
+def on_grid(value: Column) -> Column:
+    """The value to 32 binary places. Sums of such values are exact, and so do not depend on the order of the rows."""
+    return F.rint(value * 2.0**32) / 2.0**32
 
-    max_depth: int = UNLIMITED
-    min_leaf: int = 1
-    min_split: int = 2
-    tried_features: int | None = None
-    draw_per_tree: bool = False
-    precision: int = 7
 
-    def trees_per_pass(self) -> int:
-        """How many trees of the largest possible size one pass over partitioned rows may carry."""
-        return min(128, MOST_NODES_PER_PASS // min(2 << min(self.max_depth, 30), MOST_NODES))
+def _child(moves: Column) -> Column:
+    return F.xxhash64("node", moves)
+
+
+def _moves() -> Column:
+    return F.coalesce(F.col("bins")[F.col("side")] >= F.col("bin"), F.lit(False))
 
 
 @dataclass(frozen=True)
 class Trees:
-    """Trees as parallel arrays of nodes. Their prediction is the mean of their leaves' outputs.
+    """A table of ``nodes``, and how many of them each level splits.
+
+    A node has its ``tree``, ``depth``, the ``rows`` of itself and of its parent, the weighted mean ``outputs`` of its
+    rows, and unless it is a leaf the ``side`` and ``bin`` that it tests.
+    """
+
+    nodes: DataFrame
+    splits: list[int]
+
+    def pruned(self, max_depth: int, min_split: int = 2) -> "Trees":
+        """The trees that these stricter limits would have grown."""
+        is_split = (F.col("depth") < max_depth) & (F.col("rows") >= min_split)
+        nodes = self.nodes.where(F.col("depth") <= max_depth).withColumn("side", F.when(is_split, F.col("side")))
+        return Trees(nodes, self.splits[:max_depth])
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``bins`` of each row by the ``outputs`` of its leaf in its ``tree``."""
+        return self.with_nodes(self._descend(rows).drop("bins"), "outputs").drop("node")
+
+    def visits(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``node`` on its way through its ``tree``."""
+        ways = self._descend(rows.withColumn("way", F.array()), way=F.array_append("way", F.col("node")))
+        return ways.withColumn("node", F.explode(F.array_union("way", F.array("node")))).drop("way", "bins")
+
+    def with_nodes(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add these columns of each row's ``node``."""
+        nodes = self.nodes.select("node", *columns)
+        count, outputs = self.nodes.agg(F.count("*"), F.zeroifnull(F.max(F.size("outputs")))).first()
+        return join_counted(rows, nodes, "node", count * (len(columns) + outputs))
+
+    def _descend(self, rows: DataFrame, **carried: Column) -> DataFrame:
+        rows = rows.withColumn("node", random_key("root", F.col("tree").cast("long")))
+        changed = carried | {"node": F.when(F.col("side").isNull(), F.col("node")).otherwise(_child(_moves()))}
+        step = [changed.get(name, F.col(name)).alias(name) for name in rows.columns]
+        for depths in itertools.batched(range(len(self.splits)), _LEVELS_PER_STAGE):
+            if depths[0]:
+                # To so many partitions, a coalesce merges none. It only ends the stage of generated code.
+                rows = rows.coalesce(1 << 30) if depths[0] % DESCENT_LEVELS_PER_STORE else store(rows)
+            tests = self.nodes.where(F.col("depth").isin(*depths) & F.col("side").isNotNull())
+            tests, count = tests.select("node", "side", "bin"), sum(self.splits[depth] for depth in depths)
+            for _ in depths:
+                rows = join_counted(rows, tests, "node", 3 * count, "left").select(*step)
+        return rows
 
-    An inner node has a ``feature``; rows that stay go to ``child`` and rows that move to ``child + 1``. A
-    leaf has feature -1, and its ``child`` is a row of ``outputs``.
+
+@dataclass(frozen=True)
+class TreeGrower:
+    """Gini trees for a number of ``classes``, or regression trees for None.
+
+    Each node draws its own ``tried_features`` of the ``width``. Growth ends at ``max_depth`` or, without one, when no
+    node has a useful split left.
     """
 
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    child: np.ndarray
-    outputs: np.ndarray
-
-    @classmethod
-    def join(cls, groups: Sequence["Trees"]) -> "Trees":
-        """All trees of several groups, in order."""
-        first_node = np.cumsum([0, *(len(group.feature) for group in groups)], dtype=np.int32)
-        first_output = np.cumsum([0, *(len(group.outputs) for group in groups)], dtype=np.int32)
-        shifted = [
-            (g.roots + node, g.feature, g.threshold, g.child + np.where(g.feature < 0, output, node), g.outputs)
-            for g, node, output in zip(groups, first_node, first_output)
+    width: int
+    classes: int | None
+    max_depth: int | None = None
+    tried_features: int | None = None
+
+    def grow(self, examples: DataFrame, min_leaf: Column | int = 1) -> Trees:
+        """Grow each ``tree`` on its examples, which have ``bins``, a ``label`` and a positive ``weight``.
+
+        ``min_leaf`` counts rows whatever their weight, and may be an expression of the ``tree``.
+        """
+        root = random_key("root", F.col("tree").cast("long"))
+        rows = examples.select(
+            F.col("tree").cast("long"),
+            "label",
+            on_grid(F.col("weight")).alias("weight"),
+            F.map_concat("bins", F.create_map(F.lit(_WHOLE), F.lit(0))).alias("bins"),
+            root.alias("node"),
+            F.lit(None).cast("long").alias("parent_rows"),
+        )
+        rows = store(rows)
+        roots = materialize(rows.select("node").distinct().withColumn("cutoff", self._cutoff(F.col("node"))))
+        rows = join_counted(rows, roots, "node", 2 * roots.count())
+        sent_on = [
+            *("tree", "label", "weight", "bins"),
+            _child(_moves()).alias("node"),
+            F.col("rows").alias("parent_rows"),
+            F.col("cutoffs")[_moves().cast("int")].alias("cutoff"),
+        ]
+        best_splits, levels, splits = self._split_search(min_leaf), [], []
+        for depth in itertools.count():
+            levels.append(materialize(best_splits(rows, depth == self.max_depth)))
+            tests = levels[-1].where("side is not null").select("node", "side", "bin", "rows", "cutoffs")
+            if not (count := tests.count()):
+                break
+            splits.append(count)
+            rows = join_counted(rows, tests, "node", 8 * count).select(*sent_on)
+            if len(splits) % LEVELS_PER_STORE == 0:
+                rows = store(rows)
+        numbered = (level.drop("cutoffs").withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels))
+        return Trees(store(functools.reduce(DataFrame.union, numbered).hint("rebalance")), splits)
+
+    def _cutoff(self, node: Column) -> Column:
+        """A node tries the features whose hash with it is at most this."""
+        if self.tried_features is None:
+            return F.lit(2**63 - 1)
+        draws = F.transform(constant(range(self.width), "array<int>"), lambda feature: F.xxhash64(node, feature))
+        return F.sort_array(draws)[min(self.tried_features, self.width) - 1]
+
+    def _split_search(self, min_leaf: Column | int):
+        """A function from the rows of a level to its nodes. The expressions are built once for all levels."""
+        label, weight, is_whole = F.col("label"), F.col("weight"), F.col("side") == _WHOLE
+        targets = [F.when(label == k, weight).otherwise(0.0) for k in range(self.classes or 0)]
+        sums = {f"sum_{k}": target for k, target in enumerate(targets or [on_grid(label * weight)])}
+        statistics = {"rows": F.lit(1), "weight": weight, **sums}
+        totals = [F.sum(value).alias(name) for name, value in statistics.items()]
+        outwards = Window.partitionBy("node", "side").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
+        whole_first = Window.partitionBy("node").orderBy("side").rowsBetween(Window.unboundedPreceding, 0)
+        moved = [F.sum(name).over(outwards).alias(name) for name in statistics]
+        whole = F.first(F.struct(*statistics)).over(whole_first).alias("whole")
+
+        means = [F.col(f"whole.{name}") / F.col("whole.weight") for name in sums]
+        surplus = sum(F.pow(F.col(name) - weight * mean, 2) for name, mean in zip(sums, means, strict=True))
+        gain = F.when(is_whole, _LEAST_GAIN).otherwise(F.try_divide(surplus, weight * (F.col("whole.weight") - weight)))
+        is_allowed = is_whole | (F.least("rows", F.col("whole.rows") - F.col("rows")) >= min_leaf)
+        best = F.max(F.struct(gain, F.xxhash64("side", "node"), "bin", "side", "tree", "parent_rows", "whole"))
+        cutoffs = F.array(*(self._cutoff(_child(F.lit(moves))) for moves in (False, True)))
+        described = [
+            *("tree", "node", "parent_rows", "whole.rows", "bin"),
+            F.array(*means).alias("outputs"),
+            F.when(~is_whole, cutoffs).alias("cutoffs"),
+            F.when(~is_whole, F.col("side")).alias("side"),
         ]
-        return cls(*map(np.concatenate, zip(*shifted)))
-
-    def _first_tests(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """On each tree's path for an empty row: the first node that tests each feature, and the leaf."""
-        first = np.full((width, len(self.roots)), len(self.feature), np.int32)
-        node = self.roots.copy()
-        while len(inner := np.flatnonzero(self.feature[node] >= 0)):
-            tested = self.feature[node[inner]]
-            first[tested, inner] = np.minimum(first[tested, inner], node[inner])
-            node[inner] = self.child[node[inner]]
-        return first, node
-
-    def leaves(self, features: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
-        """For chunk after chunk of the rows, the leaf of each row in each tree."""
-        first_test, empty_leaf = self._first_tests(features.width)
-        # Chunks are large here, because each takes as many steps as its deepest row needs.
-        for chunk in chunks(len(features), max(len(self.roots) // 2, features.width // 32)):
-            rows = features[chunk]
-            # Sparse rows skip the long run of tests on features that they do not have.
-            node = rows.lowest(first_test, empty_leaf).astype(np.intp)
-            self._descend(node.ravel(), rows.dense(np.float32))
-            yield chunk, node
-
-    def _descend(self, node: np.ndarray, values: np.ndarray) -> None:
-        """Move each (row, tree) pair from its node down to its leaf."""
-        pair = np.flatnonzero(self.feature[node] >= 0)
-        while len(pair):
-            at, row = node[pair], pair // len(self.roots)
-            moves = values.ravel()[row * values.shape[1] + self.feature[at]] / self.threshold[at] >= 1
-            node[pair] = at = np.add(self.child[at], moves, dtype=np.intp)
-            pair = pair[np.flatnonzero(self.feature[at] >= 0)]
-
-    def each_output(self, features: SparseRows) -> Iterator[tuple[slice, np.ndarray]]:
-        """For chunk after chunk of the rows, the outputs by row and tree."""
-        return ((chunk, self.outputs.take(self.child[node], axis=0)) for chunk, node in self.leaves(features))
-
-    def predict(self, features: SparseRows) -> np.ndarray:
-        mean = np.empty((len(features), self.outputs.shape[1]))
-        for chunk, outputs in self.each_output(features):
-            mean[chunk] = np.einsum("rto->ro", outputs) / len(self.roots)
-        return mean
+        is_tried = is_whole | (F.xxhash64("node", F.shiftright("side", 1)) <= F.col("cutoff"))
+        entries, keys = F.explode("bins").alias("side", "bin"), ["tree", "parent_rows", "node", "side", "bin"]
+
+        def best_splits(rows: DataFrame, is_last: bool) -> DataFrame:
+            histograms = rows.select("*", entries).where(is_whole if is_last else is_tried).groupBy(*keys).agg(*totals)
+            candidates = histograms.repartition("node").select(*keys, *moved, whole).where(is_allowed)
+            return candidates.groupBy("node").agg(best.alias("best")).select("node", "best.*").select(*described)
+
+        return best_splits

@@ -119,14 +119,6 @@ class SparseRows:
                 product[rows[chunk]] = np.einsum("re,rec->rc", values[chunk], matrix.take(columns[chunk], axis=0))
         return product
 
-    def lowest(self, matrix: np.ndarray, initial: np.ndarray) -> np.ndarray:
-        """For each row, the element-wise minimum of ``initial`` and of the matrix rows of its columns."""
-        lowest = np.tile(initial, (len(self), 1))
-        for rows, columns, _ in self._padded_groups:
-            for chunk in chunks(len(rows), columns.shape[1] * matrix.shape[1]):
-                lowest[rows[chunk]] = np.minimum(initial, matrix.take(columns[chunk].T, axis=0).min(axis=0))
-        return lowest
-
     def gram(self) -> np.ndarray:
         """The sum of each row's outer product with itself."""
         gram = np.zeros((self.width, self.width))

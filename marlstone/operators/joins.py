@@ -85,6 +85,14 @@ def join_by_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return left.join(right.hint("merge"), key, how)
 
 
+def join_counted(rows: DataFrame, table: DataFrame, key: str, numbers: int, how: str = "inner") -> DataFrame:
+    """A ``lookup`` that starts no job, for a table known to hold that many numbers, with a unique ``key``.
+
+    A small table is broadcast. A large one is merged, and adaptive execution splits the partitions of frequent keys.
+    """
+    return rows.join(table.hint("broadcast" if 16 * numbers <= BROADCAST_BYTES else "merge"), key, how)
+
+
 def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Repeat aggregates of each group on its rows. ``rows`` is read twice and ``by`` must not be null.
 

@@ -4,7 +4,7 @@ Every draw is a hash of the row's key, so the same table gives the same result i
 """
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from marlstone.functions.arrays import sparse_entry
 from marlstone.functions.randomness import random_key, standard_normal, uniform
 from marlstone.operators.joins import lookup, with_group_totals
 from marlstone.operators.ordering import with_position
-from marlstone.workspace import spread
+from marlstone.workspace import materialize, spread
 
 # The range from which each noisy copy draws its relative standard deviation.
 NOISE_RANGE = (0.05, 0.15)
@@ -84,13 +84,13 @@ def random_folds(rows: DataFrame, key: str, folds: int) -> DataFrame:
     return shuffled.select(*rows.columns, (F.col("_place") % folds).cast("int").alias("fold"))
 
 
-def with_balanced_weights(rows: DataFrame, label: str) -> DataFrame:
-    """Add ``class_size`` and a ``row_weight`` that gives all classes equal totals and has mean 1."""
-    sizes = rows.groupBy(label).agg(F.count("*").alias("class_size"))
-    weights = with_group_totals(sizes, [], even_size=F.avg("class_size")).select(
-        label, "class_size", (F.col("even_size") / F.col("class_size")).alias("row_weight")
+def with_balanced_weights(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``class_size`` and a ``row_weight`` that gives all classes equal totals and has mean 1, in each group."""
+    sizes = materialize(rows.groupBy(*by, label).agg(F.count("*").alias("class_size")))
+    weights = with_group_totals(sizes, by, even_size=F.avg("class_size")).select(
+        *by, label, "class_size", (F.col("even_size") / F.col("class_size")).alias("row_weight")
     )
-    return lookup(rows, weights, [label], "inner").select(*rows.columns, "class_size", "row_weight")
+    return lookup(rows, weights, [*by, label], "inner").select(*rows.columns, "class_size", "row_weight")
 
 
 def upsample(rows: DataFrame, key: str, is_rare: Column) -> DataFrame:

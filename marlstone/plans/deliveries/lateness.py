@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marlstone.models.blocks import Blocks
+from marlstone.models.mllib import TrainingFrame
 from marlstone.models.networks import EPOCH_SCHEMA, Network
 from marlstone.operators.cleaning import complete_rows
 from marlstone.operators.encoding import Scaler
@@ -25,7 +25,7 @@ FEATURES = ("bad_weather", "is_rush_hour", "km_distance", "urban_address")
 # Hand-written orders, in feature order, that are predicted along with the open ones as a sanity check.
 EXAMPLE_ORDERS = ((0, 0, 2.1, 1), (0, 1, 5, 0), (1, 1, 3.1, 1))
 
-NETWORK = Network(hidden=(10, 10), classes=2, batch_rows=32, rate=0.003)
+NETWORK = Network(hidden=(10, 10), classes=2, steps=4)
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +75,10 @@ def delivery_network_training(spark: SparkSession, data_dir: str, epochs: int =
     """Train a small network on the first four fifths of the finished orders, and record its learning curve."""
     orders = ordered_split(_finished(_orders(spark, data_dir)), "delivery_id", Fraction(4, 5), "validation")
     scaled = Scaler.standard(orders.where(in_split("train")), FEATURES).scaled()
-    orders = orders.withColumns({"features": scaled, "label": F.col("late"), "validates": in_split("validation")})
-    data = Blocks.pack(orders, ["delivery_id"], len(FEATURES), ["label", "validates"])
-    history = [epoch for epoch, _ in itertools.islice(NETWORK.epochs(data, lambda block: block["validates"]), epochs)]
+    orders = orders.withColumns({"features": scaled, "label": F.col("late")})
+    training = TrainingFrame.of(orders.where(in_split("train")), "delivery_id", "label")
+    trained = NETWORK.epochs(training, orders.where(in_split("validation")))
+    history = [epoch for epoch, _ in itertools.islice(trained, epochs)]
     curve = literal_table(spark, history, EPOCH_SCHEMA)
     return curve.select("epoch", "train_rows", "validation_rows", "train_loss", "validation_loss")
 

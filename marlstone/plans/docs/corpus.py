@@ -1,13 +1,14 @@
 """The document table, and the classifier settings that its jobs share."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marlstone.models import forests
-from marlstone.models.blocks import Blocks
-from marlstone.models.boosting import AdaptiveBoosting, GradientBoosting
+from marlstone.models.mllib import FEWEST_PARTITION_ROWS, TrainingFrame, sparse_vector
 from marlstone.models.networks import Network
-from marlstone.models.trees import UNLIMITED, TreeRules
+from marlstone.models.trees import TreeGrower
 from marlstone.sources.delimited import read_wide_documents
 from marlstone.sources.tables import CLASS_COUNT, TERM_COUNT, read_table
 from marlstone.workspace import spread
@@ -15,26 +16,25 @@ from marlstone.workspace import spread
 FOLDS = 40
 NOISY_COPIES = 100
 
-# Whether a term is present matters most. Forests try four thresholds per doubling of its weight; boosted
-# trees, which try most terms at every node, try one.
-WEIGHT_PRECISION = 2
+# The thresholds that a tree tries per term, and the depth of a forest for which none is stated. Both are MLlib's.
+TERM_BINS = 32
+FOREST_DEPTH = 30
+
+ADAPTIVE_BOOSTING = {"rounds": 200, "max_depth": 30, "rate": 1.0}
+GRADIENT_BOOSTING = {"rounds": 100, "max_depth": 6, "rate": 0.1, "row_share": 0.7, "feature_share": 0.6}
 
-ADAPTIVE_BOOSTING = AdaptiveBoosting(200, TreeRules(max_depth=30, min_split=5, precision=0), CLASS_COUNT, rate=1.0)
-GRADIENT_BOOSTING = GradientBoosting(
-    100, TreeRules(max_depth=6, precision=0), CLASS_COUNT, rate=0.1, row_share=0.7, feature_share=0.6
-)
+# The network has so much to compute per row that few rows are worth a task.
+NETWORK_PARTITION_ROWS = 240
 
 
-def term_forest(trees: int, max_depth: int = UNLIMITED, min_split: int = 2, **settings) -> forests.Forest:
-    """A Gini forest that tries the square root of the terms per split."""
-    tried = forests.square_root(TERM_COUNT)
-    rules = TreeRules(max_depth, min_split=min_split, tried_features=tried, precision=WEIGHT_PRECISION)
-    return forests.Forest(trees, rules, CLASS_COUNT, **settings)
+def term_trees(max_depth: int) -> TreeGrower:
+    """Gini trees that try the square root of the terms per split."""
+    return TreeGrower(TERM_COUNT, CLASS_COUNT, max_depth, forests.square_root(TERM_COUNT))
 
 
-def term_network(penalty: float = 0.0005) -> Network:
-    """Two hidden layers of 512 units with dropout."""
-    return Network(hidden=(512, 512), classes=CLASS_COUNT, batch_rows=128, rate=0.003, dropout=0.5, penalty=penalty)
+def term_network(hidden: tuple[int, ...] = (512, 512), decay: float = 0.0) -> Network:
+    """A network for term weights, whose squares add up to about 1 in a document."""
+    return Network(tuple(hidden), CLASS_COUNT, steps=4, input_scale=math.sqrt(TERM_COUNT), decay=decay)
 
 
 def is_labelled() -> Column:
@@ -62,9 +62,14 @@ def as_examples(documents: DataFrame) -> DataFrame:
     return documents.withColumnRenamed("terms", "features").withColumn("label", F.col("class_label"))
 
 
-def pack_examples(examples: DataFrame, *columns: str, width: int = TERM_COUNT) -> Blocks:
-    """Labelled examples as a training set, with further columns that fits can filter by."""
-    return Blocks.pack(examples, ["doc_id"], width, ["label", *columns])
+def as_vectors(examples: DataFrame, width: int = TERM_COUNT) -> DataFrame:
+    """The examples with their sparse ``features`` as MLlib vectors."""
+    return examples.withColumn("features", sparse_vector("features", width))
+
+
+def training_frame(vectors: DataFrame, partition_rows: int = FEWEST_PARTITION_ROWS) -> TrainingFrame:
+    """Labelled vectors, laid out for MLlib."""
+    return TrainingFrame.of(vectors, "doc_id", "label", partition_rows=partition_rows)
 
 
 def load_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 
 from marlstone.functions.arrays import to_sparse
 from marlstone.functions.scalars import COMPARED_DECIMALS, predicted_class
-from marlstone.models.blocks import Blocks
-from marlstone.models.fitting import Fit, fit_models
-from marlstone.models.forests import Forest, Pruning
+from marlstone.models.bins import Bins
+from marlstone.models.mllib import TrainingFrame, sparse_vector
 from marlstone.models.networks import EPOCH_SCHEMA, Network
-from marlstone.models.scoring import MODEL_SCHEMA, model_row, predict
-from marlstone.models.selection import cross_validate, is_correct
-from marlstone.models.trees import TreeRules
+from marlstone.models.selection import TreeGrid
 from marlstone.operators import cleaning, metrics
 from marlstone.operators.encoding import OneHot, Scaler
 from marlstone.operators.reshaping import stack_tables
@@ -27,15 +24,17 @@ from marlstone.plans.products.catalogue import MEASURES
 from marlstone.sources.outputs import JobOutput
 from marlstone.workspace import concurrently, literal_table, materialize, spread
 
-# The tree's search grid.
-MAX_DEPTHS = (50, 75, 100, 125, 150, 200, 250)
-MIN_LEAVES = (5, 10, 15, 25, 30)
-MIN_SPLITS = (2, 5, 15, 25, 30, 45, 50)
-FOLDS = 5
+TREE_GRID = TreeGrid(
+    max_depths=(50, 75, 100, 125, 150, 200, 250),
+    min_leaves=(5, 10, 15, 25, 30),
+    min_splits=(2, 5, 15, 25, 30, 45, 50),
+    folds=5,
+    classes=2,
+)
 
 # The network's text features: how many stems of each column it sees.
 TEXT_FEATURES = {"item_name": 50, "product_description": 150}
-NETWORK = Network(hidden=(64, 64), classes=2, batch_rows=16, rate=0.001, dropout=0.4)
+NETWORK = Network(hidden=(64, 64), classes=2, steps=5)
 NETWORK_PASSES = 5
 
 _KEYS = ("product_id", "split", "target_label")
@@ -56,8 +55,8 @@ def _publish(out: JobOutput, flagged: DataFrame, **reports: DataFrame) -> DataFr
     return predictions
 
 
-def _flag_products(products: DataFrame, model: DataFrame) -> DataFrame:
-    scored = predict(products, model).withColumn("probability", F.col("plug")[1])
+def _flagged(scored: DataFrame, probabilities: str) -> DataFrame:
+    scored = scored.withColumn("probability", F.col(probabilities)[1])
     return scored.select(*_KEYS, "probability", predicted_class().alias("predicted"))
 
 
@@ -76,48 +75,32 @@ def plug_neighbour_detection(spark: SparkSession, data_dir: str, output: str | N
     return _publish(JobOutput(spark, output), judged.unionByName(train.drop("features"), allowMissingColumns=True))
 
 
-def _search_tree_grid(data: Blocks) -> DataFrame:
-    """Every candidate's fold accuracies.
-
-    Depth and split limits only cut branches off, so one tree per leaf size and fold scores the whole grid.
-    """
-    prunings = tuple(itertools.starmap(Pruning, itertools.product(MAX_DEPTHS, MIN_SPLITS)))
-    learners = [
-        Forest.single_tree(TreeRules(max(MAX_DEPTHS), min_leaf), classes=2, balanced=True, prunings=prunings)
-        for min_leaf in MIN_LEAVES
-    ]
-    settings = literal_table(
-        data.frame.sparkSession,
-        ((i, j, p.max_depth, leaf, p.min_split) for i, leaf in enumerate(MIN_LEAVES) for j, p in enumerate(prunings)),
-        "learner int, candidate int, max_depth int, min_leaf int, min_split int",
-    )
-    return (
-        settings.join(cross_validate(data, learners, FOLDS, is_correct), ["learner", "candidate"])
-        .drop("learner", "candidate")
-        .withColumnsRenamed({"fold_scores": "fold_accuracies", "mean_score": "mean_accuracy"})
-    )
-
-
 def plug_tree_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune a class-balanced decision tree by cross-validated grid search, and flag products with it."""
     products = _split_products(spark, data_dir, test=0.1)
     encoder = OneHot.fit(products, catalogue.CATEGORIES)
     features = F.concat(to_sparse(F.array(*MEASURES)), encoder.sparse_indicators(first_term_id=len(MEASURES)))
     products = materialize(spread(products, "product_id").select(*_KEYS, features.alias("features")))
-    train = stratified_folds(products.where(in_split("train")), "product_id", "target_label", FOLDS)
     width = len(MEASURES) + len(encoder.names)
-    data = Blocks.pack(train.withColumnRenamed("target_label", "label"), ["product_id"], width, ["label", "fold"])
-
-    candidates, limits = _search_tree_grid(data), ["max_depth", "min_leaf", "min_split"]
-    best_first = F.round("mean_accuracy", COMPARED_DECIMALS).desc()
-    best = candidates.orderBy(best_first, *limits).select(*limits).first().asDict()
-    tree = fit_models(data, [Fit("plug", Forest.single_tree(TreeRules(**best), classes=2, balanced=True))])
-    flagged = _flag_products(products, tree).withColumns({name: F.lit(limit) for name, limit in best.items()})
+    products = materialize(Bins.fit(products.where(in_split("train")), width).apply(products).drop("features"))
+    train = stratified_folds(products.where(in_split("train")), "product_id", "target_label", TREE_GRID.folds)
+    train = train.withColumnRenamed("target_label", "label")
+    trees = TREE_GRID.grow(train, width, balanced=True)
+
+    names = {"fold_scores": "fold_accuracies", "mean_score": "mean_accuracy"}
+    candidates = materialize(TREE_GRID.scores(trees, train).withColumnsRenamed(names))
+    limits = ["max_depth", "min_leaf", "min_split"]
+    best = candidates.orderBy(F.round("mean_accuracy", COMPARED_DECIMALS).desc(), *limits).first()
+    if best is None:
+        raise ValueError("There are too few training rows to cross-validate.")
+    refitted = products.withColumn("tree", TREE_GRID.tree(best.min_leaf))
+    flagged = _flagged(trees.pruned(best.max_depth, best.min_split).predict(refitted), "outputs")
+    flagged = flagged.withColumns({name: F.lit(best[name]) for name in limits})
     return _publish(JobOutput(spark, output), flagged, candidates=candidates)
 
 
-def _network_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Products with sparse ``features`` from measures, attributes and stems, and the number of those."""
+def _network_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a vector of ``features`` from measures, attributes and stems."""
     products = spread(_split_products(spark, data_dir, validation=0.1, test=0.1), "product_id")
     stemmed = {name: F.array_remove(catalogue.prepared_stems(name), "") for name in TEXT_FEATURES}
     products = materialize(products.withColumns(stemmed))
@@ -132,25 +115,24 @@ def _network_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]
     for name, vocabulary in zip(TEXT_FEATURES, vocabularies, strict=True):
         parts.append(vocabulary.sparse_flags(name, first_term_id=width))
         width += len(vocabulary.terms)
-    return materialize(products.select(*_KEYS, F.concat(*parts).alias("features"))), width
+    return materialize(products.select(*_KEYS, sparse_vector(F.concat(*parts), width).alias("features")))
 
 
 def plug_network_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flag products by a neural network over name, description and attributes, trained on balanced rows."""
-    products, width = _network_inputs(spark, data_dir)
+    products = _network_inputs(spark, data_dir)
     train = products.where(in_split("train"))
-    balanced = upsample(train, "product_id", catalogue.has_plug())
-    seen = balanced.unionByName(products.where(in_split("validation")), allowMissingColumns=True)
-    seen = materialize(seen.withColumns({"label": F.col("target_label"), "validates": in_split("validation")}))
-    data = Blocks.pack(seen, ["product_id", "draw_no"], width, ["label", "validates"])
-    history, models = zip(*itertools.islice(NETWORK.epochs(data, lambda block: block["validates"]), NETWORK_PASSES))
+    balanced = materialize(upsample(train, "product_id", catalogue.has_plug()))
+    training = TrainingFrame.of(balanced, ["product_id", "draw_no"], "target_label", partition_rows=500)
+    validation = products.where(in_split("validation")).withColumnRenamed("target_label", "label")
+    history, models = zip(*itertools.islice(NETWORK.epochs(training, validation), NETWORK_PASSES), strict=True)
 
     out = JobOutput(spark, output)
-    model = out.table("model", literal_table(spark, [model_row("plug", models[-1], width)], MODEL_SCHEMA))
-    stages = stack_tables({"before upsampling": train, "after upsampling": seen.where(in_split("train"))}, "stage")
+    models[-1].members[0].save(out.path("model"))
+    stages = stack_tables({"before upsampling": train, "after upsampling": balanced}, "stage")
     return _publish(
         out,
-        _flag_products(products, model),
+        _flagged(models[-1].with_probabilities(products), "probabilities"),
         class_counts=stages.groupBy("stage", "target_label").agg(F.count("*").alias("products")),
         passes=literal_table(spark, history, EPOCH_SCHEMA),
     )

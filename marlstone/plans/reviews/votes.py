@@ -1,7 +1,6 @@
 """Models of a review's helpful votes, ``log_votes``, from its stems, rating and time."""
 
 import functools
-import itertools
 from collections.abc import Mapping
 
 from pyspark.ml import Model
@@ -12,12 +11,8 @@ from pyspark.sql import functions as F
 from marlstone.functions.arrays import constant, to_sparse, total
 from marlstone.functions.randomness import random_key
 from marlstone.models import mllib
-from marlstone.models.blocks import Blocks
-from marlstone.models.fitting import Fit, fit_models
-from marlstone.models.forests import Forest, Pruning
-from marlstone.models.scoring import predict
-from marlstone.models.selection import cross_validate, squared_error
-from marlstone.models.trees import TreeRules
+from marlstone.models.bins import Bins
+from marlstone.models.selection import TreeGrid
 from marlstone.operators.binning import Measure, histogram
 from marlstone.operators.metrics import regression_errors
 from marlstone.operators.reshaping import stack_tables
@@ -41,10 +36,8 @@ NEIGHBOURHOOD_SIZES = (5, 10, 20, 25, 30, 40, 50)
 TREE_SETTINGS = {"maxDepth": 10, "minInstancesPerNode": 15, "seed": mllib.SEED}
 FOREST_TREES = 200
 
-# The tree search: its grid, its folds, and how many candidates the random search draws.
-MAX_DEPTHS = (10, 20, 30, 40)
-MIN_LEAVES = (5, 15, 25, 35)
-FOLDS = 5
+# The tree search: its grid, and how many candidates the random search draws.
+TREE_GRID = TreeGrid(max_depths=(10, 20, 30, 40), min_leaves=(5, 15, 25, 35), min_splits=(2,), folds=5, classes=None)
 RANDOM_CANDIDATES = 10
 
 
@@ -149,38 +142,32 @@ def review_votes_neighbours(spark: SparkSession, data_dir: str, output: str | No
     return predicted.unionByName(train, allowMissingColumns=True)
 
 
-def _search_tree_grid(data: Blocks) -> DataFrame:
-    """Every candidate's fold errors. A depth limit only cuts branches off, so one tree serves all depths."""
-    prunings = tuple(map(Pruning, MAX_DEPTHS))
-    learners = [Forest.single_tree(TreeRules(max(MAX_DEPTHS), leaf), None, prunings=prunings) for leaf in MIN_LEAVES]
-    return cross_validate(data, learners, FOLDS, squared_error).select(
-        constant(MAX_DEPTHS, "array<int>")[F.col("candidate")].alias("max_depth"),
-        constant(MIN_LEAVES, "array<int>")[F.col("learner")].alias("min_leaf"),
-        F.col("fold_scores").alias("fold_errors"),
-        F.col("mean_score").alias("mean_error"),
-    )
-
-
 def review_votes_tree_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a regression tree by grid search and by random search, and judge each winner on a holdout."""
     reviews, features = _voted_reviews(spark, data_dir, holdout=0.1)
     reviews = materialize(reviews.withColumns({"features": to_sparse(F.col("features")), "label": F.col("log_votes")}))
-    train = random_folds(reviews.where(in_split("train")), "review_id", FOLDS)
-    data = Blocks.pack(train, ["review_id"], len(features.names), ["label", "fold"])
+    width = len(features.names)
+    reviews = materialize(Bins.fit(reviews.where(in_split("train")), width).apply(reviews).drop("features"))
+    train = random_folds(reviews.where(in_split("train")), "review_id", TREE_GRID.folds)
+    trees = TREE_GRID.grow(train, width)
 
-    grid, limits = _search_tree_grid(data), ["max_depth", "min_leaf"]
+    names, limits = {"fold_scores": "fold_errors", "mean_score": "mean_error"}, ["max_depth", "min_leaf"]
+    grid = materialize(TREE_GRID.scores(trees, train).withColumnsRenamed(names).drop("min_split"))
     drawn = grid.orderBy(random_key("random search", *limits)).limit(RANDOM_CANDIDATES)
     is_best = F.row_number().over(Window.partitionBy("search_kind").orderBy("mean_error", *limits)) == 1
     searches = materialize(stack_tables({"grid": grid, "random": drawn}, "search_kind").withColumn("is_best", is_best))
 
-    refits = [
-        Fit(winner.search_kind, Forest.single_tree(TreeRules(winner.max_depth, winner.min_leaf), None))
+    @functools.cache
+    def holdout_error(max_depth: int, min_leaf: int) -> float | None:
+        holdout = reviews.where(in_split("holdout")).withColumn("tree", TREE_GRID.tree(min_leaf))
+        return trees.pruned(max_depth).predict(holdout).agg(F.avg(F.expr("pow(outputs[0] - label, 2)"))).first()[0]
+
+    errors = (
+        F.when(F.col("search_kind") == winner.search_kind, holdout_error(winner.max_depth, winner.min_leaf))
         for winner in searches.where("is_best").collect()
-    ]
-    scored = predict(reviews.where(in_split("holdout")), fit_models(data, refits))
-    errors = ((F.lit(fit.name), F.avg(F.pow(F.col(fit.name)[0] - F.col("label"), 2))) for fit in refits)
-    holdout_errors = scored.agg(F.create_map(*itertools.chain(*errors))).scalar()
-    return searches.withColumn("holdout_error", F.when(F.col("is_best"), holdout_errors[F.col("search_kind")]))
+    )
+    error = F.coalesce(*errors, F.lit(None)).cast("double")
+    return searches.withColumn("holdout_error", F.when(F.col("is_best"), error))
 
 
 def review_votes_scoring(spark: SparkSession, data_dir: str, model_folder: str) -> DataFrame:

@@ -44,6 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: far smaller for repetitive rows, and read by column."""
+    folder = new_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
     """Fetch fitted state, such as category levels, and fail rather than fetch more than ``most`` rows."""
     rows = frame.take(most + 1)

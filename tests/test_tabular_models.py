@@ -69,6 +69,18 @@ def test_plug_tree(spark, data_dir, tmp_path):
     leaves = pd.DataFrame({"plugs": weight * train.target_label, "weight": weight}).groupby(train.probability)
     np.testing.assert_allclose(leaves.plugs.sum() / leaves.weight.sum(), leaves.size().index, atol=1e-9)
     assert leaves.size().min() >= rows.min_leaf[0]
+    test = rows[rows.split == "test"]
+    confusion = brute_force.read_report(tmp_path, "confusion_matrix").query("cases > 0")
+    cases = confusion.set_index(["actual", "predicted"]).cases
+    assert cases.to_dict() == test.value_counts(["target_label", "predicted"]).to_dict()
+    assert brute_force.read_report(tmp_path, "accuracy").accuracy.item() == (test.predicted == test.target_label).mean()
+
+
+def test_plug_models_generalize_from_the_large_sample(spark, large_dir):
+    by_tree = plugs.plug_tree_detection(spark, large_dir).where("split = 'test'").toPandas()
+    assert (by_tree.predicted == by_tree.target_label).groupby(by_tree.target_label).mean().mean() > 0.62
+    by_network = plugs.plug_network_detection(spark, large_dir).where("split = 'test'").toPandas()
+    assert brute_force.roc_area(by_network.target_label, by_network.probability) > 0.78
 
 
 def test_plug_network(spark, data_dir, tmp_path):
