@@ -10,30 +10,38 @@ def symbols_of(data: np.ndarray) -> np.ndarray:
     return np.ndarray(max(len(data) - SYMBOL_BYTES + 1, 0), ">u8", data, strides=1)
 
 
-def sorted_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def sorted_ranks(data: np.ndarray, starts: np.ndarray, length: int, groups: np.ndarray | None = None) -> np.ndarray:
     """For each string ``data[start : start + length]``, how many of the others are smaller. ``length`` is at least 8.
 
-    Each pass parts every unsorted range in three around a random pivot symbol, and only the equal part moves on to its
-    next symbol. A string's rank is the first place of its range, so nothing has to be swapped.
+    With ``groups``, strings are ordered by their group first. Each pass parts every unsorted range in three around a
+    random pivot symbol, and only the equal part moves on to its next symbol. A string's rank is the first place of its
+    range, so nothing has to be swapped.
     """
-    symbols, count = symbols_of(data), len(starts)
-    ranks, pivots = np.zeros(count, np.intp), np.zeros(count, np.uint64)
-    live = np.random.default_rng(0).permutation(count)
-    first, depth, symbol = ranks.copy(), np.zeros(count, np.int32), symbols[starts[live]].astype(np.uint64)
+    symbols, ranks = symbols_of(data), np.empty(len(starts), np.intp)
+    live = np.random.default_rng(0).permutation(len(starts))
+    groups = np.zeros_like(live) if groups is None else groups[live]
+    _, part, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    first, depth = np.cumsum(sizes) - sizes, np.zeros_like(sizes)
+    symbol = symbols[starts[live]].astype(np.uint64)
     while len(live):
-        pivots[first] = symbol
-        pivot = pivots[first]
-        is_equal = symbol == pivot
-        part = 3 * first + is_equal + 2 * (symbol > pivot)
-        sizes = np.bincount(part, minlength=3 * count)
-        before = np.zeros_like(sizes)
-        before[1::3], before[2::3] = sizes[::3], sizes[::3] + sizes[1::3]
-        first += before[part]
-        deeper = np.flatnonzero(is_equal)
-        depth[deeper] += SYMBOL_BYTES
+        is_open = (sizes > 1) & (depth < length)
+        open_parts = np.flatnonzero(is_open)
+        if sizes[open_parts].sum() < len(live):
+            stays = is_open[part]
+            going, staying = np.flatnonzero(~stays), np.flatnonzero(stays)
+            ranks[live[going]] = first[part[going]]
+            live, part, symbol = live[staying], part[staying], symbol[staying]
+        own = (np.cumsum(is_open) - 1)[part]
+        pivots = np.empty(len(open_parts), np.uint64)
+        pivots[own] = symbol
+        pivot = pivots[own]
+        part = own + len(open_parts) * np.add(symbol >= pivot, symbol > pivot, dtype=np.intp)
+        sizes = np.bincount(part, minlength=3 * len(open_parts))
+        (less, equal, _), first, depth = sizes.reshape(3, -1), first[open_parts], depth[open_parts]
+        deeper = np.flatnonzero(symbol == pivot)
         # The last symbol overlaps bytes that are already known to be equal.
-        symbol[deeper] = symbols[starts[live[deeper]] + np.minimum(depth[deeper], length - SYMBOL_BYTES)]
-        is_open = (sizes[part] > 1) & (depth < length)
-        ranks[live[~is_open]] = first[~is_open]
-        live, first, depth, symbol = live[is_open], first[is_open], depth[is_open], symbol[is_open]
+        following = np.minimum(depth + SYMBOL_BYTES, length - SYMBOL_BYTES)
+        symbol[deeper] = symbols[starts[live[deeper]] + following[own[deeper]]]
+        first = np.concatenate([first, first + less, first + less + equal])
+        depth = np.concatenate([depth, depth + SYMBOL_BYTES, depth])
     return ranks

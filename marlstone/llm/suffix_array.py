@@ -179,9 +179,9 @@ class _SparseIndex:
         ranks = sorted_ranks(data, leads, lead_bytes)
         alike = np.flatnonzero((np.bincount(ranks)[ranks] > 1) | is_split)
         alike = alike[np.lexsort([suffixes[name][alike] for name in ("start", "variant", "doc")])]
-        is_later, is_first = self._compare(data, suffixes[alike], origins[alike])
+        is_later, is_first = self._compare(data, suffixes[alike], origins[alike], ranks[alike])
         later = self._runs(suffixes[alike], is_later, with_bytes=False)
-        undecided = self._runs(suffixes[alike][is_split[alike]], is_first[is_split[alike]], with_bytes=True)
+        undecided = self._runs(suffixes[alike[is_split[alike]]], is_first[is_split[alike]], with_bytes=True)
         return pa.concat_tables([later, undecided])
 
     def _anchored(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -220,14 +220,16 @@ class _SparseIndex:
                 suffixes[name] = values
             yield suffixes, self._leads(data, starts + anchors), _scrambled(fields[0] ^ fields[1], fields[2] + anchors)
 
-    def _compare(self, data: np.ndarray, suffixes: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _compare(
+        self, data: np.ndarray, suffixes: np.ndarray, origins: np.ndarray, lead_ranks: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each window of suffixes in corpus order: whether an equal one starts earlier, and whether it is the first."""
         is_new = np.ones(len(suffixes), bool)
         is_new[1:] = suffixes[["doc", "variant"]][1:] != suffixes[["doc", "variant"]][:-1]
         places, windows = (np.cumsum(is_new) << 32) + suffixes["start"], suffixes["windows"].astype(np.intp)
         # Most repeats are suffixes that equal an earlier one in their number of windows and in all their bytes.
         count_bytes = self.suffix_type["windows"].itemsize
-        ranks = sorted_ranks(data, origins - count_bytes, count_bytes + self.suffix_type["bytes"].itemsize)
+        ranks = sorted_ranks(data, origins - count_bytes, count_bytes + self.suffix_type["bytes"].itemsize, lead_ranks)
         _, distinct, original = np.unique(ranks, return_index=True, return_inverse=True)
         is_later = (places > places[distinct][original])[:, None] & (np.arange(self.offsets) < windows[:, None])
         is_first = np.zeros_like(is_later)
@@ -237,7 +239,8 @@ class _SparseIndex:
         for offsets in np.array_split(np.arange(self.offsets), parts):
             low, high = (np.clip(anchors - offset, 0, windows[distinct]) for offset in (offsets[-1], offsets[0] - 1))
             rows, shifts = np.repeat(distinct, high - low), ranges(low, high - low)
-            ranks, starts = sorted_ranks(data, origins[rows] + shifts, self.length), places[rows] + shifts
+            alike = lead_ranks[rows] * self.offsets + np.repeat(anchors, high - low) - shifts
+            ranks, starts = sorted_ranks(data, origins[rows] + shifts, self.length, alike), places[rows] + shifts
             earliest = np.full(len(ranks), np.iinfo(np.int64).max)
             np.minimum.at(earliest, ranks, starts)
             is_later[rows, shifts], is_first[rows, shifts] = starts > earliest[ranks], starts == earliest[ranks]
