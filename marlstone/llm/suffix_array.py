@@ -2,7 +2,7 @@
 
 Every window of ``length`` bytes has an anchor, the place in it whose next eight bytes hash lowest (Roberts et al.
 2004). Equal windows have their anchors at the same offset, so only the suffixes at anchors need sorting. Each travels
-with the bytes of the windows that it anchors: about three bytes per byte of text, where all suffixes would take a hundred.
+with the bytes of the windows that it anchors: about three per byte of text, where all suffixes would take a hundred.
 
 Sampled splitters range-partition these suffixes by their leading bytes. A bucket sorts its suffixes by multikey
 quicksort, and then the windows of those that begin alike. Leading bytes that are common enough to be several splitters
@@ -64,15 +64,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = 20
     )
     if (splitters[1:] == splitters[:-1]).any():
         findings = _compare_across_boundaries(materialize(findings), length)
-    spans = findings.groupBy("doc", "variant").agg(*(F.sort_array(F.collect_list(c)).alias(c) for c in ("start", "end")))
+    in_order = (F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end"))
+    spans = findings.groupBy("doc", "variant").agg(*in_order)
     runs = materialize(spans.select("doc", "variant", _merged(F.col("start"), F.col("end")).alias("runs")))
     removed = F.coalesce("runs", F.array())
     return unpack(lookup(rows, runs, ["doc", "variant"]), removed=removed, kept=_without(F.col("text"), removed))
 
 
 def _with_document_order(docs: DataFrame) -> DataFrame:
-    """Key and order the documents by ``(doc, variant)``. The variant of a unique id is 0, which costs no shuffle bytes."""
-    rows = pack(docs, doc=F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), text=text_or_empty().cast("binary"))
+    """Key and order the documents by ``(doc, variant)``. The variant of a unique id is 0, which compresses away."""
+    nulls_last = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    rows = pack(docs, doc=nulls_last, text=text_or_empty().cast("binary"))
     repeated = materialize(rows.groupBy("doc").count().where("count > 1"))
     variant = F.when(F.col("count").isNotNull(), F.xxhash64("text")).otherwise(0)
     return lookup(rows, repeated, ["doc"]).select("row", "doc", variant.alias("variant"), "text")
@@ -80,21 +82,23 @@ def _with_document_order(docs: DataFrame) -> DataFrame:
 
 def _splitters(texts: DataFrame, index: "_SparseIndex") -> np.ndarray:
     """Evenly spaced leading bytes from a sorted sample of the suffixes, fewer than ``MOST_BUCKETS``."""
-    sample = materialize(texts.mapInArrow(index.sample, "lead binary").withColumn("tie", F.monotonically_increasing_id()))
+    leads = texts.mapInArrow(index.sample, "lead binary")
+    sample = materialize(leads.withColumn("tie", F.monotonically_increasing_id()))
     size = sample.count()
     wanted = max(shuffle_width(texts.sparkSession), math.ceil(size * index.sampling_step / index.bucket_suffixes))
     # With too few samples each, a suffix that was merely drawn twice would pass for a common one.
     step = max(4, math.ceil(size / min(wanted, MOST_BUCKETS)))
-    chosen = with_position(sample, ["lead", "tie"], "place").where(F.col("place") % step == 0).where(F.col("place") < size)
+    chosen = with_position(sample, ["lead", "tie"], "place").where(f"place % {step} = 0 and place < {size}")
     return np.sort(np.array(chosen.select("lead").toArrow()["lead"].to_pylist(), index.lead_type))
 
 
 def _compare_across_boundaries(findings: DataFrame, length: int) -> DataFrame:
-    """Decide the windows that came first in their bucket. Each bucket holds a given window once, so no group is large."""
+    """Decide the windows that came first in their bucket. A bucket sends a window once, so no group is large."""
     windows = (
         findings.where(F.col("undecided").isNotNull())
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - length)))
-        .withColumns({"window": F.substr("undecided", F.col("shift") + 1, F.lit(length)), "start": F.expr("start + shift")})
+        .withColumn("window", F.substr("undecided", F.col("shift") + 1, F.lit(length)))
+        .withColumn("start", F.col("start") + F.col("shift"))
         .withColumn("turn", F.rank().over(Window.partitionBy("window").orderBy("doc", "variant", "start")))
     )
     later = windows.where("turn > 1").select("doc", "variant", "start", (F.col("start") + length).alias("end"))
@@ -137,7 +141,8 @@ class _SparseIndex:
     def suffix_type(self) -> np.dtype:
         """Where a suffix's first window starts, the anchor's offset in it, and the windows' number and bytes."""
         place = [("doc", "<i8"), ("variant", "<i8"), ("start", "<i4")]
-        return np.dtype([*place, ("anchor", "<i2"), ("windows", "<i2"), ("bytes", "u1", self.length + self.offsets - 1)])
+        content = [("windows", "<i2"), ("bytes", "u1", self.length + self.offsets - 1)]
+        return np.dtype([*place, ("anchor", "<i2"), *content])
 
     @property
     def sampling_step(self) -> int:
@@ -198,7 +203,8 @@ class _SparseIndex:
             is_new = np.append(True, lowest[1:] != lowest[:-1])
             is_new[edges[slice(*np.searchsorted(edges, [low, high]))] - low] = True
             starts = np.flatnonzero(is_new)
-            anchors, windows = (lowest[starts] & _PLACE_MASK).astype(np.intp) - starts, np.diff(starts, append=high - low)
+            anchors = (lowest[starts] & _PLACE_MASK).astype(np.intp) - starts
+            windows = np.diff(starts, append=high - low)
             rows = np.searchsorted(bounds, low + starts, "right") - 1
             fits = low + starts + self.length <= bounds[rows + 1]
             yield rows[fits], low + starts[fits], anchors[fits], windows[fits]
@@ -214,7 +220,8 @@ class _SparseIndex:
         stretches = sliding_window_view(np.pad(data, (0, width)), width)
         masks = np.tri(self.offsets, width, self.length - 1, dtype=np.uint8) * 0xFF
         for rows, starts, anchors, windows in self._anchored(data, bounds):
-            fields = docs[rows], variants[rows], starts - bounds[rows], anchors, windows, stretches[starts] & masks[windows - 1]
+            content = stretches[starts] & masks[windows - 1]
+            fields = docs[rows], variants[rows], starts - bounds[rows], anchors, windows, content
             suffixes = np.empty(len(rows), self.suffix_type)
             for name, values in zip(self.suffix_type.names, fields, strict=True):
                 suffixes[name] = values
@@ -223,7 +230,7 @@ class _SparseIndex:
     def _compare(
         self, data: np.ndarray, suffixes: np.ndarray, origins: np.ndarray, lead_ranks: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each window of suffixes in corpus order: whether an equal one starts earlier, and whether it is the first."""
+        """For each window of suffixes in corpus order: whether an equal one starts earlier, and whether it is first."""
         is_new = np.ones(len(suffixes), bool)
         is_new[1:] = suffixes[["doc", "variant"]][1:] != suffixes[["doc", "variant"]][:-1]
         places, windows = (np.cumsum(is_new) << 32) + suffixes["start"], suffixes["windows"].astype(np.intp)
