@@ -71,7 +71,7 @@ def test_plug_tree(spark, data_dir, tmp_path):
     assert leaves.size().min() >= rows.min_leaf[0]
     test = rows[rows.split == "test"]
     confusion = brute_force.read_report(tmp_path, "confusion_matrix").query("cases > 0")
-    cases = confusion.set_index(["actual", "predicted"]).cases
+    cases = confusion.set_index(["actual_class", "predicted_class"]).cases
     assert cases.to_dict() == test.value_counts(["target_label", "predicted"]).to_dict()
     assert brute_force.read_report(tmp_path, "accuracy").accuracy.item() == (test.predicted == test.target_label).mean()
 
