@@ -37,7 +37,8 @@ class MinHasher:
         It depends on the text alone. A text with fewer words than a shingle is one shingle, so null, empty and blank
         texts share a fingerprint, which is unlike all others.
         """
-        minima = once(once(words(F.lower(text)), self._sorted_hashes), self._bin_minima)
+        word_hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
+        minima = once(once(word_hashes, self._sorted_shingles), self._bin_minima)
         return once(minima, lambda filled: once(self._by_bin(filled), lambda bins: self._packed(bins, filled)))
 
     def similarity(self, left: Column | str, right: Column | str) -> Column:
@@ -54,10 +55,12 @@ class MinHasher:
     def _bin(self, value: Column) -> Column:
         return (F.shiftright(value, 65 - self.bins.bit_length()) + self.bins // 2).cast("int")
 
-    def _sorted_hashes(self, found: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - self.shingle_words + 1, F.lit(1)))
-        shingles = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(found, at, self.shingle_words))))
-        return F.sort_array(shingles)
+    def _sorted_shingles(self, word_hashes: Column) -> Column:
+        def shingle(start: Column) -> Column:
+            return F.xxhash64(*(F.get(word_hashes, start + i) for i in range(self.shingle_words)))
+
+        last = F.greatest(F.size(word_hashes) - self.shingle_words, F.lit(0))
+        return F.sort_array(F.transform(F.sequence(F.lit(0), last), shingle))
 
     def _bin_minima(self, hashes: Column) -> Column:
         return F.filter(hashes, lambda value, i: (i == 0) | (self._bin(value) != self._bin(F.get(hashes, i - 1))))

@@ -25,7 +25,8 @@ def chained_hash(*parts: bytes) -> int:
 
 def plain_fingerprint(text: str | None) -> str:
     """256 bins of one hexadecimal digit."""
-    bins = {(value >> 56) + 128: value for value in sorted(map(chained_hash, shingles(text)), reverse=True)}
+    hashes = (chained_hash(*(struct.pack("<q", chained_hash(word)) for word in own.split())) for own in shingles(text))
+    bins = {(value >> 56) + 128: value for value in sorted(hashes, reverse=True)}
     digits = []
     for place in range(256):
         own = struct.pack("<i", place)
