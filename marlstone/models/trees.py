@@ -18,7 +18,7 @@ from marlstone.operators.joins import join_counted
 from marlstone.workspace import materialize, store
 
 # The rows are stored again after so many levels of growth, or of descent.
-LEVELS_PER_STORE = 4
+LEVELS_PER_STORE = 7
 DESCENT_LEVELS_PER_STORE = 48
 
 # The joins of more levels would compile into one method that is too long for the JVM to optimize.
@@ -143,7 +143,11 @@ class TreeGrower:
         if self.tried_features is None:
             return F.lit(2**63 - 1)
         draws = F.transform(constant(range(self.width), "array<int>"), lambda feature: F.xxhash64(node, feature))
-        return F.sort_array(draws)[min(self.tried_features, self.width) - 1]
+        last = min(self.tried_features, self.width) - 1
+        # Nearly always it is enough to sort the lowest draws.
+        low = min(((2 * last + 12) << 64) // self.width - 2**63, 2**63 - 1)
+        among_lowest = F.get(F.sort_array(F.filter(draws, lambda draw: draw <= low)), last)
+        return F.coalesce(among_lowest, F.sort_array(draws)[last])
 
     def _split_search(self, min_leaf: Column | int):
         """A function from the rows of a level to its nodes. The expressions are built once for all levels."""
