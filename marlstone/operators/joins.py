@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from marlstone.functions.arrays import constant
-from marlstone.workspace import collect_bounded, materialize, shuffle_width
+from marlstone.workspace import materialize, shuffle_width, store
 
 BROADCAST_BYTES = 64 << 20
-HOT_KEYS = 10_000
+SALT_SLOTS = 1 << 20
 ROWS_PER_SALT = 1_000_000
 TILE_ROWS = 8192
-MOST_CELLS = 1 << 18
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -41,39 +39,40 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", costly_rows: bool = False
+) -> DataFrame:
     """Attach to ``rows`` the columns of a table that has few rows per key.
 
     The table is measured first, so materialize one that is costly to compute. A small one is broadcast and
-    ``rows`` stay where they are; a large one is joined by a salted shuffle. ``how`` is 'left', 'inner',
-    'left_semi' or 'left_anti'.
+    ``rows`` stay where they are. A large one is joined by a salted shuffle, which reads ``rows`` twice and so
+    first stores ``costly_rows``. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return salted_join(store(rows) if costly_rows else rows, table, on, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each frequent key of ``rows`` over several tasks.
+    """A shuffle join that spreads every frequent key of ``rows`` over several tasks.
 
     The table's rows for such a key are repeated once per task. The salt is a hash of the row and of its
     input partition, so that copies of one row are spread too and a retried task sends rows the same way.
+    Keys are hashed to ``SALT_SLOTS`` slots, each salted for its most frequent key, which bounds the broadcast.
     """
     on = list(on)
-    hot_keys = materialize(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *on)
-        .limit(HOT_KEYS)
-    )
+    # Equal keys of different types would hash differently.
+    keys = (F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SALT_SLOTS)).alias("_slot")
+    hot_keys = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    hot_slots = materialize(hot_keys.groupBy(slot).agg(F.max("_salts").alias("_salts")))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", slot).join(F.broadcast(hot_slots), "_slot", "left").select(*side.columns, salt)
+
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(F.broadcast(hot_keys), on, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).alias("_salt")
-    )
-    repeated = table.join(F.broadcast(hot_keys), on, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
+    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).alias("_salt"))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -125,22 +124,18 @@ def compare_in_tiles(
 
     A crowded cell is cut into a grid of tiles that run as separate tasks, and each two of its rows meet in
     exactly one of them. ``compare`` returns only the matches worth keeping, so pairs are never shuffled.
-    ``cell`` must be an integer from a short range, such as a term id or the leaf of an index, because the
-    number of tiles of every cell travels in the plan. Both inputs are read twice.
+    Both inputs are read twice.
     """
-    sides = left.select("cell", F.lit(True).alias("is_left")).union(right.select("cell", F.lit(False)))
-    sizes = sides.groupBy("cell").agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-    shared = {size.cell: size for size in collect_bounded(sizes, MOST_CELLS, "cells") if size.left and size.right}
-    cells = range(min(shared, default=0), max(shared, default=0) + 1)
-
-    def tile_count(side: str) -> Column:
-        counts = (math.ceil(shared[cell][side] / TILE_ROWS) if cell in shared else None for cell in cells)
-        return F.get(constant(counts, "array<int>"), F.col("cell") - cells.start)
+    sides = left.select("cell", F.lit("left").alias("side")).union(right.select("cell", F.lit("right")))
+    counts = (F.ceil(F.count_if(F.col("side") == side) / TILE_ROWS).alias(f"_{side}s") for side in ("left", "right"))
+    grids = materialize(sides.groupBy("cell").agg(*counts).where("_lefts > 0 and _rights > 0"))
+    numbers = len(grids.columns) * grids.count()
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            rows.withColumn(f"_{other}_tile", F.explode(F.sequence(F.lit(0), tile_count(other) - 1)))
-            .withColumn(f"_{own}_tile", F.pmod(F.hash(*rows.columns), tile_count(own)))
+            join_counted(rows, grids, "cell", numbers)
+            .withColumn(f"_{own}_tile", F.pmod(F.hash(*rows.columns), F.col(f"_{own}s")))
+            .withColumn(f"_{other}_tile", F.explode(F.sequence(F.lit(0), F.col(f"_{other}s") - 1)))
             # Fresh column identities let both sides derive from the same table.
             .select(*(F.col(name).alias(name) for name in (*rows.columns, "_left_tile", "_right_tile")))
             .repartition(shuffle_width(rows.sparkSession), "cell", "_left_tile", "_right_tile")

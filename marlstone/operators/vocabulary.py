@@ -90,7 +90,7 @@ def weigh_terms(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFr
     def at_unit_length(weight: Column) -> Column:
         return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
 
-    return lookup(counts, vocabulary, ["term"], "inner").select(
+    return lookup(counts, vocabulary, ["term"], "inner", costly_rows=True).select(
         key,
         "term",
         "term_index",
@@ -122,7 +122,7 @@ def translate_tokens(documents: DataFrame, dictionary: DataFrame, translation: C
     tokens = documents.select(*others, F.posexplode_outer("tokens").alias("position", "token"))
     placed = F.when(F.col("position").isNotNull(), F.struct("position", translation.alias("value")))
     return (
-        lookup(tokens, dictionary, ["token"])
+        lookup(tokens, dictionary, ["token"], costly_rows=True)
         .groupBy(*others)
         .agg(F.sort_array(F.collect_list(placed))["value"].alias("tokens"))
     )
@@ -146,7 +146,7 @@ def pool_embeddings(documents: DataFrame, embeddings: DataFrame, dimensions: int
     others = [name for name in documents.columns if name != "tokens"]
     tokens = documents.select(*others, F.explode_outer("tokens").alias("token"))
     return (
-        lookup(tokens, embeddings, ["token"])
+        lookup(tokens, embeddings, ["token"], costly_rows=True)
         .groupBy(*others)
         .agg(
             F.count("token").cast("int").alias("used_tokens"),

@@ -37,6 +37,29 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, skewed, how,
     assert sorted(joined.collect(), key=str) == sorted(plain.collect(), key=str)
 
 
+def test_all_hot_keys_are_split_even_if_they_outnumber_the_slots(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(joins, "SALT_SLOTS", 4)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = spark.range(6000).selectExpr("id", "id % 30 as key")
+    joined = joins.salted_join(rows, spark.range(30).selectExpr("int(id) as key"), ["key"], "inner")
+    placed = joined.selectExpr("id", "key", "spark_partition_id() as task").toPandas()
+    assert sorted(placed.id) == list(range(6000)) and placed.groupby("key").task.nunique().min() > 3
+
+
+def test_costly_rows_are_computed_once_for_a_salted_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).mapInArrow(counted, "id bigint")
+    assert joins.lookup(rows, spark.range(10), ["id"], "inner", costly_rows=True).count() == 10
+    assert computed.value == 100
+
+
 def test_broadcast_size_counts_the_contents_of_nested_values(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     nested = "id int, parts array<struct<text: string>>"
