@@ -18,6 +18,7 @@ from marlstone.operators.metrics import regression_errors
 from marlstone.operators.reshaping import stack_tables
 from marlstone.operators.sampling import in_split, random_folds, random_split
 from marlstone.operators.search.dense import nearest_neighbours
+from marlstone.operators.search.flags import nearest_flag_neighbours
 from marlstone.plans.reviews.features import NUMERIC_FEATURES, ReviewFeatures, rated_reviews, with_stems
 from marlstone.plans.reviews.texts import read_stop_words
 from marlstone.sources.outputs import JobOutput
@@ -127,9 +128,11 @@ def review_votes_tree_models(spark: SparkSession, data_dir: str, output: str | N
 
 def review_votes_neighbours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict a held-out tenth from the nearest train reviews. One search serves all neighbourhood sizes."""
-    reviews = materialize(_voted_reviews(spark, data_dir, validation=0.1)[0])
+    reviews, features = _voted_reviews(spark, data_dir, validation=0.1)
+    reviews, flags = materialize(reviews), len(features.vocabulary.terms)
     train, validation = reviews.where(in_split("train")), reviews.where(in_split("validation"))
-    found = nearest_neighbours(validation, train, ["review_id", "log_votes"], max(NEIGHBOURHOOD_SIZES))
+    search = functools.partial(nearest_flag_neighbours, flags=flags) if flags else nearest_neighbours
+    found = search(validation, train, ["review_id", "log_votes"], max(NEIGHBOURHOOD_SIZES))
 
     def mean_of_nearest(k: Column) -> Column:
         votes = F.slice("neighbours.log_votes", 1, k)

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marlstone.operators import joins
-from marlstone.operators.search import closest, dense, sparse
+from marlstone.operators.search import closest, dense, flags, sectors, sparse
 from marlstone.operators.search.approximate import approximate_neighbours
 from marlstone.plans import equivalent_sql
 from marlstone.plans.docs.classifiers import doc_nearest_labelled
 from marlstone.plans.docs.training_sets import doc_label_collision_pairs, doc_label_collision_removal
+from marlstone.plans.reviews.votes import review_votes_neighbours
 from marlstone.plans.words.vectors import word_nearest_and_analogies, word_neighbours_approximate
 from marlstone.workspace import literal_table
 from tests import brute_force
@@ -23,6 +24,27 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 12)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(sparse, "MEMBERS_PER_PIECE", 2)
+    monkeypatch.setattr(sectors, "POSTINGS_PER_SECTOR", 2)
+
+
+@pytest.fixture
+def pairs_compared(spark, monkeypatch):
+    """Runs a job on a folder, and returns how many pairs of probes and points met in its tiles."""
+    compared = []
+
+    def counting(left, right, compare, schema):
+        shared = "key" if "key" in left.columns else "cell"
+        sizes = left.groupBy(shared).count().join(right.groupBy(shared).count(), shared).collect()
+        compared.append(sum(ours * theirs for _, ours, theirs in sizes))
+        return joins.compare_in_tiles(left, right, compare, schema)
+
+    def run(job, folder: str) -> int:
+        compared.clear()
+        job(spark, folder)
+        return sum(compared)
+
+    monkeypatch.setattr(closest, "compare_in_tiles", counting)
+    return run
 
 
 @pytest.mark.parametrize(("dimensions", "k"), [(1, 1), (2, 5), (9, 40)])
@@ -41,6 +63,48 @@ def test_fewer_known_rows_than_neighbours(spark):
     assert found.select("neighbours.id").collect() == [([2, 1],)]
 
 
+@pytest.mark.parametrize(("n_flags", "n_numbers", "k"), [(3, 0, 4), (63, 2, 9)])
+def test_flag_neighbours_with_ties_copies_and_outliers(spark, monkeypatch, n_flags, n_numbers, k):
+    monkeypatch.setattr(flags, "POINTS_PER_CELL", 100)
+    monkeypatch.setattr(joins, "TILE_ROWS", 2000)
+    draw = np.random.default_rng(k)
+    vectors = np.hstack([draw.random((400, n_flags)) < 0.15, draw.random((400, n_numbers)).round(1)])
+    vectors[::3], vectors[301, :n_flags], vectors[302, n_flags:] = vectors[0], 1, -1e3
+    rows = literal_table(spark, enumerate(vectors), "id bigint, features array<double>")
+    found = flags.nearest_flag_neighbours(rows.where("id >= 300"), rows.where("id < 300"), ["id"], k, n_flags)
+    expected = {i: brute_force.nearest(vectors[i], vectors[:300], range(300), k) for i in range(300, 400)}
+    assert dict(found.select("id", "neighbours.id").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("asked", "known", "expected"),
+    [("id = 0", "id > 0", [([2, 1],)]), ("id = 0", "false", [(None,)]), ("false", "true", [])],
+)
+def test_flag_neighbours_with_few_rows(spark, asked, known, expected):
+    rows = literal_table(spark, enumerate([[0.0, 0.0], [1.0, 5.0], [1.0, 1.0]]), "id bigint, features array<double>")
+    found = flags.nearest_flag_neighbours(rows.where(asked), rows.where(known), ["id"], 5, flags=1)
+    assert found.select("neighbours.id").collect() == expected
+
+
+def test_sparse_neighbours_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(sectors, "POSTINGS_PER_SECTOR", 4)
+    monkeypatch.setattr(sparse, "MOST_INDEXED_TERMS", 6)
+    draw = np.random.default_rng(0)
+    vectors = draw.random((700, 16)).round(1) * (draw.random((700, 16)) < draw.choice([0.1, 0.2, 0.5], (700, 1)))
+    vectors[::2] /= np.maximum(np.linalg.norm(vectors[::2], axis=1, keepdims=True), 0.01)
+    listed = ((i, [(term, weight) for term, weight in enumerate(vector) if weight]) for i, vector in enumerate(vectors))
+    rows = literal_table(spark, listed, "id bigint, terms array<struct<term_id: int, weight: double>>")
+    found = sparse.nearest_sparse_neighbours(rows.where("id >= 400"), rows.where("id < 400"), ["id"], 5)
+    expected = {i: brute_force.nearest(vectors[i], vectors[:400], range(400), 5) for i in range(400, 700)}
+    assert dict(found.select("id", "matches.point.id").collect()) == expected
+
+
+@pytest.mark.parametrize("job", [review_votes_neighbours, doc_nearest_labelled])
+def test_the_pairs_of_exact_searches_grow_slower_than_the_square(pairs_compared, data_dir, large_dir, job):
+    few, many = pairs_compared(job, data_dir), pairs_compared(job, large_dir)
+    assert many < 60 * few
+
+
 @pytest.mark.parametrize("job", [doc_nearest_labelled, doc_label_collision_pairs, doc_label_collision_removal])
 def test_sparse_joins_in_many_tiles(spark, make_tables, small_tiles, job):
     folder = make_tables(term_docs=odd_tables()["term_docs"])
@@ -80,18 +144,9 @@ def test_thesaurus_recall(spark, data_dir):
     assert _recall(found, list(words.word), np.stack(words.embedding).astype(float), 10) > 0.85
 
 
-def test_the_thesaurus_compares_far_fewer_than_all_pairs(spark, data_dir, large_dir, monkeypatch):
-    compared = []
-
-    def counting(left, right, compare, schema):
-        sizes = left.groupBy("cell").count().join(right.groupBy("cell").count(), "cell").collect()
-        compared.append(sum(ours * theirs for _, ours, theirs in sizes))
-        return joins.compare_in_tiles(left, right, compare, schema)
-
-    monkeypatch.setattr(closest, "compare_in_tiles", counting)
-    for folder in (data_dir, large_dir):
-        word_neighbours_approximate(spark, folder)
-    assert compared[1] < min(25 * compared[0], 0.05 * 10_000**2)
+def test_the_thesaurus_compares_far_fewer_than_all_pairs(pairs_compared, data_dir, large_dir):
+    few, many = (pairs_compared(word_neighbours_approximate, folder) for folder in (data_dir, large_dir))
+    assert many < min(25 * few, 0.05 * 10_000**2)
 
 
 @pytest.mark.parametrize("count", [2, 12, 1200])
