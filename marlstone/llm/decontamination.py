@@ -72,7 +72,6 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, enough_
         lookup(windows, index, ["hash"], "inner")
         .withColumn("found", F.split(F.lower(F.array_join("found", " ")), " "))
         .withColumn("is_verbatim", F.col("found") == F.col("stated"))
-        .where(F.col("is_verbatim") | (F.col("slot_share") < 1))
     )
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     slots = F.filter(F.arrays_zip("template", "stated", "found"), lambda token: _is_slot(token["template"]))
@@ -135,12 +134,18 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """A row for each ``start`` of ``width`` tokens, with ``tokens`` and ``template`` cut to it and their ``hash``."""
+    """A row for each ``start`` of ``width`` tokens, with ``tokens`` and ``template`` cut to it and their ``hash``.
+
+    A window of slots alone is hashed by its tokens, or every run of numbers would meet every run in the benchmark.
+    """
     last = F.size("tokens") - F.col("width") + 1
+    # Placeholders sort before all words.
+    is_all_slots = _is_slot(F.col("template")[0]) & _is_slot(F.array_max("template"))
+    as_written = F.xxhash64(F.lower(F.array_join("tokens", " ")))
     return (
         texts.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
         .withColumns({name: F.slice(name, F.col("start"), F.col("width")) for name in ("tokens", "template")})
-        .withColumn("hash", F.xxhash64("template"))
+        .withColumn("hash", F.when(is_all_slots, as_written).otherwise(F.xxhash64("template")))
     )
 
 
