@@ -90,3 +90,11 @@ def assign_shards(docs: DataFrame, tree: ShardTree, order: Sequence[Column | str
         shard=F.col("shard"),
         slot=F.col("position") - F.col("first"),
     )
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write the result of ``assign_shards`` to a new folder, with the Parquet files of each in ``shard=<number>``.
+
+    Nothing is shuffled again, and each file is in ``slot`` order. No rows make a folder without shards.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marlstone.llm.queries import shard_placement
-from marlstone.llm.sharding import ShardTree, assign_shards
-from tests.llm.corpora import assert_extras_survive, corpus, odd_docs
+from marlstone.llm.sharding import ShardTree, assign_shards, write_shards
+from tests.llm.corpora import assert_extras_survive, corpus, odd_docs, rows_of
 
 SHARDS = {(0, 0, 0): 1.0, (0, 0, 1): 3.0, (0, 1, 2): 2.0, (1, 0, 3): 1.0, (1, 0, 4): 1.0}
 
@@ -75,3 +75,15 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark, many_partitions)
 
 def test_no_rows(empty):
     assert assign_shards(empty, ShardTree.of(SHARDS)).count() == 0
+
+
+def test_shard_files_hold_runs_of_slots(spark, odd, empty, tmp_path):
+    tree = ShardTree.regular(1, 2, 2)
+    placed = assign_shards(odd, tree)
+    write_shards(placed, str(tmp_path / "shards"))
+    columns = ("shard", "slot", "doc_id", "text")
+    assert rows_of(spark.read.parquet(str(tmp_path / "shards")), *columns) == rows_of(placed, *columns)
+    steps = {step for file in tmp_path.glob("shards/*/*.parquet") for step in pd.read_parquet(file).slot.diff()[1:]}
+    assert steps == {1}
+    write_shards(assign_shards(empty, tree), str(tmp_path / "none"))
+    assert not list(tmp_path.glob("none/shard=*"))
