@@ -1,27 +1,30 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby 1996).
 
-The root holds the smoothed distribution of the whole vocabulary, a table that grows with the corpus. Deeper nodes are
-contexts of varying length. A node states the probability of its significant next words and backs off to its suffix for
-all others. It is retained if its distribution diverges enough from that of its suffix, or if a longer context does. A
-token is scored in the state of its longest retained context.
+The root holds the smoothed distribution of the whole vocabulary. Deeper nodes are contexts of varying length. A node
+states the probability of its significant next words and backs off to its suffix for all others. It is retained if its
+distribution diverges enough from that of its suffix, or if a longer context does. A token is scored in the state of its
+longest retained context.
 
-As in the published method, a sequence is significant if it has a minimum share of the corpus. That bounds every level
-of the tree, which can therefore be broadcast, together with the commonest words. All other words are scored by a join.
+A sequence is significant from a fixed count on, so every level is a table that grows with the corpus. The commonest
+entries are broadcast, and all others are scored by a join. Words and sequences are known by a 64-bit hash, their key.
 """
 
+import functools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marlstone.llm.documents import rebatch, text_or_empty
 from marlstone.operators.joins import join_by_key
-from marlstone.workspace import materialize
+from marlstone.workspace import store
 
 # Words are lower-cased, so none equals a mark. The start is only a context; the end is also a token.
 START, END = "START", "END"
@@ -30,23 +33,50 @@ DISCOUNT = 0.75
 
 _ABSENT = -1
 _BATCH_BYTES = 16 << 20
+# Sequences take many arrays with an entry per token.
+_SEQUENCE_BATCH_BYTES = 4 << 20
+_BUCKET_TOKENS = 500_000
+_MOST_SIEVE_CELLS = 1 << 22
+# Logarithms are added in fixed point, so that a sum does not depend on the order in which its terms arrive.
+_UNIT = 2.0**32
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """A Bloom filter. It passes all of its keys, and the few others that it passes only cost work."""
+
+    cells: np.ndarray
+
+    _SHIFTS = (46, 52, 58)
+
+    @classmethod
+    def of(cls, table: DataFrame, n_keys: int) -> "_Sieve":
+        cells = np.zeros(min(1 << (n_keys // 4).bit_length(), _MOST_SIEVE_CELLS), np.int64)
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in cls._SHIFTS))
+        filled = table.groupBy(F.col("key").bitwiseAND(len(cells) - 1)).agg(F.bit_or(bits)).toArrow()
+        cells[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(cells)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bits = functools.reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in self._SHIFTS))
+        return self.cells[keys & (len(self.cells) - 1)] & bits == bits
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted tree.
 
-    ``common`` lists the broadcast ``(word, count)``, and a word's number is its row there. ``levels`` describes the
-    significant sequences of two words, three words and so on. A sequence's ``key`` is the number of its context times
-    ``len(common)`` plus that of its last word, and its own number is its place among the sorted keys. Its ``lift`` is
-    log10 of its probability over that at the root. ``backoff`` and ``is_retained`` have an entry per context.
+    Its rows say by ``key`` what each occurrence of a word or sequence adds to the score of a text: ``log_count``, which
+    is positive for a token and 0 for all else, and ``lift`` over the root. ``common`` holds the rows that are broadcast
+    and ``rare`` all others, whose keys pass ``sieve``. No context has more than ``depth`` words.
     """
 
-    vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
+    depth: int
     common: pa.Table
-    levels: list[dict[str, np.ndarray]]
+    rare: DataFrame
+    sieve: _Sieve
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -55,170 +85,232 @@ class SuffixTree:
         unseen words share one pseudo-count. A null or empty text is just the end. Rows with null or equal ids are
         scored each by its own text. Other columns are ignored. No rows in, no rows out.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.common, self.levels))
+        shared = docs.sparkSession.sparkContext.broadcast((self.common, self.sieve, self.depth))
 
         def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_score_common_words(batch, *shared.value) for batch in rebatch(batches, _BATCH_BYTES))
+            index = pd.Index(shared.value[0]["key"].to_numpy())
+            return (_score_common(batch, index, *shared.value) for batch in rebatch(batches, _SEQUENCE_BATCH_BYTES))
 
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        schema = "doc_id bigint, n_tokens bigint, log_counts double, lift double, others array<string>"
-        partial = materialize(texts.mapInArrow(score_common, schema).withColumn("row", F.monotonically_increasing_id()))
+        schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_count bigint, lift bigint, others array<bigint>"
+        partial = store(texts.mapInArrow(score_common, schema).withColumn("row", F.monotonically_increasing_id()))
+        sums = {"n_known": F.count_if(F.col("log_count") > 0), "log_count": F.sum("log_count"), "lift": F.sum("lift")}
+        # These keys were rare in training. Where one is frequent here, adaptive execution splits its partition.
         others = (
-            join_by_key(partial.select("row", F.explode("others").alias("word")), self.vocabulary, "word")
+            partial.select("row", F.explode("others").alias("key"))
+            .join(self.rare.hint("shuffle_hash"), "key")
             .groupBy("row")
-            .agg(F.count("*").alias("n_found"), _exact_sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("found"))
+            .agg(*(value.alias(f"rare_{name}") for name, value in sums.items()))
         )
-        n_unknown = F.col("n_others") - F.zeroifnull("n_found")
-        log_counts = F.col("log_counts") + F.zeroifnull("found") + n_unknown * math.log10(PSEUDO_COUNT)
+        n_known, log_count, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in sums)
+        log_counts = log_count / _UNIT + (F.col("n_tokens") - n_known) * math.log10(PSEUDO_COUNT)
         base_score = log_counts - F.col("n_tokens") * math.log10(_root_total(self.n_tokens, self.n_distinct))
-        counted = partial.withColumn("n_others", F.size("others")).drop("others")
-        return join_by_key(counted, others, "row", "left").select(
+        return join_by_key(partial.drop("others"), others, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - n_unknown).alias("n_known"),
+            n_known.alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
+            (base_score + lift / _UNIT).alias("score"),
         )
 
 
 def fit_suffix_tree(
-    docs: DataFrame, depth: int = 3, min_share: float = 1e-6, min_count: int = 5, penalty: float = 0.5
+    docs: DataFrame, depth: int = 3, min_count: int = 5, penalty: float = 0.5, broadcast_rows: int = 1_000_000
 ) -> SuffixTree:
     """Learn contexts of up to ``depth`` words from all whole texts, with A to Z lower-cased.
 
-    A sequence is significant if it occurs ``min_count`` times and in ``min_share`` of all tokens, so a level has at
-    most ``2 / min_share`` of them. Each level takes one pass, which counts exactly those sequences whose two shorter
-    parts are significant. A context passes the divergence test if its count times the Kullback-Leibler divergence from
-    its suffix exceeds ``penalty`` times the log of that count for each word that it states.
+    A sequence is significant if it occurs ``min_count`` times, however large the corpus. Each level takes one pass,
+    which counts all sequences whose two shorter parts are significant. A context passes the divergence test if its
+    count times the Kullback-Leibler divergence from its suffix exceeds ``penalty`` times the log of that count for each
+    word that it states. At most ``broadcast_rows`` words and sequences are broadcast, which changes no score.
 
     A null or empty text adds one end, and repeated rows count each time. Without rows, every text scores 0.
     """
     texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = materialize(
-        texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    words = store(
+        texts.mapInArrow(_count_words, "key bigint, is_token boolean, count bigint")
+        .groupBy("key", "is_token")
+        .agg(F.sum("count").alias("count"))
     )
-    tokens = vocabulary.where(F.col("word") != START)
-    octaves = tokens.groupBy(F.floor(F.log2("count"))).agg(F.max("count"), F.count("*"), F.sum("count")).collect()
-    n_tokens = n_distinct = too_rare = 0
-    for _, largest, words, occurrences in sorted(octaves, reverse=True):
-        n_tokens, n_distinct = n_tokens + occurrences, n_distinct + words
-        if n_distinct > 1 / min_share:
-            too_rare = max(too_rare, largest)
-    significant = max(min_count, math.ceil(min_share * n_tokens))
-    common = vocabulary.where(F.col("count") >= min(significant, too_rare + 1)).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
-
-    counts = common["count"].to_numpy()
-    candidates = pa.concat_arrays([common["word"].combine_chunks()[: np.count_nonzero(counts >= significant)]])
-    sequences = []
-    while len(sequences) < depth:
-        counted = _count_sequences(texts, candidates, len(common), [level["key"].to_numpy() for level in sequences])
-        level = counted.where(F.col("count") >= significant).toArrow().sort_by("key")
-        if not len(level):
-            break
-        sequences.append(level)
-    levels = _grow(counts, _root_total(n_tokens, n_distinct), sequences, penalty)
-    return SuffixTree(vocabulary, n_tokens, n_distinct, common, levels)
+    n_tokens, n_distinct = words.where("is_token").agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    root = words.withColumns({"total": F.lit(_root_total(n_tokens, n_distinct)), "suffix": F.lit(None).cast("long")})
+    level, levels = root.where(F.col("count") >= min_count), []
+    while len(levels) < depth and (n_keys := level.count()):
+        counted = _count_sequences(texts, len(levels) + 2, _Sieve.of(level, n_keys), n_tokens, min_count)
+        level = store(_with_parts(counted, level))
+        levels.append(level)
+
+    log_count = F.when(F.col("is_token"), _fixed(F.log10(F.col("count") + PSEUDO_COUNT)))
+    weights = words.select("key", "count", log_count.alias("log_count"), F.lit(0).alias("lift"))
+    for lifts in _lifts(levels, penalty):
+        weights = weights.unionByName(lifts, allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("log_count", "lift"))
+    weights = store(weights.groupBy("key").agg(F.max("count").alias("count"), *sums))
+    return SuffixTree(n_tokens, n_distinct, len(levels), *_split_by_count(weights, broadcast_rows))
 
 
 def _root_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + PSEUDO_COUNT * (n_distinct + 1)
 
 
-def _exact_sum(value: Column) -> Column:
-    """A sum in fixed point, which does not depend on the order in which the terms arrive."""
-    return F.sum(F.rint(value * 2.0**32).cast("long")) / 2.0**32
+def _fixed(value: Column) -> Column:
+    return F.rint(value * _UNIT).cast("long")
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.binary_join_element_wise(START, pc.ascii_lower(texts), END, " "))
 
 
+def _word_keys(words: pa.Array) -> np.ndarray:
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(words)).view(np.int64)
+
+
+def _union_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from those of all but their last word and of all but their first."""
+    mixed = contexts.view(np.uint64) * 0x9E3779B97F4A7C15 + suffixes.view(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return (mixed ^ mixed >> 31).view(np.int64)
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word and mark in a row, and the number of the text that it is in."""
+    tokens = _tokens(texts)
+    words = tokens.values.dictionary_encode()
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(tokens.offsets.to_numpy()))
+    return _word_keys(words.dictionary)[words.indices.to_numpy()], owners
+
+
+def _is_within_text(owners: np.ndarray, length: int) -> np.ndarray:
+    """For each run of so many words, whether it starts and ends in the same text."""
+    ends = owners[length - 1 :]
+    return owners[: len(ends)] == ends
+
+
+def _lists(groups: np.ndarray, n_groups: int, *columns: np.ndarray) -> list[pa.ListArray]:
+    """Each column as one list of values per group."""
+    order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
+    offsets = np.append(0, np.cumsum(np.bincount(groups, minlength=n_groups)))
+    return [pa.ListArray.from_arrays(offsets, values[order]) for values in columns]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rebatch(batches, _BATCH_BYTES):
-        yield pa.record_batch(pc.value_counts(_tokens(batch["text"]).values).flatten(), names=["word", "count"])
+        words, counts = pc.value_counts(_tokens(batch["text"]).values).flatten()
+        yield pa.record_batch({"key": _word_keys(words), "is_token": pc.not_equal(words, START), "count": counts})
 
 
-def _word_numbers(tokens: pa.ListArray, words: pa.Array) -> np.ndarray:
-    return pc.index_in(tokens.values, words).fill_null(_ABSENT).to_numpy()
+def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The key, context, suffix and total count of each distinct sequence."""
+    keys = _union_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[firsts], contexts[order[firsts]], suffixes[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _longer(nodes: np.ndarray, words: np.ndarray, starts: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where two listed sequences overlap within a text: the positions at which they end, and their union's keys."""
-    is_pair = np.append(False, (nodes[:-1] != _ABSENT) & (nodes[1:] != _ABSENT))
-    is_pair[starts] = False
-    at = np.flatnonzero(is_pair)
-    return at, nodes[at - 1].astype(np.int64) * base + words[at]
+def _count_sequences(texts: DataFrame, length: int, parts: _Sieve, n_tokens: int, min_count: int) -> DataFrame:
+    """``(key, context, suffix, count)`` for the significant sequences of ``length`` words.
 
+    The candidates are nearly as many as the tokens, so they are shuffled as arrays, in buckets by their key.
+    """
+    shared, n_buckets = texts.sparkSession.sparkContext.broadcast(parts), n_tokens // _BUCKET_TOKENS + 1
+    names = ["context", "suffix", "count"]
+
+    def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, owners = _split(batch["text"])
+        for _ in range(length - 2):
+            keys = _union_keys(keys[:-1], keys[1:])
+        passes = shared.value.passes(keys)
+        at = np.flatnonzero(passes[:-1] & passes[1:] & _is_within_text(owners, length))
+        keys, *columns = _add_up(keys[at], keys[at + 1], np.ones(len(at), np.int8))
+        packed = pa.record_batch(_lists(keys % n_buckets, n_buckets, *columns), names=names)
+        is_filled = pc.greater(pc.list_value_length(packed["count"]), 0)
+        return packed.append_column("bucket", pa.array(np.arange(n_buckets))).filter(is_filled)
 
-def _walk(words: np.ndarray, starts: np.ndarray, base: int, levels: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """For each length from one word on, the number of the listed sequence that ends at each position."""
-    nodes = [words]
-    for listed in levels:
-        at, keys = _longer(nodes[-1], words, starts, base)
-        nodes.append(np.full(len(words), _ABSENT, np.int32))
-        nodes[-1][at] = pc.index_in(keys, pa.array(listed)).fill_null(_ABSENT)
-    return nodes
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(candidates, rebatch(batches, _SEQUENCE_BATCH_BYTES))
 
+    def significant(bucket: pa.Table) -> pa.Table:
+        totals = _add_up(*(pc.list_flatten(bucket[name]).to_numpy() for name in names))
+        return pa.table(list(totals), names=["key", *names]).filter(totals[-1] >= min_count)
 
-def _count_sequences(texts: DataFrame, words: pa.Array, base: int, levels: Sequence[np.ndarray]) -> DataFrame:
-    """``(key, count)`` for the candidates of the next level."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, levels))
+    packed = texts.mapInArrow(count, "context array<bigint>, suffix array<bigint>, count array<bigint>, bucket bigint")
+    return packed.groupBy("bucket").applyInArrow(significant, "key bigint, context bigint, suffix bigint, count bigint")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, _BATCH_BYTES):
-            tokens = _tokens(batch["text"])
-            numbers, starts = _word_numbers(tokens, shared.value[0]), tokens.offsets.to_numpy()[:-1]
-            _, keys = _longer(_walk(numbers, starts, base, shared.value[1])[-1], numbers, starts, base)
-            yield pa.record_batch(list(np.unique(keys, return_counts=True)), names=["key", "count"])
-
-    return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _grow(word_counts: np.ndarray, total: float, sequences: Sequence[pa.Table], penalty: float) -> list[dict]:
-    """Smooth the distribution of every context, and decide which contexts are retained."""
-    base, root = len(word_counts), (word_counts + PSEUDO_COUNT) / total
-    levels, suffixes, context_counts, shorter = [], [], word_counts, root
-    for table in sequences:
-        keys, counts = table["key"].to_numpy(), table["count"].to_numpy()
-        context, word = np.divmod(keys, base)
-        suffixes.append(np.searchsorted(levels[-1]["key"], suffixes[-1][context] * base + word) if levels else word)
-        own, inherited = (counts - DISCOUNT) / context_counts[context], shorter[suffixes[-1]]
-        stated, own_mass, inherited_mass, stated_divergence = (
-            np.bincount(context, terms, len(context_counts))
-            for terms in (None, own, inherited, own * np.log(own / inherited))
+
+def _with_parts(sequences: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add the context's count as ``total`` and its suffix as ``parent``, and the count and total of the own suffix."""
+    contexts = shorter.selectExpr("key as context", "count as total", "suffix as parent")
+    suffixes = shorter.selectExpr("key as suffix", "count as suffix_count", "total as suffix_total")
+    # Adaptive execution splits the partitions of parts that many sequences share.
+    return sequences.join(contexts.hint("merge"), "context").join(suffixes.hint("merge"), "suffix")
+
+
+def _lifts(levels: Sequence[DataFrame], penalty: float) -> Iterator[DataFrame]:
+    """Tables of ``(key, count, lift)`` for the retained contexts, and for the sequences that they state.
+
+    A context adds its back-off to whatever word follows. A stated sequence takes that back, and adds its gain over its
+    suffix. The suffixes of a retained context are retained, so the terms add up to the lift in the longest one.
+    """
+    retained = None
+    for depth, level in reversed(list(enumerate(levels))):
+        smoothing = -DISCOUNT if depth else PSEUDO_COUNT
+        total, stated, discounted = F.col("total"), F.count("*"), F.col("count") - DISCOUNT
+        gain = discounted / total / ((F.col("suffix_count") + smoothing) / F.col("suffix_total"))
+        rest = total - F.sum("count") + DISCOUNT * stated
+        backoff = rest / total / (1 - (F.sum("suffix_count") + smoothing * stated) / F.col("suffix_total"))
+        # A sum of decimals is exact, whatever the order of its terms.
+        divergence = F.sum((discounted * F.log(gain)).cast("decimal(28, 12)")) + rest * F.log(backoff)
+        nodes = level.groupBy("context", "parent", "total", "suffix_total").agg(
+            _fixed(F.log10(backoff)).alias("backoff"), (divergence > penalty * stated * F.log(total)).alias("passes")
         )
-        backoff = (1 - own_mass) / (1 - inherited_mass)
-        divergence = stated_divergence + (1 - own_mass) * np.log(backoff)
-        passes = context_counts * divergence > penalty * stated * np.log(context_counts)
-        lift = np.log10(own / root[word])
-        levels.append({"key": keys, "lift": lift, "backoff": np.log10(backoff), "is_retained": passes})
-        context_counts, shorter = counts, own
-    for depth in reversed(range(1, len(levels))):
-        levels[depth - 1]["is_retained"][suffixes[depth - 1][levels[depth]["is_retained"]]] = True
-    return levels
-
-
-def _score_common_words(batch: pa.RecordBatch, common: pa.Table, levels: Sequence[dict]) -> pa.RecordBatch:
-    """Per text: the log counts of its common words, its lift over the root, and its other words."""
-    tokens = _tokens(batch["text"])
-    words, bounds = _word_numbers(tokens, common["word"]), tokens.offsets.to_numpy()
-    starts = bounds[:-1]
-    nodes = _walk(words, starts, len(common), [level["key"] for level in levels])
-    lift = np.zeros(len(words))
-    for level, contexts, sequences in zip(levels, nodes, nodes[1:], strict=False):
-        at = np.flatnonzero((contexts[:-1] != _ABSENT) & level["is_retained"][contexts[:-1]]) + 1
-        backed_off = lift[at] + level["backoff"][contexts[at - 1]]
-        lift[at] = np.where(sequences[at] == _ABSENT, backed_off, level["lift"][sequences[at]])
-    log_counts, is_other = np.append(np.log10(common["count"].to_numpy() + PSEUDO_COUNT), 0.0)[words], words == _ABSENT
-    log_counts[starts], is_other[starts] = 0.0, False
-    others = np.flatnonzero(is_other)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(bounds).astype(np.int64) - 1,
-            "log_counts": np.add.reduceat(log_counts, starts),
-            "lift": np.add.reduceat(lift, starts),
-            "others": pa.ListArray.from_arrays(np.searchsorted(others, bounds), tokens.values.take(others)),
-        }
-    )
+        if retained is None:
+            retained = store(nodes.where("passes"))
+        else:
+            parents = retained.selectExpr("parent as context").distinct().withColumn("is_parent", F.lit(True))
+            retained = store(join_by_key(nodes, parents, "context", "left").where("passes or is_parent"))
+        yield retained.selectExpr("context as key", "total as count", "backoff as lift")
+        sequences = level.join(retained.select("context", "backoff").hint("merge"), "context")
+        yield sequences.select("key", "count", (_fixed(F.log10(gain)) - F.col("backoff")).alias("lift"))
+
+
+def _split_by_count(weights: DataFrame, most_common: int) -> tuple[pa.Table, DataFrame, _Sieve]:
+    """Fetch at most so many of the commonest rows. Return them, the table of all others, and a sieve for those."""
+    octaves = weights.groupBy(F.floor(F.log2("count"))).agg(F.max("count"), F.count("*")).collect()
+    n_rows = n_rare = too_rare = 0
+    for _, largest, rows in sorted(octaves, reverse=True):
+        n_rows += rows
+        if n_rows > most_common:
+            n_rare, too_rare = n_rare + rows, max(too_rare, largest)
+    common, rare = (weights.where(side).drop("count") for side in (f"count > {too_rare}", f"count <= {too_rare}"))
+    return common.toArrow().combine_chunks(), rare, _Sieve.of(rare, n_rare)
+
+
+def _score_common(
+    batch: pa.RecordBatch, index: pd.Index, common: pa.Table, sieve: _Sieve, depth: int
+) -> pa.RecordBatch:
+    """Per text: the summed weights of its common words and sequences, and the keys of all that may be rare ones."""
+    keys, owners = _split(batch["text"])
+    log_counts = common["log_count"].to_numpy()
+    weights = {"n_known": np.sign(log_counts), "log_count": log_counts, "lift": common["lift"].to_numpy()}
+    sums, other_owners, other_keys = {name: np.zeros(len(batch), np.int64) for name in weights}, [], []
+    is_inside = np.append(False, _is_within_text(owners, 2))
+    found, others = np.arange(len(keys)), np.arange(0)
+    for context_words in range(depth + 1):
+        if context_words:
+            # The suffix of a listed sequence is listed too, and at least as common, so only those need extending.
+            keys = _union_keys(keys[:-1], keys[1:])
+            found, others = (starts[is_inside[starts]] - 1 for starts in (found, others))
+        rows = index.get_indexer(keys[found])
+        is_common = rows != _ABSENT
+        found, others, rows = found[is_common], np.append(others, found[~is_common]), rows[is_common]
+        for name, values in weights.items():
+            np.add.at(sums[name], owners[found], values[rows])
+        others = others[sieve.passes(keys[others])]
+        other_owners.append(owners[others])
+        other_keys.append(keys[others])
+    (others,) = _lists(np.concatenate(other_owners), len(batch), np.concatenate(other_keys))
+    return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.bincount(owners) - 1, **sums, "others": others})

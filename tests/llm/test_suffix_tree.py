@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from marlstone.llm import suffix_tree
 from marlstone.llm.queries import language_model_scores
 from marlstone.llm.suffix_tree import fit_suffix_tree
 from tests.llm.corpora import in_order, numbered, odd_docs, prose, rows_of
@@ -58,20 +59,36 @@ def phrases(seed: int) -> str:
     return " ".join(draw.choice(["red of the fox", "blue of the sea", prose(draw.random(), 2)]) for _ in range(20))
 
 
-@pytest.mark.parametrize("min_share", [1e-6, 0.02])
-def test_scores_match_a_plain_version_whether_words_are_broadcast_or_joined(spark, min_share):
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 50, 0])
+def test_scores_match_a_plain_version_whether_words_are_broadcast_or_joined(spark, broadcast_rows):
     texts = [*map(phrases, range(80)), "red of the fox", "red of the sea"]
-    tree = fit_suffix_tree(numbered(spark, texts[:60]), min_share=min_share)
-    plain = PlainTree(texts[:60], max(5, math.ceil(min_share * tree.n_tokens)))
+    tree = fit_suffix_tree(numbered(spark, texts[:60]), broadcast_rows=broadcast_rows)
+    plain = PlainTree(texts[:60])
     scores = tree.score(numbered(spark, texts)).orderBy("doc_id").collect()
     assert [row[1:] for row in scores] == list(map(plain.figures, texts))
     assert scores[-2].score > scores[-1].score + 1
-    assert (len(tree.common) < tree.n_distinct) == (min_share == 0.02)
+    assert (len(tree.common) < tree.n_distinct) == (broadcast_rows <= 50) and len(tree.common) <= broadcast_rows
     assert (b"red", b"of", b"the") in plain.retained and (b"of", b"the", b"fox") not in plain.retained
     for context in plain.retained:
         assert sum(plain.probability(context, word) for word in (*plain.words, "unseen")) == pytest.approx(1)
 
 
+def test_a_rare_phrase_is_learnt_however_much_other_text_there_is(spark):
+    phrase = "kilo lima mike oscar"
+    texts = [*["ab " * 100_000] * 52, *[phrase] * 5]
+    tree, plain = fit_suffix_tree(numbered(spark, texts)), PlainTree(texts)
+    assert tree.n_tokens > 5_000_000 and (b"kilo",) in plain.retained
+    assert rows_of(tree.score(numbered(spark, [phrase]))) == [(0, *plain.figures(phrase))]
+
+
+def test_overfull_sieves_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_MOST_SIEVE_CELLS", 1)
+    texts = list(map(phrases, range(80)))
+    tree, plain = fit_suffix_tree(numbered(spark, texts[:60]), broadcast_rows=50), PlainTree(texts[:60])
+    scores = tree.score(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row[1:] for row in scores] == list(map(plain.figures, texts))
+
+
 def test_the_sample_corpus_matches_and_beats_the_root_on_held_out_texts(spark, data_dir):
     found = language_model_scores(spark, data_dir).toPandas().merge(pd.read_parquet(f"{data_dir}/documents.parquet"))
     assert found.held_out.tolist() == [zlib.crc32(str(i).encode()) % 10 == 0 for i in found.doc_id]
