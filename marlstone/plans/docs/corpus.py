@@ -16,9 +16,8 @@ from marlstone.workspace import spread
 FOLDS = 40
 NOISY_COPIES = 100
 
-# The thresholds that a tree tries per term, and the depth of a forest for which none is stated. Both are MLlib's.
+# The thresholds that a tree tries per term, as many as in MLlib.
 TERM_BINS = 32
-FOREST_DEPTH = 30
 
 ADAPTIVE_BOOSTING = {"rounds": 200, "max_depth": 30, "rate": 1.0}
 GRADIENT_BOOSTING = {"rounds": 100, "max_depth": 6, "rate": 0.1, "row_share": 0.7, "feature_share": 0.6}
@@ -27,7 +26,7 @@ GRADIENT_BOOSTING = {"rounds": 100, "max_depth": 6, "rate": 0.1, "row_share": 0.
 NETWORK_PARTITION_ROWS = 240
 
 
-def term_trees(max_depth: int) -> TreeGrower:
+def term_trees(max_depth: int | None) -> TreeGrower:
     """Gini trees that try the square root of the terms per split."""
     return TreeGrower(TERM_COUNT, CLASS_COUNT, max_depth, forests.square_root(TERM_COUNT))
 
