@@ -4,6 +4,11 @@ Texts become templates, in which such slots are typed placeholders, and windows
 hash. The windows that match an item at one shift form an alignment. It counts if its slots are filled consistently:
 equal values of the item are still equal, and different names are still different. Windows that are copied word for
 word always count. Punctuation and spacing play no part, and copies in lower or upper case are found too.
+
+Two limits keep tables of numbers and lists of names from matching each other. An alignment with changed slots must
+cover ``FEWEST_LITERALS`` literal tokens in all: words that are no slots, or names that were left as they are. And a
+window of slots alone matches only word for word, so changed slots are covered only where a window reaches from them to
+a word that is no slot.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +40,8 @@ NOT_NAMES = """
 
 # An item with fewer tokens cannot be told from chance.
 SHORTEST_ITEM = 4
+# One word, such as the "and" before the last entry, does not tell one list of names or numbers from another.
+FEWEST_LITERALS = 2
 
 
 def template(tokens: Column) -> Column:
@@ -60,8 +67,9 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, enough_
 
     ``benchmark`` has ``item_id`` and ``text``; ``doc`` and ``item`` are row keys. An item is found when windows that
     count cover half of its tokens, or ``enough_tokens``. An item shorter than ``window`` is one window, and one under
-    ``SHORTEST_ITEM`` tokens, such as a null text, is never found. Only windows that hit the benchmark are shuffled,
-    unless it is measured to be too large to broadcast.
+    ``SHORTEST_ITEM`` tokens, such as a null text, is never found. An item with under ``FEWEST_LITERALS`` literal tokens
+    is found only word for word. Only windows that hit the benchmark are shuffled, unless it is measured to be too large
+    to broadcast.
     """
     index = materialize(_item_windows(benchmark, window))
     widths = [row.width for row in index.select("width").distinct().collect()] or [window]
@@ -74,13 +82,14 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, enough_
         .withColumn("is_verbatim", F.col("found") == F.col("stated"))
     )
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
-    slots = F.filter(F.arrays_zip("template", "stated", "found"), lambda token: _is_slot(token["template"]))
+    tokens = F.arrays_zip("template", "stated", "found")
+    slots = F.filter(tokens, lambda token: _is_slot(token["template"]))
+    literals = F.array_compact(F.zip_with(tokens, covered, lambda token, at: F.when(_is_literal(token), at)))
     alignments = hits.groupBy("doc", "item", "item_tokens", F.col("found_at") - F.col("start")).agg(
         F.flatten(F.collect_set(slots)).alias("slots"),
         F.collect_set(covered).alias("covered"),
         F.collect_set(F.when(F.col("is_verbatim"), covered)).alias("copied"),
-        # Windows that are mostly slots would, on their own, match any table of numbers or list of names.
-        (F.min("slot_share") <= 0.5).alias("is_distinctive"),
+        (F.size(F.array_distinct(F.flatten(F.collect_set(literals)))) >= FEWEST_LITERALS).alias("is_distinctive"),
     )
     counted = alignments.withColumn("is_consistent", F.col("is_distinctive") & _is_consistent(F.col("slots"))).select(
         "doc",
@@ -158,19 +167,18 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(window))})
         .where(F.col("item_tokens") >= SHORTEST_ITEM)
     )
-    return (
-        _windows(items)
-        .withColumn("stated", F.transform("tokens", F.lower))
-        .withColumn("slot_share", F.size(F.filter("template", _is_slot)) / F.col("width"))
-        .drop("tokens")
-        .distinct()
-    )
+    return _windows(items).withColumn("stated", F.transform("tokens", F.lower)).drop("tokens").distinct()
 
 
 def _is_slot(canonical: Column) -> Column:
     return canonical.startswith("<")
 
 
+def _is_literal(token: Column) -> Column:
+    """An unchanged name counts too, since the first word of a sentence is taken for one."""
+    return ~_is_slot(token["template"]) | ((token["template"] == NAME) & (token["stated"] == token["found"]))
+
+
 def _is_consistent(slots: Column) -> Column:
     """Whether each stated value was replaced by one value, and no two names by the same one."""
     bindings = F.array_distinct(slots)
