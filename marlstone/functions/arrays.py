@@ -25,6 +25,11 @@ def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
+def computed(value: Column) -> Column:
+    """Generator: the value as a column that is computed once per row, and never inlined into lambdas or filters."""
+    return F.explode(F.array(value))
+
+
 def fingerprint(*values: Column | str) -> Column:
     """A 128-bit hash that stands for the values in a shuffle; sorting by whole vectors is very slow."""
     return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), *values)) for half in (1, 2)))
@@ -58,6 +63,11 @@ def unit_length(vector: Column) -> Column:
     return once(length, lambda own: F.when(own > 0, F.transform(vector, lambda x: x / own)).otherwise(vector))
 
 
+def shares(values: Column) -> Column:
+    """Non-negative values scaled to add up to 1; null if they are all 0."""
+    return once(total(values), lambda whole: F.when(whole > 0, F.transform(values, lambda part: part / whole)))
+
+
 def softmax(scores: Column) -> Column:
     """Probabilities proportional to e to the scores, 0 for a null score."""
     odds = once(F.array_max(scores), lambda top: F.transform(scores, lambda score: F.zeroifnull(F.exp(score - top))))

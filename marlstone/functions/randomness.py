@@ -6,9 +6,14 @@ task retries, and draws with different purposes are independent.
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The five primes of the XXH64 hash, and the seed that Spark gives it.
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+_SEED = 42
+
 
 def random_key(purpose: str, *keys: Column | str) -> Column:
     """A 64-bit integer; sorting by it shuffles the rows."""
@@ -24,3 +29,17 @@ def standard_normal(purpose: str, *keys: Column | str) -> Column:
     """A draw with mean 0 and deviation 1, by the Box-Muller transform."""
     radius = F.sqrt(-2 * F.log1p(-uniform(f"{purpose} radius", *keys)))
     return radius * F.cos(2 * math.pi * uniform(f"{purpose} angle", *keys))
+
+
+def hash_longs(*columns: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for columns of 64-bit integers, so that a task can repeat a draw of the plan."""
+    first, second, third, fourth, fifth = _PRIMES
+    state = np.full(len(columns[0]), _SEED, np.uint64)
+    for column in columns:
+        lane = column.astype(np.uint64) * second
+        state = (state + fifth + 8) ^ (lane << 31 | lane >> 33) * first
+        state = (state << 27 | state >> 37) * first + fourth
+        state = (state ^ state >> 33) * second
+        state = (state ^ state >> 29) * third
+        state ^= state >> 32
+    return state.view(np.int64)

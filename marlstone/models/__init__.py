@@ -1,6 +1,6 @@
-"""Fitting, selecting, storing and applying models. Each has one plan, over partitioned rows, at every size.
+"""Fitting, selecting, storing and applying models over partitioned rows.
 
-Linear models, networks, boosting and single forests are MLlib's. ``trees`` grows in DataFrame operations what MLlib
-lacks: trees beyond 30 levels, visible bootstrap samples, and the trees of many folds in one pass. Topics, clusters and
+Linear models, networks and shallow binary ensembles are MLlib's. ``trees`` grows what MLlib lacks: trees beyond 30
+levels, visible bootstrap samples, multiclass boosting, and the trees of many folds together. Topics, clusters and
 projections sum their statistics across tasks.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marlstone.models import forests
+from marlstone.models.boosting import BinnedExamples
 from marlstone.models.mllib import FEWEST_PARTITION_ROWS, TrainingFrame, sparse_vector
 from marlstone.models.networks import Network
 from marlstone.models.trees import TreeGrower
@@ -71,6 +72,11 @@ def training_frame(vectors: DataFrame, partition_rows: int = FEWEST_PARTITION_RO
     return TrainingFrame.of(vectors, "doc_id", "label", partition_rows=partition_rows)
 
 
+def binned_examples(examples: DataFrame) -> BinnedExamples:
+    """Labelled examples, laid out for boosting."""
+    return BinnedExamples(examples, "doc_id", TERM_COUNT, CLASS_COUNT, TERM_BINS)
+
+
 def load_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool the CSV files in ``training`` and ``scoring``, which have a column per term, into one sparse table."""
     return read_wide_documents(spark, f"{data_dir}/training", f"{data_dir}/scoring").select(
