@@ -1,11 +1,14 @@
 """The corpus tables, and what the operators share in handling their rows."""
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from marlstone.functions.randomness import uniform
 
@@ -13,6 +16,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -102,3 +106,22 @@ def rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 held, room = [], size
     if held:
         yield pa.concat_batches(held)
+
+
+def map_records(
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]], schema: str, batch_rows: int = 10_000
+) -> DataFrame:
+    """Stream each partition's rows through ``convert``. About a megabyte of them is unpacked at a time."""
+    row_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            step = 1 + (len(batch) << 20) // (batch.nbytes + 1)
+            for start in range(0, len(batch), step):
+                yield from batch.slice(start, step).to_pylist()
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for converted in itertools.batched(convert(records(batches)), batch_rows):
+            yield pa.RecordBatch.from_struct_array(pa.array(converted, row_type))
+
+    return rows.mapInArrow(of_partition, schema)

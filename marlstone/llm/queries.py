@@ -1,18 +1,23 @@
 """One job per operator: it runs over the whole corpus with production settings and reports on every document."""
 
 import os
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marlstone.llm.chat import format_chats
+from marlstone.llm.chat_events import as_events
 from marlstone.llm.decontamination import flag_contaminated
 from marlstone.llm.documents import is_in_fold, read_corpus, text_or_empty, word_count
 from marlstone.llm.identifiers import KINDS
+from marlstone.llm.manifest import Manifest
 from marlstone.llm.minhash import MinHasher, to_hex
 from marlstone.llm.mixing import cyclic_weights, mix_sources
 from marlstone.llm.personal_data import fit_personal_data_model
 from marlstone.llm.quality import QualityModel, fit_quality_model
+from marlstone.llm.resampling import HashedNgrams, ImportanceModel
 from marlstone.llm.sharding import ShardTree, assign_shards
 from marlstone.llm.simhash import near_duplicate_groups
 from marlstone.llm.suffix_array import remove_repeats
@@ -28,6 +33,7 @@ END_ID = 2
 QUALITY_THRESHOLD = 0.7
 QUALITY_HOLDOUT = {"fold": 2, "folds": 4}
 LANGUAGE_HOLDOUT = {"fold": 0, "folds": 10}
+RESAMPLING_FEATURES = HashedNgrams(shortest=1, longest=1, buckets=10_000)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +143,39 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str, events: str | None = None) -> DataFrame:
+    """The conversations as training texts with loss masks; or those of the Parquet log ``events``, if one is named."""
+    log = spark.read.parquet(events) if events else as_events(read_corpus(spark, data_dir, "conversations"))
+    return format_chats(log)
+
+
+def importance_sample(spark: SparkSession, data_dir: str, percent: int = 10, seed: int = 2024) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is drawn from those of 20 words or more."""
+    docs = read_corpus(spark, data_dir)
+    model = ImportanceModel.fit(docs, read_corpus(spark, data_dir, "benchmark"), RESAMPLING_FEATURES)
+    ranked = model.rank(docs, Fraction(percent, 100), fewest_words=20, seed=seed)
+    return ranked.select(F.col("doc.id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a Merkle manifest of the documents, and return each one's leaf with its proof and the root."""
+    manifest = Manifest.write(read_corpus(spark, data_dir), output or new_folder(spark, "manifest"))
+    root = F.lit(manifest.root).cast("string").alias("root")
+    return manifest.prove(manifest.leaves).select("doc_id", "source", "leaf", "subroot", root, "proof")
+
+
+def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Whether each recorded row is among the documents unchanged, with a digest in place of its proof."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    digests = F.lit(manifest.root).cast("string").alias("root"), F.sha2(siblings, 256).alias("proof_sha256")
+    return manifest.audit(docs).select("doc_id", "leaf", "subroot", *digests, "folded_root", "verified")
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, manifest_folder: str) -> DataFrame:
+    """Check the documents against a manifest that was written earlier."""
+    return audit_report(Manifest.open(spark, manifest_folder), read_corpus(spark, data_dir))
+
+
 JOBS = (
     source_mix,
     shard_placement,
@@ -148,4 +187,8 @@ JOBS = (
     near_duplicates,
     language_model_scores,
     repeated_passages,
+    chat_transcripts,
+    importance_sample,
+    dataset_manifest,
+    manifest_audit,
 )
