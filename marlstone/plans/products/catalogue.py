@@ -1,5 +1,7 @@
 """Cleaning, profiling, encoding and sampling the product catalogue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from marlstone.operators import cleaning, profiling, sampling
 from marlstone.operators.binning import Measure, histogram, value_bins
 from marlstone.operators.encoding import OneHot
 from marlstone.operators.joins import with_group_totals
-from marlstone.sources.delimited import read_exported_csv, write_csv
+from marlstone.sources.delimited import NULL_MARKERS, read_exported_csv, read_marked_csv, write_csv
 from marlstone.sources.outputs import JobOutput
-from marlstone.sources.tables import read_table
+from marlstone.sources.tables import SCHEMAS, read_table
 from marlstone.workspace import spread
 
 # A higher list price is a data entry error.
@@ -134,6 +136,20 @@ def product_csv_round_trip(spark: SparkSession, data_dir: str, output: str | Non
     return read_exported_csv(spark, folder, products.schema)
 
 
+def load_product_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, null_markers: Sequence[str] = NULL_MARKERS
+) -> DataFrame:
+    """Load a folder of product CSV files that spell missing values in many ways, and report what is missing.
+
+    A whole field that equals a marker, quoted or not, is null in the stored ``products``. An id is never taken for one.
+    """
+    out = JobOutput(spark, output)
+    loaded = read_marked_csv(spark, data_dir, SCHEMAS["products"], null_markers, verbatim=["product_id"])
+    products = out.table("products", loaded)
+    out.reports(missing_values=profiling.missing_counts(products))
+    return products
+
+
 JOBS = (
     product_cleaning,
     product_complete_rows,
@@ -147,4 +163,5 @@ JOBS = (
     product_three_way_split,
     product_upsampling,
     product_csv_round_trip,
+    load_product_export,
 )

@@ -1,14 +1,18 @@
 """CSV and tab-separated files."""
 
+import csv
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
-from marlstone.functions.arrays import to_sparse
+from marlstone.functions.arrays import computed, to_sparse
+from marlstone.functions.scalars import parse
 from marlstone.operators.reshaping import stack_tables
+from marlstone.sources.records import read_records
+from marlstone.workspace import collect_bounded
 
 # Quotes are doubled, as in RFC 4180, and no other character is special.
 _DIALECT = {
@@ -23,11 +27,25 @@ _DIALECT = {
 # Naming the line ending of our own files keeps the parser from changing carriage returns inside values.
 _LINE_ENDING = "\n"
 
-# A file whose values may span lines cannot be split, so its size limits the parallelism of readers.
+# Most readers cannot split a file whose values may span lines, so its size limits their parallelism.
 ROWS_PER_FILE = 1_000_000
 
 # How spreadsheets and statistics packages commonly write a missing value.
-NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
+NULL_MARKERS = (
+    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null"),
+    *("NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+# The types that a column is tried as, in order, each with the form that its values must have.
+_INFERRED_TYPES = {
+    "int": ".*",
+    "bigint": ".*",
+    "double": ".*[^dDfF]",
+    "boolean": "(?i:true|false)",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2}.*",
+}
+_MOST_HEADER_SPELLINGS = 100
 
 # The columns of a wide document file that are not term weights.
 ID_COLUMN = "ID"
@@ -40,38 +58,79 @@ def write_csv(table: DataFrame, folder: str, replace: bool = False) -> None:
     writer.options(**_DIALECT).csv(folder, lineSep=_LINE_ENDING)
 
 
+def _strict_options() -> dict:
+    # By default empty text is read as null. A marker that no value equals leaves that to empty fields.
+    return _DIALECT | {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, infer_types: bool = True, **options
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    infer_types: bool = True,
+    null_markers: Sequence[str] = (),
+    verbatim: Sequence[str] = (),
+    sep: str = ",",
+    encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Read files with headers, whose values may span lines. Without a schema, types are inferred or text.
+    """Read files with headers, whose values may span lines. A large file is shared among many tasks.
 
-    Headers must match the schema and a malformed record fails the read. Each file's line ending is detected
-    unless ``lineSep`` is given.
+    Without a schema, types are inferred from all rows, or are text. A field with nothing in it is null, and so is one
+    that equals any of the ``null_markers``, unless its column is to be read ``verbatim``. All headers must match the
+    schema, and a malformed record or value fails the read.
     """
-    # By default empty text is read as null. A marker that no value equals leaves that to empty fields.
-    strict = {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.options(**(_DIALECT | strict | options))
-    return reader.csv(path, schema=schema, inferSchema=infer_types)
+    records = read_records(spark, path, sep, encoding)
+    spellings = collect_bounded(records.headers.distinct(), _MOST_HEADER_SPELLINGS, "different headers")
+    headers = list(csv.reader((header for (header,) in spellings), delimiter=sep))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not fields and not headers:
+        raise ValueError(f"{path} has no header to take the columns from.")
+    names = fields.names if fields else headers[0]
+    if others := [header for header in headers if list(map(str.lower, header)) != list(map(str.lower, names))]:
+        raise ValueError(f"A file in {path} has the header {others[0]}, not {names}.")
+
+    def text(name: str) -> Column:
+        field = F.col("fields")[name]
+        return F.when(~field.isin([] if name in verbatim else list(null_markers)), field).alias(name)
+
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    split = computed(F.from_csv("record", as_text.toDDL(), _strict_options() | {"sep": sep}))
+    texts = records.rows.select(split.alias("fields")).select(*map(text, names))
+    return texts.select(*map(_typed, fields or (_inferred_schema(texts) if infer_types else as_text)))
 
 
 def read_marked_csv(
     spark: SparkSession, path: str, schema: StructType | str, null_markers: Sequence[str] = NULL_MARKERS, **options
 ) -> DataFrame:
-    """Read typed files that spell a missing value in several ways. Any other malformed value fails the read."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    texts = read_csv(spark, path, ", ".join(f"{_quoted(name)} string" for name in fields.names), **options)
+    """``read_csv`` for typed files that spell a missing value in the usual ways."""
+    return read_csv(spark, path, schema, null_markers=null_markers, **options)
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(_quoted(field.name))
+    failure = F.raise_error(F.concat(F.lit(f"Malformed {field.name}: "), text))
+    value = F.when(text.isNotNull(), F.coalesce(text.try_cast(field.dataType), failure))
+    # A missing number is always null, never NaN.
+    return (F.when(~F.isnan(value), value) if isinstance(field.dataType, FractionalType) else value).alias(field.name)
+
 
-    def parsed(field: StructField) -> Column:
-        text = F.col(_quoted(field.name))
-        failure = F.raise_error(F.concat(F.lit(f"Malformed {field.name}: "), text))
-        return F.when(~text.isin(*null_markers), F.coalesce(text.try_cast(field.dataType), failure)).alias(field.name)
+def _inferred_schema(texts: DataFrame) -> StructType:
+    def first_fitting(text: Column) -> Column:
+        fitting = (
+            F.when((F.count(text) > 0) & (F.count(parse(text, form, kind)) == F.count(text)), kind)
+            for kind, form in _INFERRED_TYPES.items()
+        )
+        return F.coalesce(*fitting, F.lit("string"))
 
-    return texts.select(*map(parsed, fields))
+    names = list(map(_quoted, texts.columns))
+    kinds = texts.agg(*(first_fitting(F.col(name)) for name in names)).first()
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in zip(names, kinds, strict=True)))
 
 
 def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote, with every value as it was."""
-    return read_csv(spark, folder, schema, lineSep=_LINE_ENDING)
+    """Read what ``write_csv`` wrote, with every value as it was. Those files are small enough for one task each."""
+    reader = spark.read.options(**_strict_options(), multiLine=True, enforceSchema=False)
+    return reader.csv(folder, schema=schema, lineSep=_LINE_ENDING)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
