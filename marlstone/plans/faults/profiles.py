@@ -1,15 +1,14 @@
 """Looking at the fault table. Unless a job says otherwise nothing is cleaned, and text compares exactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marlstone.functions import text
-from marlstone.functions.scalars import month_of
-from marlstone.operators import profiling
+from marlstone.operators import cleaning, profiling
 from marlstone.operators.ordering import top_per_group
 from marlstone.operators.reshaping import columns_of_type
-from marlstone.plans.faults.features import CODE_COLUMNS, NUMERIC_FEATURES, FaultFeatures, is_accepted
+from marlstone.plans.faults.features import CODE_COLUMNS, NUMERIC_FEATURES, FaultFeatures, is_accepted, parse_reports
 from marlstone.sources.tables import read_table
 
 NUMERIC_COLUMNS = ("msn", "frame_from", "cross_from", "cross_to")
@@ -17,10 +16,13 @@ CATEGORICAL_COLUMNS = ("status", "product_type", "factory_code", "category", "si
 DESCRIPTION_COLUMNS = ("fault_code_description", "cause_code_description")
 
 
+def _scopes(accepted: Column) -> Column:
+    """Generator: each fault is in the scope 'all', and in 'accepted' or 'reworked'."""
+    return F.explode(F.array(F.lit("all"), F.when(accepted, "accepted").otherwise("reworked")))
+
+
 def _by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fault twice: in the ``scope`` 'all', and in 'accepted' or 'reworked'."""
-    scopes = F.array(F.lit("all"), F.when(is_accepted(), "accepted").otherwise("reworked"))
-    return read_table(spark, data_dir, "faults").withColumn("scope", F.explode(scopes))
+    return read_table(spark, data_dir, "faults").withColumn("scope", _scopes(is_accepted()))
 
 
 def fault_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +48,32 @@ def fault_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_numbers(features.table(), NUMERIC_FEATURES, ["accepted"])
 
 
+def fault_position_by_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact statistics of the frame and cross midpoints, overall and by disposition, to see which bears on it.
+
+    Gaps are filled over the whole table, so that the filling cannot set the dispositions apart.
+    """
+    faults = FaultFeatures(read_table(spark, data_dir, "faults")).rows
+    scoped = faults.withColumn("scope", _scopes(F.col("accepted") == 1))
+    described = profiling.describe_numbers(scoped, ["frame_avg", "cross_avg"], ["scope"])
+    return described.withColumnRenamed("column_name", "feature").drop("commonest")
+
+
 def fault_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults of each calendar month and the share of them that was accepted. An unreadable date has no month."""
-    by_month = read_table(spark, data_dir, "faults").groupBy(month_of(F.col("creation_date")).alias("created_month"))
-    return by_month.agg(F.count("*").alias("faults"), F.avg(is_accepted().cast("int")).alias("accepted_share"))
+    """The accepted and reworked faults of each calendar month, to see whether volume or outcome changes over a year.
+
+    As in the modelling table, a fault without a readable date is ``filled`` in at the median month, which may be a
+    half. If no date is readable there is no month, and no row.
+    """
+    parsed = parse_reports(read_table(spark, data_dir, "faults"))
+    marked = parsed.withColumn("is_filled", F.col("created_month").isNull())
+    dated = cleaning.fill(marked, cleaning.medians(parsed, ["created_month"])).where("created_month is not null")
+    return dated.groupBy("created_month").agg(
+        F.count("*").alias("faults"),
+        F.count_if("is_filled").alias("filled"),
+        F.count_if(F.col("accepted") == 1).alias("accepted"),
+        F.count_if(F.col("accepted") == 0).alias("reworked"),
+    )
 
 
 def fault_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +107,7 @@ JOBS = (
     fault_value_shares,
     fault_numeric_summary,
     fault_feature_summary,
+    fault_position_by_disposition,
     fault_monthly_counts,
     fault_category_summary,
     fault_correlations,
