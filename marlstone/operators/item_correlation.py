@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marlstone.functions.scalars import correlation
-from marlstone.workspace import shuffle_width
+from marlstone.operators.joins import lookup
+from marlstone.workspace import materialize, shuffle_width
 
 SEEDS_PER_SLICE = 32
 
@@ -38,3 +39,17 @@ def item_correlations(values: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("shared_users"), correlation(F.col("seed.value"), F.col("value")).alias("correlation"))
         .where(F.col("correlation").isNotNull())
     )
+
+
+def unseen_item_scores(values: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``user`` and each ``item`` that they have no value for: the ``links`` to it, and their ``score``.
+
+    A link leads from a ``seed`` that the user has a value for, and scores its ``correlation`` times that value. The
+    user's own items go through the same aggregation, which spares an anti join. ``values`` is read twice.
+    """
+    followed = lookup(values.withColumnRenamed("item", "seed"), materialize(links), ["seed"], "inner")
+    # A sum of decimals is exact, whatever the order of its terms.
+    scored = followed.select("user", "item", F.expr("cast(correlation * value as decimal(28, 14)) as part"))
+    both = scored.unionByName(values.select("user", "item"), allowMissingColumns=True).groupBy("user", "item")
+    totals = both.agg(F.sum("part").alias("score"), F.count("part").alias("links"), F.count("*").alias("rows"))
+    return totals.where("links = rows").drop("rows")

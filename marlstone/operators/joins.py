@@ -1,6 +1,5 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa

@@ -49,6 +49,25 @@ def missing_counts(table: DataFrame) -> DataFrame:
     return nulls.unpivot([], table.columns, "column_name", "missing")
 
 
+def label_audit(table: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The present and missing values of each column, and the class balance of the 0/1 ``labels``, in one scan."""
+
+    def counts(name: str) -> Column:
+        classes = {"negatives": F.col(name) == 0, "positives": F.col(name) == 1}
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("present"),
+            F.count_if(F.col(name).isNull()).alias("missing"),
+            *((F.count_if(own) if name in labels else F.lit(None)).cast("long").alias(n) for n, own in classes.items()),
+        )
+
+    by_column = table.agg(F.array(*map(counts, table.columns)).alias("columns")).select(F.inline("columns"))
+    return by_column.selectExpr(
+        *("column_name", "present", "missing", "try_divide(missing, present + missing) as missing_share"),
+        *("negatives", "positives", "try_divide(positives, present) as positive_share"),
+    )
+
+
 def missing_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """Nulls per column before and after a cleaning step, to confirm that it filled what it should."""
     return align_columns(missing_counts(before), missing_counts(after), ["column_name"], ("_before", "_after"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marlstone.functions.arrays import constant, once, sparse_entry, vector_sum
+from marlstone.functions.arrays import constant, once, sparse_entry, sparse_squared_length, vector_sum
 from marlstone.operators.joins import lookup
 from marlstone.operators.ordering import with_position
 from marlstone.workspace import materialize, shuffle_width
@@ -79,13 +79,18 @@ def fit_idf(documents: DataFrame) -> DataFrame:
     return with_position(weights, ["term"], "term_index", first=0)
 
 
+def _term_counts(documents: DataFrame, key: str) -> DataFrame:
+    """The ``occurrences`` of each ``term`` in each document. A document without tokens has the term null."""
+    terms = documents.repartition(shuffle_width(documents.sparkSession), key).select(key, F.explode_outer("tokens"))
+    return terms.groupBy(key, F.col("col").alias("term")).agg(F.count("col").alias("occurrences"))
+
+
 def weigh_terms(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     """Per document and vocabulary term: ``occurrences``, and ``tf`` and ``tfidf`` at unit length.
 
     Whole documents are shuffled once. Counting and normalizing both reuse that partitioning.
     """
-    terms = documents.repartition(shuffle_width(documents.sparkSession), key).select(key, F.explode_outer("tokens"))
-    counts = terms.groupBy(key, F.col("col").alias("term")).agg(F.count("*").alias("occurrences"))
+    counts = _term_counts(documents, key)
 
     def at_unit_length(weight: Column) -> Column:
         return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
@@ -101,6 +106,22 @@ def weigh_terms(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFr
     )
 
 
+def encode_terms(documents: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    """One sparse vector per document: ascending ``term_indexes``, with ``occurrences`` and unit-length ``tfidf``.
+
+    ``unknown_terms`` counts the tokens that the vocabulary lacks. A document with no others has empty lists.
+    """
+    is_known, weight = F.col("idf").isNotNull(), (F.col("occurrences") * F.col("idf")).alias("weight")
+    terms = lookup(_term_counts(documents, key), vocabulary, ["term"], costly_rows=True)
+    encoded = terms.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.when(is_known, F.struct("term_index", "occurrences", weight)))).alias("known"),
+        F.sum(F.when(is_known, 0).otherwise(F.col("occurrences"))).alias("unknown_terms"),
+    )
+    tfidf = once(F.sqrt(sparse_squared_length("known")), lambda norm: F.transform("known.weight", lambda x: x / norm))
+    lists = F.col("known.term_index").alias("term_indexes"), "known.occurrences", tfidf.alias("tfidf")
+    return encoded.select(key, *lists, "unknown_terms")
+
+
 def fit_token_ids(documents: DataFrame, least_occurrences: int) -> DataFrame:
     """A ``token_id`` from 1 for each frequent token, commonest first, and id 0 for all others together."""
     counts = materialize(token_counts(documents))

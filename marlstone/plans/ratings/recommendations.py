@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marlstone.operators.item_correlation import item_correlations
+from marlstone.functions.scalars import COMPARED_DECIMALS
+from marlstone.operators.item_correlation import item_correlations, unseen_item_scores
 from marlstone.operators.joins import lookup
 from marlstone.operators.ordering import top_per_group, with_position
 from marlstone.plans.ratings.summaries import WELL_KNOWN_RATINGS, summarize_titles
 from marlstone.sources.delimited import read_csv, read_tsv
+from marlstone.sources.outputs import JobOutput
 from marlstone.sources.tables import SCHEMAS, read_table
-from marlstone.workspace import materialize
+from marlstone.workspace import materialize, store
 
 DEFAULT_SEEDS = 2
 
@@ -28,20 +30,22 @@ class Recommender:
         """The titles with most ratings."""
         return [row.title for row in self.catalogue.orderBy(F.desc("rating_count"), "title").take(count)]
 
-    def recommend(self, seed_titles: Sequence[str] | None, count: int) -> DataFrame:
-        """Up to ``count`` titles for each seed, or for every title. A seed can be among its own."""
+    def _values(self, seed_titles: Sequence[str] | None) -> DataFrame:
         roles = self.catalogue.select(
             "title",
             "item",
             (F.lit(True) if seed_titles is None else F.col("title").isin(list(seed_titles))).alias("is_seed"),
             (F.col("rating_count") > WELL_KNOWN_RATINGS).alias("is_candidate"),
         ).where(F.col("is_seed") | F.col("is_candidate"))
-        values = (
+        return (
             lookup(self.ratings, materialize(self.titles.join(roles, "title").drop("title")), ["item_id"], "inner")
             .groupBy(F.col("user_id").alias("user"), "item", "is_seed", "is_candidate")
             .agg(F.avg("rating").alias("value"))
         )
-        best = top_per_group(item_correlations(values), ["seed"], [F.desc("correlation"), "item"], count)
+
+    def recommend(self, seed_titles: Sequence[str] | None, count: int) -> DataFrame:
+        """Up to ``count`` titles for each seed, or for every title. A seed can be among its own."""
+        best = _best_correlated(self._values(seed_titles), count)
         seed_names = self.catalogue.select(F.col("item").alias("seed"), F.col("title").alias("seed_title"))
         return (
             best.join(seed_names, "seed")
@@ -49,6 +53,19 @@ class Recommender:
             .select("seed_title", "place", "title", "correlation", "shared_users", "rating_count")
         )
 
+    def recommend_unseen(self, links_per_title: int, count: int) -> DataFrame:
+        """Up to ``count`` titles for each user, from the positive ones of each rated title's best correlations."""
+        values = store(self._values(None))
+        links = _best_correlated(values, links_per_title).where(F.col("correlation") > 0)
+        order = [F.round("score", COMPARED_DECIMALS).desc(), "item"]
+        best = top_per_group(unseen_item_scores(values, links), ["user"], order, count)
+        named = lookup(best, self.catalogue.select("item", "title"), ["item"], "inner", costly_rows=True)
+        return named.select(F.col("user").alias("user_id"), "place", "title", F.col("score").cast("double"), "links")
+
+
+def _best_correlated(values: DataFrame, count: int) -> DataFrame:
+    return top_per_group(item_correlations(values), ["seed"], [F.desc("correlation"), "item"], count)
+
 
 def similar_title_recommendations(
     spark: SparkSession,
@@ -75,4 +92,16 @@ def all_title_recommendations(spark: SparkSession, data_dir: str, count: int = 5
     return recommender.recommend(None, count)
 
 
-JOBS = (similar_title_recommendations, all_title_recommendations)
+def user_unseen_title_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None, count: int = 5, links_per_title: int = 5
+) -> DataFrame:
+    """Store as ``recommendations`` the well-known films that each user has not rated and is likeliest to enjoy.
+
+    Each title links to those that correlate best with it. A film scores, for every link to it from a title that the
+    user has rated, the correlation times the user's mean rating of that title.
+    """
+    recommender = Recommender(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "titles"))
+    return JobOutput(spark, output).table("recommendations", recommender.recommend_unseen(links_per_title, count))
+
+
+JOBS = (similar_title_recommendations, all_title_recommendations, user_unseen_title_recommendations)

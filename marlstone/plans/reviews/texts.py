@@ -70,6 +70,11 @@ def review_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.withColumnsRenamed({"value": "label", "rows": "reviews"})
 
 
+def review_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the reviews before modelling: the nulls of every column, and the class balance of the two labels."""
+    return profiling.label_audit(read_table(spark, data_dir, "reviews"), LABELS)
+
+
 def review_text_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean review texts of case, markup and punctuation, then remove stop words and stem the rest."""
     cleaned = read_reviews(spark, data_dir).select("review_id", text.clean("review_text").alias("cleaned"))
@@ -136,6 +141,33 @@ def review_tfidf_scoring(spark: SparkSession, data_dir: str, vocabulary_folder:
     return vocabulary.weigh_terms(_terms(spark, data_dir)[0], "review_id", spark.read.parquet(vocabulary_folder))
 
 
+def review_text_encoding(
+    spark: SparkSession,
+    data_dir: str,
+    vocabulary_folder: str,
+    texts: str | None = None,
+    key: str = "review_id",
+    column: str = "summary",
+) -> DataFrame:
+    """Encode each review's summary as a sparse TF-IDF vector, from a stored vocabulary alone.
+
+    ``texts`` names other Parquet files to encode, with a unique ``key`` and their text in ``column``.
+    """
+    rows = spark.read.parquet(texts) if texts else read_table(spark, data_dir, "reviews")
+    tokenized = rows.select(key, text.terms(column).alias("tokens"))
+    return vocabulary.encode_terms(tokenized, key, spark.read.parquet(vocabulary_folder))
+
+
+def review_new_text_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the ``vocabulary`` of the hand-tagged review texts, then encode all summaries in a stage of its own.
+
+    The summaries stand for texts that arrive later: they change neither the terms nor their weights.
+    """
+    out = JobOutput(spark, output)
+    out.table("vocabulary", vocabulary.fit_idf(_terms(spark, data_dir)[1]))
+    return review_text_encoding(spark, data_dir, out.path("vocabulary"))
+
+
 def _token_ids(tokenized: DataFrame) -> DataFrame:
     return vocabulary.fit_token_ids(tokenized.where(F.col("is_positive").isNotNull()), LEAST_TOKEN_OCCURRENCES)
 
@@ -167,12 +199,15 @@ JOBS = (
     review_preview,
     review_column_profile,
     review_label_balance,
+    review_label_audit,
     review_text_cleaning,
     review_lemmas,
     review_text_preparation,
     review_bag_of_words,
     review_tfidf,
     review_tfidf_scoring,
+    review_text_encoding,
+    review_new_text_encoding,
     review_token_vocabulary,
     review_token_sequences,
     review_pooled_vectors,

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from marlstone.functions.arrays import argmax
 from marlstone.operators import metrics
-from marlstone.operators.voting import combine_votes
+from marlstone.operators.joins import with_group_totals
+from marlstone.operators.voting import combine_votes, leave_one_model_out
 from marlstone.sources.tables import CLASS_COUNT, read_table
+from marlstone.workspace import materialize
 
 BY_MODEL = ("model_name",)
 
@@ -65,6 +67,21 @@ def multiclass_ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_votes(_cases(spark, data_dir, "multiclass", "class_probs"), "case_id", "class_probs", CLASS_COUNT)
 
 
+def multiclass_ensemble_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which models help an ensemble, and whether averaging beats voting, by leaving out each model in turn.
+
+    A positive ``gain`` over the ensemble of all says that it is better without that model.
+    """
+    opinions = _cases(spark, data_dir, "multiclass", "actual", "class_probs")
+    ensemble = F.coalesce(F.concat(F.lit("without:"), "left_out"), F.lit("all")).alias("ensemble")
+    tallies = leave_one_model_out(opinions, "case_id", "model_name", "class_probs", CLASS_COUNT)
+    figures = "vote_kind", "cases", "correct", F.try_divide("correct", "cases").alias("accuracy")
+    judged, accuracy = materialize(tallies.select(ensemble, *figures)), F.col("accuracy")
+    compared = with_group_totals(judged, ["vote_kind"], of_all=F.max(F.when(F.col("ensemble") == "all", accuracy)))
+    verdicts = (accuracy - F.col("of_all")).alias("gain"), accuracy.eqNullSafe(F.col("best")).alias("is_best")
+    return with_group_totals(compared, [], best=F.max(accuracy)).select(*judged.columns, *verdicts)
+
+
 def regression_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare regression models on mean squared error, mean absolute error and R squared."""
     return metrics.regression_errors(_cases(spark, data_dir, "regression", "actual", "score"), BY_MODEL)
@@ -78,5 +95,6 @@ JOBS = (
     multiclass_report,
     multiclass_model_scorecard,
     multiclass_ensemble_vote,
+    multiclass_ensemble_selection,
     regression_scorecard,
 )

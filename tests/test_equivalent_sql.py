@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "fault_correlations": 25,
     "fault_feature_correlations": 25,
     "review_column_profile": 9,
+    "review_label_audit": 9,
     "review_token_vocabulary": 1,
 }
 
