@@ -1,124 +1,121 @@
 """Finding benchmark items in a corpus, also with other numbers, names or units, in DataFrame operations only.
 
-Texts become templates, in which such slots are typed placeholders, and windows of the templates are joined by their
-hash. The windows that match an item at one shift form an alignment. It counts if its slots are filled consistently:
-equal values of the item are still equal, and different names are still different. Windows that are copied word for
-word always count. Punctuation and spacing play no part, and copies in lower or upper case are found too.
-
-Two limits keep tables of numbers and lists of names from matching each other. An alignment with changed slots must
-cover ``FEWEST_LITERALS`` literal tokens in all: words that are no slots, or names that were left as they are. And a
-window of slots alone matches only word for word, so changed slots are covered only where a window reaches from them to
-a word that is no slot.
+Windows of a text's tokens, and windows of its template, are joined to those of the items by their hash. The windows
+that match at one shift form an alignment. One of tokens always counts. One of templates counts if its slots are filled
+consistently: equal values of the item are still equal, and different names are still different. Punctuation, spacing
+and case play no part in a copy word for word.
+
+Items with the same tokens are one form, and so are items with the same template and the same repeats among its slots: a
+family. Each form is joined once. A window that many forms share, such as an instruction, is no sign of any of them.
+
+Two limits keep tables of numbers and lists of names from matching each other. An alignment of templates must cover
+``FEWEST_LITERALS`` literal symbols: words that are no slots, or names that were left as they are. And a window of slots
+alone matches only word for word.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marlstone.functions.arrays import once
+from marlstone.functions.arrays import computed, constant
 from marlstone.llm.documents import pack, row_key, text_or_empty, unpack
-from marlstone.operators.joins import lookup
-from marlstone.workspace import materialize
-
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£%]"
-NUMBER, NAME = "<number>", "<name>"
-
-# Spelled numbers and common units, by the placeholder that stands for them.
-SLOT_WORDS = {
-    NUMBER: "one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand",
-    "<length>": "mm cm km meter meters metre metres kilometer kilometers inch inches foot feet yard yards mile miles",
-    "<mass>": "mg kg gram grams kilogram kilograms ounce ounces pound pounds ton tons",
-    "<volume>": "ml liter liters litre litres cup cups pint pints gallon gallons",
-    "<time>": "second seconds minute minutes hour hours day days week weeks month months year years",
-    "<money>": "$ € £ cent cents dollar dollars euro euros",
-    "<share>": "% percent",
-}
-
-# English function words: at the start of a sentence they have a capital without being names.
-NOT_NAMES = """
-    after all an and are as at be before but by did do does each for from he her his how if in is it of on she
-    that the then there they this to was we what when where which who why with you"""
-
-# An item with fewer tokens cannot be told from chance.
-SHORTEST_ITEM = 4
+from marlstone.llm.templates import LONE_TOKEN, NAME, SLOT_WORDS, SlotWords, is_slot, slot_values, with_templates
+from marlstone.operators.joins import join_by_key, lookup
+from marlstone.workspace import materialize, spread, store
+
+# A shorter template fits too many texts by chance, so its item is matched word for word.
+SHORTEST_TEMPLATE = 4
 # One word, such as the "and" before the last entry, does not tell one list of names or numbers from another.
 FEWEST_LITERALS = 2
 
+# The bitmap of the items' hashes has at most so many 64-bit cells. A fuller one only lets more windows reach the join.
+MOST_BITMAP_CELLS = 1 << 21
+_CELLS_PER_PAGE = 1024
 
-def template(tokens: Column) -> Column:
-    """The tokens in lower case, with a typed placeholder for each number, unit and name."""
-
-    def placeholder(word: Column) -> Column:
-        return F.coalesce(*(F.when(word.isin(listed.split()), kind) for kind, listed in SLOT_WORDS.items()))
-
-    def canonical(token: Column, word: Column) -> Column:
-        is_name = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(NOT_NAMES.split())
-        return (
-            F.when(word.isin(" ".join(SLOT_WORDS.values()).split()), placeholder(word))
-            .when(word < ":", NUMBER)
-            .when(is_name, NAME)
-            .otherwise(word)
-        )
 
-    return F.zip_with(tokens, F.transform(tokens, F.lower), canonical)
+@dataclass(frozen=True)
+class _Index:
+    """The ``forms`` of the items, the windows by which they are found, and a filter that all their windows pass.
 
-
-def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, enough_tokens: int = 13) -> DataFrame:
-    """``(doc, item, matched_tokens, reparameterised)`` for each document and benchmark item found in it.
-
-    ``benchmark`` has ``item_id`` and ``text``; ``doc`` and ``item`` are row keys. An item is found when windows that
-    count cover half of its tokens, or ``enough_tokens``. An item shorter than ``window`` is one window, and one under
-    ``SHORTEST_ITEM`` tokens, such as a null text, is never found. An item with under ``FEWEST_LITERALS`` literal tokens
-    is found only word for word. Only windows that hit the benchmark are shuffled, unless it is measured to be too large
-    to broadcast.
+    A form has its ``shared`` windows, and the ``own`` positions that none of those covers. One without any own position
+    must be there whole. It is found by its rarest windows, and the others are then looked up at that shift.
     """
-    index = materialize(_item_windows(benchmark, window))
-    widths = [row.width for row in index.select("width").distinct().collect()] or [window]
-    windows = _windows(
-        _with_template(docs.select(row_key().alias("doc"), "text")).withColumn("width", F.explode(F.lit(widths)))
-    ).select("doc", "hash", F.col("start").alias("found_at"), F.col("tokens").alias("found"))
-    hits = (
-        lookup(windows, index, ["hash"], "inner")
-        .withColumn("found", F.split(F.lower(F.array_join("found", " ")), " "))
-        .withColumn("is_verbatim", F.col("found") == F.col("stated"))
-    )
-    covered = F.sequence("start", F.col("start") + F.col("width") - 1)
-    tokens = F.arrays_zip("template", "stated", "found")
-    slots = F.filter(tokens, lambda token: _is_slot(token["template"]))
-    literals = F.array_compact(F.zip_with(tokens, covered, lambda token, at: F.when(_is_literal(token), at)))
-    alignments = hits.groupBy("doc", "item", "item_tokens", F.col("found_at") - F.col("start")).agg(
-        F.flatten(F.collect_set(slots)).alias("slots"),
-        F.collect_set(covered).alias("covered"),
-        F.collect_set(F.when(F.col("is_verbatim"), covered)).alias("copied"),
-        (F.size(F.array_distinct(F.flatten(F.collect_set(literals)))) >= FEWEST_LITERALS).alias("is_distinctive"),
-    )
-    counted = alignments.withColumn("is_consistent", F.col("is_distinctive") & _is_consistent(F.col("slots"))).select(
-        "doc",
-        "item",
-        "item_tokens",
-        (F.col("is_consistent") & (F.size("covered") > F.size("copied"))).alias("is_changed"),
-        F.explode(F.flatten(F.when(F.col("is_consistent"), F.col("covered")).otherwise(F.col("copied")))).alias("at"),
-    )
-    return (
-        counted.groupBy("doc", "item", "item_tokens")
-        .agg(
-            F.size(F.collect_set("at")).cast("long").alias("matched_tokens"),
-            F.max("is_changed").alias("reparameterised"),
-        )
-        .where(F.col("matched_tokens") >= F.least(F.col("item_tokens") / 2, F.lit(enough_tokens)))
-        .drop("item_tokens")
-    )
 
-
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    forms: DataFrame
+    anchors: DataFrame
+    kinds: list[dict]
+    has_wholes: bool
+    may_hold: Column
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, window: int, most_sharing: int, slot_words: SlotWords) -> "_Index":
+        forms = store(_forms(benchmark, window, slot_words))
+        # Placeholders sort after all digits and before all words.
+        has_word = ~is_slot(F.array_max("symbols"))
+        windows = store(_windows(forms).where(has_word).select("form", "start", "hash"))
+        sharing = windows.groupBy("hash").agg(F.count_distinct("form").alias("forms"))
+        marked = lookup(windows, materialize(sharing.where(F.col("forms") > most_sharing)), ["hash"])
+        is_shared, place = F.col("forms").isNotNull(), F.struct("start", "hash")
+        by_form = marked.groupBy("form").agg(
+            F.collect_list(F.when(is_shared, place)).alias("shared"),
+            F.min(F.struct("forms", "start", "hash")).alias("rarest"),
+            F.count("*").alias("windows"),
+        )
+        covered = F.flatten(F.transform("shared.start", lambda start: F.sequence(start, start + F.col("width") - 1)))
+        own = F.array_except(F.sequence(F.lit(1), F.size(_symbols())), covered)
+        forms = store(join_by_key(forms, by_form, "form").withColumns({"own": own, "length": F.size(_symbols())}))
+
+        rarest = forms.where("rarest.forms is not null").select("form", "rarest.start", "rarest.hash")
+        facts = F.collect_set(F.struct("is_template", "width")), F.bool_or(F.size("own") == 0), F.sum("windows")
+        kinds, has_wholes, count = forms.agg(*facts).first()
+        anchors = marked.where(~is_shared).select(rarest.columns).union(rarest)
+        return cls(forms, anchors, [kind.asDict() for kind in sorted(kinds)], has_wholes, _bitmap(windows, count or 0))
+
+
+def find_matches(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    enough_tokens: int = 13,
+    most_sharing: int = 3,
+    slot_words: SlotWords = SLOT_WORDS,
+) -> DataFrame:
+    """``(doc, item, n_items, matched_tokens, reparameterised)`` for each document and family of items found in it.
+
+    ``benchmark`` has ``item_id`` and ``text``; ``doc`` and ``item`` are row keys. Tokens under a window that more than
+    ``most_sharing`` forms have are left aside. An item is found when alignments that count cover half of its other
+    tokens, or ``enough_tokens``; if it has no others, all of it. So a whole copy is always found. An item shorter than
+    ``window`` is one window. One of a single token must fill a line, and one without tokens is never found.
+
+    The corpus is read once. Only its windows that pass a bitmap of the items' hashes are stored and joined.
+    """
+    index, alignment = _Index.of(benchmark, window, most_sharing, slot_words), ["doc", "form", "shift"]
+    found = store(_document_windows(docs, index, slot_words))
+    hits = lookup(found, index.anchors, ["hash"], "inner").withColumn("shift", F.col("found_at") - F.col("start"))
+    if index.has_wholes:
+        wholes = index.forms.where(F.size("own") == 0).select("form", "shared")
+        begun = lookup(hits.select(alignment).distinct(), wholes, ["form"], "inner", costly_rows=True)
+        wanted = begun.select(*alignment, F.inline("shared")).withColumn("found_at", F.col("start") + F.col("shift"))
+        hits = hits.unionByName(wanted.join(found.hint("merge"), ["doc", "found_at", "hash"]))
+
+    values = F.coalesce(slot_values(), F.array_repeat(F.lit(""), F.col("width")))
+    symbols = F.transform(values, lambda value, i: F.struct((F.col("start") + i).alias("at"), value.alias("found")))
+    aligned = hits.groupBy(alignment).agg(F.array_distinct(F.flatten(F.collect_list(symbols))).alias("covered"))
+    judged = lookup(aligned, index.forms.drop("tokens", "shared"), ["form"], "inner", costly_rows=True)
+    return _by_family(_found_forms(judged, enough_tokens))
+
+
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` found, and the best match of ``find_matches``.
 
     That is its ``item_id`` (the smallest in a tie), ``matched_tokens`` and ``reparameterised``; a clean document has
     null, 0 and false. A null or empty text is clean, as are all if the benchmark is empty. Rows with null or equal
     ids are judged each by its own text. Other columns are ignored.
     """
-    best = F.min(F.struct((-F.col("matched_tokens")).alias("fewest"), F.col("item.id"), "reparameterised"))
+    best = F.min(F.struct((-F.col("matched_tokens")).alias("fewest"), "reparameterised", F.col("item.id")))
     matches = find_matches(docs, benchmark, **options)
-    found = matches.groupBy("doc").agg(F.count("*").alias("n_items"), best.alias("best"))
+    found = matches.groupBy("doc").agg(F.sum("n_items").alias("n_items"), best.alias("best"))
     return lookup(docs.select(row_key().alias("doc")), materialize(found), ["doc"]).select(
         F.col("doc.id").alias("doc_id"),
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -129,54 +126,116 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     )
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, with all their columns."""
     found = materialize(find_matches(docs, benchmark, **options).select("doc").distinct())
     return unpack(lookup(pack(docs, doc=row_key()), found, ["doc"], "left_anti"))
 
 
-def _with_template(texts: DataFrame) -> DataFrame:
-    tokens = F.regexp_extract_all(text_or_empty(), F.lit(TOKEN), 0)
-    both = once(tokens, lambda found: F.struct(found.alias("tokens"), template(found).alias("template")))
-    # A generator's columns are computed once; plain ones would be copied into every filter that is pushed down.
-    return texts.select("*", F.inline(F.array(both))).drop("text")
+def _symbols() -> Column:
+    return F.when(F.col("is_template"), F.col("template")).otherwise(F.col("tokens"))
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """A row for each ``start`` of ``width`` tokens, with ``tokens`` and ``template`` cut to it and their ``hash``.
-
-    A window of slots alone is hashed by its tokens, or every run of numbers would meet every run in the benchmark.
-    """
-    last = F.size("tokens") - F.col("width") + 1
-    # Placeholders sort before all words.
-    is_all_slots = _is_slot(F.col("template")[0]) & _is_slot(F.array_max("template"))
-    as_written = F.xxhash64(F.lower(F.array_join("tokens", " ")))
+    """A row for each ``start`` of ``width`` ``symbols``, with their ``hash``."""
+    last = F.size(_symbols()) - F.col("width") + 1
     return (
         texts.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-        .withColumns({name: F.slice(name, F.col("start"), F.col("width")) for name in ("tokens", "template")})
-        .withColumn("hash", F.when(is_all_slots, as_written).otherwise(F.xxhash64("template")))
+        .withColumn("symbols", F.slice(_symbols(), F.col("start"), F.col("width")))
+        .withColumn("hash", F.xxhash64("is_template", "symbols"))
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    # Without capitals an item has no names, and so has another template.
-    spelling = F.explode(F.array("text", F.lower("text")))
-    spellings = benchmark.select(row_key("item_id").alias("item"), spelling.alias("text"))
-    items = (
-        _with_template(spellings)
-        .withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(window))})
-        .where(F.col("item_tokens") >= SHORTEST_ITEM)
+def _forms(benchmark: DataFrame, window: int, slot_words: SlotWords) -> DataFrame:
+    """Each ``form`` with its ``family``, its ``n_items``, and the first of them as ``item``."""
+    texts = spread(benchmark, "item_id").select(row_key("item_id").alias("item"), "text")
+    items = with_templates(texts, slot_words).withColumn("stated", computed(slot_values()))
+    lacks_words = F.size(F.filter("template", lambda symbol: ~is_slot(symbol))) < FEWEST_LITERALS
+    repeats = F.zip_with("template", "stated", lambda kind, own: F.when(is_slot(kind), F.array_position("stated", own)))
+    # Where names must stand in for words, they are a part of the template.
+    names = F.when(lacks_words, F.zip_with("template", "stated", lambda kind, own: F.when(kind == NAME, own)))
+    kinds = F.when(F.size("template") >= SHORTEST_TEMPLATE, F.lit([False, True])).otherwise(F.lit([False]))
+    form = F.xxhash64("family", F.when(~F.col("is_template"), F.col("tokens"))).alias("form")
+    first = F.min(F.struct("item", "tokens", "template", "stated")).alias("first")
+    return (
+        items.withColumn("family", computed(F.xxhash64("template", repeats, names)))
+        .withColumn("is_template", F.explode(F.when(F.size("tokens") > 0, kinds)))
+        .groupBy(form, "family", "is_template")
+        .agg(F.count_distinct("item").alias("n_items"), first)
+        .select("form", "family", "is_template", "n_items", "first.*")
+        .withColumn("width", F.least(F.size(_symbols()), F.lit(window)))
+    )
+
+
+def _bitmap(windows: DataFrame, count: int) -> Column:
+    """A Bloom filter on ``hash``, as one array that travels with the plan."""
+    size = min(1 << count.bit_length(), MOST_BITMAP_CELLS)
+    cell = F.col("hash").bitwiseAND(size - 1).cast("int")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 46, 52, 58)))
+    blank = windows.sparkSession.range(size).select("id", F.lit(0))
+    cells = windows.select(cell.alias("at"), bits.alias("bits")).union(blank).groupBy("at").agg(F.bit_or("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "bits")))["bits"]
+    pages = cells.toDF("at", "bits").groupBy(F.floor(F.col("at") / _CELLS_PER_PAGE)).agg(in_order).toDF("at", "bits")
+    return F.bitwise_not(pages.agg(F.flatten(in_order)).scalar()[cell]).bitwiseAND(bits) == 0
+
+
+def _document_windows(docs: DataFrame, index: _Index, slot_words: SlotWords) -> DataFrame:
+    """The windows that may be an item's. Those of templates have their own ``tokens`` and ``bounds``."""
+    texts = with_templates(docs.select(row_key().alias("doc"), "text"), slot_words)
+    texts = texts.select("*", F.inline(constant(index.kinds, "array<struct<is_template: boolean, width: int>>")))
+    if any(kind["width"] == 1 for kind in index.kinds):
+        lone = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(LONE_TOKEN), 1)
+        texts = texts.withColumn("tokens", computed(F.when(F.col("width") == 1, lone).otherwise(F.col("tokens"))))
+    bounds = F.when(F.col("is_template"), F.slice("bounds", F.col("start"), F.col("width") + 1))
+    tokens = F.slice("tokens", bounds[0] + 1, bounds[F.col("width")] - bounds[0])
+    windows = _windows(texts).withColumn("hash", computed(F.col("hash"))).where(index.may_hold)
+    own = F.col("start").alias("found_at"), bounds.alias("bounds"), tokens.alias("tokens")
+    return windows.select("doc", "hash", "width", *own)
+
+
+def _found_forms(alignments: DataFrame, enough_tokens: int) -> DataFrame:
+    """The forms that a document's alignments cover well enough, with the ``share`` that they cover."""
+
+    def binding(symbol: Column) -> Column:
+        own = (F.try_element_at(name, symbol["at"]).alias(name) for name in ("template", "stated"))
+        return F.struct(*own, symbol["found"].alias("found"))
+
+    symbols, is_whole = F.col("symbols"), F.size("own") == 0
+    slots = F.filter(symbols, lambda symbol: is_slot(symbol["template"]))
+    is_distinctive = F.size(F.filter(symbols, _is_literal)) >= FEWEST_LITERALS
+    places = F.when(is_whole, F.col("covered.at")).otherwise(F.array_intersect("covered.at", "own"))
+    figures = {
+        "needed": F.when(is_whole, F.col("length")).otherwise(F.least(F.size("own") / 2, F.lit(enough_tokens))),
+        "possible": F.when(is_whole, F.col("length")).otherwise(F.size("own")),
+        "is_changed": F.col("is_template") & F.exists(slots, lambda slot: slot["stated"] != slot["found"]),
+    }
+    form = ["doc", "form", "family", "is_template", "item", "n_items", "needed", "possible"]
+    return (
+        alignments.withColumn("symbols", computed(F.transform("covered", binding)))
+        .where(~F.col("is_template") | (is_distinctive & _is_consistent(slots)))
+        .withColumns(figures)
+        .select(*form, "is_changed", F.explode(places).alias("at"))
+        .groupBy(form)
+        .agg(F.size(F.collect_set("at")).cast("long").alias("matched"), F.max("is_changed").alias("is_changed"))
+        .where("matched >= needed")
+        .withColumn("share", F.col("matched") / F.col("possible"))
     )
-    return _windows(items).withColumn("stated", F.transform("tokens", F.lower)).drop("tokens").distinct()
 
 
-def _is_slot(canonical: Column) -> Column:
-    return canonical.startswith("<")
+def _by_family(forms: DataFrame) -> DataFrame:
+    """A template stands for all items of its family. A copy word for word goes before it, unless it covers less."""
+    is_template, gap = F.col("is_template"), (1 - F.col("share")).alias("gap")
+    n_items = F.coalesce(F.max(F.when(is_template, F.col("n_items"))), F.sum("n_items")).alias("n_items")
+    best = F.min(F.struct(gap, is_template, "item", "matched", "is_changed")).alias("best")
+    by_family = forms.groupBy("doc", "family").agg(n_items, best)
+    return by_family.selectExpr(
+        "doc", "best.item", "n_items", "best.matched as matched_tokens", "best.is_changed as reparameterised"
+    )
 
 
-def _is_literal(token: Column) -> Column:
+def _is_literal(symbol: Column) -> Column:
     """An unchanged name counts too, since the first word of a sentence is taken for one."""
-    return ~_is_slot(token["template"]) | ((token["template"] == NAME) & (token["stated"] == token["found"]))
+    return ~is_slot(symbol["template"]) | ((symbol["template"] == NAME) & (symbol["stated"] == symbol["found"]))
 
 
 def _is_consistent(slots: Column) -> Column:
