@@ -36,7 +36,10 @@ _BATCH_BYTES = 16 << 20
 # Sequences take many arrays with an entry per token.
 _SEQUENCE_BATCH_BYTES = 4 << 20
 _BUCKET_TOKENS = 500_000
+_MOST_FAN_OUT = 1024
 _MOST_SIEVE_CELLS = 1 << 22
+_PACKED = ["context", "suffix", "count"]
+_PACKED_SCHEMA = "context array<bigint>, suffix array<bigint>, count array<bigint>, bucket bigint"
 # Logarithms are added in fixed point, so that a sum does not depend on the order in which its terms arrive.
 _UNIT = 2.0**32
 
@@ -85,11 +88,12 @@ class SuffixTree:
         unseen words share one pseudo-count. A null or empty text is just the end. Rows with null or equal ids are
         scored each by its own text. Other columns are ignored. No rows in, no rows out.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.common, self.sieve, self.depth))
+        shared = docs.sparkSession.sparkContext.broadcast((self.common, self.sieve.cells, self.depth))
 
         def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = pd.Index(shared.value[0]["key"].to_numpy())
-            return (_score_common(batch, index, *shared.value) for batch in rebatch(batches, _SEQUENCE_BATCH_BYTES))
+            common, cells, depth = shared.value
+            known = pd.Index(common["key"].to_numpy()), common, _Sieve(cells), depth
+            return (_score_common(batch, *known) for batch in rebatch(batches, _SEQUENCE_BATCH_BYTES))
 
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_count bigint, lift bigint, others array<bigint>"
@@ -98,7 +102,7 @@ class SuffixTree:
         # These keys were rare in training. Where one is frequent here, adaptive execution splits its partition.
         others = (
             partial.select("row", F.explode("others").alias("key"))
-            .join(self.rare.hint("shuffle_hash"), "key")
+            .join(self.rare.hint("merge"), "key")
             .groupBy("row")
             .agg(*(value.alias(f"rare_{name}") for name, value in sums.items()))
         )
@@ -211,33 +215,51 @@ def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> t
     return keys[firsts], contexts[order[firsts]], suffixes[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
+def _in_buckets(n_buckets: int, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """The columns as one row of arrays for each bucket that has any of the keys."""
+    groups, buckets = pd.factorize(keys % n_buckets)
+    return pa.record_batch([*_lists(groups, len(buckets), *columns), pa.array(buckets)], names=[*_PACKED, "bucket"])
+
+
+def _add_up_packed(packed: pa.Table) -> tuple[np.ndarray, ...]:
+    return _add_up(*(pc.list_flatten(packed[name]).to_numpy() for name in _PACKED))
+
+
+def _split_buckets(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_in_buckets(n_buckets, *_add_up_packed(pa.table(batch))) for batch in batches)
+
+
 def _count_sequences(texts: DataFrame, length: int, parts: _Sieve, n_tokens: int, min_count: int) -> DataFrame:
     """``(key, context, suffix, count)`` for the significant sequences of ``length`` words.
 
-    The candidates are nearly as many as the tokens, so they are shuffled as arrays, in buckets by their key.
+    The candidates are nearly as many as the tokens, so they are shuffled as arrays, in buckets by their key. A batch is
+    cut into a bounded number of arrays. Where the corpus needs more buckets, further shuffles split each again.
     """
-    shared, n_buckets = texts.sparkSession.sparkContext.broadcast(parts), n_tokens // _BUCKET_TOKENS + 1
-    names = ["context", "suffix", "count"]
+    shared, needed = texts.sparkSession.sparkContext.broadcast(parts.cells), n_tokens // _BUCKET_TOKENS + 1
+    hops = max(1, math.ceil(math.log(needed, _MOST_FAN_OUT)))
+    fan_out = math.ceil(needed ** (1 / hops))
 
     def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, owners = _split(batch["text"])
         for _ in range(length - 2):
             keys = _union_keys(keys[:-1], keys[1:])
-        passes = shared.value.passes(keys)
+        passes = _Sieve(shared.value).passes(keys)
         at = np.flatnonzero(passes[:-1] & passes[1:] & _is_within_text(owners, length))
-        keys, *columns = _add_up(keys[at], keys[at + 1], np.ones(len(at), np.int8))
-        packed = pa.record_batch(_lists(keys % n_buckets, n_buckets, *columns), names=names)
-        is_filled = pc.greater(pc.list_value_length(packed["count"]), 0)
-        return packed.append_column("bucket", pa.array(np.arange(n_buckets))).filter(is_filled)
+        return _in_buckets(fan_out, *_add_up(keys[at], keys[at + 1], np.ones(len(at), np.int8)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(candidates, rebatch(batches, _SEQUENCE_BATCH_BYTES))
 
     def significant(bucket: pa.Table) -> pa.Table:
-        totals = _add_up(*(pc.list_flatten(bucket[name]).to_numpy() for name in names))
-        return pa.table(list(totals), names=["key", *names]).filter(totals[-1] >= min_count)
-
-    packed = texts.mapInArrow(count, "context array<bigint>, suffix array<bigint>, count array<bigint>, bucket bigint")
+        totals = _add_up_packed(bucket)
+        return pa.table(list(totals), names=["key", *_PACKED]).filter(totals[-1] >= min_count)
+
+    packed = texts.mapInArrow(count, _PACKED_SCHEMA)
+    for hop in range(1, hops):
+        # A bucket that is still to be split is shared among as many tasks as it will have parts.
+        salted = packed.withColumn("salt", F.spark_partition_id() % fan_out ** (hops - hop))
+        split = functools.partial(_split_buckets, fan_out ** (hop + 1))
+        packed = salted.repartition("bucket", "salt").sortWithinPartitions("bucket").mapInArrow(split, _PACKED_SCHEMA)
     return packed.groupBy("bucket").applyInArrow(significant, "key bigint, context bigint, suffix bigint, count bigint")
 
 

@@ -81,8 +81,10 @@ def test_a_rare_phrase_is_learnt_however_much_other_text_there_is(spark):
     assert rows_of(tree.score(numbered(spark, [phrase]))) == [(0, *plain.figures(phrase))]
 
 
-def test_overfull_sieves_change_no_score(spark, monkeypatch):
+def test_overfull_sieves_and_buckets_split_in_several_shuffles_change_no_score(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "_MOST_SIEVE_CELLS", 1)
+    monkeypatch.setattr(suffix_tree, "_BUCKET_TOKENS", 100)
+    monkeypatch.setattr(suffix_tree, "_MOST_FAN_OUT", 5)
     texts = list(map(phrases, range(80)))
     tree, plain = fit_suffix_tree(numbered(spark, texts[:60]), broadcast_rows=50), PlainTree(texts[:60])
     scores = tree.score(numbered(spark, texts)).orderBy("doc_id").collect()
