@@ -1,10 +1,17 @@
 """Loopy belief propagation in a pairwise conditional random field. Arrays have one row per label."""
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
 
-SWEEPS = 8
+# A document is settled when no log message in it would change by more than this.
+TOLERANCE = 1e-4
+# Plain sweeps are exact on a tree. In documents that are still unsettled after them, messages are damped.
+PLAIN_SWEEPS = 8
+DAMPING = 0.5
+# Loopy messages need not settle at all. Such a document keeps the beliefs that it has by then.
+MOST_SWEEPS = 2000
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -12,23 +19,33 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
-def beliefs(scores: np.ndarray, edges: Sequence[np.ndarray], potentials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def beliefs(
+    scores: np.ndarray, edges: Sequence[np.ndarray], potentials: np.ndarray, documents: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each node's label probabilities, and for each kind of edge the expected count of every pair of labels.
 
     ``scores`` are the nodes' own log potentials. ``edges`` has a (2, n) array of nodes for each kind of edge, and all
-    edges of a kind share one matrix of ``potentials``. Sum-product messages cross every edge in both directions in each
-    sweep. The number of sweeps is fixed, so a document's beliefs do not depend on the others in its batch.
+    edges of a kind share one matrix of ``potentials``. Sum-product messages cross every edge of a document in both
+    directions until they settle. Each of the nodes' ``documents`` stops by itself, so none depends on its batch.
     """
-    factors = np.exp(potentials)
+    factors, total = np.exp(potentials), scores.copy()
+    documents = np.zeros(scores.shape[1], int) if documents is None else documents
     # The message that each end of an edge gets from the other end.
     inboxes = [np.zeros((len(scores), *ends.shape)) for ends in edges]
-    total = scores
-    for _ in range(SWEEPS):
-        cavities = [_softmax(total.take(ends, axis=1) - inbox) for ends, inbox in zip(edges, inboxes, strict=True)]
-        total = scores.copy()
-        for ends, inbox, cavity, factor in zip(edges, inboxes, cavities, factors, strict=True):
-            inbox[:, 0], inbox[:, 1] = np.log(factor @ cavity[:, 1]), np.log(factor.T @ cavity[:, 0])
-            total += [np.bincount(ends.ravel(), messages.ravel(), scores.shape[1]) for messages in inbox]
+    moving = [np.arange(ends.shape[1]) for ends in edges]
+    for sweep in itertools.takewhile(lambda _: any(map(len, moving)), range(MOST_SWEEPS)):
+        is_unsettled = np.zeros(documents.max() + 1, bool)
+        for ends, inbox, factor, chosen in zip(edges, inboxes, factors, moving, strict=True):
+            nodes, old = ends[:, chosen], inbox[:, :, chosen]
+            cavity = _softmax(total.take(nodes, axis=1) - old)
+            change = np.log(np.stack([factor @ cavity[:, 1], factor.T @ cavity[:, 0]], axis=1)) - old
+            is_unsettled[documents[nodes[0, np.abs(change).max(axis=(0, 1)) > TOLERANCE]]] = True
+            change *= 1.0 if sweep < PLAIN_SWEEPS else 1 - DAMPING
+            inbox[:, :, chosen] = old + change
+            for label_total, label_change in zip(total, change, strict=True):
+                np.add.at(label_total, nodes.ravel(), label_change.ravel())
+        moving = [chosen[is_unsettled[documents[ends[0, chosen]]]] for ends, chosen in zip(edges, moving, strict=True)]
+    cavities = (_softmax(total.take(ends, axis=1) - inbox) for ends, inbox in zip(edges, inboxes, strict=True))
     pairs = [
         factor * ((cavity[:, 0] / (cavity[:, 0] * (factor @ cavity[:, 1])).sum(axis=0)) @ cavity[:, 1].T)
         for cavity, factor in zip(cavities, factors, strict=True)

@@ -1,5 +1,6 @@
-"""The tokens of a text that may be personal data, each with its shape and with what stands before it."""
+"""The tokens of a text that may be personal data, each with its shape and with the words around it."""
 
+import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,19 +13,23 @@ CONTEXTS = ("opening", "inside", "name", "number", "secret")
 
 # Words that announce personal data, by what they announce, and those of them that may end in a full stop.
 CUES = {
-    "name": "mr mrs ms dr prof herr frau mme monsieur madame sr sra señor señora dear name named surname author",
+    "name": "mr mrs ms dr prof herr frau mme monsieur madame sr sra señor señora name named surname author",
     "number": "tel phone telephone mobile fax call account card iban passport ssn",
     "secret": "password passwd pwd passphrase secret token key apikey bearer",
 }
 ABBREVIATIONS = frozenset("mr mrs ms dr prof mme sr sra tel".split())
 
 _CUE_OF = {word: context for context, listed in CUES.items() for word in listed.split()}
+# A value after an equals sign, or after a secret's cue and a colon, is one code whatever it is made of.
 _CANDIDATE = regex.compile(
-    r"""=\ ?["']?\K(?P<code>[^\s"',;\0]{6,}+)
-    |\m(?:(?P<digits>[0-9]++(?:(?:[ .-]|\)\ ?)[0-9]++)*+)\M|(?P<code>[A-Za-z_]*+[0-9]\w*+)|(?P<word>\p{Lu}\w++))""",
+    r"""(?:=|:(?<=(?i:pass(?:word|wd|phrase)|pwd):))\ ?["']?\K(?P<code>[^\s"',;\0]{6,}+)
+    |\m(?:(?P<digits>[0-9]++(?:(?:[ .-]|\)\ ?)[0-9]++)*+)\M
+        |(?P<code>[A-Za-z_&!@$%^*]{0,200}+[0-9][\w&!@$%^*]*+)
+        |(?P<word>(?:\p{Lu}['’])?\p{Lu}\w++(?:-\p{Lu}\w++)*+))""",
     regex.VERBOSE,
 )
-_BEFORE = regex.compile(r"(\p{L}{0,20})(?: is)?(\W{0,5})", regex.REVERSE)
+_BEFORE = regex.compile(r"(\p{L}{0,20})(?: number| no\.)?(?: is)?(\W{0,5})", regex.REVERSE)
+_AFTER = regex.compile(r" \p{Ll}{1,20}| ?\W?")
 _ACCESS_KEY = regex.compile(r"AKIA[0-9A-Z]{16}|gh[opsu]_\w{30,}|sk_live_\w{16,}")
 _MAILBOX_WORD = regex.compile(r"[a-z]{3,}")
 _SENTENCE_ENDS = frozenset(".!?\n")
@@ -41,6 +46,8 @@ class Mention(NamedTuple):
     shape: str
     context: str = "inside"
     previous: str = ""
+    following: str = ""
+    form: str = ""
 
 
 def find_mentions(text: str, identifiers: Sequence[Span]) -> Iterator[Mention]:
@@ -58,12 +65,23 @@ def find_mentions(text: str, identifiers: Sequence[Span]) -> Iterator[Mention]:
             key = digits_of(key)[-_LOCAL_DIGITS:]
         if shape != "word" and len(key) < (_LOCAL_DIGITS if shape == "digits" else _SHORTEST_CODE):
             continue
+        if shape == "word" and key in _CUE_OF:
+            continue
         if end - start >= 20 and _ACCESS_KEY.fullmatch(match[0]):
             shape = "access key"
         previous, gap = _BEFORE.match(text, 0, start).groups()
         previous = previous.lower()
         is_opening = not previous or (not _SENTENCE_ENDS.isdisjoint(gap) and previous not in ABBREVIATIONS)
-        yield Mention(start, end, key, shape, "opening" if is_opening else _CUE_OF.get(previous, "inside"), previous)
+        context, previous = ("opening", "") if is_opening else (_CUE_OF.get(previous, "inside"), previous + gap)
+        yield Mention(start, end, key, shape, context, previous, _AFTER.match(text, end)[0], _form_of(match[0][:40]))
+
+
+def _form_of(token: str) -> str:
+    """A token's runs of capitals, other letters and digits, and its signs: "A'Aa" for O'Neill."""
+    if token.isalpha() and token.istitle():
+        return "Aa"
+    kinds = ("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in token)
+    return "".join(kind for kind, _ in itertools.groupby(kinds))
 
 
 def _blanked(text: str, spans: Sequence[Span]) -> str:

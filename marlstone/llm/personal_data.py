@@ -3,11 +3,12 @@
 Identifiers of a fixed form are always reported. The field adds names, numbers and secrets. Its nodes are a document's
 mentions; all other tokens are outside any entity. Chain edges join neighbouring words. Skip edges join each mention to
 the first similar one, however far away, so that a name after a title, or in an e-mail address, is also found where it
-stands alone. Together they form loops, over which ``crf.beliefs`` passes messages.
+stands alone. Together they form loops, over which ``crf.beliefs`` passes messages. A node's features are its situation,
+the token itself, its ending and its form, and the words on either side of it.
 """
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,7 +22,8 @@ from marlstone.llm import crf
 from marlstone.llm.documents import rebatch, sample_examples, text_or_empty
 from marlstone.llm.identifiers import Span, find_identifiers
 from marlstone.llm.mentions import CONTEXTS, SHAPES, find_mentions
-from marlstone.operators.batches import sum_batches
+from marlstone.llm.planting import made_up_lines
+from marlstone.operators.batches import Arrays, sum_batches
 from marlstone.workspace import materialize
 
 LABELS = ("outside", "name", "number", "secret")
@@ -41,54 +43,61 @@ RULES = {
 
 _SITUATIONS = {situation: slot for slot, situation in enumerate((s, c) for s in SHAPES for c in CONTEXTS)}
 _RULE_LABELS = np.array([LABELS.index(RULES.get(situation, "outside")) for situation in _SITUATIONS])
-_WORD_SLOTS = 1 << 15
+_MOST_FEATURES = 1 << 16
+_PLANTED_LINES = 9
+_PRIOR_VARIANCE = 4.0
 _UNKNOWN = -1
 _BATCH_BYTES = 1 << 20
 
 
 class _Graph(NamedTuple):
-    """The mentions of some documents as nodes, each with three features, and the chain and skip edges between them."""
+    """The mentions of some documents as nodes, each with six features, and the chain and skip edges between them."""
 
     identifiers: list[list[Span]]
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    slots: np.ndarray
+    situations: np.ndarray
+    hashes: np.ndarray
     values: np.ndarray
     edges: tuple[np.ndarray, np.ndarray]
 
 
 def _graph(texts: Sequence[str]) -> _Graph:
-    identifiers, nodes = [find_identifiers(text) for text in texts], []
+    identifiers, nodes, features = [find_identifiers(text) for text in texts], [], []
     for row, text in enumerate(texts):
         first_similar = {}
-        for start, end, key, shape, context, previous in find_mentions(text, identifiers[row]):
-            own, after = zlib.crc32(key.encode()), zlib.crc32(f"{shape} after {previous}".encode())
+        for start, end, key, shape, context, previous, following, form in find_mentions(text, identifiers[row]):
             first = first_similar.setdefault(key, len(nodes))
             is_spaced = shape == "word" and text[start - 1 : start] == " "
-            nodes.append((row, start, end, first, shape == "word", is_spaced, _SITUATIONS[shape, context], own, after))
-    rows, starts, ends, first, is_word, is_spaced, situations, *hashes = np.array(nodes, np.int64).reshape(-1, 9).T
+            nodes.append((row, start, end, first, shape == "word", is_spaced, _SITUATIONS[shape, context]))
+            features += key, f"{shape}*{key[-3:]}", f"{context}~{form}", f"{shape}<{previous}", f"{shape}>{following}"
+    rows, starts, ends, first, is_word, is_spaced, situations = np.array(nodes, np.int64).reshape(-1, 7).T
+    hashes = np.fromiter(map(zlib.crc32, map(str.encode, features)), np.int64, len(features)).reshape(-1, 5).T
     chained = np.flatnonzero(is_word[:-1] & is_spaced[1:] & (starts[1:] == ends[:-1] + 1) & (rows[1:] == rows[:-1]))
     repeats = np.flatnonzero(first != np.arange(len(first)))
     # Similar mentions share what speaks against them, or a frequent name would outvote the one place that reveals it.
     share = 1 / np.bincount(first)[first]
-    slots = np.array([situations, *(len(_SITUATIONS) + hashed % _WORD_SLOTS for hashed in hashes)])
-    values = np.array([np.where(_RULE_LABELS[situations] > 0, 1.0, share), share, np.ones(len(share))])
+    values = np.array([np.where(_RULE_LABELS[situations] > 0, 1.0, share), *[share] * len(hashes)])
     edges = np.array([chained, chained + 1]), np.array([first[repeats], repeats])
-    return _Graph(identifiers, rows, starts, ends, slots, values, edges)
+    return _Graph(identifiers, rows, starts, ends, situations, hashes, values, edges)
 
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """Weights per label and feature slot, and a matrix of label potentials each for chain and for skip edges."""
+    """Weights per label and slot, and a matrix of label potentials each for chain and for skip edges.
+
+    There is a slot for each situation, one for each of the ascending hashes of known ``features``, and one for others.
+    """
 
     weights: np.ndarray
     potentials: np.ndarray
+    features: np.ndarray
 
     @classmethod
-    def prior(cls) -> "PersonalDataModel":
+    def prior(cls, features: Sequence[int] = ()) -> "PersonalDataModel":
         """The model before training: it trusts ``RULES``, and expects similar and adjoining mentions to agree."""
-        weights = np.zeros((len(LABELS), len(_SITUATIONS) + _WORD_SLOTS))
+        weights = np.zeros((len(LABELS), len(_SITUATIONS) + len(features) + 1))
         weights[1:, : len(_SITUATIONS)] = -5.0
         weights[LABELS.index("name"), _SITUATIONS["word", "inside"]] = -2.5
         ruled = np.flatnonzero(_RULE_LABELS)
@@ -97,15 +106,15 @@ class PersonalDataModel:
         chain = 7.0 * disagreement
         # An entity may begin after a capitalised word, but seldom ends before one.
         chain[0] = disagreement[0]
-        return cls(weights, np.array([chain, 10.0 * disagreement]))
+        return cls(weights, np.array([chain, 10.0 * disagreement]), np.array(sorted(features), np.int64))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add the ``spans`` of personal data in each whole text: ``(kind, start, end)`` in code points, end exclusive.
 
         They are ordered by kind (email, ip, card, phone, name, number, secret), then by start. They depend on the text
-        alone, and a null or empty text has none. Nothing is shuffled.
+        alone, and a null or empty text has none. They replace an input column ``spans``. Nothing is shuffled.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.weights, self.potentials))
+        shared = docs.sparkSession.sparkContext.broadcast((self.weights, self.potentials, self.features))
         span_type = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
         def spans(texts: pa.Array) -> pa.Array:
@@ -115,11 +124,16 @@ class PersonalDataModel:
 
         return docs.withColumn("spans", F.arrow_udf(spans, SPANS)(F.make_valid_utf8(text_or_empty())))
 
+    def _slots(self, graph: _Graph) -> np.ndarray:
+        places = np.searchsorted(self.features, graph.hashes)
+        places[np.append(self.features, -1)[places] != graph.hashes] = len(self.features)
+        return np.vstack([graph.situations, len(_SITUATIONS) + places])
+
     def _scores(self, graph: _Graph) -> np.ndarray:
-        return (self.weights.take(graph.slots, axis=1) * graph.values).sum(axis=1)
+        return (self.weights.take(self._slots(graph), axis=1) * graph.values).sum(axis=1)
 
     def _spans(self, graph: _Graph) -> list[list[Span]]:
-        labels = crf.beliefs(self._scores(graph), graph.edges, self.potentials)[0].argmax(axis=0)
+        labels = crf.beliefs(self._scores(graph), graph.edges, self.potentials, graph.rows)[0].argmax(axis=0)
         labels[graph.starts == graph.ends] = 0
         before, after = graph.edges[0]
         continues = np.zeros(len(labels), bool)
@@ -132,42 +146,77 @@ class PersonalDataModel:
         return found
 
     def _gradients(self, batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-        """What the features count given the labels less what they are expected to count, and how often each occurs."""
-        for part in rebatch([batch], _BATCH_BYTES):
-            graph = _graph(part["text"].to_pylist())
-            labels, scores = _labels(graph, part["spans"].to_pylist()), self._scores(graph)
+        """What the features count given the labels less what they are expected to, and the error where they occur."""
+        for graph, labels in _labelled_graphs([batch]):
+            scores = self._scores(graph)
             is_possible = (labels == _UNKNOWN) | (labels == np.arange(len(LABELS))[:, None])
-            given, given_pairs = crf.beliefs(np.where(is_possible, scores, -np.inf), graph.edges, self.potentials)
-            free, free_pairs = crf.beliefs(scores, graph.edges, self.potentials)
-            per_node = [*(given - free), 1.0]
-            slots, width = graph.slots.ravel(), self.weights.shape[1]
+            field = graph.edges, self.potentials, graph.rows
+            given, given_pairs = crf.beliefs(np.where(is_possible, scores, -np.inf), *field)
+            free, free_pairs = crf.beliefs(scores, *field)
+            per_node = [*(given - free), np.abs(given - free).max(axis=0)]
+            slots, width = self._slots(graph).ravel(), self.weights.shape[1]
             sums = [np.bincount(slots, (graph.values * factor).ravel(), width) for factor in per_node]
             edge_counts = np.array([ends.shape[1] for ends in graph.edges])
             yield [np.array(sums[:-1]), sums[-1], given_pairs - free_pairs, edge_counts[:, None, None]]
 
 
-def _labels(graph: _Graph, annotations: Sequence[list[dict] | None]) -> np.ndarray:
-    """Labels from a document's annotation, or else from the rules. Where a rule applies, other mentions are unknown."""
-    labels = _RULE_LABELS[graph.slots[0]]
-    labels[(labels == 0) & np.isin(graph.rows, graph.rows[labels > 0])] = _UNKNOWN
-    for row, spans in enumerate(annotations):
-        if spans is not None:
-            own = np.flatnonzero((graph.rows == row) & (graph.starts < graph.ends))
-            labels[own] = 0
-            for span in (span for span in spans if span["kind"] in LABELS):
-                is_inside = (graph.starts[own] < span["end"]) & (graph.ends[own] > span["start"])
-                labels[own[is_inside]] = LABELS.index(span["kind"])
+def _labelled_graphs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Graph, np.ndarray]]:
+    """Training examples, with lines planted before those that have no annotation."""
+    for part in rebatch(batches, _BATCH_BYTES):
+        texts, annotations = part["text"].to_pylist(), part["spans"].to_pylist()
+        counts = (_PLANTED_LINES if spans is None else 0 for spans in annotations)
+        planted = list(map(made_up_lines, (zlib.crc32(text.encode()) for text in texts), counts))
+        graph = _graph([lines + text for (lines, _), text in zip(planted, texts, strict=True)])
+        yield graph, _labels(graph, annotations, planted)
+
+
+def _feature_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"feature": graph.hashes.ravel()}) for graph, _ in _labelled_graphs(batches))
+
+
+def _labels(graph: _Graph, annotations: Sequence[list[dict] | None], planted: Sequence[tuple]) -> np.ndarray:
+    """Labels from a document's annotation or planted lines, else from the rules. Beside a rule's, they are unknown."""
+    known_to = [len(lines) if spans is None else np.inf for spans, (lines, _) in zip(annotations, planted, strict=True)]
+    is_known = (graph.starts < np.array(known_to)[graph.rows]) & (graph.starts < graph.ends)
+    labels = np.where(is_known, 0, _RULE_LABELS[graph.situations])
+    labels[~is_known & (labels == 0) & np.isin(graph.rows, graph.rows[labels > 0])] = _UNKNOWN
+    for row, (spans, (_, planted_spans)) in enumerate(zip(annotations, planted, strict=True)):
+        own = np.flatnonzero((graph.rows == row) & is_known)
+        for kind, start, end in planted_spans + [(span["kind"], span["start"], span["end"]) for span in spans or ()]:
+            if kind in LABELS:
+                labels[own[(graph.starts[own] < end) & (graph.ends[own] > start)]] = LABELS.index(kind)
     return labels
 
 
+def _trained(prior: PersonalDataModel, gradients: Callable[..., Arrays], steps: int) -> PersonalDataModel:
+    """Climb the posterior from the prior. A weight moves as far as the errors at its feature agree on a direction.
+
+    Its rate grows while that direction holds, and halves when it turns (after Riedmiller and Braun 1993).
+    """
+    model, rates, direction = prior, np.full(prior.weights.shape, 0.5), 0.0
+    # Examples are rich in personal data. They show what gives it away, but not how common it is in each situation.
+    rates[:, : len(_SITUATIONS)] = 0
+    for _ in range(steps):
+        if not (sums := gradients(model)):
+            break
+        gradient, errors, pair_gradient, edges = sums
+        before, direction = direction, (gradient - (model.weights - prior.weights) / _PRIOR_VARIANCE) / (1 + errors)
+        rates *= np.where(before * direction < 0, 0.5, 1.3)
+        pair_step = (pair_gradient - (model.potentials - prior.potentials)) / (1 + edges)
+        # Agreement along skip edges stays free for every label, or a name would be the less likely the more it occurs.
+        np.fill_diagonal(pair_step[1], 0)
+        model = PersonalDataModel(model.weights + rates * direction, model.potentials + pair_step, prior.features)
+    return model
+
+
 def fit_personal_data_model(
-    docs: DataFrame, annotations: DataFrame | None = None, most_examples: int = 2000, steps: int = 6
+    docs: DataFrame, annotations: DataFrame | None = None, most_examples: int = 2000, steps: int = 8
 ) -> PersonalDataModel:
     """Train the field on at most ``most_examples`` whole documents, with a Gaussian prior around the ``prior`` model.
 
-    ``annotations`` has a ``doc_id`` and all ``spans`` of that document. Without it, any documents are examples and the
-    rules label them in part. Each step sums the gradient of the likelihood over the partitions, and moves each weight
-    in inverse proportion to how often its feature occurs. Without examples, the result is the prior.
+    ``annotations`` has a ``doc_id`` and all ``spans`` of that document. Without it, any documents are examples: the
+    rules label them in part, and each gets some of the lines of ``planting``, whose labels are known. Each step sums
+    the gradient of the likelihood over the partitions. Without examples, the result is the prior.
     """
     if annotations is None:
         annotations = docs.select("doc_id", F.lit(None).cast(SPANS).alias("spans"))
@@ -175,17 +224,9 @@ def fit_personal_data_model(
     partitions = docs.sparkSession.sparkContext.defaultParallelism
     sample = sample_examples(docs, one_per_id, most_examples).withColumn("text", F.make_valid_utf8("text"))
     examples = materialize(sample.repartition(partitions))
-    model = prior = PersonalDataModel.prior()
-    for _ in range(steps):
-        sums = sum_batches(examples, model._gradients, partitions)
-        if not sums:
-            break
-        gradient, occurrences, pair_gradient, edges = sums
-        model = PersonalDataModel(
-            model.weights + (gradient - (model.weights - prior.weights)) / (1 + occurrences),
-            model.potentials + (pair_gradient - (model.potentials - prior.potentials)) / (1 + edges),
-        )
-    return model
+    counts = examples.mapInArrow(_feature_hashes, "feature bigint").groupBy("feature").count().where("count > 1")
+    prior = PersonalDataModel.prior([row[0] for row in counts.orderBy(F.desc("count"), "feature").take(_MOST_FEATURES)])
+    return _trained(prior, lambda model: sum_batches(examples, model._gradients, partitions), steps)
 
 
 def redact(text: Column | str, spans: Column | str) -> Column:

@@ -3,12 +3,14 @@
 import hashlib
 import itertools
 import re
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marlstone.llm import crf
 from marlstone.llm.documents import read_corpus
@@ -70,10 +72,49 @@ def test_beliefs_match_enumeration_on_a_tree_and_come_near_it_on_a_loop(skip, to
         np.testing.assert_allclose(believed, exact / nodes[:, 0].sum(), atol=tolerance)
 
 
+def test_messages_pass_until_each_document_has_settled_whatever_its_batch():
+    # The evidence at one end of the first document's chain needs 40 sweeps to reach the other. The second has a loop.
+    scores, documents = np.zeros((2, 44)), np.array([0] * 41 + [1] * 3)
+    scores[1, [0, 41, 42]], potentials = (30, 1, -0.5), np.array([8 * np.eye(2), -2 * np.eye(2)])
+    chain, loop = np.array([range(40), range(1, 41)]), np.array([[41, 42, 43], [42, 43, 41]])
+    together = crf.beliefs(scores, [chain, loop], potentials, documents)[0]
+    assert together[1, 40] == pytest.approx((1 + np.tanh(4) ** 40) / 2, abs=1e-3)
+    np.testing.assert_allclose(together[:, 41:], crf.beliefs(scores[:, 41:], [chain[:, :0], loop - 41], potentials)[0])
+
+
+def test_names_numbers_and_secrets_are_found_whole(spark, model):
+    expected = {
+        "Please contact John Smith": [("name", "John Smith")],
+        "phone number: 555 867 5309": [("number", "555 867 5309")],
+        "Dr. O'Brien and Mrs. Smith-Jones": [("name", "O'Brien"), ("name", "Smith-Jones")],
+        "password: Tr0ub4dor&3xyz! so type Tr0ub4dor&3xyz! in": [("secret", "Tr0ub4dor&3xyz!")] * 2,
+        "Dear Customer, the Customer must pay": [],
+    }
+    assert found_in(spark, model, *expected) == list(expected.values())
+
+
+def test_training_beats_the_prior_on_unseen_names_and_wordings(spark, model):
+    names = ["Ingrid Halvorsen", "Kwame Okafor", "Xiadani", "Thaddeus Quill-Ames", "Siobhan O'Rourke", "Nguyen Thi"]
+    others = ["Lagos", "Mount Kenya", "Apache License", "Tuesday", "Northern Ireland", "Linux"]
+    telling = ["Later I met {} downstairs.", "Nobody told {} anything.", "Dear {}: no.", "As Prof. {} showed, no."]
+    telling += ["That is why {} said nothing.", "Have you asked {} yet?", "A friend of {} came.", "Try to contact {}!"]
+    harmless = ["They moved to {} later.", "We left on {}.", "It runs under the {} only.", "Is it far from {}?"]
+    cases = [(w.format(v), [("name", v)]) for w in telling for v in names]
+    cases += [(w.format(v), []) for w in harmless for v in others]
+
+    def precision_and_recall(own: PersonalDataModel) -> tuple[float, float]:
+        found = found_in(spark, own, *(text for text, _ in cases))
+        right = sum(len(set(spans) & set(true)) for spans, (_, true) in zip(found, cases, strict=True))
+        return right / sum(map(len, found)), right / (len(telling) * len(names))
+
+    precision, recall = precision_and_recall(model)
+    assert precision > 0.9 and recall > 0.7 and recall > precision_and_recall(PersonalDataModel.prior())[1] + 0.4
+
+
 def test_skip_edges_carry_a_label_to_distant_mentions(spark, model):
     texts = (
         f"Vexley left. {FAR} ask Dr. Orla Vexley about Paris. {FAR}. Then ORLA came.",
-        f"write to tam.quill@example.org {FAR} as Quill said",
+        f"write to tam.quill@example.org {FAR} as Quill did",
         f"+1 (202) 555-0147 {FAR} or 555 0147, not 555 0199",
         f"password=hx81kq0z {FAR} typed hx81kq0z and ab12cd34",
     )
@@ -83,7 +124,7 @@ def test_skip_edges_carry_a_label_to_distant_mentions(spark, model):
         [("phone", "+1 (202) 555-0147"), ("number", "555 0147")],
         [("secret", "hx81kq0z"), ("secret", "hx81kq0z")],
     ]
-    linear_chain = PersonalDataModel(model.weights, model.potentials * [[[1]], [[0]]])
+    linear_chain = replace(model, potentials=model.potentials * [[[1]], [[0]]])
     assert list(map(len, found_in(spark, linear_chain, *texts))) == [1, 1, 1, 1]
 
 
@@ -121,6 +162,12 @@ def test_odd_rows(odd):
     assert_extras_survive(found, "spans")
 
 
+def test_odd_rows_with_personal_data(model, odd):
+    found = model.find(odd.withColumn("text", F.concat("text", F.lit(" Mr Vexley")))).collect()
+    for row in found:
+        assert row.spans == ([("name", len(row.text) - 6, len(row.text))] if row.text else [])
+
+
 def test_long_runs_are_scanned_to_their_end(spark, model):
     texts = [run * 200_000 + " to a@b.co" for run in ("a", "9", "1.", "A", "=", "1 ")]
     assert all(spans[0] == ("email", "a@b.co") for spans in found_in(spark, model, *texts))
