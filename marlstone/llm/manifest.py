@@ -6,7 +6,6 @@ without knowing of the others. The next tier of builders takes their roots, and
 """
 
 import functools
-import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 

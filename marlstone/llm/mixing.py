@@ -42,7 +42,8 @@ def mix_sources(
     that is a fixed number of documents.
 
     A null source is a source; one without a positive weight gets nothing. A null or negative size or priority is 0.
-    Rows equal in source, id (or null id) and priority are drawn together. No rows in, no rows out.
+    Rows equal in source, id (or null id) and priority are drawn together. The three results replace input columns of
+    their names. No rows in, no rows out.
     """
     rows = pack(
         docs,

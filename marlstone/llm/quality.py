@@ -80,7 +80,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's ``score``, the probability that it is good; nothing is shuffled.
 
-        The score depends on the text alone. A null, empty or blank text scores by the bias.
+        The score depends on the text alone. A null, empty or blank text scores by the bias. An input column named
+        ``score`` is replaced.
         """
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
 

@@ -79,7 +79,8 @@ def assign_shards(docs: DataFrame, tree: ShardTree, order: Sequence[Column | str
     """Add each document's ``shard``, which its ``doc_id`` decides, and its ``slot`` there, gapless from 0 in ``order``.
 
     Slots are counted over sorted ranges, so no shard passes through one task. Rows with equal or null ids share a
-    shard, and rows that tie in ``order`` take consecutive slots. The text plays no part. No rows in, no rows out.
+    shard, and rows that tie in ``order`` take consecutive slots. The text plays no part. Input columns named ``shard``
+    or ``slot`` are replaced. No rows in, no rows out.
     """
     rows = pack(docs, shard=tree.shard_of("doc_id"), order=F.struct(*order), origin=F.spark_partition_id())
     # The input partition breaks ties, so that even the copies of one row are spread over several ranges.

@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, bucket_suffixes: int = 20
     remaining UTF-8 bytes; a cut may fall inside a character. A task sorts about ``bucket_suffixes`` at a time.
 
     A null text is empty. Null ids come last, and different texts under one id follow a hash of the text. Rows equal in
-    id and text are one document, and all get its result. No rows in, no rows out.
+    id and text are one document, and all get its result. Input columns named ``removed`` or ``kept`` are replaced.
+    No rows in, no rows out.
     """
     if not SYMBOL_BYTES <= length <= 4096:
         raise ValueError("The length must be from 8 to 4,096 bytes.")

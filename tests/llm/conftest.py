@@ -11,3 +11,8 @@ def odd(spark):
 @pytest.fixture(scope="session")
 def empty(spark):
     return corpus(spark, [])
+
+
+@pytest.fixture(autouse=True)
+def on_bare_workers(bare_workers):
+    """Every operator and job is tested on workers that cannot import the package."""

@@ -1,3 +1,4 @@
+import hashlib
 import struct
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from marlstone.llm.likeness import compare_fingerprints
 from marlstone.llm.minhash import MinHasher, to_hex
 from marlstone.llm.queries import document_fingerprints
 from marlstone.workspace import literal_table
@@ -68,3 +70,13 @@ def test_no_rows_and_unusable_sizes(empty):
     assert empty.select(MinHasher().fingerprint("text")).collect() == []
     with pytest.raises(ValueError, match="powers of two"):
         MinHasher(bins=100)
+
+
+def test_every_document_is_compared_with_the_next_and_the_last_with_the_first(odd, empty):
+    docs = sorted(((i, text or "") for i, text, _ in odd_docs()), key=lambda doc: (doc[0] is None, doc))
+    following = (hashlib.sha256(text.encode()).hexdigest() for _, text in docs[1:] + docs[:1])
+    rows = compare_fingerprints(odd, lambda own, next_text: next_text).collect()
+    assert in_order(row[:3] for row in rows) == in_order((i, len(text), next(following)) for i, text in docs)
+    assert all(row.near_edited == row.near_next for row in rows)
+    assert sorted(row.fingerprint for row in rows) == sorted(row.edited_fingerprint for row in rows)
+    assert compare_fingerprints(empty, F.concat).isEmpty()

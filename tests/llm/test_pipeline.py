@@ -1,5 +1,8 @@
+from collections import Counter
+
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
 import corpus_pipeline
 from marlstone.llm.simhash import near_duplicate_groups
@@ -30,7 +33,12 @@ def test_odd_rows_and_no_rows(spark, tiny_dir, odd, empty, stage):
     result = materialize(stage(spark, odd, tiny_dir))
     added = ("shard", "slot") if stage is corpus_pipeline.shard else ()
     assert sorted(result.columns) == sorted(odd.columns)
-    assert set(map(tuple, result.select("doc_id", "text", "source").collect())) <= set(odd_docs())
+    kept, given = Counter(map(tuple, result.select("doc_id", "text", "source").collect())), Counter(odd_docs())
+    assert kept <= (given + given if stage is corpus_pipeline.mix else given)
+    if stage is corpus_pipeline.drop_near_duplicates:
+        assert Counter(doc[0] for doc in (given - kept).elements()) == Counter([31, 32, 37, 38, None])
+    elif stage in (corpus_pipeline.decontaminate, corpus_pipeline.shard):
+        assert kept == given
     assert_extras_survive(result, *added)
     assert stage(spark, empty, tiny_dir).count() == 0
 
@@ -38,3 +46,8 @@ def test_odd_rows_and_no_rows(spark, tiny_dir, odd, empty, stage):
 def test_without_labels_nothing_is_rejected(spark, tiny_dir, odd, tmp_path):
     pd.read_parquet(f"{tiny_dir}/labels.parquet")[:0].to_parquet(tmp_path / "labels.parquet")
     assert corpus_pipeline.filter_quality(spark, odd, str(tmp_path)).count() == len(odd_docs())
+
+
+def test_the_workers_of_these_tests_lack_the_package(spark):
+    with pytest.raises(PythonException, match="lack this package"):
+        spark.range(0, 1, 1, 1).mapInArrow(lambda batches: __import__("marlstone"), "id long").collect()

@@ -1,11 +1,13 @@
+import itertools
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from marlstone.llm import quality
 from marlstone.llm.documents import sample_examples
 from marlstone.llm.quality import Ftrl, QualityModel, fit_quality_model, ngram_features
 from marlstone.llm.queries import quality_scores
@@ -80,3 +82,27 @@ def test_no_rows_and_no_labels(spark, odd, empty):
     assert rows_of(fit_quality_model(odd, labels_of(spark, [])).score(odd).select("score").distinct()) == [
         (pytest.approx(0.5),)
     ]
+
+
+def test_scores_equal_a_plain_sum_over_hashed_ngrams(odd):
+    weights = np.random.default_rng(0).normal(size=quality.BIAS_SLOT + 1)
+
+    def kind(byte: int) -> str:
+        return "space" if byte in b" \t\n\r\f\v" else "word" if byte > 127 or f"a{byte:c}".isidentifier() else "sign"
+
+    def plain_score(text: str | None) -> float:
+        runs = itertools.groupby((text or "").encode().lower(), kind)
+        tokens = [None, *(bytes(run) for own, run in runs if own != "space")]
+        codes = [2**32 if token == before else zlib.crc32(token) for before, token in itertools.pairwise(tokens)]
+        slots = Counter()
+        for start in range(len(codes)):
+            state = 0
+            for code in codes[start : start + quality.LONGEST_NGRAM]:
+                state = (state + code) * 0x9E3779B97F4A7C15 % 2**64
+                slots[state >> 64 - quality.SLOT_BITS] += 1
+        total = slots.total()
+        margin = weights[-1] + sum(weights[slot] * math.sqrt(count / total) for slot, count in slots.items())
+        return 1 / (1 + math.exp(-margin))
+
+    for text, score in QualityModel(weights).score(odd).select("text", "score").collect():
+        assert score == pytest.approx(plain_score(text))

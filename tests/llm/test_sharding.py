@@ -1,12 +1,14 @@
+import math
 import zlib
 
 import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from marlstone.llm.queries import shard_placement
 from marlstone.llm.sharding import ShardTree, assign_shards, write_shards
-from tests.llm.corpora import assert_extras_survive, corpus, odd_docs, rows_of
+from tests.llm.corpora import assert_extras_survive, corpus, in_order, odd_docs, rows_of
 
 SHARDS = {(0, 0, 0): 1.0, (0, 0, 1): 3.0, (0, 1, 2): 2.0, (1, 0, 3): 1.0, (1, 0, 4): 1.0}
 
@@ -87,3 +89,22 @@ def test_shard_files_hold_runs_of_slots(spark, odd, empty, tmp_path):
     assert steps == {1}
     write_shards(assign_shards(empty, tree), str(tmp_path / "none"))
     assert not list(tmp_path.glob("none/shard=*"))
+
+
+def test_shards_and_slots_equal_a_plain_descent_of_the_tree(spark):
+    def waiting_time(doc_id: int | None, path: tuple) -> float:
+        key = b"" if doc_id is None else doc_id.to_bytes(8, "little", signed=True)
+        state = 42
+        for part in filter(None, (b"shard tree", key, "/".join(map(str, path)).encode())):
+            state = xxhash.xxh64_intdigest(part, state)
+        return -math.log1p(-(state >> 11) / 2**53) / sum(w for own, w in SHARDS.items() if own[: len(path)] == path)
+
+    ids, expected = [None, None, -(2**63), *range(-5, 500), 499], []
+    for doc_id in ids:
+        path = ()
+        for depth in (1, 2, 3):
+            children = {own[:depth] for own in SHARDS if own[: depth - 1] == path}
+            _, path = min((waiting_time(doc_id, child), child) for child in children)
+        expected.append((doc_id, path[-1], sum(shard == path[-1] for _, shard, _ in expected)))
+    placed = assign_shards(corpus(spark, [(doc_id, "", "") for doc_id in ids]), ShardTree.of(SHARDS))
+    assert rows_of(placed, "doc_id", "shard", "slot") == in_order(expected)
