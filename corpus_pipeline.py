@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix: filter, de-duplicate, decontaminate, mix and shard.
 
 A stage takes all that its predecessor kept. Null and empty texts, null sources and ids, and repeated rows fare as each
-stage says. Extra columns pass through every stage, and no rows in means no rows out.
+stage says. Extra columns pass through, except that the last stage replaces any named ``shard`` or ``slot``. No rows in
+means no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -67,3 +67,13 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def bare_workers(spark, tmp_path_factory, monkeypatch):
+    """Run Python tasks in workers on which importing the package fails, as it would on a cluster without it."""
+    folder = tmp_path_factory.getbasetemp() / "bare"
+    folder.mkdir(exist_ok=True)
+    (folder / "marlstone.py").write_text("raise ImportError('The workers lack this package.')")
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONPATH", str(folder))
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONSAFEPATH", "1")

@@ -14,6 +14,8 @@ from marlstone.sources.delimited import read_csv
 from marlstone.sources.tables import SCHEMAS
 from tests import brute_force
 
+pytestmark = pytest.mark.usefixtures("bare_workers")
+
 
 @pytest.fixture
 def small_splits(spark):

@@ -141,7 +141,7 @@ def _recall(found, keys: list, vectors: np.ndarray, k: int) -> float:
 def test_thesaurus_recall(spark, data_dir):
     words = brute_force.read(data_dir, "word_vectors").query("word.str.isalpha()")
     found = word_neighbours_approximate(spark, data_dir).toPandas()
-    assert _recall(found, list(words.word), np.stack(words.embedding).astype(float), 10) > 0.85
+    assert _recall(found, list(words.word), np.stack(words.embedding).astype(float), 10) >= 0.9
 
 
 def test_the_thesaurus_compares_far_fewer_than_all_pairs(pairs_compared, data_dir, large_dir):
@@ -155,7 +155,7 @@ def test_approximate_recall_without_clusters_and_with_copies(spark, count):
     vectors[::3] = vectors[0]
     rows = literal_table(spark, enumerate(vectors), "id bigint, features array<double>")
     found = approximate_neighbours(rows, "id", 10)
-    assert _recall(found.toPandas(), list(range(count)), vectors, 10) > 0.85
+    assert _recall(found.toPandas(), list(range(count)), vectors, 10) >= 0.9
 
 
 def test_other_questions_can_be_asked(spark, data_dir):
