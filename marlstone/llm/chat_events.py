@@ -92,15 +92,17 @@ def _known_events(events: DataFrame) -> DataFrame:
 
 def _with_parts(log: DataFrame, part_bytes: int) -> DataFrame:
     # Unlike their fields, structs are equal in a join where both hold a null.
-    keyed = log.withColumns({"conversation": F.struct("conv_id"), "message": F.struct(turn_order(), "message_id")})
-    size, keys = F.sum(F.octet_length("text") + _EVENT_BYTES).alias("bytes"), ["conversation", "message"]
+    keyed = log.withColumns({"conversation": F.struct("conv_id"), "place": turn_order()})
+    size, keys = F.sum(F.octet_length("text") + _EVENT_BYTES).alias("bytes"), ["conversation", "place"]
     long_ones = materialize(keyed.groupBy("conversation").agg(size).where(F.col("bytes") > part_bytes).drop("bytes"))
     if long_ones.isEmpty():
         return log.withColumn("part", F.lit(None).cast("long"))
-    messages = materialize(lookup(keyed, long_ones, ["conversation"], "left_semi").groupBy(*keys).agg(size))
-    so_far = with_running_totals(messages, ["conversation"], ["message"], ["bytes"])
-    parts = materialize(so_far.select(*keys, F.expr(f"(running_bytes - bytes) div {part_bytes} as part")))
-    return lookup(keyed, parts, keys).drop(*keys)
+    turns = materialize(lookup(keyed, long_ones, ["conversation"], "left_semi").groupBy(*keys).agg(size))
+    so_far = materialize(with_running_totals(turns, ["conversation"], ["place"], ["bytes"]))
+    # The messages of a turn that fills several parts are dealt out among them.
+    first, filled = (F.expr(f"({size}) div {part_bytes}") for size in ("running_bytes - bytes", "bytes"))
+    part = first + F.pmod(F.xxhash64("message_id"), F.greatest(filled, F.lit(1)))
+    return lookup(keyed, so_far, keys).select(*log.columns, part.alias("part"))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

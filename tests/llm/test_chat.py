@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marlstone.llm import queries
 from marlstone.llm.chat import ChatTemplate, digest_chats, format_chats
-from marlstone.llm.chat_events import KINDS, fold_events
+from marlstone.llm.chat_events import KINDS, as_events, fold_events
 from marlstone.workspace import literal_table, materialize
 from tests import brute_force
 from tests.llm.corpora import in_order, prose, rows_of, with_clashes
@@ -121,6 +121,12 @@ def test_a_long_conversation_is_cut_into_bounded_parts_with_the_digests_of_the_w
     assert found.where("conv_id = 40").first().formatted_chars == parts.text.str.len().sum()
 
 
+def test_a_turn_that_is_repeated_very_often_is_spread_over_parts(spark):
+    copies = spark.range(3000).selectExpr("null as conv_id", "null as turn", "'user' as role", "'hello' as text")
+    turns = format_chats(as_events(copies), part_bytes=2100).toPandas().text.str.count("<turn>")
+    assert turns.sum() == 3000 and turns.max() < 150
+
+
 def test_the_mask_can_cover_other_roles_and_the_end_mark(spark):
     template = ChatTemplate(trained_roles=("tool",), train_end=True)
     events = [(1, turn, 0, 0, "message", role, role[0]) for turn, role in enumerate(["assistant", "tool", "tool"])]
