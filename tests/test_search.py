@@ -12,7 +12,7 @@ from marlstone.plans.docs.classifiers import doc_nearest_labelled
 from marlstone.plans.docs.training_sets import doc_label_collision_pairs, doc_label_collision_removal
 from marlstone.plans.reviews.votes import review_votes_neighbours
 from marlstone.plans.words.vectors import word_nearest_and_analogies, word_neighbours_approximate
-from marlstone.workspace import literal_table
+from marlstone.workspace import literal_table, materialize
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_rows import odd_tables
@@ -99,6 +99,24 @@ def test_sparse_neighbours_of_any_length(spark, monkeypatch):
     assert dict(found.select("id", "matches.point.id").collect()) == expected
 
 
+def test_queries_with_hundreds_of_terms_meet_few_known_rows(spark, pairs_compared):
+    draw, vectors = np.random.default_rng(1), np.zeros((3040, 600))
+    for vector, size in zip(vectors, [0] * 5 + [300] * 15 + [*draw.integers(1, 12, 2980)] + [300] * 40, strict=True):
+        vector[draw.choice(600, size, replace=False)] = draw.uniform(0.5, 1, size)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 0.01)
+    vectors[20:60] *= 0.05
+    listed = ((i, [(term, vector[term]) for term in np.flatnonzero(vector)]) for i, vector in enumerate(vectors))
+    rows = materialize(literal_table(spark, listed, "id bigint, terms array<struct<term_id: int, weight: double>>"))
+    expected = {i: brute_force.nearest(vectors[i], vectors[:3000], range(3000), 9) for i in range(3000, 3040)}
+
+    def search(*_):
+        found = sparse.nearest_sparse_neighbours(rows.where("id >= 3000"), rows.where("id < 3000"), ["id"], 9)
+        assert dict(found.select("id", "matches.point.id").collect()) == expected
+        return found
+
+    assert 0 < pairs_compared(search, None) < 40 * 3000 / 20
+
+
 @pytest.mark.parametrize("job", [review_votes_neighbours, doc_nearest_labelled])
 def test_the_pairs_of_exact_searches_grow_slower_than_the_square(pairs_compared, data_dir, large_dir, job):
     few, many = pairs_compared(job, data_dir), pairs_compared(job, large_dir)
