@@ -14,6 +14,7 @@ from marlstone.operators.encoding import OneHot
 from marlstone.operators.joins import with_group_totals
 from marlstone.sources.delimited import NULL_MARKERS, read_exported_csv, read_marked_csv, write_csv
 from marlstone.sources.outputs import JobOutput
+from marlstone.sources.snapshots import SnapshotStore
 from marlstone.sources.tables import SCHEMAS, read_table
 from marlstone.workspace import spread
 
@@ -130,10 +131,14 @@ def product_upsampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the catalogue to ``products_csv``, replacing an earlier export, and load it again unchanged."""
-    products, folder = read_table(spark, data_dir, "products"), JobOutput(spark, output).path("products_csv")
-    write_csv(products, folder, replace=True)
-    return read_exported_csv(spark, folder, products.schema)
+    """Export the catalogue as the newest version of ``products_csv``, and load it again unchanged.
+
+    An export takes the place of the last one only once it is complete. The files of earlier ones are kept.
+    """
+    products = read_table(spark, data_dir, "products")
+    exports = SnapshotStore(spark, JobOutput(spark, output).path("products_csv"), schemas={})
+    export = exports.publish_files(exports.latest().version + 1, lambda folder: write_csv(products, folder))
+    return read_exported_csv(spark, export.folder, products.schema)
 
 
 def load_product_export(

@@ -52,9 +52,9 @@ ID_COLUMN = "ID"
 LABEL_COLUMN = "label"
 
 
-def write_csv(table: DataFrame, folder: str, replace: bool = False) -> None:
-    """Write files with headers. A null is an empty field and empty text is a pair of quotes."""
-    writer = table.write.mode("overwrite" if replace else "error").option("maxRecordsPerFile", ROWS_PER_FILE)
+def write_csv(table: DataFrame, folder: str) -> None:
+    """Write files with headers to a new folder. A null is an empty field and empty text is a pair of quotes."""
+    writer = table.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.options(**_DIALECT).csv(folder, lineSep=_LINE_ENDING)
 
 

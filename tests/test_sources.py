@@ -41,9 +41,11 @@ def test_csv_with_windows_line_ends_and_inferred_types(spark, tmp_path):
     assert delimited.read_csv(spark, str(tmp_path)).collect() == [(1, 'a, "b"'), (2, None)]
 
 
-def test_a_second_export_replaces_the_first(spark, data_dir, tiny_dir, tmp_path):
+def test_a_second_export_supersedes_the_first_and_deletes_nothing(spark, data_dir, tiny_dir, tmp_path):
     product_csv_round_trip(spark, data_dir, str(tmp_path))
+    first_files = set(tmp_path.glob("products_csv/v00000000-*/*.csv"))
     assert product_csv_round_trip(spark, tiny_dir, str(tmp_path)).count() == 220
+    assert first_files and first_files < set(tmp_path.rglob("*.csv"))
 
 
 def test_wide_files_are_pooled_by_column_name(spark, tmp_path):
