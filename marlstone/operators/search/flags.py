@@ -3,6 +3,9 @@
 The flags are packed into a mask, and the bits in which two masks differ are a lower bound on their squared distance.
 The mask is cut into bands. Step ``s`` of a search meets the rows that differ in exactly ``s // bands`` bits of band
 ``s % bands``, so after it no row within ``s`` bits is left unseen. A query takes no step beyond its radius.
+
+The rows that share a band are ordered by their distance from a pivot, the empty mask. By the triangle inequality, a
+query need only measure those whose distance from it is within the part of its radius that the step has not used up.
 """
 
 import functools
@@ -35,6 +38,9 @@ MOST_FLAGS = 63
 WIDEST_BAND = 17
 POINTS_PER_CELL = 2048
 
+# A prime: the masks of one key and pivot distance are spread over so many places.
+_RING_PLACES = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -57,11 +63,16 @@ class Bands:
         return F.array(*(value + (band << WIDEST_BAND) for band, value in enumerate(values)))
 
     def flips(self, spark: SparkSession) -> DataFrame:
-        """Every ``flip`` of a band's bits with the ``step`` that tries it: ``2 ** WIDEST_BAND`` a band at most."""
+        """Every ``flip`` of a band's bits with the ``step`` that tries it: ``2 ** WIDEST_BAND`` a band at most.
+
+        ``mask_flip`` has the same bits at their place in the whole mask.
+        """
         widths = F.posexplode(F.lit([high - low for low, high in self._extents()])).alias("band", "width")
         flips = spark.range(1, numPartitions=1).select(widths)
         flips = flips.withColumn("flip", F.explode(F.expr("sequence(0, shiftleft(1, width) - 1)")))
-        return flips.select((F.bit_count("flip") * self.count + F.col("band")).alias("step"), "flip")
+        lowest_bit = F.lit([1 << low for low, _ in self._extents()])[F.col("band")].cast("long")
+        step = F.bit_count("flip") * self.count + F.col("band")
+        return flips.select(step.alias("step"), "flip", (F.col("flip") * lowest_bit).alias("mask_flip"))
 
 
 def nearest_flag_neighbours(
@@ -90,7 +101,7 @@ def nearest_flag_neighbours(
         probes = (
             searching.withColumn("step", F.explode(F.sequence(F.lit(steps[0]), last_step)))
             .join(F.broadcast(flips), "step")
-            .select("target", "mask", "numbers", "radius", key.alias("key"))
+            .select("target", "mask", "mask_flip", "numbers", "radius", key.alias("key"))
         )
         more = search_cells(probes.withColumn("cell", cell), index, _shortlist, k)
         found = improve_matches(searching, more, k) if answers else merge_matches(more, k)
@@ -112,19 +123,65 @@ def _packed(rows: DataFrame, flags: int) -> DataFrame:
     return rows.withColumns({"mask": mask, "numbers": numbers}).drop("features")
 
 
-def _shortlist(probes: pa.Table, points: pa.Table, k: int) -> Pairs:
-    """Measure each probe against the points with its ``key``. Probes that meet equally many share one matrix."""
-    by_key = np.argsort(points["key"].to_numpy(), kind="stable")
-    keys, radius = points["key"].to_numpy()[by_key], probes["radius"].to_numpy()
-    first, end = (np.searchsorted(keys, probes["key"].to_numpy(), side) for side in ("left", "right"))
-    our_masks, their_masks = (side["mask"].to_numpy() for side in (probes, points))
-    our_numbers, their_numbers = (dense_matrix(side["numbers"]).T for side in (probes, points))
-    for count in np.unique((end - first)[end > first]):
-        alike = np.flatnonzero(end - first == count)
-        for own in (alike[chunk] for chunk in chunks(len(alike), count)):
-            met = by_key[first[own, None] + np.arange(count)]
-            distances = np.bitwise_count(our_masks[own, None] ^ their_masks[met]).astype(float)
-            for ours, theirs in zip(our_numbers, their_numbers, strict=True):
+def _ring_start(keys: np.ndarray, pivot_distances: np.ndarray) -> np.ndarray:
+    """The first place of the masks with this key that lie so far from the pivot."""
+    rings = MOST_FLAGS + 1
+    return (keys.astype(np.int64) * rings + np.clip(pivot_distances, 0, rings)) * _RING_PLACES
+
+
+def _place(keys: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Orders masks by key and then by pivot distance, and keeps equal ones together."""
+    return _ring_start(keys, np.bitwise_count(masks)) + masks % _RING_PLACES
+
+
+class _Tile:
+    """Probes, and points in the order of their places. A probe ``seeks`` its own mask with its step's bits flipped."""
+
+    def __init__(self, probes: pa.Table, points: pa.Table):
+        self.our_masks, self.their_masks = (side["mask"].to_numpy() for side in (probes, points))
+        self.our_numbers, self.their_numbers = (dense_matrix(side["numbers"]).T for side in (probes, points))
+        self.keys, flips = probes["key"].to_numpy(), probes["mask_flip"].to_numpy()
+        self.seeks, self.flipped = self.our_masks ^ flips, np.bitwise_count(flips)
+        self.sought_places = _place(self.keys, self.seeks)
+        places = _place(points["key"].to_numpy(), self.their_masks)
+        self.order = np.argsort(places, kind="stable")
+        self.places = places[self.order]
+
+    def runs(self, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each probe, the first and the end of the points with its key that can be within its radius."""
+        spare = np.minimum(radius + SLACK, MOST_FLAGS).astype(np.int64) - self.flipped
+        own = np.bitwise_count(self.seeks)
+        low = np.where(spare == 0, self.sought_places, _ring_start(self.keys, own - spare))
+        high = np.where(spare == 0, self.sought_places + 1, _ring_start(self.keys, own + spare + 1))
+        return np.searchsorted(self.places, low), np.searchsorted(self.places, high)
+
+    def measure(self, probes: np.ndarray, first: np.ndarray, count: int) -> Pairs:
+        """Chunks of the probes, with matrices of ``count`` points from each one's first, and of their distances."""
+        for own in (probes[chunk] for chunk in chunks(len(probes), count)):
+            met = self.order[first[own, None] + np.arange(count)]
+            distances = np.bitwise_count(self.our_masks[own, None] ^ self.their_masks[met]).astype(float)
+            for ours, theirs in zip(self.our_numbers, self.their_numbers, strict=True):
                 distances += np.square(ours[own, None] - theirs[met])
+            yield own, met, distances
+
+    def narrowed(self, radius: np.ndarray, k: int) -> np.ndarray:
+        """The radii, after each probe with a long run has tried the ``2 * k`` points around the mask that it seeks."""
+        (first, end), narrower = self.runs(radius), radius.copy()
+        around = np.clip(np.searchsorted(self.places, self.sought_places) - k, first, end - 2 * k)
+        for own, _, distances in self.measure(np.flatnonzero(end - first > 8 * k), around, 2 * k):
+            probe, _ = within_reach(distances, radius[own], k, 0.0)
+            has_enough = np.bincount(probe, minlength=len(own)) >= k
+            narrower[own[has_enough]] = np.partition(distances[has_enough], k - 1, axis=1)[:, k - 1]
+        return np.minimum(radius, narrower)
+
+
+def _shortlist(probes: pa.Table, points: pa.Table, k: int) -> Pairs:
+    """Measure each probe against its run of the points. Probes that meet equally many share one matrix."""
+    tile = _Tile(probes, points)
+    radius = tile.narrowed(probes["radius"].to_numpy(), k)
+    first, end = tile.runs(radius)
+    counts = end - first
+    for count in np.unique(counts[counts > 0]):
+        for own, met, distances in tile.measure(np.flatnonzero(counts == count), first, count):
             probe, point = within_reach(distances, radius[own], k, 0.0)
             yield own[probe], met[probe, point], distances[probe, point]

@@ -47,6 +47,19 @@ def pairs_compared(spark, monkeypatch):
     return run
 
 
+@pytest.fixture
+def mask_distances(spark, monkeypatch):
+    """An accumulator of the distances that flag searches compute, which are fewer than the pairs in their tiles."""
+    computed, within_reach = spark.sparkContext.accumulator(0), flags.within_reach
+
+    def counting(distances, *bounds):
+        computed.add(distances.size)
+        return within_reach(distances, *bounds)
+
+    monkeypatch.setattr(flags, "within_reach", counting)
+    return computed
+
+
 @pytest.mark.parametrize(("dimensions", "k"), [(1, 1), (2, 5), (9, 40)])
 def test_dense_neighbours_with_ties_copies_and_outliers(spark, small_tiles, dimensions, k):
     vectors = np.random.default_rng(k).normal(size=(400, dimensions)).round(1)
@@ -86,6 +99,19 @@ def test_flag_neighbours_with_few_rows(spark, asked, known, expected):
     assert found.select("neighbours.id").collect() == expected
 
 
+def test_a_band_that_all_rows_share_is_cut_by_pivot_distance(spark, mask_distances):
+    draw = np.random.default_rng(2)
+    masks = draw.random((60, 48)) < draw.random((60, 1))
+    masks[:, :16] = False
+    vectors = np.hstack([masks[draw.integers(0, 60, 3100)], draw.random((3100, 1)).round(2)])
+    vectors[3050:, 40] = 1 - vectors[3050:, 40]
+    rows = materialize(literal_table(spark, enumerate(vectors), "id bigint, features array<double>"))
+    expected = {i: brute_force.nearest(vectors[i], vectors[:3000], range(3000), 5) for i in range(3000, 3100)}
+    found = flags.nearest_flag_neighbours(rows.where("id >= 3000"), rows.where("id < 3000"), ["id"], 5, 48)
+    assert dict(found.select("id", "neighbours.id").collect()) == expected
+    assert 0 < mask_distances.value < 100 * 3000 / 2
+
+
 def test_sparse_neighbours_of_any_length(spark, monkeypatch):
     monkeypatch.setattr(sectors, "POSTINGS_PER_SECTOR", 4)
     monkeypatch.setattr(sparse, "MOST_INDEXED_TERMS", 6)
