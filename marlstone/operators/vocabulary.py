@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marlstone.functions.arrays import constant, once, sparse_entry, sparse_squared_length, vector_sum
-from marlstone.operators.joins import lookup
+from marlstone.operators.joins import lookup, lookup_wide
 from marlstone.operators.ordering import with_position
 from marlstone.workspace import materialize, shuffle_width
 
@@ -167,7 +167,7 @@ def pool_embeddings(documents: DataFrame, embeddings: DataFrame, dimensions: int
     others = [name for name in documents.columns if name != "tokens"]
     tokens = documents.select(*others, F.explode_outer("tokens").alias("token"))
     return (
-        lookup(tokens, embeddings, ["token"], costly_rows=True)
+        lookup_wide(tokens, embeddings, "token", dimensions)
         .groupBy(*others)
         .agg(
             F.count("token").cast("int").alias("used_tokens"),
