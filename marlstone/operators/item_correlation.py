@@ -1,40 +1,68 @@
 """Pearson correlation between items over the users who have a value for both, without a pivot."""
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marlstone.functions.arrays import constant
 from marlstone.functions.scalars import correlation
 from marlstone.operators.joins import lookup
-from marlstone.workspace import materialize, shuffle_width
+from marlstone.workspace import materialize, shuffle_width, store
+
+# A task keeps sums for about so many pairs of items, and folds about so many co-ratings into them at most.
+PAIRS_PER_TASK = 1_000_000
+CO_RATINGS_PER_TASK = 64_000_000
+
+
+def _dealt_by_seed(users: DataFrame) -> DataFrame:
+    """Cut each user's ``seeds`` into lanes, so that all rows of a task have their seeds in the same lane.
 
-SEEDS_PER_SLICE = 32
+    There are enough lanes for the pairs of one to fit in memory, and a busy lane is shared by several tasks.
+    """
+    co_ratings = F.size("seeds").cast("long") * F.size("items")
+    total = users.agg(F.zeroifnull(F.sum(co_ratings))).first()[0]
+    distinct = (users.select(F.explode(name)).distinct().count() for name in ("seeds.item", "items"))
+    lanes = math.ceil(min(total, math.prod(distinct)) / PAIRS_PER_TASK) if total > PAIRS_PER_TASK else 1
+
+    def lane_of(seed: Column) -> Column:
+        return F.pmod(F.hash(seed["item"]), F.lit(lanes))
+
+    lane = F.col("lane")
+    cut = users.withColumn("lane", F.explode(F.array_distinct(F.transform("seeds", lane_of))))
+    cut = cut.withColumn("seeds", F.filter("seeds", lambda seed: lane_of(seed) == lane))
+    by_seed = users.select(F.size("items").alias("load"), F.explode("seeds").alias("seed"))
+    loads = dict(by_seed.groupBy(lane_of(F.col("seed"))).sum("load").collect()) if lanes > 1 else {0: total}
+    per_task = min(total // shuffle_width(users.sparkSession) + 1, CO_RATINGS_PER_TASK)
+    tasks = [math.ceil(loads.get(number, 1) / per_task) for number in range(lanes)]
+    first_task = constant(itertools.accumulate(tasks, initial=0), "array<int>")[lane]
+    return cut.repartitionById(sum(tasks), first_task + F.pmod(F.hash("user"), constant(tasks, "array<int>")[lane]))
 
 
 def item_correlations(values: DataFrame) -> DataFrame:
     """``shared_users`` and ``correlation`` of each ``seed`` and candidate ``item``, where it is defined.
 
     ``values`` has one row per ``user`` and ``item``, with its ``value``, ``is_seed`` and ``is_candidate``.
-    A user's lists are no longer than the catalogue. The seeds of a very active user are cut into slices
-    that go to different tasks, and each task folds co-ratings straight into its sums per pair of items:
-    what is shuffled grows with the ratings and with the catalogue, never with the co-ratings.
+    A user's lists are no longer than the catalogue. A task meets only some of the seeds, so it folds co-ratings
+    straight into sums per pair of items that stay in memory, and few tasks have sums for the same pair.
     """
     cell = F.struct("item", "value")
     users = (
         values.groupBy("user")
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("is_seed"), cell))).alias("seeds"),
-            F.collect_list(F.when(F.col("is_candidate"), cell)).alias("candidates"),
+            F.sort_array(F.collect_list(F.when(F.col("is_candidate"), F.struct("value", "item")))).alias("candidates"),
         )
         .where((F.size("seeds") > 0) & (F.size("candidates") > 0))
-    )
-    slices = (
-        users.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("seeds"), F.lit(SEEDS_PER_SLICE))))
-        .withColumn("seeds", F.slice("seeds", F.col("start"), SEEDS_PER_SLICE))
-        .repartition(shuffle_width(values.sparkSession), "user", "start")
+        # Plain arrays, with equal values side by side, take far less room in a shuffle than structs.
+        .select("user", "seeds", F.col("candidates.item").alias("items"), F.col("candidates.value").alias("values"))
     )
     return (
-        slices.select(F.explode("seeds").alias("seed"), "candidates")
-        .select("seed", F.inline("candidates"))
+        _dealt_by_seed(store(users))
+        .select(F.explode("seeds").alias("seed"), "items", "values")
+        .select("seed", "values", F.posexplode("items").alias("position", "item"))
+        .select("seed", "item", F.col("values")[F.col("position")].alias("value"))
         .groupBy(F.col("seed.item").alias("seed"), "item")
         .agg(F.count("*").alias("shared_users"), correlation(F.col("seed.value"), F.col("value")).alias("correlation"))
         .where(F.col("correlation").isNotNull())
