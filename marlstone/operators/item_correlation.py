@@ -15,6 +15,9 @@ from marlstone.workspace import materialize, shuffle_width, store
 PAIRS_PER_TASK = 1_000_000
 CO_RATINGS_PER_TASK = 64_000_000
 
+# A task follows the links of about so many values.
+VALUES_PER_TASK = 250_000
+
 
 def _dealt_by_seed(users: DataFrame) -> DataFrame:
     """Cut each user's ``seeds`` into lanes, so that all rows of a task have their seeds in the same lane.
@@ -74,10 +77,17 @@ def unseen_item_scores(values: DataFrame, links: DataFrame) -> DataFrame:
 
     A link leads from a ``seed`` that the user has a value for, and scores its ``correlation`` times that value. The
     user's own items go through the same aggregation, which spares an anti join. ``values`` is read twice.
+
+    Values are dealt out by user before their links multiply them. Where the links can be broadcast, the sums and any
+    ranking per user then need no shuffle.
     """
-    followed = lookup(values.withColumnRenamed("item", "seed"), materialize(links), ["seed"], "inner")
+    tasks = max(shuffle_width(values.sparkSession), values.count() // VALUES_PER_TASK)
+    by_user = values.select("user", F.col("item").alias("seed"), "value").repartition(tasks, "user")
+    by_seed = materialize(links.groupBy("seed").agg(F.collect_list(F.struct("item", "correlation")).alias("ends")))
+    own = F.struct(F.col("seed").alias("item"), F.lit(None).cast("double").alias("correlation"))
+    ends = F.inline(F.array_append(F.coalesce("ends", F.array()), own))
+    followed = lookup(by_user, by_seed, ["seed"]).select("user", "value", ends)
     # A sum of decimals is exact, whatever the order of its terms.
-    scored = followed.select("user", "item", F.expr("cast(correlation * value as decimal(28, 14)) as part"))
-    both = scored.unionByName(values.select("user", "item"), allowMissingColumns=True).groupBy("user", "item")
+    both = followed.withColumn("part", F.expr("cast(correlation * value as decimal(28, 14))")).groupBy("user", "item")
     totals = both.agg(F.sum("part").alias("score"), F.count("part").alias("links"), F.count("*").alias("rows"))
     return totals.where("links = rows").drop("rows")
