@@ -5,12 +5,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marlstone.functions.arrays import constant
 from marlstone.functions.randomness import random_key
 from marlstone.operators.batches import Arrays, chunks, dense_matrix, list_column, sum_batches
 from marlstone.operators.search.closest import (
+    Pairs,
     as_points,
     as_targets,
     dense_shortlist,
@@ -26,6 +29,9 @@ CELLS_PER_ROOT = 4
 MOST_CELLS = 1 << 17
 TRAINING_PASSES = 4
 
+# Neighbouring cells form a region. A row is shuffled once for each region that it visits, however many cells there are.
+MOST_REGIONS = 400
+
 # The number of rows whose true neighbours are looked up to decide how many cells a row must visit.
 TRIAL_ROWS = 256
 
@@ -54,6 +60,33 @@ def _centroids(rows: DataFrame, pivots: np.ndarray) -> np.ndarray:
     return (totals[sizes > 0] / sizes[sizes > 0, None]).astype(np.float32).astype(np.float64)
 
 
+def _regions(pivots: np.ndarray) -> np.ndarray:
+    """The region of each cell, by k-means on the pivots."""
+    if len(pivots) <= MOST_REGIONS:
+        return np.arange(len(pivots))
+    centres = np.random.default_rng(0).permutation(pivots)[:MOST_REGIONS]
+    for _ in range(TRAINING_PASSES):
+        homes, totals = _cells_by_distance(pivots, centres, 1)[:, 0], np.zeros(centres.shape)
+        np.add.at(totals, homes, pivots)
+        sizes = np.bincount(homes, minlength=len(centres))
+        centres = totals[sizes > 0] / sizes[sizes > 0, None]
+    return _cells_by_distance(pivots, centres, 1)[:, 0]
+
+
+def _region_shortlist(probes: pa.Table, points: pa.Table, k: int) -> Pairs:
+    """Measure each probe against the points whose ``home`` is among its ``cells``."""
+    visitors, visited = pc.list_parent_indices(probes["cells"]).to_numpy(), pc.list_flatten(probes["cells"]).to_numpy()
+    probes, homes, found = probes.combine_chunks(), points["home"].to_numpy(), []
+    for cell in np.intersect1d(visited, homes):
+        ours, theirs = visitors[visited == cell], np.flatnonzero(homes == cell)
+        pairs = dense_shortlist(probes.take(ours), points.take(theirs), k)
+        found += ((ours[probe], theirs[point], distance) for probe, point, distance in pairs)
+    if found:
+        probe, point, distance = map(np.concatenate, zip(*found))
+        order = np.argsort(probe * len(points) + point)
+        yield probe[order], point[order], distance[order]
+
+
 def _visits_needed(rows: DataFrame, key: str, trials: np.ndarray, pivots: np.ndarray, k: int, recall: float) -> int:
     """How many cells the trial rows have to visit to meet that share of their true neighbours."""
     exact = nearest_to_vectors(rows, [key, "features"], trials, k + 1)
@@ -89,10 +122,14 @@ def approximate_neighbours(rows: DataFrame, key: str, k: int, recall: float = 0.
         return F.arrow_udf(locate, "array<int>")("features")
 
     # A row finds itself too, so the search is for one more.
-    points = materialize(as_points(rows, "features", [key], k + 1).withColumn("cell", nearest_cells(1)[0]))
+    points = materialize(as_points(rows, "features", [key], k + 1).withColumn("home", nearest_cells(1)[0]))
     targets = materialize(as_targets(rows, "features").withColumn("cells", nearest_cells(visits)))
-    probes = targets.select("target", "features", F.lit(math.inf).alias("radius"), F.explode("cells").alias("cell"))
-    found = merge_matches(search_cells(probes, points, dense_shortlist, k + 1, decimals=None), k + 1)
+    regions = constant(_regions(pivots).tolist(), "array<int>")
+    visited = F.explode(F.array_distinct(F.transform("cells", lambda cell: regions[cell]))).alias("cell")
+    probes = targets.select("target", "features", F.lit(math.inf).alias("radius"), "cells", visited)
+    probes = probes.withColumn("cells", F.filter("cells", lambda cell: regions[cell] == F.col("cell")))
+    points = points.withColumn("cell", regions[F.col("home")])
+    found = merge_matches(search_cells(probes, points, _region_shortlist, k + 1, decimals=None), k + 1)
 
     def as_neighbour(match: Column) -> Column:
         return F.struct(F.sqrt(match["squared_distance"]).alias("distance"), match["point"][key].alias("neighbour"))
