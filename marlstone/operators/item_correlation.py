@@ -38,7 +38,7 @@ def _dealt_by_seed(users: DataFrame) -> DataFrame:
     by_seed = users.select(F.size("items").alias("load"), F.explode("seeds").alias("seed"))
     loads = dict(by_seed.groupBy(lane_of(F.col("seed"))).sum("load").collect()) if lanes > 1 else {0: total}
     per_task = min(total // shuffle_width(users.sparkSession) + 1, CO_RATINGS_PER_TASK)
-    tasks = [math.ceil(loads.get(number, 1) / per_task) for number in range(lanes)]
+    tasks = [max(1, math.ceil(loads.get(number, 0) / per_task)) for number in range(lanes)]
     first_task = constant(itertools.accumulate(tasks, initial=0), "array<int>")[lane]
     return cut.repartitionById(sum(tasks), first_task + F.pmod(F.hash("user"), constant(tasks, "array<int>")[lane]))
 
