@@ -37,6 +37,10 @@ NEIGHBOURHOOD_SIZES = (5, 10, 20, 25, 30, 40, 50)
 TREE_SETTINGS = {"maxDepth": 10, "minInstancesPerNode": 15, "seed": mllib.SEED}
 FOREST_TREES = 200
 
+# The histograms that a task fills in one pass of the forest. Every row adds to them at random places, which is fast
+# only while they stay in the processor's cache. More passes then have fewer trees each; the trees are the same.
+FOREST_PASS_MB = 4
+
 # The tree search: its grid, and how many candidates the random search draws.
 TREE_GRID = TreeGrid(max_depths=(10, 20, 30, 40), min_leaves=(5, 15, 25, 35), min_splits=(2,), folds=5, classes=None)
 RANDOM_CANDIDATES = 10
@@ -117,7 +121,9 @@ def review_votes_tree_models(spark: SparkSession, data_dir: str, output: str | N
     training = _training(reviews)
     estimators = {
         "tree": DecisionTreeRegressor(**TREE_SETTINGS),
-        "forest": RandomForestRegressor(numTrees=FOREST_TREES, featureSubsetStrategy="all", **TREE_SETTINGS),
+        "forest": RandomForestRegressor(
+            numTrees=FOREST_TREES, featureSubsetStrategy="all", maxMemoryInMB=FOREST_PASS_MB, **TREE_SETTINGS
+        ),
     }
     models = concurrently(spark, (functools.partial(estimator.fit, training.rows) for estimator in estimators.values()))
     out = JobOutput(spark, output)

@@ -70,6 +70,20 @@ def test_tree_models(spark, data_dir):
     assert leaves.size().min() >= 15
 
 
+def test_the_forest_grows_the_same_trees_in_passes_of_few_histograms(spark, tiny_dir, monkeypatch):
+    fit, fitted = votes.RandomForestRegressor.fit, []
+
+    def also_in_large_passes(estimator, rows):
+        fitted.extend([fit(estimator, rows), fit(estimator, rows, {estimator.maxMemoryInMB: 256}), rows])
+        return fitted[0]
+
+    monkeypatch.setattr(votes.RandomForestRegressor, "fit", also_in_large_passes)
+    votes.review_votes_tree_models(spark, tiny_dir)
+    *forests, rows = fitted
+    assert forests[0].getMaxMemoryInMB() <= 4 and forests[0].getNumTrees == 200
+    np.testing.assert_allclose(*(forest.transform(rows).select("prediction").toPandas() for forest in forests))
+
+
 def test_tree_search(spark, data_dir):
     rows = votes.review_votes_tree_search(spark, data_dir).toPandas()
     assert rows.search_kind.value_counts().to_dict() == {"grid": 16, "random": 10}
