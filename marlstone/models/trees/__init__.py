@@ -1,8 +1,8 @@
 """Decision trees, any number of them at once and to any depth, kept as tables of nodes.
 
 ``rules`` says how a node chooses its test. ``trunk`` splits the large nodes by aggregating over all partitions, and
-``subtrees`` finishes the small ones in tasks; ``growth`` joins the two. ``table`` sends rows down finished trees, which
-tasks hold as the arrays of ``flat``.
+``subtrees`` finishes the small ones in tasks; ``growth`` joins the two, and ``parcels`` carries the rows between
+them. ``table`` sends rows down finished trees, which tasks hold as the arrays of ``flat``.
 """
 
 from marlstone.models.trees.growth import TreeGrower
