@@ -23,7 +23,7 @@ from marlstone.plans.reviews.features import NUMERIC_FEATURES, ReviewFeatures, r
 from marlstone.plans.reviews.texts import read_stop_words
 from marlstone.sources.outputs import JobOutput
 from marlstone.sources.tables import read_table
-from marlstone.workspace import concurrently, literal_table, materialize
+from marlstone.workspace import concurrently, literal_table, materialize, store
 
 PENALTIES = {
     "least_squares": mllib.Penalty(),
@@ -154,9 +154,9 @@ def review_votes_neighbours(spark: SparkSession, data_dir: str, output: str | No
 def review_votes_tree_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a regression tree by grid search and by random search, and judge each winner on a holdout."""
     reviews, features = _voted_reviews(spark, data_dir, holdout=0.1)
-    reviews = materialize(reviews.withColumns({"features": to_sparse(F.col("features")), "label": F.col("log_votes")}))
+    reviews = store(reviews.withColumns({"features": to_sparse(F.col("features")), "label": F.col("log_votes")}))
     width = len(features.names)
-    reviews = materialize(Bins.fit(reviews.where(in_split("train")), width).apply(reviews).drop("features"))
+    reviews = store(Bins.fit(reviews.where(in_split("train")), width).apply(reviews).drop("features"))
     train = random_folds(reviews.where(in_split("train")), "review_id", TREE_GRID.folds)
     trees = TREE_GRID.grow(train, width)
 

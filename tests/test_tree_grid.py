@@ -1,7 +1,8 @@
-"""What a grid search lists of the ways of its held-out rows."""
+"""What a grid search lists of the ways of its held-out rows, and what it keeps on disk."""
 
 from marlstone.models.selection import TreeGrid
 from marlstone.models.trees import Trees
+from marlstone.plans.reviews import votes
 from tests.examples import NUMBERS, binned
 
 
@@ -19,3 +20,17 @@ def test_only_nodes_that_end_a_candidate_are_listed(spark, monkeypatch):
     assert visits[0] <= 3 * len(NUMBERS)
     monkeypatch.setattr(TreeGrid, "_may_end", lambda _: "true")
     assert scores == sorted(grid.scores(grown, rows).collect())
+
+
+def test_the_search_for_votes_keeps_its_features_by_column(spark, make_tables, monkeypatch):
+    checkpointed, materialize = set(), votes.materialize
+    monkeypatch.setattr(votes, "materialize", lambda rows: checkpointed.update(rows.columns) or materialize(rows))
+    # These reviews are made up for the test.
+    reviews = [
+        {"review_id": i, "review_text": f"kettle {word}", "rating": 3.0, "review_time": i, "log_votes": i % 2 * 1.0}
+        for i, word in enumerate(["leaks", "works"] * 60)
+    ]
+    folder = make_tables(reviews=reviews, lexicon=[{"word": "the", "is_stop": True, "is_negation": False}])
+    found = votes.review_votes_tree_search(spark, folder).collect()
+    assert len(found) == 26 and [row.holdout_error for row in found if row.is_best] == [0, 0]
+    assert not checkpointed & {"features", "bins"}
